@@ -146,3 +146,35 @@ def messages_per_day(readings: DataFrame, keys: Sequence[str] = ("deviceId",), t
     return readings.groupBy(*keys, day.alias("day")).agg(
         F.count_distinct("topic", "kafka_partition", "kafka_offset").alias("readings"),
         F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+
+
+def histogram_from_counts(counts: DataFrame, bounds: Sequence[float] = HISTOGRAM_BOUNDS,
+                          quantiles: Sequence[float] = HISTOGRAM_QUANTILES) -> DataFrame:
+    """The rows of ``bucket_histogram`` from a table of counts per truncated value ``(t, n)``.
+
+    A stream keeps only this table as state (one row per distinct whole value), and the exact quantiles are read
+    from its cumulative counts: the value at 0-based position p is the smallest t whose cumulative count exceeds p.
+    """
+    # One row per distinct whole value: small enough for a single ordered window.
+    w = Window.orderBy("t")
+    rows = (counts.withColumn("_cum", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_N", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+    aggs = [F.sum(F.when(F.col("t") <= F.lit(b), F.col("n")).otherwise(F.lit(0))).cast("double").alias(f"b{i}")
+            for i, b in enumerate(bounds)]
+    aggs.append(F.first("_N").cast("double").alias("ball"))
+    for i, q in enumerate(quantiles):
+        pos = F.lit(q) * (F.col("_N") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        aggs.append(F.min(F.when(F.col("_cum") > lo, F.col("t"))).alias(f"lo{i}"))
+        aggs.append(F.min(F.when(F.col("_cum") > hi, F.col("t"))).alias(f"hi{i}"))
+        aggs.append(F.first(pos - lo).alias(f"fr{i}"))
+    agg = rows.agg(*aggs)
+    out = [F.struct(F.lit("bucket").alias("kind"), F.lit(float(b)).alias("bound"), F.lit(None).cast("double").alias("q"),
+                    F.col(f"b{i}").alias("value")) for i, b in enumerate(bounds)]
+    out.append(F.struct(F.lit("bucket").alias("kind"), F.lit(None).cast("double").alias("bound"),
+                        F.lit(None).cast("double").alias("q"), F.col("ball").alias("value")))
+    out += [F.struct(F.lit("quantile").alias("kind"), F.lit(None).cast("double").alias("bound"),
+                     F.lit(float(q)).alias("q"),
+                     (F.col(f"lo{i}") + F.col(f"fr{i}") * (F.col(f"hi{i}") - F.col(f"lo{i}"))).cast("double").alias("value"))
+            for i, q in enumerate(quantiles)]
+    return agg.select(F.inline(F.array(*out)))

@@ -1,0 +1,429 @@
+"""The streaming jobs. Each reads its topics as streams from the earliest offset and writes output topics.
+
+Every job is a function taking input paths, output folders, a checkpoint folder and options; it starts a
+Structured Streaming query and returns it. ``once=True`` processes what is available and stops (a backfill or a
+test); otherwise it keeps running on ``trigger_interval``. Restarting with the same checkpoint resumes where the
+previous run stopped: the file source remembers processed files, keyed state lives in the checkpoint, and every
+``foreachBatch`` write replaces its own batch folder, so a replayed batch never duplicates output.
+
+An output topic is a Parquet folder with ``topic, msg_key, msg_value`` and the source coordinates
+``src_partition, src_offset`` (what a broker sink would carry in headers).
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from meterline import session
+from meterline.functions import avro_wire as av
+from meterline.functions import wire_json as wj
+from meterline.operators import enrich, metrics, store, transforms, windows
+from meterline.operators.validation import decoded
+from meterline.sources import topics
+from meterline.streaming import keyed_state
+from meterline.streaming.batch_state import BatchState, write_batch
+
+OUTPUT_COLS = ["topic", "msg_key", "msg_value", "src_partition", "src_offset"]
+
+
+def stream_messages(spark: SparkSession, path: str, fields=wj.READING_FIELDS, *,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic read as a stream, decoded strictly, with re-delivered copies removed (keyed dedupe state)."""
+    raw = topics.read_topic(spark, path, stream=True, max_files_per_trigger=max_files_per_trigger)
+    keep = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value"]
+    d = decoded(raw, fields, keep)
+    return d.dropDuplicates(topics.MESSAGE_ID)
+
+
+def json_message(topic: str, *cols: str | Column, key: Column | None = None) -> list[Column]:
+    """Output-topic columns of a JSON object message built from ``cols``."""
+    return [F.lit(topic).alias("topic"), (key if key is not None else F.lit(None).cast("binary")).alias("msg_key"),
+            F.encode(wj.encode_object(*cols), "UTF-8").alias("msg_value"),
+            F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset")]
+
+
+def _start(df: DataFrame, name: str, checkpoint: str, once: bool, trigger_interval: str, *,
+           sink: str | None = None, batch_fn: Callable[[DataFrame, int], None] | None = None,
+           output_mode: str = "append") -> StreamingQuery:
+    w = df.writeStream.option("checkpointLocation", os.path.join(checkpoint, name))
+    w = w.outputMode(output_mode)
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime=trigger_interval)
+    if batch_fn is not None:
+        return w.foreachBatch(batch_fn).start()
+    return w.format("parquet").option("path", sink).start()
+
+
+def _run(q: StreamingQuery, once: bool) -> StreamingQuery:
+    if once:
+        q.awaitTermination()
+    return q
+
+
+def _split_batch(outputs: Mapping[str, tuple[str, Callable[[DataFrame], DataFrame]]]):
+    """A foreachBatch function writing several outputs of one batch; the batch is persisted once."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for folder, select in outputs.values():
+                write_batch(select(batch), folder, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
+# --- one-output jobs ----------------------------------------------------------------------------------------
+
+
+def drop_and_count_job(spark, input_topic, output_topic, checkpoint, *, metrics_dir=None, once=True,
+                       trigger_interval="10 seconds", extra_field=("extraField", "ExtraFieldValue")):
+    """Drop and count undecodable messages (FailedMessagesProcessed), tag the rest, write them as JSON."""
+    metrics_dir = metrics_dir or os.path.join(checkpoint, "metrics")
+    state = BatchState(spark, metrics_dir)
+    msgs = stream_messages(spark, input_topic)
+    name, value = extra_field
+
+    def run(batch, batch_id):
+        batch.persist()
+        try:
+            good = transforms.tag_events(batch.filter("ok"), **{name: value})
+            write_batch(good.select(*json_message("output", "deviceId", "value", "timestamp", name)), output_topic,
+                        batch_id)
+            _add_counter(spark, state, batch_id, "FailedMessagesProcessed", batch.filter(~F.col("ok")).count())
+        finally:
+            batch.unpersist()
+
+    return _run(_start(msgs, "drop_and_count", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def _add_counter(spark: SparkSession, state: BatchState, batch_id: int, metric: str, n: int) -> None:
+    prev = state.previous(metric, batch_id)
+    before = prev.first()["value"] if prev is not None else 0
+    state.save(metric, batch_id, spark.createDataFrame([(metric, int(before) + int(n))], "metric string, value bigint"))
+
+
+def counter_value(spark: SparkSession, metrics_dir: str, metric: str) -> int:
+    """The running total of a counter kept by a job across batches and restarts."""
+    latest = BatchState(spark, metrics_dir).latest(metric)
+    return int(latest.first()["value"]) if latest is not None else 0
+
+
+def dead_letter_job(spark, input_topic, output_topic, dead_letter_topic, checkpoint, *, metrics_dir=None,
+                    once=True, trigger_interval="10 seconds"):
+    """Good readings, tagged, to the output topic; bad messages unchanged to the dead-letter topic; count them."""
+    metrics_dir = metrics_dir or os.path.join(checkpoint, "metrics")
+    state = BatchState(spark, metrics_dir)
+    msgs = stream_messages(spark, input_topic)
+
+    def run(batch, batch_id):
+        batch.persist()
+        try:
+            good = transforms.tag_events(batch.filter("ok"))
+            write_batch(good.select(*json_message("output", "deviceId", "value", "timestamp", "extraField")),
+                        output_topic, batch_id)
+            dead = batch.filter(~F.col("ok")).select(
+                F.lit("dead_letter").alias("topic"), "msg_key", "msg_value",
+                F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"))
+            write_batch(dead, dead_letter_topic, batch_id)
+            _add_counter(spark, state, batch_id, "un_parsed_events", batch.filter(~F.col("ok")).count())
+        finally:
+            batch.unpersist()
+
+    return _run(_start(msgs, "dead_letter", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def classify_and_store_job(spark, input_topic, store_path, checkpoint, *, base_name=store.READING_INDEX_BASE,
+                           once=True, trigger_interval="10 seconds"):
+    """Label readings by threshold and store each as a document in the index of its event year, once."""
+    msgs = stream_messages(spark, input_topic).filter("ok")
+
+    def run(batch, batch_id):
+        docs = store.time_indexed(transforms.classify_by_threshold(batch), base_name,
+                                  coords=("topic", "kafka_partition", "kafka_offset"))
+        store.append_new_documents(spark, docs, store_path)
+
+    return _run(_start(msgs, "classify_and_store", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def topic_storage_job(spark, input_topic, store_path, rejected_topic, checkpoint, *, base_name="plant-readings",
+                      once=True, trigger_interval="20 seconds"):
+    """Store every message whose payload is one JSON object, unchanged, under ``base_name``; reject the rest."""
+    raw = topics.read_topic(spark, input_topic, stream=True).dropDuplicates(topics.MESSAGE_ID)
+
+    def run(batch, batch_id):
+        stored, rejected = store.stored_documents(batch, base_name)
+        batch.persist()
+        try:
+            store.append_new_documents(spark, stored, store_path)
+            write_batch(rejected.select(F.lit("rejected").alias("topic"), "msg_key", "msg_value",
+                                        F.col("kafka_partition").alias("src_partition"),
+                                        F.col("kafka_offset").alias("src_offset")), rejected_topic, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _run(_start(raw, "topic_storage", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def keyed_output_job(spark, input_topic, output_topic, side_topic, checkpoint, *, once=True,
+                     trigger_interval="10 seconds"):
+    """Tag keyed readings and write each with its ``keys`` field as the message key; null keys go aside."""
+    msgs = transforms.tag_events(stream_messages(spark, input_topic, wj.KEYED_FIELDS).filter("ok"))
+    cols = ("deviceId", "value", "timestamp", "keys", "extraField")
+    run = _split_batch({
+        "out": (output_topic, lambda b: b.filter(F.col("keys").isNotNull()).select(
+            *json_message("output", *cols, key=F.encode("keys", "UTF-8")))),
+        "side": (side_topic, lambda b: b.filter(F.col("keys").isNull()).select(*json_message("unkeyed", *cols))),
+    })
+    return _run(_start(msgs, "keyed_output", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def json_to_avro_job(spark, input_topic, registry_path, output_topic, side_topic, checkpoint, *, schema_id=4,
+                     once=True, trigger_interval="10 seconds"):
+    """Re-encode JSON readings as registry-framed Avro under ``schema_id``; null device ids go aside."""
+    schemas = av.read_registry(spark.read.parquet(registry_path))
+    fields = [n for n, _ in av.writer_fields(schemas[schema_id])]
+    framed = av.encode_framed(schema_id, schemas[schema_id], [F.col(n) for n in fields])
+    msgs = stream_messages(spark, input_topic).filter("ok")
+    out_cols = [F.lit("avro").alias("topic"), F.lit(None).cast("binary").alias("msg_key"), framed.alias("msg_value"),
+                F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset")]
+    run = _split_batch({
+        "out": (output_topic, lambda b: b.filter(F.col("deviceId").isNotNull()).select(*out_cols)),
+        "side": (side_topic, lambda b: b.filter(F.col("deviceId").isNull()).select(
+            *json_message("unencodable", "deviceId", "value", "timestamp"))),
+    })
+    return _run(_start(msgs, "json_to_avro", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def avro_to_json_job(spark, input_topic, registry_path, output_topic, checkpoint, *, metrics_dir=None, once=True,
+                     trigger_interval="10 seconds"):
+    """Decode registry-framed Avro (writer schema by id) and write JSON; undecodable messages are counted."""
+    metrics_dir = metrics_dir or os.path.join(checkpoint, "metrics")
+    state = BatchState(spark, metrics_dir)
+    schemas = av.read_registry(spark.read.parquet(registry_path))
+    raw = topics.read_topic(spark, input_topic, stream=True).dropDuplicates(topics.MESSAGE_ID)
+    sid = av.frame_schema_id(F.col("msg_value"))
+    dec = raw.select("kafka_partition", "kafka_offset",
+                     av.decode_column(sid, av.frame_body(F.col("msg_value")), schemas).alias("_d"))
+    dec = dec.select("kafka_partition", "kafka_offset", "_d.*")
+
+    def run(batch, batch_id):
+        batch.persist()
+        try:
+            write_batch(batch.filter("ok").select(*json_message("output", "deviceId", "value", "timestamp")),
+                        output_topic, batch_id)
+            _add_counter(spark, state, batch_id, "SkippedUndecodable", batch.filter(~F.col("ok")).count())
+        finally:
+            batch.unpersist()
+
+    return _run(_start(dec, "avro_to_json", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def external_lookup_job(spark, input_topic, output_topic, checkpoint, lookup, *, timeout_ms=1000, capacity=100,
+                        on_timeout="fail", once=True, trigger_interval="10 seconds"):
+    """Add one external lookup per reading as ``extraField`` and write the readings as JSON."""
+    msgs = stream_messages(spark, input_topic).filter("ok").select(
+        "kafka_partition", "kafka_offset", "deviceId", "value", "timestamp")
+    looked = enrich.lookup_external(msgs, lookup, timeout_ms=timeout_ms, capacity=capacity, on_timeout=on_timeout,
+                                    columns=["deviceId", "value", "timestamp"])
+    out = looked.select(*json_message("output", "deviceId", "value", "timestamp", "extraField"))
+    return _run(_start(out, "external_lookup", checkpoint, once, trigger_interval, sink=output_topic), once)
+
+
+# --- keyed-state jobs ------------------------------------------------------------------------------------------
+
+
+def enrich_job(spark, reading_topic, update_topic, output_topic, checkpoint, *, once=True,
+               trigger_interval="10 seconds"):
+    """Enrich each reading with its device's latest calibration update; the update is state across restarts."""
+    cols = ["deviceId", "value", "kafka_ts", "kafka_partition", "kafka_offset"]
+    ev = stream_messages(spark, reading_topic).filter("ok").select(*cols, F.lit(1).alias("side"))
+    up = stream_messages(spark, update_topic).filter("ok").select(*cols, F.lit(0).alias("side"))
+    both = ev.unionByName(up).filter(F.col("deviceId").isNotNull())
+    out = keyed_state.enriched(both).select(*json_message("output", "deviceId", "value", "enrichValue"))
+    return _run(_start(out, "enrich", checkpoint, once, trigger_interval, sink=output_topic), once)
+
+
+DEVICE_STATE_OUTPUTS = ("value", "list", "reducing", "aggregating", "map")
+
+
+def device_state_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, once=True,
+                     trigger_interval="10 seconds"):
+    """Five keyed-state outputs from one read of the reading topic, each to its own topic as bare JSON."""
+    readings = stream_messages(spark, input_topic).filter("ok").filter(F.col("deviceId").isNotNull()).select(
+        "deviceId", "value", *topics.ARRIVAL_ORDER)
+    outs = keyed_state.device_state_outputs(readings)
+
+    def select(name):
+        col = "pair" if name == "list" else "number"
+        return lambda b: b.filter(F.col("output") == name).select(
+            F.lit(name).alias("topic"), F.lit(None).cast("binary").alias("msg_key"),
+            F.encode(wj.encode_bare(col), "UTF-8").alias("msg_value"),
+            F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"),
+            "deviceId")
+
+    run = _split_batch({name: (output_topics[name], select(name)) for name in DEVICE_STATE_OUTPUTS})
+    return _run(_start(outs, "device_state", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def pair_average_job(spark, input_topic, output_topic, checkpoint, *, once=True, trigger_interval="10 seconds"):
+    """Pair averages per device as a stream; a half-filled pair waits in state across a stop and restart."""
+    readings = stream_messages(spark, input_topic).filter("ok").filter(F.col("deviceId").isNotNull()).select(
+        "deviceId", "value", *topics.ARRIVAL_ORDER)
+    out = keyed_state.pair_averages(readings).select(*json_message("value", "deviceId", "average"))
+    return _run(_start(out, "pair_average", checkpoint, once, trigger_interval, sink=output_topic), once)
+
+
+def running_total_job(spark, input_topic, output_topic, checkpoint, *, once=True, trigger_interval="10 seconds"):
+    readings = stream_messages(spark, input_topic).filter("ok").filter(F.col("deviceId").isNotNull()).select(
+        "deviceId", "value", *topics.ARRIVAL_ORDER)
+    out = keyed_state.running_totals(readings).select(*json_message("total", "deviceId", "total"))
+    return _run(_start(out, "running_total", checkpoint, once, trigger_interval, sink=output_topic), once)
+
+
+CHANGE_OUTPUTS = {"a": ("deviceId", "value", "timestamp"), "b": ("deviceId", "value", "timestamp"),
+                  "cd": ("deviceId", "valueC", "valueD", "timestamp")}
+
+
+def change_routing_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, once=True,
+                       trigger_interval="10 seconds"):
+    """Write, per field group, the readings where that group changed, each group to its own topic and schema."""
+    quad = stream_messages(spark, input_topic, wj.QUAD_FIELDS).filter("ok").filter(F.col("deviceId").isNotNull())
+    routed = keyed_state.routed_changes(quad.select("deviceId", "valueA", "valueB", "valueC", "valueD", "timestamp",
+                                                    *topics.ARRIVAL_ORDER))
+
+    def select(name):
+        return lambda b: b.filter(F.col("output") == name).select(*json_message(name, *CHANGE_OUTPUTS[name]))
+
+    run = _split_batch({name: (output_topics[name], select(name)) for name in CHANGE_OUTPUTS})
+    return _run(_start(routed, "change_routing", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+# --- event-time windows ------------------------------------------------------------------------------------------
+
+
+def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None, size_ms=windows.FIVE_MINUTES_MS,
+               delay_ms=0, once=True, trigger_interval="10 seconds", hot_rows=None):
+    """Each device's values per closed event-time window, as JSON; every reading is logged with its value masked.
+
+    The watermark before a reading is the largest timestamp of all earlier readings (minus ``delay_ms``),
+    carried across batches in a one-row state table; open windows are carried in another. A reading whose window
+    already closed is dropped; a window is written once, when the watermark reaches its end. Both state tables
+    are versioned by batch id, so a replayed or restarted batch recomputes exactly the same output.
+    """
+    state = BatchState(spark, os.path.join(checkpoint, "window_state"))
+    audit_topic = audit_topic or os.path.join(checkpoint, "audit")
+    hot = hot_rows or windows.seq.DEFAULT_HOT_ROWS
+    msgs = stream_messages(spark, input_topic).filter("ok").filter(F.col("deviceId").isNotNull()).select(
+        "topic", "kafka_partition", "kafka_offset", "kafka_ts", "deviceId", "value", "timestamp")
+
+    def run(batch, batch_id):
+        batch.persist()
+        try:
+            write_batch(transforms.masked_log_lines(batch), audit_topic, batch_id)
+            prev_wm = state.previous("watermark", batch_id)
+            prev_open = state.previous("open", batch_id)
+            wm_before = prev_wm.first()["watermark"] if prev_wm is not None else None
+            seed = F.lit(wm_before).cast("bigint") if wm_before is not None else None
+            marked = windows.mark_late(batch, size_ms=size_ms, delay_ms=delay_ms, hot_rows=hot,
+                                       prior_watermark=seed)
+            start = windows.window_start(F.col("timestamp"), size_ms)
+            entry = F.struct("kafka_ts", "kafka_partition", "kafka_offset", "topic", F.col("value").alias("_v"))
+            fresh = (marked.filter(~F.col("late")).groupBy("deviceId", start.alias("startTime"))
+                     .agg(F.collect_set(entry).alias("entries")))
+            if prev_open is not None:
+                fresh = fresh.unionByName(prev_open).groupBy("deviceId", "startTime").agg(
+                    F.array_distinct(F.flatten(F.collect_list("entries"))).alias("entries"))
+            top = batch.agg(F.max("timestamp").alias("m")).first()["m"]
+            candidates = [x for x in (wm_before, top) if x is not None]
+            wm_now = max(candidates) if candidates else None
+            state.save("watermark", batch_id, spark.createDataFrame([(wm_now,)], "watermark bigint"))
+            limit = (wm_now - delay_ms) if wm_now is not None else None
+            closes = F.col("startTime") + F.lit(size_ms) <= F.lit(limit) if limit is not None else F.lit(False)
+            merged = state.save("merged", batch_id, fresh.withColumn("_closed", closes))
+            state.save("open", batch_id, merged.filter(~F.col("_closed")).drop("_closed"))
+            emitted = merged.filter("_closed").select(
+                "deviceId", "startTime", (F.col("startTime") + F.lit(size_ms)).alias("endTime"),
+                F.transform(F.array_sort("entries"), lambda e: e["_v"]).alias("value"))
+            write_batch(emitted.select(
+                F.lit("windows").alias("topic"), F.lit(None).cast("binary").alias("msg_key"),
+                F.encode(wj.encode_object("deviceId", "startTime", "endTime", "value"), "UTF-8").alias("msg_value")),
+                output_topic, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _run(_start(msgs, "window", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+# --- metrics ---------------------------------------------------------------------------------------------------------
+
+
+def observability_job(spark, input_topic, metrics_dir, checkpoint, *, last_n=500, once=True,
+                      trigger_interval="10 seconds"):
+    """Message counts, ValueSpread of the last ``last_n`` values and a value histogram, as metric tables.
+
+    State carried across batches: the count, the last ``last_n`` readings (a distributed top-k merge of the
+    previous ones with the batch) and the histogram's count per truncated value. No topic is written.
+    """
+    state = BatchState(spark, os.path.join(checkpoint, "observability_state"))
+    msgs = stream_messages(spark, input_topic).filter("ok").select(
+        "kafka_ts", "kafka_partition", "kafka_offset", "value")
+
+    def run(batch, batch_id):
+        batch.persist()
+        try:
+            last = batch
+            prev_last = state.previous("last", batch_id)
+            if prev_last is not None:
+                last = last.unionByName(prev_last)
+            last = state.save("last", batch_id, last.orderBy(
+                *[F.col(c).desc() for c in topics.ARRIVAL_ORDER]).limit(last_n))
+            hist = batch.groupBy(metrics.trunc_int(F.col("value")).alias("t")).agg(F.count(F.lit(1)).alias("n"))
+            prev_hist = state.previous("histogram", batch_id)
+            if prev_hist is not None:
+                hist = hist.unionByName(prev_hist).groupBy("t").agg(F.sum("n").alias("n"))
+            hist = state.save("histogram", batch_id, hist)
+            snapshot = observability_metrics(hist, last)
+            state.save("metrics", batch_id, snapshot)
+        finally:
+            batch.unpersist()
+
+    q = _run(_start(msgs, "observability", checkpoint, once, trigger_interval, batch_fn=run), once)
+    return q
+
+
+def observability_metrics(hist: DataFrame, last: DataFrame) -> DataFrame:
+    """Metric rows from a histogram of truncated values (t, n) and the last readings."""
+    total = hist.agg(F.sum("n").cast("double").alias("value"))
+    counts = total.select(F.inline(F.array(
+        F.struct(F.lit("CountOfMessages").alias("metric"), F.col("value")),
+        F.struct(F.lit("MessagesProcessed").alias("metric"), F.col("value")))))
+    spread = metrics.recent_quantiles(last).select(
+        F.concat(F.lit("ValueSpread_"), F.col("statistic")).alias("metric"), "value")
+    histogram = metrics.histogram_from_counts(hist)
+    name = (F.when(F.col("kind") == "quantile", F.concat(F.lit("Histogram_q"), F.col("q").cast("string")))
+            .when(F.col("bound").isNull(), F.lit("Histogram_all"))
+            .otherwise(F.concat(F.lit("Histogram_le_"), F.col("bound").cast("bigint").cast("string"))))
+    return counts.unionByName(spread).unionByName(histogram.select(name.alias("metric"), "value"))
+
+
+def approx_quantiles_job(spark, input_topic, metrics_dir, checkpoint, *, once=True, trigger_interval="30 seconds"):
+    """Streaming approximate quantiles per device and hour of event time; late readings are included.
+
+    A streaming aggregation without a watermark updates every group for ever; each batch writes the full
+    current table as a new version.
+    """
+    state = BatchState(spark, metrics_dir)
+    readings = stream_messages(spark, input_topic).filter("ok").filter(F.col("deviceId").isNotNull())
+    agg = metrics.approx_quantiles(readings)
+
+    def run(batch, batch_id):
+        state.save("approx_quantiles", batch_id, batch)
+
+    return _run(_start(agg, "approx_quantiles", checkpoint, once, trigger_interval, batch_fn=run,
+                       output_mode="complete"), once)

@@ -1,0 +1,193 @@
+"""Stream-job reports: run a job over the topic tables, then read back what it wrote.
+
+Each function is ``(spark, tables_dir) -> DataFrame``. The job runs as a Structured Streaming query with
+``availableNow`` into a fresh folder under ``spark.checkpoint.dir``; the returned rows are its output topics
+decoded again, which is what a downstream consumer would see.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterline import session
+from meterline.plans import jobs
+from meterline.sources import topics
+from meterline.streaming.batch_state import BatchState, read_output
+
+READINGS, UPDATES, KEYED, QUAD, AVRO, REGISTRY = (
+    "reading_topic", "update_topic", "keyed_topic", "quad_topic", "avro_topic", "schema_registry")
+
+
+def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    session.configure(spark)
+    root = session.scratch_dir(spark, name)
+    return root, os.path.join(root, "checkpoint")
+
+
+def _src(tables_dir: str, name: str) -> str:
+    return topics.table_path(tables_dir, name)
+
+
+def _payload(df: DataFrame, ddl: str) -> DataFrame:
+    return df.withColumn("_p", F.from_json(F.col("msg_value").cast("string"), ddl))
+
+
+def window_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "window_job")
+    out = os.path.join(root, "windows")
+    jobs.window_job(spark, _src(tables_dir, READINGS), out, ckpt, audit_topic=os.path.join(root, "audit"))
+    p = _payload(read_output(spark, out), "deviceId STRING, startTime BIGINT, endTime BIGINT, value ARRAY<DOUBLE>")
+    return p.select("_p.deviceId", "_p.startTime", "_p.endTime", "_p.value")
+
+
+def closed_windows_stream(spark, tables_dir):
+    """Windows closed by a zero-delay watermark, emitted once each, from the reading topic read as a stream."""
+    return window_job(spark, tables_dir)
+
+
+def enrich_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "enrich_job")
+    out = os.path.join(root, "enriched")
+    jobs.enrich_job(spark, _src(tables_dir, READINGS), _src(tables_dir, UPDATES), out, ckpt)
+    p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, enrichValue DOUBLE")
+    return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
+                    "_p.deviceId", "_p.value", "_p.enrichValue")
+
+
+def device_state_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "device_state_job")
+    outs = {name: os.path.join(root, name) for name in jobs.DEVICE_STATE_OUTPUTS}
+    jobs.device_state_job(spark, _src(tables_dir, READINGS), outs, ckpt)
+    frames = []
+    for name, path in outs.items():
+        df = read_output(spark, path)
+        text = F.col("msg_value").cast("string")
+        number = F.when(F.lit(name != "list"), text.cast("double"))
+        pair = F.when(F.lit(name == "list"), F.from_json(text, "ARRAY<DOUBLE>"))
+        frames.append(df.select(F.col("topic").alias("output"), "deviceId",
+                                F.col("src_partition").alias("kafka_partition"),
+                                F.col("src_offset").alias("kafka_offset"), number.alias("number"), pair.alias("pair")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def change_routing_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "change_routing_job")
+    outs = {name: os.path.join(root, name) for name in jobs.CHANGE_OUTPUTS}
+    jobs.change_routing_job(spark, _src(tables_dir, QUAD), outs, ckpt)
+    frames = []
+    for name, path in outs.items():
+        p = _payload(read_output(spark, path),
+                     "deviceId STRING, value DOUBLE, valueC DOUBLE, valueD DOUBLE, timestamp BIGINT")
+        frames.append(p.select(F.col("topic").alias("output"), "_p.deviceId",
+                               F.col("src_partition").alias("kafka_partition"),
+                               F.col("src_offset").alias("kafka_offset"), "_p.value", "_p.valueC", "_p.valueD",
+                               "_p.timestamp"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def classify_and_store_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "classify_and_store_job")
+    stored = os.path.join(root, "store")
+    jobs.classify_and_store_job(spark, _src(tables_dir, READINGS), stored, ckpt)
+    return spark.read.parquet(stored).select("index", "kafka_partition", "kafka_offset", "deviceId", "value",
+                                             "timestamp", "status")
+
+
+def drop_and_count_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "drop_and_count_job")
+    out = os.path.join(root, "output")
+    jobs.drop_and_count_job(spark, _src(tables_dir, READINGS), out, ckpt)
+    p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, timestamp BIGINT, extraField STRING")
+    return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
+                    "_p.deviceId", "_p.value", "_p.timestamp", "_p.extraField")
+
+
+def dead_letter_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "dead_letter_job")
+    out, dead = os.path.join(root, "output"), os.path.join(root, "dead_letter")
+    jobs.dead_letter_job(spark, _src(tables_dir, READINGS), out, dead, ckpt)
+    p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, timestamp BIGINT, extraField STRING")
+    good = p.select(F.lit("output").alias("sink"), F.col("src_partition").alias("kafka_partition"),
+                    F.col("src_offset").alias("kafka_offset"), "_p.deviceId", "_p.value", "_p.timestamp",
+                    "_p.extraField", F.lit(None).cast("binary").alias("dead_value"))
+    d = read_output(spark, dead).select(
+        F.lit("dead_letter").alias("sink"), F.col("src_partition").alias("kafka_partition"),
+        F.col("src_offset").alias("kafka_offset"), F.lit(None).cast("string").alias("deviceId"),
+        F.lit(None).cast("double").alias("value"), F.lit(None).cast("bigint").alias("timestamp"),
+        F.lit(None).cast("string").alias("extraField"), F.col("msg_value").alias("dead_value"))
+    return good.unionByName(d)
+
+
+def json_to_avro_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "json_to_avro_job")
+    out, side = os.path.join(root, "avro"), os.path.join(root, "unencodable")
+    jobs.json_to_avro_job(spark, _src(tables_dir, READINGS), _src(tables_dir, REGISTRY), out, side, ckpt)
+    return read_output(spark, out).select(F.col("src_partition").alias("kafka_partition"),
+                                          F.col("src_offset").alias("kafka_offset"),
+                                          F.col("msg_value").alias("avro_value"))
+
+
+def avro_to_json_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "avro_to_json_job")
+    out = os.path.join(root, "json")
+    jobs.avro_to_json_job(spark, _src(tables_dir, AVRO), _src(tables_dir, REGISTRY), out, ckpt)
+    p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, timestamp BIGINT")
+    return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
+                    "_p.deviceId", "_p.value", "_p.timestamp")
+
+
+def json_avro_json_chain(spark, tables_dir):
+    """JSON readings to Avro on a kept middle topic, then back to JSON, each job with its own checkpoint."""
+    root, _ = _paths(spark, "json_avro_json_chain")
+    middle, side, final = (os.path.join(root, n) for n in ("middle", "unencodable", "final"))
+    jobs.json_to_avro_job(spark, _src(tables_dir, READINGS), _src(tables_dir, REGISTRY), middle, side,
+                          os.path.join(root, "checkpoint-encode"))
+    middle_topic = spark.read.parquet(middle).select(
+        F.lit("middle").alias("topic"), F.col("src_partition").alias("kafka_partition"),
+        F.col("src_offset").alias("kafka_offset"), F.current_timestamp().alias("kafka_ts"), "msg_key", "msg_value",
+        F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"))
+    staged = os.path.join(root, "middle_topic")
+    middle_topic.write.parquet(staged)
+    jobs.avro_to_json_job(spark, staged, _src(tables_dir, REGISTRY), final, os.path.join(root, "checkpoint-decode"))
+    p = _payload(read_output(spark, final), "deviceId STRING, value DOUBLE, timestamp BIGINT")
+    return p.select("_p.deviceId", "_p.value", "_p.timestamp")
+
+
+def keyed_output_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "keyed_output_job")
+    out, side = os.path.join(root, "keyed"), os.path.join(root, "unkeyed")
+    jobs.keyed_output_job(spark, _src(tables_dir, KEYED), out, side, ckpt)
+    p = _payload(read_output(spark, out),
+                 "deviceId STRING, value DOUBLE, timestamp BIGINT, keys STRING, extraField STRING")
+    return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
+                    "msg_key", "_p.deviceId", "_p.value", "_p.timestamp", "_p.keys", "_p.extraField")
+
+
+def observability_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "observability_job")
+    jobs.observability_job(spark, _src(tables_dir, READINGS), os.path.join(root, "metrics"), ckpt)
+    return BatchState(spark, os.path.join(ckpt, "observability_state")).latest("metrics")
+
+
+def topic_storage_job(spark, tables_dir):
+    root, ckpt = _paths(spark, "topic_storage_job")
+    stored = os.path.join(root, "store")
+    jobs.topic_storage_job(spark, _src(tables_dir, READINGS), stored, os.path.join(root, "rejected"), ckpt)
+    return spark.read.parquet(stored).select("index", "topic", "kafka_partition", "kafka_offset", "kafka_ts",
+                                             "document")
+
+
+def approx_value_quantiles(spark, tables_dir):
+    root, ckpt = _paths(spark, "approx_value_quantiles")
+    mdir = os.path.join(root, "metrics")
+    jobs.approx_quantiles_job(spark, _src(tables_dir, READINGS), mdir, ckpt)
+    return BatchState(spark, mdir).latest("approx_quantiles")

@@ -50,8 +50,9 @@ def read_topic(spark: SparkSession, path: str, *, stream: bool = False, max_file
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not path.endswith("/") and os.path.isfile(path):
-        reader = reader.option("basePath", os.path.dirname(path))
+    if os.path.isfile(path):
+        # A single-file topic is watched as a one-name glob, so that the stream source lists the folder itself.
+        path = os.path.join(os.path.dirname(path), "{" + os.path.basename(path) + "}")
     return reader.parquet(path)
 
 

@@ -1,0 +1,184 @@
+"""Stream forms of the keyed operators: per-key state kept by ``applyInPandasWithState``.
+
+Within a micro-batch a key's rows arrive unsorted and possibly in several chunks, so each processor concatenates
+them and sorts by arrival order before applying its rule; state carries the rule across batches and restarts
+(it lives in the query's checkpoint). Outputs equal the batch operators when the stream delivers rows in
+arrival order across batches. State never expires, as the jobs require.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
+
+
+def _rows(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(order, kind="mergesort").reset_index(drop=True)
+
+
+# --- pair windows and running sums (one source, five outputs) --------------------------------------------
+
+DEVICE_STATE_OUT = ("output string, deviceId string, kafka_partition int, kafka_offset bigint, "
+                    "number double, pair array<double>")
+DEVICE_STATE_STATE = "pending array<double>, total double, started boolean, sub_keys array<string>, sub_totals array<double>"
+
+
+def device_state_outputs(df: DataFrame, n: int = 2) -> DataFrame:
+    """Per reading: 'value' (pair average) and 'list' (pair) when a group of ``n`` completes, 'reducing' and
+    'aggregating' (running total) and 'map' (running total per sub-key, the sub-key being the device id)."""
+
+    def step(key, pdfs, state: GroupState):
+        rows = _rows(pdfs, ARRIVAL)
+        if state.exists:
+            pending, total, started, sub_keys, sub_totals = state.get
+            pending, sub_keys, sub_totals = list(pending), list(sub_keys), list(sub_totals)
+        else:
+            pending, total, started, sub_keys, sub_totals = [], 0.0, False, [], []
+        out = []
+        dev = key[0]
+        for r in rows.itertuples(index=False):
+            v = float(r.value)
+            kp, ko = int(r.kafka_partition), int(r.kafka_offset)
+            pending.append(v)
+            if len(pending) == n:
+                acc = 0.0
+                for x in pending:
+                    acc += x
+                out.append(("value", dev, kp, ko, acc / n, None))
+                out.append(("list", dev, kp, ko, None, list(pending)))
+                pending = []
+            total = (total + v) if started else (0.0 + v)
+            started = True
+            out.append(("reducing", dev, kp, ko, total, None))
+            out.append(("aggregating", dev, kp, ko, total, None))
+            if dev in sub_keys:
+                i = sub_keys.index(dev)
+                sub_totals[i] = sub_totals[i] + v
+            else:
+                sub_keys.append(dev)
+                sub_totals.append(0.0 + v)
+            out.append(("map", dev, kp, ko, sub_totals[sub_keys.index(dev)], None))
+        state.update((pending, total, started, sub_keys, sub_totals))
+        yield pd.DataFrame(out, columns=["output", "deviceId", "kafka_partition", "kafka_offset", "number", "pair"])
+
+    return df.groupBy("deviceId").applyInPandasWithState(
+        step, DEVICE_STATE_OUT, DEVICE_STATE_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+PAIR_OUT = "deviceId string, kafka_partition int, kafka_offset bigint, average double"
+
+
+def pair_averages(df: DataFrame, n: int = 2) -> DataFrame:
+    """Stream form of ``count_window_average``: a half-filled group waits in state across batches and restarts."""
+
+    def step(key, pdfs, state: GroupState):
+        rows = _rows(pdfs, ARRIVAL)
+        pending = list(state.get[0]) if state.exists else []
+        out = []
+        for r in rows.itertuples(index=False):
+            pending.append(float(r.value))
+            if len(pending) == n:
+                acc = 0.0
+                for x in pending:
+                    acc += x
+                out.append((key[0], int(r.kafka_partition), int(r.kafka_offset), acc / n))
+                pending = []
+        state.update((pending,))
+        yield pd.DataFrame(out, columns=["deviceId", "kafka_partition", "kafka_offset", "average"])
+
+    return df.groupBy("deviceId").applyInPandasWithState(
+        step, PAIR_OUT, "pending array<double>", "append", GroupStateTimeout.NoTimeout)
+
+
+SUM_OUT = "deviceId string, kafka_partition int, kafka_offset bigint, total double"
+
+
+def running_totals(df: DataFrame) -> DataFrame:
+    """Stream form of ``running_sum``."""
+
+    def step(key, pdfs, state: GroupState):
+        rows = _rows(pdfs, ARRIVAL)
+        total, started = state.get if state.exists else (0.0, False)
+        out = []
+        for r in rows.itertuples(index=False):
+            total = (total + float(r.value)) if started else (0.0 + float(r.value))
+            started = True
+            out.append((key[0], int(r.kafka_partition), int(r.kafka_offset), total))
+        state.update((total, started))
+        yield pd.DataFrame(out, columns=["deviceId", "kafka_partition", "kafka_offset", "total"])
+
+    return df.groupBy("deviceId").applyInPandasWithState(
+        step, SUM_OUT, "total double, started boolean", "append", GroupStateTimeout.NoTimeout)
+
+
+# --- change routing -----------------------------------------------------------------------------------------
+
+ROUTE_OUT = ("output string, deviceId string, kafka_partition int, kafka_offset bigint, value double, "
+             "valueC double, valueD double, timestamp bigint")
+
+
+def _ne(a: float, b: float) -> bool:
+    return a != b or math.isnan(a) or math.isnan(b)
+
+
+def routed_changes(df: DataFrame) -> DataFrame:
+    """Stream form of ``route_changes``: each device's previous A, B, C, D kept in state."""
+
+    def step(key, pdfs, state: GroupState):
+        rows = _rows(pdfs, ARRIVAL)
+        prev = state.get if state.exists else None
+        out = []
+        for r in rows.itertuples(index=False):
+            a, b, c, d = float(r.valueA), float(r.valueB), float(r.valueC), float(r.valueD)
+            kp, ko, ts = int(r.kafka_partition), int(r.kafka_offset), int(r.timestamp)
+            if prev is None or _ne(a, prev[0]):
+                out.append(("a", key[0], kp, ko, a, None, None, ts))
+            if prev is None or _ne(b, prev[1]):
+                out.append(("b", key[0], kp, ko, b, None, None, ts))
+            if prev is None or _ne(c, prev[2]) or _ne(d, prev[3]):
+                out.append(("cd", key[0], kp, ko, None, c, d, ts))
+            prev = (a, b, c, d)
+        if prev is not None:
+            state.update(prev)
+        yield pd.DataFrame(out, columns=["output", "deviceId", "kafka_partition", "kafka_offset", "value", "valueC",
+                                         "valueD", "timestamp"])
+
+    return df.groupBy("deviceId").applyInPandasWithState(
+        step, ROUTE_OUT, "a double, b double, c double, d double", "append", GroupStateTimeout.NoTimeout)
+
+
+# --- enrichment ----------------------------------------------------------------------------------------------
+
+ENRICH_OUT = "kafka_partition int, kafka_offset bigint, deviceId string, value double, enrichValue double"
+
+
+def enriched(events_and_updates: DataFrame) -> DataFrame:
+    """Stream form of ``enrich_latest`` over the union of both topics tagged by ``side`` (0 update, 1 event).
+
+    The latest update per device is state that never expires; an event is emitted only when one exists.
+    """
+
+    def step(key, pdfs, state: GroupState):
+        rows = _rows(pdfs, ["kafka_ts", "side", "kafka_partition", "kafka_offset"])
+        latest = state.get[0] if state.exists else None
+        out = []
+        for r in rows.itertuples(index=False):
+            if int(r.side) == 0:
+                latest = float(r.value)
+            elif latest is not None:
+                out.append((int(r.kafka_partition), int(r.kafka_offset), key[0], float(r.value), latest))
+        if latest is not None:
+            state.update((latest,))
+        yield pd.DataFrame(out, columns=["kafka_partition", "kafka_offset", "deviceId", "value", "enrichValue"])
+
+    return events_and_updates.groupBy("deviceId").applyInPandasWithState(
+        step, ENRICH_OUT, "latest double", "append", GroupStateTimeout.NoTimeout)
