@@ -14,10 +14,13 @@ COORDS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]
 
 
 def decoded(topic_df: DataFrame, fields=wj.READING_FIELDS, keep: Sequence[str] = COORDS) -> DataFrame:
-    """Every message with ``ok``, ``reason`` and the decoded fields (null on bad messages)."""
-    names = [n for n, _ in fields]
-    d = topic_df.select(*keep, wj.decode_strict(F.col("msg_value"), fields).alias("_d"))
-    return d.select(*keep, "_d.ok", "_d.reason", *[F.col(f"_d.{n}").alias(n) for n in names])
+    """Every message with ``ok``, ``reason`` and the decoded fields (null on bad messages).
+
+    The decoded struct is emitted through a one-element ``inline`` generator: a later filter on ``ok`` cannot be
+    pushed below a generator, so the payload is parsed once instead of once in the filter and again in the
+    projection.
+    """
+    return topic_df.select(*keep, F.inline(F.array(wj.decode_strict(F.col("msg_value"), fields))))
 
 
 def good_readings(topic_df: DataFrame, fields=wj.READING_FIELDS, keep: Sequence[str] = COORDS,
@@ -51,11 +54,10 @@ def dead_letter_split(topic_df: DataFrame, fields=wj.READING_FIELDS) -> DataFram
     """One row per distinct message with ``outcome`` 'good' or 'dead', the decoded fields (null when dead) and
     the original ``msg_key`` and ``msg_value`` bytes, so a dead letter can be replayed unchanged."""
     names = [n for n, _ in fields]
-    d = topic_df.select("topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value",
-                        wj.decode_strict(F.col("msg_value"), fields).alias("_d"))
+    d = decoded(topic_df, fields, ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
     out = d.select("topic", "kafka_partition", "kafka_offset",
-                   F.when(F.col("_d.ok"), F.lit("good")).otherwise(F.lit("dead")).alias("outcome"),
-                   *[F.col(f"_d.{n}").alias(n) for n in names], "msg_key", "msg_value")
+                   F.when(F.col("ok"), F.lit("good")).otherwise(F.lit("dead")).alias("outcome"),
+                   *names, "msg_key", "msg_value")
     return distinct_messages(out)
 
 

@@ -56,13 +56,23 @@ def read_topic(spark: SparkSession, path: str, *, stream: bool = False, max_file
     return reader.parquet(path)
 
 
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """Drop re-delivered copies: one row per ``(topic, kafka_partition, kafka_offset)``.
 
-    Copies repeat every column, so whichever row survives is the same. This is a shuffle on the message id;
-    callers project away unneeded columns first so that only what the query uses is moved.
+    Copies repeat every column, so whichever row survives is the same. Variable-width columns join the message
+    id as grouping keys and fixed-width ones are taken with ``first``, which keeps the aggregate hash-based with
+    map-side combining (a ``first`` over strings would force a sort). Doubles are never grouping keys, so
+    ``-0.0`` and NaN come through untouched. Callers project away unneeded columns first.
     """
-    return df.dropDuplicates(MESSAGE_ID)
+    if df.isStreaming:
+        return df.dropDuplicates(MESSAGE_ID)
+    fixed = [f.name for f in df.schema.fields if f.name not in MESSAGE_ID and isinstance(f.dataType, _FIXED_WIDTH)]
+    keys = [c for c in df.columns if c not in fixed]
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in fixed]).select(*df.columns)
 
 
 def arrival_order_cols() -> list[Column]:
