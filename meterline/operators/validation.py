@@ -16,11 +16,12 @@ COORDS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]
 def decoded(topic_df: DataFrame, fields=wj.READING_FIELDS, keep: Sequence[str] = COORDS) -> DataFrame:
     """Every message with ``ok``, ``reason`` and the decoded fields (null on bad messages).
 
-    The decoded struct is emitted through a one-element ``inline`` generator: a later filter on ``ok`` cannot be
-    pushed below a generator, so the payload is parsed once instead of once in the filter and again in the
-    projection.
+    The struct is computed in a projection, where common-subexpression elimination parses each payload once,
+    and then passed through a one-element ``inline`` generator: a later filter on ``ok`` cannot be pushed below
+    a generator, so the parse is not repeated in the filter.
     """
-    return topic_df.select(*keep, F.inline(F.array(wj.decode_strict(F.col("msg_value"), fields))))
+    d = topic_df.select(*keep, wj.decode_strict(F.col("msg_value"), fields).alias("_d"))
+    return d.select(*keep, F.inline(F.array(F.col("_d"))))
 
 
 def good_readings(topic_df: DataFrame, fields=wj.READING_FIELDS, keep: Sequence[str] = COORDS,

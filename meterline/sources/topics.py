@@ -46,7 +46,7 @@ def read_topic(spark: SparkSession, path: str, *, stream: bool = False, max_file
     bounded per micro-batch with ``max_files_per_trigger``.
     """
     if not stream:
-        return spark.read.parquet(path)
+        return spread_input(spark.read.parquet(path))
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -60,6 +60,18 @@ _FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongTyp
                 T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores (a small file of one row group).
+
+    Decoding is the costly per-row step, so an under-split input is round-robin repartitioned once; a large
+    input already has many splits and is left alone (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """Drop re-delivered copies: one row per ``(topic, kafka_partition, kafka_offset)``.
 
