@@ -115,3 +115,46 @@ def trunc_long(v: float) -> int:
     if v <= -(2**63):
         return INT64_MIN
     return int(v)
+
+
+def _varint(buf, pos):
+    shift = acc = 0
+    while True:
+        if pos >= len(buf) or shift > 63:
+            raise ValueError("short")
+        b = buf[pos]
+        pos += 1
+        acc |= (b & 0x7F) << shift
+        if b < 0x80:
+            return (acc >> 1) ^ -(acc & 1), pos
+        shift += 7
+
+
+def avro_message(msg, schemas):
+    """(outcome, schema_id, record) of one framed Avro message; schemas map id -> list of (name, type)."""
+    if msg is None or len(msg) < 5 or msg[0] != 0:
+        return "no_frame", None, None
+    sid = int.from_bytes(msg[1:5], "big")
+    if sid not in schemas:
+        return "unknown_schema", sid, None
+    body, pos, rec = msg[5:], 0, {}
+    try:
+        for name, t in schemas[sid]:
+            if t == "string":
+                n, pos = _varint(body, pos)
+                if n < 0 or pos + n > len(body):
+                    raise ValueError("short")
+                rec[name] = body[pos:pos + n].decode("utf-8")
+                pos += n
+            elif t == "double":
+                if pos + 8 > len(body):
+                    raise ValueError("short")
+                rec[name] = struct.unpack("<d", body[pos:pos + 8])[0]
+                pos += 8
+            elif t == "long":
+                rec[name], pos = _varint(body, pos)
+        if pos != len(body):
+            raise ValueError("left over")
+    except (ValueError, UnicodeDecodeError):
+        return "bad_body", sid, None
+    return "good", sid, rec
