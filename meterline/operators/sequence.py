@@ -34,14 +34,32 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
     return cond
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    The sequence operators read their input three times (key statistics, slice carry, the ordered window). The
+    input is usually a decoded and de-duplicated topic; without this each read would repeat the scan, the decode
+    and the shuffle. The reliable checkpoint also cuts the lineage, so a lost executor is recovered from the
+    written copy rather than from the raw topic.
+    """
+    from meterline import session
+
+    if df.isStreaming:
+        return df
+    session.checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def assign_slices(df: DataFrame, keys: Sequence[str], *, time_col: str = "kafka_ts",
                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add ``_slice``: -1 for keys with at most ``hot_rows`` rows, else an arrival-time slice number.
 
     A hot key with n rows spread over [t0, t1] gets ceil(n / hot_rows) slices of equal time width, so slices are
-    monotone in arrival order. With no keys, the whole table is one key.
+    monotone in arrival order. With no keys, the whole table is one key. The input is materialized first (see
+    ``materialize``) because it is read again by the statistics, the carry and the final window.
     """
     keys = list(keys)
+    df = materialize(df)
     base = df if keys else df.withColumn("_all", F.lit(0))
     kcols = keys or ["_all"]
     t_us = F.unix_micros(F.col(time_col))
