@@ -25,14 +25,23 @@ def decoded(topic_df: DataFrame, fields=wj.READING_FIELDS, keep: Sequence[str] =
 
 
 def good_readings(topic_df: DataFrame, fields=wj.READING_FIELDS, keep: Sequence[str] = COORDS,
-                  distinct: bool = True) -> DataFrame:
+                  distinct: bool = True, on_bad: str = "skip") -> DataFrame:
     """Typed rows of the good messages, one per distinct message.
 
+    ``on_bad='skip'`` leaves bad messages out; ``'fail'`` fails the run on the first bad message it meets,
+    naming its coordinates and reason (the strict behaviour of a job that must not lose data silently).
     Decoding happens before copies are removed, so only the message id, the kept columns and the decoded fields
     are shuffled, never the raw payloads.
     """
+    if on_bad not in ("skip", "fail"):
+        raise ValueError("on_bad must be 'skip' or 'fail'")
     names = [n for n, _ in fields]
-    d = decoded(topic_df, fields, keep).filter("ok").select(*keep, *names)
+    d = decoded(topic_df, fields, list(dict.fromkeys([*keep, "kafka_partition", "kafka_offset"])))
+    if on_bad == "fail":
+        message = F.format_string("undecodable message at partition %d offset %d: %s",
+                                  F.col("kafka_partition"), F.col("kafka_offset"), F.col("reason"))
+        d = d.withColumn("ok", F.when(F.col("ok"), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    d = d.filter("ok").select(*keep, *names)
     return distinct_messages(d) if distinct else d
 
 

@@ -32,12 +32,26 @@ OUTPUT_COLS = ["topic", "msg_key", "msg_value", "src_partition", "src_offset"]
 
 
 def stream_messages(spark: SparkSession, path: str, fields=wj.READING_FIELDS, *,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic read as a stream, decoded strictly, with re-delivered copies removed (keyed dedupe state)."""
+                    max_files_per_trigger: int | None = None, metrics_name: str = "decode") -> DataFrame:
+    """A topic read as a stream, decoded strictly, with re-delivered copies removed (keyed dedupe state).
+
+    Live per-batch counts of good and bad messages are observed as ``metrics_name`` and appear in the query's
+    progress (``lastProgress['observedMetrics']``) while it runs.
+    """
     raw = topics.read_topic(spark, path, stream=True, max_files_per_trigger=max_files_per_trigger)
     keep = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value"]
-    d = decoded(raw, fields, keep)
-    return d.dropDuplicates(topics.MESSAGE_ID)
+    d = decoded(raw, fields, keep).dropDuplicates(topics.MESSAGE_ID)
+    return d.observe(metrics_name, F.count_if(F.col("ok")).alias("MessagesProcessed"),
+                     F.count_if(~F.col("ok")).alias("FailedMessagesProcessed"))
+
+
+def chain_jobs(stages: list[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
+    """Run jobs in series, each reading the topic the one before wrote; every stage has its own checkpoint.
+
+    Each stage is a zero-argument callable that starts its job (with ``once=True`` it returns after the input
+    available to it is processed), so the middle topics are kept and each job restarts on its own.
+    """
+    return [stage() for stage in stages]
 
 
 def json_message(topic: str, *cols: str | Column, key: Column | None = None) -> list[Column]:
@@ -64,8 +78,13 @@ def _run(q: StreamingQuery, once: bool) -> StreamingQuery:
     return q
 
 
-def _split_batch(outputs: Mapping[str, tuple[str, Callable[[DataFrame], DataFrame]]]):
-    """A foreachBatch function writing several outputs of one batch; the batch is persisted once."""
+def fan_out(outputs: Mapping[str, tuple[str, Callable[[DataFrame], DataFrame]]]):
+    """A ``foreachBatch`` function feeding one micro-batch to several outputs, each with its own folder.
+
+    ``outputs`` maps a name to ``(folder, select)``; the batch is persisted once so upstream work (decoding,
+    keyed state) runs once, and each output replaces its own ``batch_id`` folder, so a replay never duplicates.
+    Put stateful operators before this step: inside it the batch is a static DataFrame.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -175,7 +194,7 @@ def keyed_output_job(spark, input_topic, output_topic, side_topic, checkpoint, *
     """Tag keyed readings and write each with its ``keys`` field as the message key; null keys go aside."""
     msgs = transforms.tag_events(stream_messages(spark, input_topic, wj.KEYED_FIELDS).filter("ok"))
     cols = ("deviceId", "value", "timestamp", "keys", "extraField")
-    run = _split_batch({
+    run = fan_out({
         "out": (output_topic, lambda b: b.filter(F.col("keys").isNotNull()).select(
             *json_message("output", *cols, key=F.encode("keys", "UTF-8")))),
         "side": (side_topic, lambda b: b.filter(F.col("keys").isNull()).select(*json_message("unkeyed", *cols))),
@@ -192,7 +211,7 @@ def json_to_avro_job(spark, input_topic, registry_path, output_topic, side_topic
     msgs = stream_messages(spark, input_topic).filter("ok")
     out_cols = [F.lit("avro").alias("topic"), F.lit(None).cast("binary").alias("msg_key"), framed.alias("msg_value"),
                 F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset")]
-    run = _split_batch({
+    run = fan_out({
         "out": (output_topic, lambda b: b.filter(F.col("deviceId").isNotNull()).select(*out_cols)),
         "side": (side_topic, lambda b: b.filter(F.col("deviceId").isNull()).select(
             *json_message("unencodable", "deviceId", "value", "timestamp"))),
@@ -267,7 +286,7 @@ def device_state_job(spark, input_topic, output_topics: Mapping[str, str], check
             F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"),
             "deviceId")
 
-    run = _split_batch({name: (output_topics[name], select(name)) for name in DEVICE_STATE_OUTPUTS})
+    run = fan_out({name: (output_topics[name], select(name)) for name in DEVICE_STATE_OUTPUTS})
     return _run(_start(outs, "device_state", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
@@ -300,7 +319,7 @@ def change_routing_job(spark, input_topic, output_topics: Mapping[str, str], che
     def select(name):
         return lambda b: b.filter(F.col("output") == name).select(*json_message(name, *CHANGE_OUTPUTS[name]))
 
-    run = _split_batch({name: (output_topics[name], select(name)) for name in CHANGE_OUTPUTS})
+    run = fan_out({name: (output_topics[name], select(name)) for name in CHANGE_OUTPUTS})
     return _run(_start(routed, "change_routing", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 

@@ -149,15 +149,23 @@ def json_avro_json_chain(spark, tables_dir):
     """JSON readings to Avro on a kept middle topic, then back to JSON, each job with its own checkpoint."""
     root, _ = _paths(spark, "json_avro_json_chain")
     middle, side, final = (os.path.join(root, n) for n in ("middle", "unencodable", "final"))
-    jobs.json_to_avro_job(spark, _src(tables_dir, READINGS), _src(tables_dir, REGISTRY), middle, side,
-                          os.path.join(root, "checkpoint-encode"))
-    middle_topic = spark.read.parquet(middle).select(
-        F.lit("middle").alias("topic"), F.col("src_partition").alias("kafka_partition"),
-        F.col("src_offset").alias("kafka_offset"), F.current_timestamp().alias("kafka_ts"), "msg_key", "msg_value",
-        F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"))
     staged = os.path.join(root, "middle_topic")
-    middle_topic.write.parquet(staged)
-    jobs.avro_to_json_job(spark, staged, _src(tables_dir, REGISTRY), final, os.path.join(root, "checkpoint-decode"))
+
+    def publish_middle():
+        # The broker's part: the written messages become a topic with coordinates and broker time.
+        topics.write_topic(spark.read.parquet(middle).select(
+            F.lit("middle").alias("topic"), F.col("src_partition").alias("kafka_partition"),
+            F.col("src_offset").alias("kafka_offset"), F.current_timestamp().alias("kafka_ts"), "msg_key",
+            "msg_value", F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers")), staged,
+            mode="overwrite")
+
+    jobs.chain_jobs([
+        lambda: jobs.json_to_avro_job(spark, _src(tables_dir, READINGS), _src(tables_dir, REGISTRY), middle, side,
+                                      os.path.join(root, "checkpoint-encode")),
+        publish_middle,
+        lambda: jobs.avro_to_json_job(spark, staged, _src(tables_dir, REGISTRY), final,
+                                      os.path.join(root, "checkpoint-decode")),
+    ])
     p = _payload(read_output(spark, final), "deviceId STRING, value DOUBLE, timestamp BIGINT")
     return p.select("_p.deviceId", "_p.value", "_p.timestamp")
 

@@ -87,6 +87,11 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in fixed]).select(*df.columns)
 
 
+def write_topic(messages: DataFrame, path: str, mode: str = "append") -> None:
+    """Append messages (``topic, msg_key, msg_value`` and any extra columns) to a Parquet topic folder."""
+    messages.write.mode(mode).parquet(path)
+
+
 def arrival_order_cols() -> list[Column]:
     return [F.col(c).asc() for c in ARRIVAL_ORDER]
 

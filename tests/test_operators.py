@@ -240,3 +240,12 @@ def test_replay_offsets(spark):
     assert got == [103, 104, 105]
     assert topics.replay_topic(df, {0: 999}).count() == 0
     assert topics.replay_topic(df, {}, default="latest").count() == 0
+
+
+def test_strict_mode_fails_on_first_bad_message(spark):
+    good_only = topic(spark, ['{"deviceId":"d","value":1.0,"timestamp":1}'])
+    assert validation.good_readings(good_only, on_bad="fail").count() == 1
+    mixed = topic(spark, ['{"deviceId":"d","value":1.0,"timestamp":1}', '{"deviceId":"d","firmware":"x"}'])
+    with pytest.raises(Exception, match="undecodable message at partition 0 offset 101"):
+        validation.good_readings(mixed, on_bad="fail").collect()
+    assert validation.good_readings(mixed).count() == 1
