@@ -80,17 +80,23 @@ def rejected_by_partition(topic_df: DataFrame, fields=wj.READING_FIELDS) -> Data
 
 def unknown_fields(topic_df: DataFrame, fields=wj.READING_FIELDS, device_field: str = "deviceId") -> DataFrame:
     """Per top-level key outside the declared fields: messages holding it, distinct string device ids among them,
-    first and last broker time. Only payloads that are one strict JSON object are inspected."""
+    first and last broker time. Only payloads that are one strict JSON object are inspected.
+
+    The cheap key listing runs on every message; the strict validity check and the device lookup run only on
+    the few messages that have an unknown key.
+    """
     names = [n for n, _ in fields]
-    keys = wj.payload_keys(F.col("msg_value"))
     text = F.col("msg_value").cast("string")
+    keys = F.json_object_keys(text)
+    odd = topic_df.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value",
+                          F.array_except(keys, F.array(*[F.lit(n) for n in names])).alias("_unknown"))
+    odd = odd.filter(F.coalesce(F.size("_unknown") > 0, F.lit(False)))
+    odd = odd.filter(wj.is_json_object(F.col("msg_value")))
     dev_v = F.try_variant_get(F.try_parse_json(text), f"$.{device_field}", "variant")
     device = F.when(F.schema_of_variant(dev_v) == "STRING", F.variant_get(dev_v, "$", "string"))
-    odd = topic_df.select("topic", "kafka_partition", "kafka_offset", "kafka_ts",
-                          F.array_except(keys, F.array(*[F.lit(n) for n in names])).alias("_unknown"), "msg_value")
-    odd = odd.filter(F.size("_unknown") > 0).select("topic", "kafka_partition", "kafka_offset", "kafka_ts",
-                                                    F.explode("_unknown").alias("field"), device.alias("_dev"))
-    return odd.groupBy("field").agg(
+    exploded = odd.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", F.explode("_unknown").alias("field"),
+                          device.alias("_dev"))
+    return exploded.groupBy("field").agg(
         F.count_distinct("topic", "kafka_partition", "kafka_offset").alias("messages"),
         F.count_distinct("_dev").alias("devices"),
         F.min("kafka_ts").alias("first_seen"), F.max("kafka_ts").alias("last_seen"))
@@ -105,10 +111,9 @@ def redelivered(topic_df: DataFrame, retry_window_s: int = 5) -> DataFrame:
     frame over broker time finds the earliest match, so no pairs are formed. Broker time never goes back within
     a partition, so the frame's earliest row is also the lowest offset.
     """
-    per_msg = topic_df.groupBy(*MESSAGE_ID).agg(
-        (F.count(F.lit(1)) - 1).alias("copies"), F.first("kafka_ts").alias("kafka_ts"),
-        F.first("msg_key").alias("msg_key"), F.first("msg_value").alias("msg_value"),
-        F.first("headers").alias("headers"))
+    # Copies share every column, so the content columns can be grouping keys: a hash aggregate, no sort.
+    per_msg = topic_df.groupBy(*MESSAGE_ID, "msg_key", "msg_value", "headers").agg(
+        (F.count(F.lit(1)) - 1).alias("copies"), F.first("kafka_ts").alias("kafka_ts"))
     w = (Window.partitionBy("topic", "kafka_partition", "msg_key", "msg_value", "headers")
          .orderBy(F.unix_micros("kafka_ts")).rangeBetween(-retry_window_s * 1_000_000, 0))
     earliest = F.min("kafka_offset").over(w)

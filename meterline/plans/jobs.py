@@ -32,12 +32,15 @@ OUTPUT_COLS = ["topic", "msg_key", "msg_value", "src_partition", "src_offset"]
 
 
 def stream_messages(spark: SparkSession, path: str, fields=wj.READING_FIELDS, *,
-                    max_files_per_trigger: int | None = None, metrics_name: str = "decode") -> DataFrame:
+                    max_files_per_trigger: int | None = None, metrics_name: str | None = None) -> DataFrame:
     """A topic read as a stream, decoded strictly, with re-delivered copies removed (keyed dedupe state).
 
-    Live per-batch counts of good and bad messages are observed as ``metrics_name`` and appear in the query's
-    progress (``lastProgress['observedMetrics']``) while it runs.
+    Live per-batch counts of good and bad messages are observed as ``metrics_name`` (by default named after the
+    topic) and appear in the query's progress (``lastProgress['observedMetrics']``) while it runs.
     """
+    import re
+
+    metrics_name = metrics_name or "decode_" + re.sub(r"\W+", "_", os.path.basename(path.rstrip("/")))
     raw = topics.read_topic(spark, path, stream=True, max_files_per_trigger=max_files_per_trigger)
     keep = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value"]
     d = decoded(raw, fields, keep).dropDuplicates(topics.MESSAGE_ID)
