@@ -261,11 +261,13 @@ def external_lookup_job(spark, input_topic, output_topic, checkpoint, lookup, *,
 
 
 def enrich_job(spark, reading_topic, update_topic, output_topic, checkpoint, *, once=True,
-               trigger_interval="10 seconds"):
+               trigger_interval="10 seconds", max_files_per_trigger=None):
     """Enrich each reading with its device's latest calibration update; the update is state across restarts."""
     cols = ["deviceId", "value", "kafka_ts", "kafka_partition", "kafka_offset"]
-    ev = stream_messages(spark, reading_topic).filter("ok").select(*cols, F.lit(1).alias("side"))
-    up = stream_messages(spark, update_topic).filter("ok").select(*cols, F.lit(0).alias("side"))
+    ev = stream_messages(spark, reading_topic, max_files_per_trigger=max_files_per_trigger).filter("ok").select(
+        *cols, F.lit(1).alias("side"))
+    up = stream_messages(spark, update_topic, max_files_per_trigger=max_files_per_trigger).filter("ok").select(
+        *cols, F.lit(0).alias("side"))
     both = ev.unionByName(up).filter(F.col("deviceId").isNotNull())
     out = keyed_state.enriched(both).select(*json_message("output", "deviceId", "value", "enrichValue"))
     return _run(_start(out, "enrich", checkpoint, once, trigger_interval, sink=output_topic), once)
@@ -275,9 +277,9 @@ DEVICE_STATE_OUTPUTS = ("value", "list", "reducing", "aggregating", "map")
 
 
 def device_state_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, once=True,
-                     trigger_interval="10 seconds"):
+                     trigger_interval="10 seconds", max_files_per_trigger=None):
     """Five keyed-state outputs from one read of the reading topic, each to its own topic as bare JSON."""
-    readings = stream_messages(spark, input_topic).filter("ok").filter(F.col("deviceId").isNotNull()).select(
+    readings = stream_messages(spark, input_topic, max_files_per_trigger=max_files_per_trigger).filter("ok").filter(F.col("deviceId").isNotNull()).select(
         "deviceId", "value", *topics.ARRIVAL_ORDER)
     outs = keyed_state.device_state_outputs(readings)
 
@@ -313,9 +315,9 @@ CHANGE_OUTPUTS = {"a": ("deviceId", "value", "timestamp"), "b": ("deviceId", "va
 
 
 def change_routing_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, once=True,
-                       trigger_interval="10 seconds"):
+                       trigger_interval="10 seconds", max_files_per_trigger=None):
     """Write, per field group, the readings where that group changed, each group to its own topic and schema."""
-    quad = stream_messages(spark, input_topic, wj.QUAD_FIELDS).filter("ok").filter(F.col("deviceId").isNotNull())
+    quad = stream_messages(spark, input_topic, wj.QUAD_FIELDS, max_files_per_trigger=max_files_per_trigger).filter("ok").filter(F.col("deviceId").isNotNull())
     routed = keyed_state.routed_changes(quad.select("deviceId", "valueA", "valueB", "valueC", "valueD", "timestamp",
                                                     *topics.ARRIVAL_ORDER))
 
@@ -330,7 +332,7 @@ def change_routing_job(spark, input_topic, output_topics: Mapping[str, str], che
 
 
 def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None, size_ms=windows.FIVE_MINUTES_MS,
-               delay_ms=0, once=True, trigger_interval="10 seconds", hot_rows=None):
+               delay_ms=0, once=True, trigger_interval="10 seconds", hot_rows=None, max_files_per_trigger=None):
     """Each device's values per closed event-time window, as JSON; every reading is logged with its value masked.
 
     The watermark before a reading is the largest timestamp of all earlier readings (minus ``delay_ms``),
@@ -341,7 +343,8 @@ def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None
     state = BatchState(spark, os.path.join(checkpoint, "window_state"))
     audit_topic = audit_topic or os.path.join(checkpoint, "audit")
     hot = hot_rows or windows.seq.DEFAULT_HOT_ROWS
-    msgs = stream_messages(spark, input_topic).filter("ok").filter(F.col("deviceId").isNotNull()).select(
+    msgs = stream_messages(spark, input_topic, max_files_per_trigger=max_files_per_trigger).filter("ok").filter(
+        F.col("deviceId").isNotNull()).select(
         "topic", "kafka_partition", "kafka_offset", "kafka_ts", "deviceId", "value", "timestamp")
 
     def run(batch, batch_id):
