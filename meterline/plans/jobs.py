@@ -32,18 +32,29 @@ OUTPUT_COLS = ["topic", "msg_key", "msg_value", "src_partition", "src_offset"]
 
 
 def stream_messages(spark: SparkSession, path: str, fields=wj.READING_FIELDS, *,
-                    max_files_per_trigger: int | None = None, metrics_name: str | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, metrics_name: str | None = None,
+                    dedupe_horizon: str | None = None, spread_partitions: int | None = None) -> DataFrame:
     """A topic read as a stream, decoded strictly, with re-delivered copies removed (keyed dedupe state).
 
-    Live per-batch counts of good and bad messages are observed as ``metrics_name`` (by default named after the
-    topic) and appear in the query's progress (``lastProgress['observedMetrics']``) while it runs.
+    Without ``dedupe_horizon`` every message id seen is kept in state, which is exact for any delay between a
+    message and its copy. With a horizon such as ``"10 minutes"`` copies are removed with
+    ``dropDuplicatesWithinWatermark`` on broker time and the state stays bounded; copies arriving later than the
+    horizon are then no longer recognised. ``spread_partitions`` round-robins an under-partitioned source (few
+    topic partitions, many cores) before decoding. Live per-batch counts of good and bad messages are observed as
+    ``metrics_name`` (by default named after the topic) and appear in ``lastProgress['observedMetrics']``.
     """
     import re
 
     metrics_name = metrics_name or "decode_" + re.sub(r"\W+", "_", os.path.basename(path.rstrip("/")))
     raw = topics.read_topic(spark, path, stream=True, max_files_per_trigger=max_files_per_trigger)
+    if spread_partitions:
+        raw = raw.repartition(spread_partitions)
     keep = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value"]
-    d = decoded(raw, fields, keep).dropDuplicates(topics.MESSAGE_ID)
+    d = decoded(raw, fields, keep)
+    if dedupe_horizon:
+        d = d.withWatermark("kafka_ts", dedupe_horizon).dropDuplicatesWithinWatermark(topics.MESSAGE_ID)
+    else:
+        d = d.dropDuplicates(topics.MESSAGE_ID)
     return d.observe(metrics_name, F.count_if(F.col("ok")).alias("MessagesProcessed"),
                      F.count_if(~F.col("ok")).alias("FailedMessagesProcessed"))
 

@@ -249,3 +249,16 @@ def test_strict_mode_fails_on_first_bad_message(spark):
     with pytest.raises(Exception, match="undecodable message at partition 0 offset 101"):
         validation.good_readings(mixed, on_bad="fail").collect()
     assert validation.good_readings(mixed).count() == 1
+
+
+def test_stream_dedupe_with_horizon(spark, tmp_path):
+    from meterline.plans import jobs
+
+    df = topic(spark, ['{"deviceId":"d","value":1.0,"timestamp":1}', '{"deviceId":"d","value":2.0,"timestamp":2}'])
+    folder = str(tmp_path / "topic")
+    df.union(df).write.parquet(folder)
+    msgs = jobs.stream_messages(spark, folder, dedupe_horizon="10 minutes", spread_partitions=4)
+    q = msgs.writeStream.format("memory").queryName("dedupe_horizon_check").trigger(availableNow=True).start()
+    q.awaitTermination()
+    rows = spark.sql("SELECT kafka_offset FROM dedupe_horizon_check").collect()
+    assert sorted(r[0] for r in rows) == [100, 101]
