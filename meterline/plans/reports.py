@@ -300,8 +300,11 @@ def _avro_decoded(spark, tables_dir):
     sid = av.frame_schema_id(F.col("msg_value"))
     d = df.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value", sid.alias("schema_id"))
     d = d.withColumn("_d", av.decode_column(F.col("schema_id"), av.frame_body(F.col("msg_value")), schemas))
+    # Flat decoded columns keep copy removal a hash aggregate that carries doubles untouched.
+    d = d.select("*", F.col("_d.ok").alias("_ok"), F.col("_d.deviceId").alias("deviceId"),
+                 F.col("_d.value").alias("value"), F.col("_d.timestamp").alias("timestamp")).drop("_d")
     known = F.col("schema_id").isin(list(schemas)) if schemas else F.lit(False)
-    outcome = (F.when(F.col("_d.ok"), F.lit("good"))
+    outcome = (F.when(F.col("_ok"), F.lit("good"))
                .when(F.col("schema_id").isNull(), F.lit("no_frame"))
                .when(~known, F.lit("unknown_schema"))
                .otherwise(F.lit("bad_body")))
@@ -311,8 +314,7 @@ def _avro_decoded(spark, tables_dir):
 def read_avro_topic(spark, tables_dir):
     d, _ = _avro_decoded(spark, tables_dir)
     return d.filter(F.col("outcome") == "good").select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_ts", "schema_id", "_d.deviceId", "_d.value",
-        "_d.timestamp")
+        "topic", "kafka_partition", "kafka_offset", "kafka_ts", "schema_id", "deviceId", "value", "timestamp")
 
 
 def avro_dead_letter_split(spark, tables_dir):
@@ -320,8 +322,7 @@ def avro_dead_letter_split(spark, tables_dir):
     good = F.col("outcome") == "good"
     return d.select("kafka_partition", "kafka_offset",
                     F.when(good, F.lit("good")).otherwise(F.lit("dead")).alias("outcome"), "schema_id",
-                    F.col("_d.deviceId").alias("deviceId"), F.col("_d.value").alias("value"),
-                    F.col("_d.timestamp").alias("timestamp"), "msg_value")
+                    "deviceId", "value", "timestamp", "msg_value")
 
 
 def avro_schema_usage(spark, tables_dir):

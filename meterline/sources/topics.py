@@ -82,9 +82,23 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df.dropDuplicates(MESSAGE_ID)
-    fixed = [f.name for f in df.schema.fields if f.name not in MESSAGE_ID and isinstance(f.dataType, _FIXED_WIDTH)]
-    keys = [c for c in df.columns if c not in fixed]
-    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in fixed]).select(*df.columns)
+    # Grouping keys normalise -0.0 and NaN, so any column holding floating-point values is carried by ``first``.
+    carried = [f.name for f in df.schema.fields
+               if f.name not in MESSAGE_ID and (isinstance(f.dataType, _FIXED_WIDTH) or _has_float(f.dataType))]
+    keys = [c for c in df.columns if c not in carried]
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carried]).select(*df.columns)
+
+
+def _has_float(t: T.DataType) -> bool:
+    if isinstance(t, (T.FloatType, T.DoubleType)):
+        return True
+    if isinstance(t, T.StructType):
+        return any(_has_float(f.dataType) for f in t.fields)
+    if isinstance(t, T.ArrayType):
+        return _has_float(t.elementType)
+    if isinstance(t, T.MapType):
+        return _has_float(t.keyType) or _has_float(t.valueType)
+    return False
 
 
 def write_topic(messages: DataFrame, path: str, mode: str = "append") -> None:

@@ -262,3 +262,13 @@ def test_stream_dedupe_with_horizon(spark, tmp_path):
     q.awaitTermination()
     rows = spark.sql("SELECT kafka_offset FROM dedupe_horizon_check").collect()
     assert sorted(r[0] for r in rows) == [100, 101]
+
+
+def test_copy_removal_keeps_negative_zero_everywhere(spark):
+    rows = [("t", 0, 1, T0, -0.0, (-0.0, "a"), [-0.0])] * 2
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
+                                     "v double, s struct<x:double,y:string>, a array<double>")
+    out = topics.distinct_messages(df).collect()
+    assert len(out) == 1
+    assert math.copysign(1.0, out[0]["v"]) == -1.0
+    assert math.copysign(1.0, out[0]["s"]["x"]) == -1.0 and math.copysign(1.0, out[0]["a"][0]) == -1.0
