@@ -47,3 +47,21 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, "meterline", name, uuid.uuid4().hex)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the executors' Python workers able to import meterline (like ``--py-files``), once per session.
+
+    The package folder is zipped on the driver and handed to ``addPyFile``, which distributes it; UDFs and
+    state processors defined in the package then import on every executor.
+    """
+    import shutil
+    import meterline
+
+    if spark.conf.get("meterline.shipped", "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(meterline.__file__))
+    staging = tempfile.mkdtemp(prefix="meterline-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "meterline"), "zip", os.path.dirname(pkg_dir), "meterline")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("meterline.shipped", "true")
