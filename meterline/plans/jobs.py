@@ -114,12 +114,13 @@ def fan_out(outputs: Mapping[str, tuple[str, Callable[[DataFrame], DataFrame]]])
 # --- one-output jobs ----------------------------------------------------------------------------------------
 
 
-def drop_and_count_job(spark, input_topic, output_topic, checkpoint, *, metrics_dir=None, once=True,
+def drop_and_count_job(spark, input_topic, output_topic, checkpoint, *, metrics_dir=None, spread_partitions=None,
+                       once=True,
                        trigger_interval="10 seconds", extra_field=("extraField", "ExtraFieldValue")):
     """Drop and count undecodable messages (FailedMessagesProcessed), tag the rest, write them as JSON."""
     metrics_dir = metrics_dir or os.path.join(checkpoint, "metrics")
     state = BatchState(spark, metrics_dir)
-    msgs = stream_messages(spark, input_topic)
+    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions)
     name, value = extra_field
 
     def run(batch, batch_id):
@@ -148,11 +149,11 @@ def counter_value(spark: SparkSession, metrics_dir: str, metric: str) -> int:
 
 
 def dead_letter_job(spark, input_topic, output_topic, dead_letter_topic, checkpoint, *, metrics_dir=None,
-                    once=True, trigger_interval="10 seconds"):
+                    spread_partitions=None, once=True, trigger_interval="10 seconds"):
     """Good readings, tagged, to the output topic; bad messages unchanged to the dead-letter topic; count them."""
     metrics_dir = metrics_dir or os.path.join(checkpoint, "metrics")
     state = BatchState(spark, metrics_dir)
-    msgs = stream_messages(spark, input_topic)
+    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions)
 
     def run(batch, batch_id):
         batch.persist()
@@ -172,9 +173,9 @@ def dead_letter_job(spark, input_topic, output_topic, dead_letter_topic, checkpo
 
 
 def classify_and_store_job(spark, input_topic, store_path, checkpoint, *, base_name=store.READING_INDEX_BASE,
-                           once=True, trigger_interval="10 seconds"):
+                           spread_partitions=None, once=True, trigger_interval="10 seconds"):
     """Label readings by threshold and store each as a document in the index of its event year, once."""
-    msgs = stream_messages(spark, input_topic).filter("ok")
+    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok")
 
     def run(batch, batch_id):
         docs = store.time_indexed(transforms.classify_by_threshold(batch), base_name,
@@ -185,9 +186,12 @@ def classify_and_store_job(spark, input_topic, store_path, checkpoint, *, base_n
 
 
 def topic_storage_job(spark, input_topic, store_path, rejected_topic, checkpoint, *, base_name="plant-readings",
-                      once=True, trigger_interval="20 seconds"):
+                      spread_partitions=None, once=True, trigger_interval="20 seconds"):
     """Store every message whose payload is one JSON object, unchanged, under ``base_name``; reject the rest."""
-    raw = topics.read_topic(spark, input_topic, stream=True).dropDuplicates(topics.MESSAGE_ID)
+    raw = topics.read_topic(spark, input_topic, stream=True)
+    if spread_partitions:
+        raw = raw.repartition(spread_partitions)
+    raw = raw.dropDuplicates(topics.MESSAGE_ID)
 
     def run(batch, batch_id):
         stored, rejected = store.stored_documents(batch, base_name)
@@ -203,10 +207,11 @@ def topic_storage_job(spark, input_topic, store_path, rejected_topic, checkpoint
     return _run(_start(raw, "topic_storage", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
-def keyed_output_job(spark, input_topic, output_topic, side_topic, checkpoint, *, once=True,
+def keyed_output_job(spark, input_topic, output_topic, side_topic, checkpoint, *, spread_partitions=None, once=True,
                      trigger_interval="10 seconds"):
     """Tag keyed readings and write each with its ``keys`` field as the message key; null keys go aside."""
-    msgs = transforms.tag_events(stream_messages(spark, input_topic, wj.KEYED_FIELDS).filter("ok"))
+    msgs = transforms.tag_events(
+        stream_messages(spark, input_topic, wj.KEYED_FIELDS, spread_partitions=spread_partitions).filter("ok"))
     cols = ("deviceId", "value", "timestamp", "keys", "extraField")
     run = fan_out({
         "out": (output_topic, lambda b: b.filter(F.col("keys").isNotNull()).select(
@@ -217,12 +222,12 @@ def keyed_output_job(spark, input_topic, output_topic, side_topic, checkpoint, *
 
 
 def json_to_avro_job(spark, input_topic, registry_path, output_topic, side_topic, checkpoint, *, schema_id=4,
-                     once=True, trigger_interval="10 seconds"):
+                     spread_partitions=None, once=True, trigger_interval="10 seconds"):
     """Re-encode JSON readings as registry-framed Avro under ``schema_id``; null device ids go aside."""
     schemas = av.read_registry(spark.read.parquet(registry_path))
     fields = [n for n, _ in av.writer_fields(schemas[schema_id])]
     framed = av.encode_framed(schema_id, schemas[schema_id], [F.col(n) for n in fields])
-    msgs = stream_messages(spark, input_topic).filter("ok")
+    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok")
     out_cols = [F.lit("avro").alias("topic"), F.lit(None).cast("binary").alias("msg_key"), framed.alias("msg_value"),
                 F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset")]
     run = fan_out({
@@ -233,13 +238,17 @@ def json_to_avro_job(spark, input_topic, registry_path, output_topic, side_topic
     return _run(_start(msgs, "json_to_avro", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
-def avro_to_json_job(spark, input_topic, registry_path, output_topic, checkpoint, *, metrics_dir=None, once=True,
+def avro_to_json_job(spark, input_topic, registry_path, output_topic, checkpoint, *, metrics_dir=None,
+                     spread_partitions=None, once=True,
                      trigger_interval="10 seconds"):
     """Decode registry-framed Avro (writer schema by id) and write JSON; undecodable messages are counted."""
     metrics_dir = metrics_dir or os.path.join(checkpoint, "metrics")
     state = BatchState(spark, metrics_dir)
     schemas = av.read_registry(spark.read.parquet(registry_path))
-    raw = topics.read_topic(spark, input_topic, stream=True).dropDuplicates(topics.MESSAGE_ID)
+    raw = topics.read_topic(spark, input_topic, stream=True)
+    if spread_partitions:
+        raw = raw.repartition(spread_partitions)
+    raw = raw.dropDuplicates(topics.MESSAGE_ID)
     sid = av.frame_schema_id(F.col("msg_value"))
     dec = raw.select("kafka_partition", "kafka_offset",
                      av.decode_column(sid, av.frame_body(F.col("msg_value")), schemas).alias("_d"))
@@ -258,9 +267,9 @@ def avro_to_json_job(spark, input_topic, registry_path, output_topic, checkpoint
 
 
 def external_lookup_job(spark, input_topic, output_topic, checkpoint, lookup, *, timeout_ms=1000, capacity=100,
-                        on_timeout="fail", once=True, trigger_interval="10 seconds"):
+                        on_timeout="fail", spread_partitions=None, once=True, trigger_interval="10 seconds"):
     """Add one external lookup per reading as ``extraField`` and write the readings as JSON."""
-    msgs = stream_messages(spark, input_topic).filter("ok").select(
+    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok").select(
         "kafka_partition", "kafka_offset", "deviceId", "value", "timestamp")
     looked = enrich.lookup_external(msgs, lookup, timeout_ms=timeout_ms, capacity=capacity, on_timeout=on_timeout,
                                     columns=["deviceId", "value", "timestamp"])
@@ -271,13 +280,15 @@ def external_lookup_job(spark, input_topic, output_topic, checkpoint, lookup, *,
 # --- keyed-state jobs ------------------------------------------------------------------------------------------
 
 
-def enrich_job(spark, reading_topic, update_topic, output_topic, checkpoint, *, once=True,
+def enrich_job(spark, reading_topic, update_topic, output_topic, checkpoint, *, spread_partitions=None, once=True,
                trigger_interval="10 seconds", max_files_per_trigger=None):
     """Enrich each reading with its device's latest calibration update; the update is state across restarts."""
     cols = ["deviceId", "value", "kafka_ts", "kafka_partition", "kafka_offset"]
-    ev = stream_messages(spark, reading_topic, max_files_per_trigger=max_files_per_trigger).filter("ok").select(
+    ev = stream_messages(spark, reading_topic, max_files_per_trigger=max_files_per_trigger,
+                         spread_partitions=spread_partitions).filter("ok").select(
         *cols, F.lit(1).alias("side"))
-    up = stream_messages(spark, update_topic, max_files_per_trigger=max_files_per_trigger).filter("ok").select(
+    up = stream_messages(spark, update_topic, max_files_per_trigger=max_files_per_trigger,
+                         spread_partitions=spread_partitions).filter("ok").select(
         *cols, F.lit(0).alias("side"))
     both = ev.unionByName(up).filter(F.col("deviceId").isNotNull())
     out = keyed_state.enriched(both).select(*json_message("output", "deviceId", "value", "enrichValue"))
@@ -287,11 +298,12 @@ def enrich_job(spark, reading_topic, update_topic, output_topic, checkpoint, *,
 DEVICE_STATE_OUTPUTS = ("value", "list", "reducing", "aggregating", "map")
 
 
-def device_state_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, once=True,
-                     trigger_interval="10 seconds", max_files_per_trigger=None):
+def device_state_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, spread_partitions=None,
+                     once=True, trigger_interval="10 seconds", max_files_per_trigger=None):
     """Five keyed-state outputs from one read of the reading topic, each to its own topic as bare JSON."""
-    readings = stream_messages(spark, input_topic, max_files_per_trigger=max_files_per_trigger).filter("ok").filter(F.col("deviceId").isNotNull()).select(
-        "deviceId", "value", *topics.ARRIVAL_ORDER)
+    readings = stream_messages(spark, input_topic, max_files_per_trigger=max_files_per_trigger,
+                               spread_partitions=spread_partitions).filter("ok")
+    readings = readings.filter(F.col("deviceId").isNotNull()).select("deviceId", "value", *topics.ARRIVAL_ORDER)
     outs = keyed_state.device_state_outputs(readings)
 
     def select(name):
@@ -306,16 +318,20 @@ def device_state_job(spark, input_topic, output_topics: Mapping[str, str], check
     return _run(_start(outs, "device_state", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
-def pair_average_job(spark, input_topic, output_topic, checkpoint, *, once=True, trigger_interval="10 seconds"):
+def pair_average_job(spark, input_topic, output_topic, checkpoint, *, spread_partitions=None, once=True,
+                     trigger_interval="10 seconds"):
     """Pair averages per device as a stream; a half-filled pair waits in state across a stop and restart."""
-    readings = stream_messages(spark, input_topic).filter("ok").filter(F.col("deviceId").isNotNull()).select(
+    readings = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok").filter(
+        F.col("deviceId").isNotNull()).select(
         "deviceId", "value", *topics.ARRIVAL_ORDER)
     out = keyed_state.pair_averages(readings).select(*json_message("value", "deviceId", "average"))
     return _run(_start(out, "pair_average", checkpoint, once, trigger_interval, sink=output_topic), once)
 
 
-def running_total_job(spark, input_topic, output_topic, checkpoint, *, once=True, trigger_interval="10 seconds"):
-    readings = stream_messages(spark, input_topic).filter("ok").filter(F.col("deviceId").isNotNull()).select(
+def running_total_job(spark, input_topic, output_topic, checkpoint, *, spread_partitions=None, once=True,
+                      trigger_interval="10 seconds"):
+    readings = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok").filter(
+        F.col("deviceId").isNotNull()).select(
         "deviceId", "value", *topics.ARRIVAL_ORDER)
     out = keyed_state.running_totals(readings).select(*json_message("total", "deviceId", "total"))
     return _run(_start(out, "running_total", checkpoint, once, trigger_interval, sink=output_topic), once)
@@ -325,10 +341,12 @@ CHANGE_OUTPUTS = {"a": ("deviceId", "value", "timestamp"), "b": ("deviceId", "va
                   "cd": ("deviceId", "valueC", "valueD", "timestamp")}
 
 
-def change_routing_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, once=True,
+def change_routing_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, spread_partitions=None,
+                       once=True,
                        trigger_interval="10 seconds", max_files_per_trigger=None):
     """Write, per field group, the readings where that group changed, each group to its own topic and schema."""
-    quad = stream_messages(spark, input_topic, wj.QUAD_FIELDS, max_files_per_trigger=max_files_per_trigger).filter("ok").filter(F.col("deviceId").isNotNull())
+    quad = stream_messages(spark, input_topic, wj.QUAD_FIELDS, max_files_per_trigger=max_files_per_trigger,
+                           spread_partitions=spread_partitions).filter("ok").filter(F.col("deviceId").isNotNull())
     routed = keyed_state.routed_changes(quad.select("deviceId", "valueA", "valueB", "valueC", "valueD", "timestamp",
                                                     *topics.ARRIVAL_ORDER))
 
@@ -343,7 +361,8 @@ def change_routing_job(spark, input_topic, output_topics: Mapping[str, str], che
 
 
 def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None, size_ms=windows.FIVE_MINUTES_MS,
-               delay_ms=0, once=True, trigger_interval="10 seconds", hot_rows=None, max_files_per_trigger=None):
+               delay_ms=0, spread_partitions=None, once=True, trigger_interval="10 seconds", hot_rows=None,
+               max_files_per_trigger=None):
     """Each device's values per closed event-time window, as JSON; every reading is logged with its value masked.
 
     The watermark before a reading is the largest timestamp of all earlier readings (minus ``delay_ms``),
@@ -354,7 +373,8 @@ def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None
     state = BatchState(spark, os.path.join(checkpoint, "window_state"))
     audit_topic = audit_topic or os.path.join(checkpoint, "audit")
     hot = hot_rows or windows.seq.DEFAULT_HOT_ROWS
-    msgs = stream_messages(spark, input_topic, max_files_per_trigger=max_files_per_trigger).filter("ok").filter(
+    msgs = stream_messages(spark, input_topic, max_files_per_trigger=max_files_per_trigger,
+                           spread_partitions=spread_partitions).filter("ok").filter(
         F.col("deviceId").isNotNull()).select(
         "topic", "kafka_partition", "kafka_offset", "kafka_ts", "deviceId", "value", "timestamp")
 
@@ -399,7 +419,7 @@ def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None
 # --- metrics ---------------------------------------------------------------------------------------------------------
 
 
-def observability_job(spark, input_topic, metrics_dir, checkpoint, *, last_n=500, once=True,
+def observability_job(spark, input_topic, metrics_dir, checkpoint, *, last_n=500, spread_partitions=None, once=True,
                       trigger_interval="10 seconds"):
     """Message counts, ValueSpread of the last ``last_n`` values and a value histogram, as metric tables.
 
@@ -407,7 +427,7 @@ def observability_job(spark, input_topic, metrics_dir, checkpoint, *, last_n=500
     previous ones with the batch) and the histogram's count per truncated value. No topic is written.
     """
     state = BatchState(spark, os.path.join(checkpoint, "observability_state"))
-    msgs = stream_messages(spark, input_topic).filter("ok").select(
+    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok").select(
         "kafka_ts", "kafka_partition", "kafka_offset", "value")
 
     def run(batch, batch_id):
@@ -448,14 +468,16 @@ def observability_metrics(hist: DataFrame, last: DataFrame) -> DataFrame:
     return counts.unionByName(spread).unionByName(histogram.select(name.alias("metric"), "value"))
 
 
-def approx_quantiles_job(spark, input_topic, metrics_dir, checkpoint, *, once=True, trigger_interval="30 seconds"):
+def approx_quantiles_job(spark, input_topic, metrics_dir, checkpoint, *, spread_partitions=None, once=True,
+                         trigger_interval="30 seconds"):
     """Streaming approximate quantiles per device and hour of event time; late readings are included.
 
     A streaming aggregation without a watermark updates every group for ever; each batch writes the full
     current table as a new version.
     """
     state = BatchState(spark, metrics_dir)
-    readings = stream_messages(spark, input_topic).filter("ok").filter(F.col("deviceId").isNotNull())
+    readings = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok").filter(
+        F.col("deviceId").isNotNull())
     agg = metrics.approx_quantiles(readings)
 
     def run(batch, batch_id):

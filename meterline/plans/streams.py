@@ -27,6 +27,11 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return root, os.path.join(root, "checkpoint")
 
 
+def _spread(spark: SparkSession) -> int:
+    """A topic table is one file here, read as a single split; decoding is spread over the cluster's cores."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _src(tables_dir: str, name: str) -> str:
     return topics.table_path(tables_dir, name)
 
@@ -38,7 +43,8 @@ def _payload(df: DataFrame, ddl: str) -> DataFrame:
 def window_job(spark, tables_dir):
     root, ckpt = _paths(spark, "window_job")
     out = os.path.join(root, "windows")
-    jobs.window_job(spark, _src(tables_dir, READINGS), out, ckpt, audit_topic=os.path.join(root, "audit"))
+    jobs.window_job(spark, _src(tables_dir, READINGS), out, ckpt, audit_topic=os.path.join(root, "audit"),
+                    spread_partitions=_spread(spark))
     p = _payload(read_output(spark, out), "deviceId STRING, startTime BIGINT, endTime BIGINT, value ARRAY<DOUBLE>")
     return p.select("_p.deviceId", "_p.startTime", "_p.endTime", "_p.value")
 
@@ -51,7 +57,8 @@ def closed_windows_stream(spark, tables_dir):
 def enrich_job(spark, tables_dir):
     root, ckpt = _paths(spark, "enrich_job")
     out = os.path.join(root, "enriched")
-    jobs.enrich_job(spark, _src(tables_dir, READINGS), _src(tables_dir, UPDATES), out, ckpt)
+    jobs.enrich_job(spark, _src(tables_dir, READINGS), _src(tables_dir, UPDATES), out, ckpt,
+                    spread_partitions=_spread(spark))
     p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, enrichValue DOUBLE")
     return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
                     "_p.deviceId", "_p.value", "_p.enrichValue")
@@ -60,7 +67,7 @@ def enrich_job(spark, tables_dir):
 def device_state_job(spark, tables_dir):
     root, ckpt = _paths(spark, "device_state_job")
     outs = {name: os.path.join(root, name) for name in jobs.DEVICE_STATE_OUTPUTS}
-    jobs.device_state_job(spark, _src(tables_dir, READINGS), outs, ckpt)
+    jobs.device_state_job(spark, _src(tables_dir, READINGS), outs, ckpt, spread_partitions=_spread(spark))
     frames = []
     for name, path in outs.items():
         df = read_output(spark, path)
@@ -79,7 +86,7 @@ def device_state_job(spark, tables_dir):
 def change_routing_job(spark, tables_dir):
     root, ckpt = _paths(spark, "change_routing_job")
     outs = {name: os.path.join(root, name) for name in jobs.CHANGE_OUTPUTS}
-    jobs.change_routing_job(spark, _src(tables_dir, QUAD), outs, ckpt)
+    jobs.change_routing_job(spark, _src(tables_dir, QUAD), outs, ckpt, spread_partitions=_spread(spark))
     frames = []
     for name, path in outs.items():
         p = _payload(read_output(spark, path),
@@ -97,7 +104,7 @@ def change_routing_job(spark, tables_dir):
 def classify_and_store_job(spark, tables_dir):
     root, ckpt = _paths(spark, "classify_and_store_job")
     stored = os.path.join(root, "store")
-    jobs.classify_and_store_job(spark, _src(tables_dir, READINGS), stored, ckpt)
+    jobs.classify_and_store_job(spark, _src(tables_dir, READINGS), stored, ckpt, spread_partitions=_spread(spark))
     return spark.read.parquet(stored).select("index", "kafka_partition", "kafka_offset", "deviceId", "value",
                                              "timestamp", "status")
 
@@ -105,7 +112,7 @@ def classify_and_store_job(spark, tables_dir):
 def drop_and_count_job(spark, tables_dir):
     root, ckpt = _paths(spark, "drop_and_count_job")
     out = os.path.join(root, "output")
-    jobs.drop_and_count_job(spark, _src(tables_dir, READINGS), out, ckpt)
+    jobs.drop_and_count_job(spark, _src(tables_dir, READINGS), out, ckpt, spread_partitions=_spread(spark))
     p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, timestamp BIGINT, extraField STRING")
     return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
                     "_p.deviceId", "_p.value", "_p.timestamp", "_p.extraField")
@@ -114,7 +121,7 @@ def drop_and_count_job(spark, tables_dir):
 def dead_letter_job(spark, tables_dir):
     root, ckpt = _paths(spark, "dead_letter_job")
     out, dead = os.path.join(root, "output"), os.path.join(root, "dead_letter")
-    jobs.dead_letter_job(spark, _src(tables_dir, READINGS), out, dead, ckpt)
+    jobs.dead_letter_job(spark, _src(tables_dir, READINGS), out, dead, ckpt, spread_partitions=_spread(spark))
     p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, timestamp BIGINT, extraField STRING")
     good = p.select(F.lit("output").alias("sink"), F.col("src_partition").alias("kafka_partition"),
                     F.col("src_offset").alias("kafka_offset"), "_p.deviceId", "_p.value", "_p.timestamp",
@@ -130,7 +137,8 @@ def dead_letter_job(spark, tables_dir):
 def json_to_avro_job(spark, tables_dir):
     root, ckpt = _paths(spark, "json_to_avro_job")
     out, side = os.path.join(root, "avro"), os.path.join(root, "unencodable")
-    jobs.json_to_avro_job(spark, _src(tables_dir, READINGS), _src(tables_dir, REGISTRY), out, side, ckpt)
+    jobs.json_to_avro_job(spark, _src(tables_dir, READINGS), _src(tables_dir, REGISTRY), out, side, ckpt,
+                          spread_partitions=_spread(spark))
     return read_output(spark, out).select(F.col("src_partition").alias("kafka_partition"),
                                           F.col("src_offset").alias("kafka_offset"),
                                           F.col("msg_value").alias("avro_value"))
@@ -139,7 +147,8 @@ def json_to_avro_job(spark, tables_dir):
 def avro_to_json_job(spark, tables_dir):
     root, ckpt = _paths(spark, "avro_to_json_job")
     out = os.path.join(root, "json")
-    jobs.avro_to_json_job(spark, _src(tables_dir, AVRO), _src(tables_dir, REGISTRY), out, ckpt)
+    jobs.avro_to_json_job(spark, _src(tables_dir, AVRO), _src(tables_dir, REGISTRY), out, ckpt,
+                          spread_partitions=_spread(spark))
     p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, timestamp BIGINT")
     return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
                     "_p.deviceId", "_p.value", "_p.timestamp")
@@ -173,7 +182,7 @@ def json_avro_json_chain(spark, tables_dir):
 def keyed_output_job(spark, tables_dir):
     root, ckpt = _paths(spark, "keyed_output_job")
     out, side = os.path.join(root, "keyed"), os.path.join(root, "unkeyed")
-    jobs.keyed_output_job(spark, _src(tables_dir, KEYED), out, side, ckpt)
+    jobs.keyed_output_job(spark, _src(tables_dir, KEYED), out, side, ckpt, spread_partitions=_spread(spark))
     p = _payload(read_output(spark, out),
                  "deviceId STRING, value DOUBLE, timestamp BIGINT, keys STRING, extraField STRING")
     return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
@@ -182,14 +191,16 @@ def keyed_output_job(spark, tables_dir):
 
 def observability_job(spark, tables_dir):
     root, ckpt = _paths(spark, "observability_job")
-    jobs.observability_job(spark, _src(tables_dir, READINGS), os.path.join(root, "metrics"), ckpt)
+    jobs.observability_job(spark, _src(tables_dir, READINGS), os.path.join(root, "metrics"), ckpt,
+                           spread_partitions=_spread(spark))
     return BatchState(spark, os.path.join(ckpt, "observability_state")).latest("metrics")
 
 
 def topic_storage_job(spark, tables_dir):
     root, ckpt = _paths(spark, "topic_storage_job")
     stored = os.path.join(root, "store")
-    jobs.topic_storage_job(spark, _src(tables_dir, READINGS), stored, os.path.join(root, "rejected"), ckpt)
+    jobs.topic_storage_job(spark, _src(tables_dir, READINGS), stored, os.path.join(root, "rejected"), ckpt,
+                           spread_partitions=_spread(spark))
     return spark.read.parquet(stored).select("index", "topic", "kafka_partition", "kafka_offset", "kafka_ts",
                                              "document")
 
@@ -197,5 +208,5 @@ def topic_storage_job(spark, tables_dir):
 def approx_value_quantiles(spark, tables_dir):
     root, ckpt = _paths(spark, "approx_value_quantiles")
     mdir = os.path.join(root, "metrics")
-    jobs.approx_quantiles_job(spark, _src(tables_dir, READINGS), mdir, ckpt)
+    jobs.approx_quantiles_job(spark, _src(tables_dir, READINGS), mdir, ckpt, spread_partitions=_spread(spark))
     return BatchState(spark, mdir).latest("approx_quantiles")
