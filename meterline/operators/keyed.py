@@ -64,6 +64,13 @@ def running_sum(df: DataFrame, keys: Sequence[str] = ("deviceId",), value: str =
     return seq.with_position(sliced, keys, sums={out: F.col(value)}).drop("_pos", seq.SLICE)
 
 
+def running_sum_by_subkey(df: DataFrame, keys: Sequence[str] = ("deviceId",), subkey: str = "keys",
+                          value: str = "value", out: str = "total", hot_rows: int = seq.DEFAULT_HOT_ROWS) -> DataFrame:
+    """For every row, the running total of its (key, sub-key): a map of totals per key, emitting the entry just
+    updated. A null sub-key is one entry of its own. Splitting by sub-key also spreads a hot key."""
+    return running_sum(df, keys=[*keys, subkey], value=value, out=out, hot_rows=hot_rows)
+
+
 def changed(cur: Column, prev: Column) -> Column:
     """Java's ``!=`` on doubles: NaN always differs, 0.0 equals -0.0; two nulls are equal."""
     nan = F.coalesce(F.isnan(cur), F.lit(False)) | F.coalesce(F.isnan(prev), F.lit(False))

@@ -45,6 +45,15 @@ def good_readings(topic_df: DataFrame, fields=wj.READING_FIELDS, keep: Sequence[
     return distinct_messages(d) if distinct else d
 
 
+def read_json_topic(topic_df: DataFrame, fields=wj.READING_FIELDS, on_bad: str = "skip") -> DataFrame:
+    """A topic of JSON messages (batch or stream) as typed rows: coordinates, ``kafka_ts`` and the fields.
+
+    Every message that does not match the declared fields exactly is left out, or fails the run with
+    ``on_bad='fail'``. Re-delivered copies appear once.
+    """
+    return good_readings(topic_df, fields, on_bad=on_bad)
+
+
 def drop_malformed(topic_df: DataFrame, fields=wj.READING_FIELDS, metric: str = "FailedMessagesProcessed"):
     """Good readings, observed with ``metric`` = the number of bad distinct messages.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterline import session
 from meterline.functions import avro_wire as av
 from meterline.functions import wire_json as wj
-from meterline.operators import enrich, keyed, metrics, store, transforms, validation, windows
+from meterline.operators import enrich, keyed, metrics, store, transcode, transforms, validation, windows
 from meterline.sources import topics
 
 READINGS = "reading_topic"
@@ -294,31 +294,16 @@ def status_counts_by_index(spark, tables_dir):
 # --- Avro ------------------------------------------------------------------------------------------------
 
 
-def _avro_decoded(spark, tables_dir):
-    df = _topic(spark, tables_dir, AVRO)
-    schemas = av.read_registry(spark.read.parquet(topics.table_path(tables_dir, REGISTRY)))
-    sid = av.frame_schema_id(F.col("msg_value"))
-    d = df.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value", sid.alias("schema_id"))
-    d = d.withColumn("_d", av.decode_column(F.col("schema_id"), av.frame_body(F.col("msg_value")), schemas))
-    # Flat decoded columns keep copy removal a hash aggregate that carries doubles untouched.
-    d = d.select("*", F.col("_d.ok").alias("_ok"), F.col("_d.deviceId").alias("deviceId"),
-                 F.col("_d.value").alias("value"), F.col("_d.timestamp").alias("timestamp")).drop("_d")
-    known = F.col("schema_id").isin(list(schemas)) if schemas else F.lit(False)
-    outcome = (F.when(F.col("_ok"), F.lit("good"))
-               .when(F.col("schema_id").isNull(), F.lit("no_frame"))
-               .when(~known, F.lit("unknown_schema"))
-               .otherwise(F.lit("bad_body")))
-    return topics.distinct_messages(d.withColumn("outcome", outcome)), schemas
+def _registry(spark, tables_dir):
+    return av.read_registry(spark.read.parquet(topics.table_path(tables_dir, REGISTRY)))
 
 
 def read_avro_topic(spark, tables_dir):
-    d, _ = _avro_decoded(spark, tables_dir)
-    return d.filter(F.col("outcome") == "good").select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_ts", "schema_id", "deviceId", "value", "timestamp")
+    return transcode.read_avro_topic(_topic(spark, tables_dir, AVRO), _registry(spark, tables_dir))
 
 
 def avro_dead_letter_split(spark, tables_dir):
-    d, _ = _avro_decoded(spark, tables_dir)
+    d = transcode.decode_avro_topic(_topic(spark, tables_dir, AVRO), _registry(spark, tables_dir))
     good = F.col("outcome") == "good"
     return d.select("kafka_partition", "kafka_offset",
                     F.when(good, F.lit("good")).otherwise(F.lit("dead")).alias("outcome"), "schema_id",
@@ -326,7 +311,7 @@ def avro_dead_letter_split(spark, tables_dir):
 
 
 def avro_schema_usage(spark, tables_dir):
-    d, _ = _avro_decoded(spark, tables_dir)
+    d = transcode.decode_avro_topic(_topic(spark, tables_dir, AVRO), _registry(spark, tables_dir))
     reg = spark.read.parquet(topics.table_path(tables_dir, REGISTRY)).select("schema_id", "subject")
     counts = d.groupBy("schema_id", "outcome").agg(F.count(F.lit(1)).alias("messages"))
     # The registry is a small dimension table: a broadcast lookup.
@@ -334,15 +319,10 @@ def avro_schema_usage(spark, tables_dir):
 
 
 def avro_to_json(spark, tables_dir):
-    good = read_avro_topic(spark, tables_dir)
-    return good.select("kafka_partition", "kafka_offset",
-                       wj.encode_object("deviceId", "value", "timestamp").alias("payload"),
-                       "deviceId", "value", "timestamp")
+    return transcode.avro_to_json(_topic(spark, tables_dir, AVRO), _registry(spark, tables_dir))
 
 
 def json_to_avro(spark, tables_dir):
-    r = readings(spark, tables_dir).filter(F.col("deviceId").isNotNull())
-    schemas = av.read_registry(spark.read.parquet(topics.table_path(tables_dir, REGISTRY)))
-    framed = av.encode_framed(OUTPUT_SCHEMA_ID, schemas[OUTPUT_SCHEMA_ID],
-                              [F.col("deviceId"), F.col("value"), F.col("timestamp")])
-    return r.select("kafka_partition", "kafka_offset", framed.alias("avro_value"))
+    schemas = _registry(spark, tables_dir)
+    encoded, _ = transcode.json_to_avro(readings(spark, tables_dir), OUTPUT_SCHEMA_ID, schemas[OUTPUT_SCHEMA_ID])
+    return encoded

@@ -106,6 +106,34 @@ def write_topic(messages: DataFrame, path: str, mode: str = "append") -> None:
     messages.write.mode(mode).parquet(path)
 
 
+def json_messages(df: DataFrame, cols: list[str], *, topic: str = "output", key: Column | None = None) -> DataFrame:
+    """One JSON message per row: the payload is an object of ``cols`` (nulls written as ``null``), or a bare
+    number or array when ``cols`` has a single column; the key is null unless given. Source coordinates, when
+    present, are kept as ``src_partition`` and ``src_offset``."""
+    from meterline.functions import wire_json as wj
+
+    payload = wj.encode_bare(cols[0]) if len(cols) == 1 else wj.encode_object(*cols)
+    extra = [F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset")] \
+        if {"kafka_partition", "kafka_offset"} <= set(df.columns) else []
+    return df.select(F.lit(topic).alias("topic"), (key if key is not None else F.lit(None).cast("binary")).alias("msg_key"),
+                     F.encode(payload, "UTF-8").alias("msg_value"), *extra)
+
+
+def write_json_topic(df: DataFrame, path: str, cols: list[str], *, topic: str = "output") -> None:
+    """Write one JSON message per row, with a null key, to the topic folder at ``path``."""
+    write_topic(json_messages(df, cols, topic=topic), path)
+
+
+def write_keyed_topic(df: DataFrame, path: str, cols: list[str], key: str, *, topic: str = "output") -> DataFrame:
+    """Write JSON messages keyed by the UTF-8 bytes of column ``key`` (which stays in the payload).
+
+    Rows whose key is null cannot be keyed; they are not written and are returned as the side output.
+    """
+    keyed = df.filter(F.col(key).isNotNull())
+    write_topic(json_messages(keyed, cols, topic=topic, key=F.encode(F.col(key), "UTF-8")), path)
+    return df.filter(F.col(key).isNull())
+
+
 def arrival_order_cols() -> list[Column]:
     return [F.col(c).asc() for c in ARRIVAL_ORDER]
 

@@ -272,3 +272,41 @@ def test_copy_removal_keeps_negative_zero_everywhere(spark):
     assert len(out) == 1
     assert math.copysign(1.0, out[0]["v"]) == -1.0
     assert math.copysign(1.0, out[0]["s"]["x"]) == -1.0 and math.copysign(1.0, out[0]["a"][0]) == -1.0
+
+
+def test_named_writers_and_sub_key_totals(spark, tmp_path):
+    df = readings(spark, [("d1", 1.0, 0), ("d1", 2.0, 0), (None, 3.0, 0)]).withColumn(
+        "keys", F.when(F.col("kafka_offset") == 1, F.lit(None)).otherwise(F.lit("line-1")))
+    path = str(tmp_path / "keyed")
+    side = topics.write_keyed_topic(df, path, ["deviceId", "value", "timestamp", "keys"], "keys")
+    written = spark.read.parquet(path).collect()
+    assert sorted(r["src_offset"] for r in written) == [0, 2] and side.count() == 1
+    assert {bytes(r["msg_key"]) for r in written} == {b"line-1"}
+    totals = {r["kafka_offset"]: r["total"] for r in keyed.running_sum_by_subkey(df.filter("deviceId is not null")).collect()}
+    assert totals == {0: 1.0, 1: 2.0}
+    kept = windows.drop_late_events(readings(spark, [("d", 1, 600000), ("d", 2, 0)])).collect()
+    assert [r["value"] for r in kept] == [1.0]
+    bare = topics.json_messages(readings(spark, [("d", -0.0, 0)]), ["value"]).first()
+    assert bytes(bare["msg_value"]) == b"-0.0"
+
+
+def test_upserts_split_and_repeated_runs(spark, tmp_path):
+    from meterline.operators import store
+
+    rows = [("d1", 1.0, 5), ("d2", 2.0, 1), ("d1", 3.0, 1), ("d2", 4.0, 9), ("d1", 5.0, 0)]
+    df = readings(spark, rows)
+    order = ["kafka_ts", "kafka_partition", "kafka_offset"]
+    cols = ["value", "timestamp", "kafka_ts", "kafka_partition", "kafka_offset"]
+    cut = F.lit(T0 + dt.timedelta(seconds=2))
+    one = {r["deviceId"]: (r["value"], r["readings"])
+           for r in store.merge_counted_latest(spark, str(tmp_path / "one"), df, ["deviceId"], order, cols).collect()}
+    path = str(tmp_path / "split")
+    first, second = df.filter(F.col("kafka_ts") < cut), df.filter(F.col("kafka_ts") >= cut)
+    for part in (first, second, second, first):
+        table = store.merge_counted_latest(spark, path, part, ["deviceId"], order, cols)
+    split = {r["deviceId"]: (r["value"], r["readings"]) for r in table.collect()}
+    assert one == split == {"d1": (5.0, 3), "d2": (4.0, 2)}
+    latest = str(tmp_path / "latest")
+    for part in (second, first, second):
+        t = store.merge_latest(spark, latest, part, ["deviceId"], order, cols)
+    assert {r["deviceId"]: r["value"] for r in t.collect()} == {"d1": 5.0, "d2": 4.0}
