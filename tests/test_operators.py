@@ -310,3 +310,12 @@ def test_upserts_split_and_repeated_runs(spark, tmp_path):
     for part in (second, first, second):
         t = store.merge_latest(spark, latest, part, ["deviceId"], order, cols)
     assert {r["deviceId"]: r["value"] for r in t.collect()} == {"d1": 5.0, "d2": 4.0}
+
+
+def test_native_avro_encoder_matches(spark):
+    rows = [rec for rec, _ in AVRO_CASES] + [("ü" * 70, float("nan"), -(2**63)), ("d", 1e-300, 2**63 - 1), ("x", -0.0, 0)]
+    df = spark.createDataFrame(rows, "deviceId string, value double, timestamp bigint")
+    out = df.select(av.encode_framed(1, SCHEMA_1, [F.col("deviceId"), F.col("value"), F.col("timestamp")]).alias("u"),
+                    av.encode_framed_native(1, SCHEMA_1).alias("n")).collect()
+    assert all(bytes(r["u"]) == bytes(r["n"]) for r in out)
+    assert bytes(out[0]["n"]).hex() == "0000000001" + AVRO_CASES[0][1]
