@@ -125,13 +125,6 @@ def decode_strict(payload: Column, fields: Sequence[tuple[str, str]] = READING_F
     return F.struct(*out)
 
 
-def payload_keys(payload: Column) -> Column:
-    """Top-level keys of a payload that holds one JSON object, else null (keys are unescaped)."""
-    text = payload.cast("string")
-    good_text = F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull() & nothing_follows(text)
-    return F.when(F.coalesce(good_text, F.lit(False)), F.json_object_keys(text))
-
-
 def is_json_object(payload: Column) -> Column:
     """True when the payload is UTF-8 text holding exactly one strict JSON object, with any keys and types."""
     text = payload.cast("string")

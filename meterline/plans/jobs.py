@@ -28,9 +28,6 @@ from meterline.sources import topics
 from meterline.streaming import keyed_state
 from meterline.streaming.batch_state import BatchState, write_batch
 
-OUTPUT_COLS = ["topic", "msg_key", "msg_value", "src_partition", "src_offset"]
-
-
 def stream_messages(spark: SparkSession, path: str, fields=wj.READING_FIELDS, *,
                     max_files_per_trigger: int | None = None, metrics_name: str | None = None,
                     dedupe_horizon: str | None = None, spread_partitions: int | None = None) -> DataFrame:

@@ -134,10 +134,6 @@ def write_keyed_topic(df: DataFrame, path: str, cols: list[str], key: str, *, to
     return df.filter(F.col(key).isNull())
 
 
-def arrival_order_cols() -> list[Column]:
-    return [F.col(c).asc() for c in ARRIVAL_ORDER]
-
-
 def replay_topic(df: DataFrame, starting_offsets: Mapping[int, int], default: str = "earliest") -> DataFrame:
     """Messages at or after a starting offset per partition, each distinct message once.
 

@@ -202,4 +202,4 @@ def reject_reasons(rows, fields=READING):
     return c
 
 
-__all__ = ["load", "good", "KEYED", "QUAD", "READING", "DAY"]
+__all__ = ["load", "good", "decode", "KEYED", "QUAD", "READING", "DAY"]

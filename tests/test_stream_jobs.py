@@ -132,3 +132,35 @@ def test_approx_quantiles_rank_error(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[name] or (math.isnan(v) and math.isnan(r[name]))]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9, (name, r)
+
+
+def test_job_counters_survive_restart(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from meterline.plans import jobs
+
+    src = spark.read.parquet(os.path.join(data_dir(ODD), "reading_topic.parquet"))
+    topic, out, dead, ckpt = (str(tmp_path / n) for n in ("topic", "out", "dead", "ckpt"))
+    cut = F.lit("2026-02-08").cast("timestamp")
+    for part in (src.filter(F.col("kafka_ts") < cut), src.filter(F.col("kafka_ts") >= cut)):
+        part.write.mode("append").parquet(topic)
+        jobs.drop_and_count_job(spark, topic, out, ckpt + "-drop")
+        jobs.dead_letter_job(spark, topic, out + "-good", dead, ckpt + "-dead")
+    bad = sum(1 for r in model.distinct(model.load(data_dir(ODD), "reading_topic"))
+              if model.decode(r["msg_value"], model.READING)[0] is not None)
+    assert jobs.counter_value(spark, os.path.join(ckpt + "-drop", "metrics"), "FailedMessagesProcessed") == bad
+    assert jobs.counter_value(spark, os.path.join(ckpt + "-dead", "metrics"), "un_parsed_events") == bad
+
+
+def test_start_offsets_for_time(spark):
+    import os
+
+    from meterline.sources import topics
+
+    df = spark.read.parquet(os.path.join(data_dir(ODD), "reading_topic.parquet"))
+    starts = {r["kafka_partition"]: r["start_offset"] for r in topics.start_offsets_for_time(df, "2026-02-10").collect()}
+    replay = topics.replay_topic(df, starts, default="latest")
+    assert bag(replay, ["kafka_partition", "kafka_offset"]) == bag(reports.replay_from_time(spark, data_dir(ODD)),
+                                                                    ["kafka_partition", "kafka_offset"])
