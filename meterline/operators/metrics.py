@@ -140,12 +140,15 @@ def approx_quantiles(readings: DataFrame, keys: Sequence[str] = ("deviceId",), v
 
 
 def messages_per_day(readings: DataFrame, keys: Sequence[str] = ("deviceId",), ts: str = "timestamp") -> DataFrame:
-    """Per key and UTC day of event time: distinct messages and the first and last timestamps."""
+    """Per key and UTC day of event time: messages and the first and last timestamps.
+
+    ``readings`` are distinct messages, so a plain count with map-side combining is exact; a hot device-day is
+    reduced to one row per task before the shuffle.
+    """
     keys = list(keys)
     day = F.to_date(F.when(F.col(ts).between(-9223372036854775, 9223372036854775), F.timestamp_millis(F.col(ts))))
     return readings.groupBy(*keys, day.alias("day")).agg(
-        F.count_distinct("topic", "kafka_partition", "kafka_offset").alias("readings"),
-        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+        F.count(F.lit(1)).alias("readings"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
 
 
 def histogram_from_counts(counts: DataFrame, bounds: Sequence[float] = HISTOGRAM_BOUNDS,

@@ -81,10 +81,14 @@ def dead_letter_split(topic_df: DataFrame, fields=wj.READING_FIELDS) -> DataFram
 
 
 def rejected_by_partition(topic_df: DataFrame, fields=wj.READING_FIELDS) -> DataFrame:
-    """Bad distinct messages per ``(kafka_partition, reason)``; copies count once inside the aggregate."""
+    """Bad distinct messages per ``(kafka_partition, reason)``.
+
+    Copies are removed on the message id first (a balanced shuffle), then counted with map-side combining, so a
+    reason that covers many messages never funnels them into one task.
+    """
     d = decoded(topic_df, fields, ["topic", "kafka_partition", "kafka_offset"]).filter(~F.col("ok"))
-    return d.groupBy("kafka_partition", "reason").agg(
-        F.count_distinct("topic", "kafka_offset").alias("messages"))
+    d = distinct_messages(d.select("topic", "kafka_partition", "kafka_offset", "reason"))
+    return d.groupBy("kafka_partition", "reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def unknown_fields(topic_df: DataFrame, fields=wj.READING_FIELDS, device_field: str = "deviceId") -> DataFrame:
@@ -103,12 +107,19 @@ def unknown_fields(topic_df: DataFrame, fields=wj.READING_FIELDS, device_field:
     odd = odd.filter(wj.is_json_object(F.col("msg_value")))
     dev_v = F.try_variant_get(F.try_parse_json(text), f"$.{device_field}", "variant")
     device = F.when(F.schema_of_variant(dev_v) == "STRING", F.variant_get(dev_v, "$", "string"))
-    exploded = odd.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", F.explode("_unknown").alias("field"),
-                          device.alias("_dev"))
-    return exploded.groupBy("field").agg(
-        F.count_distinct("topic", "kafka_partition", "kafka_offset").alias("messages"),
-        F.count_distinct("_dev").alias("devices"),
-        F.min("kafka_ts").alias("first_seen"), F.max("kafka_ts").alias("last_seen"))
+    exploded = odd.select("topic", "kafka_partition", "kafka_offset", "kafka_ts",
+                          F.explode(F.array_distinct("_unknown")).alias("field"), device.alias("_dev"))
+    # One row per (message, field) after removing copies; then counts combine map-side per field, and devices
+    # are counted from the distinct (field, device) pairs, so a common field never lands in a single task.
+    per_msg = exploded.groupBy("field", "topic", "kafka_partition", "kafka_offset", "_dev").agg(
+        F.first("kafka_ts").alias("kafka_ts"))
+    counts = per_msg.groupBy("field").agg(F.count(F.lit(1)).alias("messages"), F.min("kafka_ts").alias("first_seen"),
+                                         F.max("kafka_ts").alias("last_seen"))
+    devices = per_msg.filter(F.col("_dev").isNotNull()).groupBy("field", "_dev").agg(F.lit(1).alias("_one")) \
+        .groupBy("field").agg(F.count(F.lit(1)).alias("devices"))
+    return counts.join(devices, "field", "left").select(
+        "field", "messages", F.coalesce(F.col("devices"), F.lit(0)).cast("bigint").alias("devices"),
+        "first_seen", "last_seen")
 
 
 def redelivered(topic_df: DataFrame, retry_window_s: int = 5) -> DataFrame:

@@ -86,6 +86,8 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     carried = [f.name for f in df.schema.fields
                if f.name not in MESSAGE_ID and (isinstance(f.dataType, _FIXED_WIDTH) or _has_float(f.dataType))]
     keys = [c for c in df.columns if c not in carried]
+    if not carried:
+        return df.distinct()
     return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in carried]).select(*df.columns)
 
 
