@@ -18,9 +18,11 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the operators assume to an existing session."""
+    """Apply the runtime settings the operators assume to an existing session, and make sure Python workers can
+    import the package (its UDFs and state processors refer to module-level helpers)."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
@@ -56,12 +58,18 @@ def ship_package(spark: SparkSession) -> None:
     state processors defined in the package then import on every executor.
     """
     import shutil
+
     import meterline
 
-    if spark.conf.get("meterline.shipped", "false") == "true":
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(meterline.__file__))
     staging = tempfile.mkdtemp(prefix="meterline-pkg-")
     archive = shutil.make_archive(os.path.join(staging, "meterline"), "zip", os.path.dirname(pkg_dir), "meterline")
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set("meterline.shipped", "true")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+_SHIPPED: set[int] = set()
