@@ -12,6 +12,7 @@ import json
 import struct
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -153,7 +154,13 @@ def decode_column(schema_id: Column, body: Column, schemas: Mapping[int, str],
                 cols[n].append(rec[n] if rec is not None else None)
         out = {"ok": pd.Series(oks, dtype=bool)}
         for n, k in reader:
-            out[n] = pd.Series(cols[n], dtype=dtypes.get(k, object))
+            if k in ("double", "float"):
+                # A masked array keeps NaN as a value; only missing values become null in Arrow.
+                mask = np.array([v is None for v in cols[n]], dtype=bool)
+                vals = np.array([0.0 if v is None else v for v in cols[n]], dtype=np.float64)
+                out[n] = pd.Series(pd.arrays.FloatingArray(vals, mask))
+            else:
+                out[n] = pd.Series(cols[n], dtype=dtypes.get(k, object))
         return pd.DataFrame(out)
 
     ok_struct = _decode(schema_id, body)
