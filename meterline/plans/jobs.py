@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline import session
 from meterline.functions import avro_wire as av
 from meterline.functions import wire_json as wj
 from meterline.operators import enrich, metrics, store, transforms, windows

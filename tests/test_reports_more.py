@@ -3,12 +3,12 @@
 import json
 import math
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 import pytest
 
 import model
-from brute import KEYED, READING, avro_message, decode, same_double, trunc_long
+from brute import KEYED, READING, avro_message, decode, same_double
 from conftest import data_dir
 from meterline.plans import reports
 

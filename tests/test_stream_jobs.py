@@ -3,8 +3,6 @@
 import math
 from collections import Counter
 
-import pytest
-
 import model
 from brute import same_double
 from conftest import data_dir
