@@ -173,7 +173,7 @@ def test_truncation_guards(spark):
     assert [(r["l"], r["i"]) for r in got] == [(0, 0), (2**63 - 1, 2**31 - 1), (-(2**63), -(2**31)), (-2, -2)]
 
 
-# Avro bodies of three records, from the reference's own byte fixtures.
+# Avro bodies of three records: known-good encodings of (deviceId, value, timestamp) under the reading schema.
 AVRO_CASES = [(("deviceId-1", 12.34, 0), "1464657669636549642d31ae47e17a14ae284000"),
               (("d", -1.5, 1704067200000), "0264000000000000f8bf80d08fa59863"),
               (("", 0.0, -1), "00000000000000000001")]
