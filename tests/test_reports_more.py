@@ -68,22 +68,24 @@ def test_unknown_field_report(spark, raw):
 
 def test_redelivered_records(spark, raw):
     copies = Counter((r["topic"], r["kafka_partition"], r["kafka_offset"]) for r in raw)
-    msgs = sorted(model.distinct(raw), key=lambda r: (r["kafka_partition"], r["kafka_offset"]))
-    want = {}
-    by_part = defaultdict(list)
-    for m in msgs:
-        by_part[m["kafka_partition"]].append(m)
-    for part, ms in by_part.items():
+    groups = defaultdict(list)
+    for m in model.distinct(raw):
+        content = (m["msg_key"], m["msg_value"], repr(m["headers"]))
+        groups[(m["kafka_partition"], content)].append(m)
+    retry = {}
+    for (part, _), ms in groups.items():
+        ms.sort(key=lambda m: m["kafka_offset"])
+        first = 0
         for i, m in enumerate(ms):
-            retry = None
-            for e in ms[:i]:
-                if (m["kafka_ts"] - e["kafka_ts"]) <= timedelta(seconds=5) and e["msg_key"] == m["msg_key"] \
-                        and e["msg_value"] == m["msg_value"] and e["headers"] == m["headers"]:
-                    retry = e["kafka_offset"]
-                    break
-            c = copies[(m["topic"], part, m["kafka_offset"])] - 1
-            if c > 0 or retry is not None:
-                want[(part, m["kafka_offset"])] = (c, retry)
+            # Broker time never goes back within a partition, so the earliest match only moves forward.
+            while m["kafka_ts"] - ms[first]["kafka_ts"] > timedelta(seconds=5):
+                first += 1
+            if first < i:
+                retry[(part, m["kafka_offset"])] = ms[first]["kafka_offset"]
+    want = {}
+    for (topic, part, off), n in copies.items():
+        if n > 1 or (part, off) in retry:
+            want[(part, off)] = (n - 1, retry.get((part, off)))
     got = {(r["kafka_partition"], r["kafka_offset"]): (r["copies"], r["retry_of"])
            for r in rows(reports.redelivered_records(spark, data_dir(ODD)))}
     assert got == want
