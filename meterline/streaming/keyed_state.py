@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -34,7 +35,12 @@ DEVICE_STATE_STATE = "pending array<double>, total double, started boolean, sub_
 
 def device_state_outputs(df: DataFrame, n: int = 2) -> DataFrame:
     """Per reading: 'value' (pair average) and 'list' (pair) when a group of ``n`` completes, 'reducing' and
-    'aggregating' (running total) and 'map' (running total per sub-key, the sub-key being the device id)."""
+    'aggregating' (running total) and 'map' (running total per sub-key, the sub-key being the device id).
+
+    Each key's batch is processed with array operations: the running total is a cumulative sum seeded with the
+    stored total (so additions stay in arrival order), and groups are cut from the stored pending values followed
+    by the batch's values.
+    """
 
     def step(key, pdfs, state: GroupState):
         rows = _rows(pdfs, ARRIVAL)
@@ -43,32 +49,46 @@ def device_state_outputs(df: DataFrame, n: int = 2) -> DataFrame:
             pending, sub_keys, sub_totals = list(pending), list(sub_keys), list(sub_totals)
         else:
             pending, total, started, sub_keys, sub_totals = [], 0.0, False, [], []
-        out = []
         dev = key[0]
-        for r in rows.itertuples(index=False):
-            v = float(r.value)
-            kp, ko = int(r.kafka_partition), int(r.kafka_offset)
-            pending.append(v)
-            if len(pending) == n:
-                acc = 0.0
-                for x in pending:
-                    acc += x
-                out.append(("value", dev, kp, ko, acc / n, None))
-                out.append(("list", dev, kp, ko, None, list(pending)))
-                pending = []
-            total = (total + v) if started else (0.0 + v)
-            started = True
-            out.append(("reducing", dev, kp, ko, total, None))
-            out.append(("aggregating", dev, kp, ko, total, None))
-            if dev in sub_keys:
-                i = sub_keys.index(dev)
-                sub_totals[i] = sub_totals[i] + v
-            else:
-                sub_keys.append(dev)
-                sub_totals.append(0.0 + v)
-            out.append(("map", dev, kp, ko, sub_totals[sub_keys.index(dev)], None))
-        state.update((pending, total, started, sub_keys, sub_totals))
-        yield pd.DataFrame(out, columns=["output", "deviceId", "kafka_partition", "kafka_offset", "number", "pair"])
+        if len(rows) == 0:
+            yield pd.DataFrame(columns=["output", "deviceId", "kafka_partition", "kafka_offset", "number", "pair"])
+            return
+        values = rows["value"].to_numpy(dtype=np.float64)
+        kp = rows["kafka_partition"].to_numpy()
+        ko = rows["kafka_offset"].to_numpy()
+        seed = total if started else 0.0
+        totals = np.cumsum(np.concatenate([[seed], values]))[1:]
+        sub_seed = sub_totals[sub_keys.index(dev)] if dev in sub_keys else 0.0
+        sub_running = np.cumsum(np.concatenate([[sub_seed], values]))[1:]
+        merged = np.concatenate([np.asarray(pending, dtype=np.float64), values])
+        full = len(merged) // n
+        groups = merged[: full * n].reshape(full, n)
+        # Index in this batch of the reading that completes each group.
+        ends = np.arange(1, full + 1) * n - len(pending) - 1
+        averages = np.zeros(full)
+        for j in range(n):
+            averages = averages + groups[:, j]
+        averages = averages / n
+        m = len(values)
+        frames = [
+            pd.DataFrame({"output": "value", "deviceId": dev, "kafka_partition": kp[ends], "kafka_offset": ko[ends],
+                          "number": averages, "pair": None}),
+            pd.DataFrame({"output": "list", "deviceId": dev, "kafka_partition": kp[ends], "kafka_offset": ko[ends],
+                          "number": np.nan, "pair": [list(g) for g in groups]}),
+        ]
+        for name, series in (("reducing", totals), ("aggregating", totals), ("map", sub_running)):
+            frames.append(pd.DataFrame({"output": [name] * m, "deviceId": dev, "kafka_partition": kp,
+                                        "kafka_offset": ko, "number": series, "pair": None}))
+        out = pd.concat(frames, ignore_index=True)
+        out["number"] = out["number"].astype("float64")
+        out.loc[out["output"] == "list", "number"] = None
+        if dev in sub_keys:
+            sub_totals[sub_keys.index(dev)] = float(sub_running[-1])
+        else:
+            sub_keys.append(dev)
+            sub_totals.append(float(sub_running[-1]))
+        state.update((merged[full * n:].tolist(), float(totals[-1]), True, sub_keys, sub_totals))
+        yield out
 
     return df.groupBy("deviceId").applyInPandasWithState(
         step, DEVICE_STATE_OUT, DEVICE_STATE_STATE, "append", GroupStateTimeout.NoTimeout)
