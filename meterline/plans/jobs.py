@@ -416,14 +416,15 @@ def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None
 
 
 def observability_job(spark, input_topic, metrics_dir, checkpoint, *, last_n=500, spread_partitions=None, once=True,
-                      trigger_interval="10 seconds"):
+                      trigger_interval="10 seconds", max_files_per_trigger=None):
     """Message counts, ValueSpread of the last ``last_n`` values and a value histogram, as metric tables.
 
     State carried across batches: the count, the last ``last_n`` readings (a distributed top-k merge of the
     previous ones with the batch) and the histogram's count per truncated value. No topic is written.
     """
     state = BatchState(spark, os.path.join(checkpoint, "observability_state"))
-    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok").select(
+    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions,
+                           max_files_per_trigger=max_files_per_trigger).filter("ok").select(
         "kafka_ts", "kafka_partition", "kafka_offset", "value")
 
     def run(batch, batch_id):

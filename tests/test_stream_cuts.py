@@ -94,3 +94,21 @@ def test_keyed_jobs_across_cuts_and_restart(spark, root):
         for r in read_output(spark, path).collect():
             routed[(name, r["src_partition"], r["src_offset"])] += 1
     assert routed == Counter((r["output"], r["kafka_partition"], r["kafka_offset"]) for r in reports.route_changes(spark, d).collect())
+
+
+def test_observability_metrics_across_cuts_and_restart(spark, root):
+    import math
+
+    from meterline.streaming.batch_state import BatchState
+
+    topic, first, second = stage(spark, "reading_topic", root)
+    ckpt = os.path.join(root, "ckpt_obs")
+    for step in (first, second):
+        step()
+        jobs.observability_job(spark, topic, os.path.join(root, "metrics"), ckpt, max_files_per_trigger=1)
+    got = {r["metric"]: r["value"] for r in BatchState(spark, os.path.join(ckpt, "observability_state")).latest("metrics").collect()}
+    d = data_dir("odd")
+    n = reports.readings(spark, d).count()
+    assert got["CountOfMessages"] == got["MessagesProcessed"] == n
+    for r in reports.recent_quantiles(spark, d).collect():
+        assert math.isclose(got["ValueSpread_" + r["statistic"]], r["value"], rel_tol=1e-12, abs_tol=1e-9)
