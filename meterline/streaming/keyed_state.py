@@ -8,7 +8,6 @@ arrival order across batches. State never expires, as the jobs require.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -103,17 +102,19 @@ def pair_averages(df: DataFrame, n: int = 2) -> DataFrame:
     def step(key, pdfs, state: GroupState):
         rows = _rows(pdfs, ARRIVAL)
         pending = list(state.get[0]) if state.exists else []
-        out = []
-        for r in rows.itertuples(index=False):
-            pending.append(float(r.value))
-            if len(pending) == n:
-                acc = 0.0
-                for x in pending:
-                    acc += x
-                out.append((key[0], int(r.kafka_partition), int(r.kafka_offset), acc / n))
-                pending = []
-        state.update((pending,))
-        yield pd.DataFrame(out, columns=["deviceId", "kafka_partition", "kafka_offset", "average"])
+        if len(rows) == 0:
+            yield pd.DataFrame(columns=["deviceId", "kafka_partition", "kafka_offset", "average"])
+            return
+        merged = np.concatenate([np.asarray(pending, dtype=np.float64), rows["value"].to_numpy(dtype=np.float64)])
+        full = len(merged) // n
+        groups = merged[: full * n].reshape(full, n)
+        acc = np.zeros(full)
+        for j in range(n):
+            acc = acc + groups[:, j]
+        ends = np.arange(1, full + 1) * n - len(pending) - 1
+        state.update((merged[full * n:].tolist(),))
+        yield pd.DataFrame({"deviceId": key[0], "kafka_partition": rows["kafka_partition"].to_numpy()[ends],
+                            "kafka_offset": rows["kafka_offset"].to_numpy()[ends], "average": acc / n})
 
     return df.groupBy("deviceId").applyInPandasWithState(
         step, PAIR_OUT, "pending array<double>", "append", GroupStateTimeout.NoTimeout)
@@ -123,18 +124,19 @@ SUM_OUT = "deviceId string, kafka_partition int, kafka_offset bigint, total doub
 
 
 def running_totals(df: DataFrame) -> DataFrame:
-    """Stream form of ``running_sum``."""
+    """Stream form of ``running_sum``: a cumulative sum seeded with the stored total, in arrival order."""
 
     def step(key, pdfs, state: GroupState):
         rows = _rows(pdfs, ARRIVAL)
         total, started = state.get if state.exists else (0.0, False)
-        out = []
-        for r in rows.itertuples(index=False):
-            total = (total + float(r.value)) if started else (0.0 + float(r.value))
-            started = True
-            out.append((key[0], int(r.kafka_partition), int(r.kafka_offset), total))
-        state.update((total, started))
-        yield pd.DataFrame(out, columns=["deviceId", "kafka_partition", "kafka_offset", "total"])
+        if len(rows) == 0:
+            yield pd.DataFrame(columns=["deviceId", "kafka_partition", "kafka_offset", "total"])
+            return
+        seed = total if started else 0.0
+        totals = np.cumsum(np.concatenate([[seed], rows["value"].to_numpy(dtype=np.float64)]))[1:]
+        state.update((float(totals[-1]), True))
+        yield pd.DataFrame({"deviceId": key[0], "kafka_partition": rows["kafka_partition"].to_numpy(),
+                            "kafka_offset": rows["kafka_offset"].to_numpy(), "total": totals})
 
     return df.groupBy("deviceId").applyInPandasWithState(
         step, SUM_OUT, "total double, started boolean", "append", GroupStateTimeout.NoTimeout)
@@ -146,31 +148,54 @@ ROUTE_OUT = ("output string, deviceId string, kafka_partition int, kafka_offset
              "valueC double, valueD double, timestamp bigint")
 
 
-def _ne(a: float, b: float) -> bool:
-    return a != b or math.isnan(a) or math.isnan(b)
+def _differs(cur: np.ndarray, prev: np.ndarray) -> np.ndarray:
+    """Java's ``!=`` on doubles, element-wise: NaN always differs, 0.0 equals -0.0."""
+    return (cur != prev) | np.isnan(cur) | np.isnan(prev)
 
 
 def routed_changes(df: DataFrame) -> DataFrame:
-    """Stream form of ``route_changes``: each device's previous A, B, C, D kept in state."""
+    """Stream form of ``route_changes``: each device's previous A, B, C, D kept in state.
+
+    Each reading is compared with the one before it (the stored last reading for the first of a batch), all at
+    once per key; a device's very first reading emits on every output.
+    """
 
     def step(key, pdfs, state: GroupState):
         rows = _rows(pdfs, ARRIVAL)
-        prev = state.get if state.exists else None
-        out = []
-        for r in rows.itertuples(index=False):
-            a, b, c, d = float(r.valueA), float(r.valueB), float(r.valueC), float(r.valueD)
-            kp, ko, ts = int(r.kafka_partition), int(r.kafka_offset), int(r.timestamp)
-            if prev is None or _ne(a, prev[0]):
-                out.append(("a", key[0], kp, ko, a, None, None, ts))
-            if prev is None or _ne(b, prev[1]):
-                out.append(("b", key[0], kp, ko, b, None, None, ts))
-            if prev is None or _ne(c, prev[2]) or _ne(d, prev[3]):
-                out.append(("cd", key[0], kp, ko, None, c, d, ts))
-            prev = (a, b, c, d)
-        if prev is not None:
-            state.update(prev)
-        yield pd.DataFrame(out, columns=["output", "deviceId", "kafka_partition", "kafka_offset", "value", "valueC",
-                                         "valueD", "timestamp"])
+        cols = ["output", "deviceId", "kafka_partition", "kafka_offset", "value", "valueC", "valueD", "timestamp"]
+        if len(rows) == 0:
+            yield pd.DataFrame(columns=cols)
+            return
+        vals = {c: rows[c].to_numpy(dtype=np.float64) for c in ("valueA", "valueB", "valueC", "valueD")}
+        first = np.zeros(len(rows), dtype=bool)
+        prev = {}
+        if state.exists:
+            last = dict(zip(("valueA", "valueB", "valueC", "valueD"), state.get))
+        else:
+            last = {c: 0.0 for c in vals}
+            first[0] = True
+        for c, v in vals.items():
+            prev[c] = np.concatenate([[last[c]], v[:-1]])
+        emit = {
+            "a": first | _differs(vals["valueA"], prev["valueA"]),
+            "b": first | _differs(vals["valueB"], prev["valueB"]),
+            "cd": first | _differs(vals["valueC"], prev["valueC"]) | _differs(vals["valueD"], prev["valueD"]),
+        }
+        kp, ko, ts = rows["kafka_partition"].to_numpy(), rows["kafka_offset"].to_numpy(), rows["timestamp"].to_numpy()
+        frames = []
+        for name, mask in emit.items():
+            k = int(mask.sum())
+            frames.append(pd.DataFrame({
+                "output": [name] * k, "deviceId": key[0], "kafka_partition": kp[mask], "kafka_offset": ko[mask],
+                "value": vals["valueA"][mask] if name == "a" else (vals["valueB"][mask] if name == "b" else np.nan),
+                "valueC": vals["valueC"][mask] if name == "cd" else np.nan,
+                "valueD": vals["valueD"][mask] if name == "cd" else np.nan,
+                "timestamp": ts[mask]}))
+        out = pd.concat(frames, ignore_index=True)
+        for c, owner in (("value", ("a", "b")), ("valueC", ("cd",)), ("valueD", ("cd",))):
+            out[c] = out[c].astype("object").where(out["output"].isin(owner), None)
+        state.update(tuple(float(vals[c][-1]) for c in ("valueA", "valueB", "valueC", "valueD")))
+        yield out
 
     return df.groupBy("deviceId").applyInPandasWithState(
         step, ROUTE_OUT, "a double, b double, c double, d double", "append", GroupStateTimeout.NoTimeout)
@@ -184,21 +209,31 @@ ENRICH_OUT = "kafka_partition int, kafka_offset bigint, deviceId string, value d
 def enriched(events_and_updates: DataFrame) -> DataFrame:
     """Stream form of ``enrich_latest`` over the union of both topics tagged by ``side`` (0 update, 1 event).
 
-    The latest update per device is state that never expires; an event is emitted only when one exists.
+    The latest update per device is state that never expires; within a batch it is carried forward over the
+    merged, ordered rows, and an event is emitted only when an update precedes it.
     """
 
     def step(key, pdfs, state: GroupState):
         rows = _rows(pdfs, ["kafka_ts", "side", "kafka_partition", "kafka_offset"])
-        latest = state.get[0] if state.exists else None
-        out = []
-        for r in rows.itertuples(index=False):
-            if int(r.side) == 0:
-                latest = float(r.value)
-            elif latest is not None:
-                out.append((int(r.kafka_partition), int(r.kafka_offset), key[0], float(r.value), latest))
-        if latest is not None:
-            state.update((latest,))
-        yield pd.DataFrame(out, columns=["kafka_partition", "kafka_offset", "deviceId", "value", "enrichValue"])
+        cols = ["kafka_partition", "kafka_offset", "deviceId", "value", "enrichValue"]
+        if len(rows) == 0:
+            yield pd.DataFrame(columns=cols)
+            return
+        is_update = rows["side"].to_numpy() == 0
+        updates = pd.Series(np.where(is_update, rows["value"].to_numpy(dtype=np.float64), np.nan))
+        known = pd.Series(is_update).cumsum() > 0
+        latest = updates.ffill()
+        if state.exists:
+            latest = latest.where(known, state.get[0])
+            known = pd.Series(True, index=known.index)
+        events = (~is_update) & known.to_numpy()
+        out = pd.DataFrame({"kafka_partition": rows["kafka_partition"].to_numpy()[events],
+                            "kafka_offset": rows["kafka_offset"].to_numpy()[events], "deviceId": key[0],
+                            "value": rows["value"].to_numpy(dtype=np.float64)[events],
+                            "enrichValue": latest.to_numpy()[events]})
+        if is_update.any():
+            state.update((float(updates[is_update].iloc[-1]),))
+        yield out[cols]
 
     return events_and_updates.groupBy("deviceId").applyInPandasWithState(
         step, ENRICH_OUT, "latest double", "append", GroupStateTimeout.NoTimeout)
