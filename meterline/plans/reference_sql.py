@@ -176,3 +176,53 @@ REPLAY_FROM_TIME_SQL = """
 SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) *
 FROM reading_topic WHERE kafka_ts >= TIMESTAMPTZ '2026-02-10 00:00:00+00'
 """
+
+_QUAD_PREV = f"""
+SELECT *, row_number() OVER w = 1 AS first_reading,
+       lag(valueA) OVER w AS pa, lag(valueB) OVER w AS pb, lag(valueC) OVER w AS pc, lag(valueD) OVER w AS pd
+FROM ({GOOD_QUAD_READINGS_SQL}) q WHERE deviceId IS NOT NULL
+WINDOW w AS (PARTITION BY deviceId ORDER BY kafka_ts, kafka_partition, kafka_offset)
+"""
+
+
+def _ne(cur: str, prev: str) -> str:
+    return f"({cur} <> {prev} OR isnan({cur}) OR isnan({prev}))"
+
+
+_QUAD_FLAGS = f"""
+SELECT *, first_reading OR {_ne('valueA', 'pa')} AS ea, first_reading OR {_ne('valueB', 'pb')} AS eb,
+       first_reading OR {_ne('valueC', 'pc')} OR {_ne('valueD', 'pd')} AS ecd
+FROM ({_QUAD_PREV}) p
+"""
+
+# Change outputs a, b and cd of the four-value readings.
+ROUTED_CHANGES_SQL = f"""
+SELECT 'a' AS output, deviceId, kafka_partition, kafka_offset, valueA AS value, NULL::DOUBLE AS valueC,
+       NULL::DOUBLE AS valueD, timestamp FROM ({_QUAD_FLAGS}) f WHERE ea
+UNION ALL
+SELECT 'b', deviceId, kafka_partition, kafka_offset, valueB, NULL, NULL, timestamp FROM ({_QUAD_FLAGS}) f WHERE eb
+UNION ALL
+SELECT 'cd', deviceId, kafka_partition, kafka_offset, NULL, valueC, valueD, timestamp FROM ({_QUAD_FLAGS}) f WHERE ecd
+"""
+
+# Readings and change counts per device.
+CHANGE_COUNTS_SQL = f"""
+SELECT deviceId, count(*) AS readings, count_if(ea) AS a_changes, count_if(eb) AS b_changes,
+       count_if(ecd) AS cd_changes
+FROM ({_QUAD_FLAGS}) f GROUP BY deviceId
+"""
+
+# Late readings per device and UTC day of arrival.
+LATE_COUNTS_SQL = f"""
+SELECT deviceId, CAST(kafka_ts AS DATE) AS day, count(*) AS readings, count_if(late) AS late,
+       max(CASE WHEN late THEN watermark_before - timestamp END) AS max_lateness_ms
+FROM ({LATE_MARKS_SQL}) m JOIN ({GOOD_READINGS_SQL}) g USING (kafka_partition, kafka_offset, deviceId, timestamp)
+GROUP BY deviceId, CAST(kafka_ts AS DATE)
+"""
+
+# Documents per yearly index and status label.
+INDEX_STATUS_COUNTS_SQL = f"""
+SELECT 'transformandstore-index_' || lpad(year(epoch_ms(timestamp))::VARCHAR, 4, '0') AS index, status,
+       count(*) AS documents, min(value) AS min_value, max(value) AS max_value
+FROM ({CLASSIFIED_READINGS_SQL}) c GROUP BY 1, 2
+"""

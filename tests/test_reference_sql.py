@@ -28,12 +28,18 @@ CASES = [
     ("emit_on_change", ref.VALUE_A_CHANGES_SQL),
     ("count_messages", ref.MESSAGE_COUNTS_SQL),
     ("replay_from_time", ref.REPLAY_FROM_TIME_SQL),
+    ("route_changes", ref.ROUTED_CHANGES_SQL),
+    ("change_counts_by_device", ref.CHANGE_COUNTS_SQL),
+    ("late_events_by_device", ref.LATE_COUNTS_SQL),
+    ("status_counts_by_index", ref.INDEX_STATUS_COUNTS_SQL),
 ]
 
 
 def norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 9) + 0.0
+    if isinstance(v, int) and not isinstance(v, bool):
+        return v
     if hasattr(v, "asDict"):
         return norm(v.asDict())
     if isinstance(v, dict):
