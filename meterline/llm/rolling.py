@@ -30,7 +30,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def _table(base: int, size: int) -> np.ndarray:
-    return _powers(base, 1 << max(16, int(size).bit_length()))
+    return _powers(base, 1 << max(16, (int(size) - 1).bit_length()))
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
