@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.common import keep, map_batches, raw_texts, small_side, text_slices
+from meterline.llm.common import keep, map_batches, raw_texts, text_slices
 from meterline.llm.rolling import prefix_sums, span_hashes
 from meterline.llm.suffixes import LevelFamily
 
 # Bytes of text that enter a suffix array at once.
 LEVEL_BYTES = 2 << 20
+# Pieces per task, so that most tasks need a single level.
+PARTITION_PIECES = 3000
 # Anchors with more differing runs than this are split by what surrounds the anchor.
 BUSY_ANCHOR = 2000
 # Window starts per part of a run of a busy anchor.
@@ -176,9 +178,9 @@ def repeated_windows(documents: DataFrame, length: int = 400) -> DataFrame:
     busy = mixed.groupBy("anchor").count().select("anchor", (F.col("count") > BUSY_ANCHOR).alias("busy"))
     wanted = mixed.join(busy, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "start", "size", "pivot", "busy")).alias("runs"))
-    texts = documents.join(small_side(keep(wanted, "wanted_runs")), "doc_id")
+    texts = documents.join(keep(wanted, "wanted_runs"), "doc_id")
     pieces = keep(map_batches(texts, _cut_pieces(length), "key long, doc_id long, start long, size int, piece binary"), "pieces")
-    parts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), pieces.count() // 20_000)
+    parts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), pieces.count() // PARTITION_PIECES)
     partly = map_batches(pieces.repartition(parts, "key"), _search_levels(length), "doc_id long, start long, size int")
 
     found = whole.unionByName(equal).unionByName(partly)
@@ -224,7 +226,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     UTF-8 bytes, of which a cut may split a character. Null texts count as empty, extra columns are ignored.
     """
     windows = repeated_windows(documents, length)
-    texts = documents.select("doc_id", "text").join(small_side(windows), "doc_id", "left")
+    texts = documents.select("doc_id", "text").join(windows, "doc_id", "left")
     return map_batches(texts, _strip(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
@@ -255,9 +257,9 @@ def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     repeats stay as they are.
     """
     windows = repeated_windows(documents, length)
-    texts = documents.select("doc_id", "text").join(small_side(windows), "doc_id")
+    texts = documents.select("doc_id", "text").join(windows, "doc_id")
     rest = keep(map_batches(texts, _strip_characters(length), "doc_id long, rest string"), "stripped_texts")
-    joined = documents.join(small_side(rest), "doc_id", "left").where("rest is null or trim(rest) != ''")
+    joined = documents.join(rest, "doc_id", "left").where("rest is null or trim(rest) != ''")
     joined = joined.withColumn("text", F.coalesce("rest", "text"))
     if "n_chars" in documents.columns:
         size = F.char_length("text").cast(documents.schema["n_chars"].dataType)

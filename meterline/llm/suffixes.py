@@ -35,19 +35,29 @@ class Level:
 def window_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Places of the windows of ``length`` bytes in lexicographic order; equal windows share a number.
 
-    Prefix doubling: the order by 8 bytes comes from the bytes themselves, and the order by 2n bytes from that of
-    two neighbouring stretches of n bytes.
+    Prefix multiplication: the order by 8 bytes comes from the bytes themselves, and the order by longer stretches
+    from that of their parts, as many at a time as fit in 64 bits.
     """
     if length < 8:
         raise ValueError("windows have at least 8 bytes")
     padded = np.concatenate([data, np.zeros(length + 8, dtype=np.uint8)])
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
     ranks = _dense(np.ascontiguousarray(words[: len(data) + length]).view(">u8").ravel().astype(np.uint64))
-    size = 8
-    while 2 * size < length:
-        ranks = _dense(ranks[: len(ranks) - size] << np.uint64(32) | ranks[size:])
-        size *= 2
-    return _dense(ranks[starts] << np.uint64(32) | ranks[starts + length - size])
+    bits = len(ranks).bit_length()
+    parts, size = 64 // bits, 8
+    while parts * size < length:
+        count = len(ranks) - (parts - 1) * size
+        ranks = _dense(_join([ranks[i * size : i * size + count] for i in range(parts)], bits))
+        size *= parts
+    offsets = [*range(0, length - size, size), length - size]
+    return _dense(_join([ranks[starts + offset] for offset in offsets], bits))
+
+
+def _join(parts: list[np.ndarray], bits: int) -> np.ndarray:
+    keys = parts[0]
+    for part in parts[1:]:
+        keys = keys << np.uint64(bits) | part
+    return keys
 
 
 def _dense(keys: np.ndarray) -> np.ndarray:
