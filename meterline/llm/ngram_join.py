@@ -4,7 +4,8 @@ The global order of n-grams is the order of their 64-bit hashes. Two sets that a
 n-grams, so when the order is cut into a few more fragments than they may differ in, some fragment holds the same
 n-grams in both. Equal fragments give the candidates; the join then counts the overlap of candidates fragment by
 fragment, sums the counts per pair and keeps the pairs that reach the threshold. No candidate is dropped, and pairs
-never become rows: tasks return a spanning forest of the links they find.
+never become rows: tasks return a spanning forest of the links they find. A first look at candidates compares only how many n-grams each set has in every
+stretch of the order, which bounds their overlap from above, so whole sets travel only where a link is possible.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ BLOCK_TEXTS = 8192
 # Sets and n-grams that one verification task holds; larger candidate groups are cut into blocks.
 CELL_SETS = 1500
 CELL_NGRAMS = 2_000_000
+# The same for the first look at candidates, which holds only how many n-grams each stretch of the order has.
+OUTLINE_SETS = 3000
+OUTLINE_NGRAMS = 8_000_000
 
-SKETCH = "kind string, doc_id long, n_shingles long, set_id long, peer long, bucket int, fragments binary, sets binary"
+SKETCH = "kind string, doc_id long, n_shingles long, set_id long, peer long, bucket int, fragments binary, sets binary, outline binary"
 
 
 class SizeClasses:
@@ -96,7 +100,7 @@ def _stars(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def _rows(kind: str, size: int, **columns) -> pa.RecordBatch:
     types = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "peer": pa.int64(),
-             "bucket": pa.int32(), "fragments": pa.binary(), "sets": pa.binary()}
+             "bucket": pa.int32(), "fragments": pa.binary(), "sets": pa.binary(), "outline": pa.binary()}
     arrays = [pa.array([kind] * size, pa.string())]
     arrays += [pa.array(columns[n], t) if n in columns else pa.nulls(size, t) for n, t in types.items()]
     return pa.RecordBatch.from_arrays(arrays, names=["kind", *types])
@@ -128,7 +132,8 @@ def _sketch(words: int, percent: int, buckets: int):
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes))]).astype(np.uint64)
             sizes = ends - starts
             ids = mix(sums[ends] - sums[starts] + sizes.astype(np.uint64)).view(np.int64)
-            yield _rows("text", len(ends), doc_id=part.column("doc_id"), n_shingles=sizes, set_id=ids)
+            yield _rows("text", len(ends), doc_id=part.column("doc_id"), n_shingles=sizes, set_id=ids,
+                        outline=[outline(hashes[i:j]) for i, j in zip(starts, ends, strict=True)])
             keys, owners = fragment_keys(hashes, ends, classes)
             held.append((keys, ids[owners]))
             texts += len(ends)
@@ -191,34 +196,57 @@ def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
         fragment = np.zeros((len(sets), width), dtype=np.float32)
         fragment[owner[i:j], column[i:j] - k * width] = 1
         total += fragment @ fragment.T
-    return total.astype(np.int64)
+    return total
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the smallest index that it reaches over links within the list."""
-    sizes = np.array([len(s) for s in sets])
-    if len(sets) == 2:
-        common = len(np.intersect1d(*sets, assume_unique=True))
-        return np.array([0, 0 if 100 * common >= percent * (sizes.sum() - common) else 1])
-    common = overlap_counts(sets)
+def outline(hashes: np.ndarray) -> bytes:
+    """How many n-grams of a set lie in each of 2**k equal stretches of the global order, about one in each."""
+    bits = max(6, (len(hashes) // 2).bit_length())
+    counts = np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def overlap_bounds(outlines: list[bytes]) -> np.ndarray:
+    """Upper bounds of the common n-grams of every two sets: the smaller count of each stretch, summed."""
+    width = min(map(len, outlines))
+    counts = np.stack([np.frombuffer(o, dtype=np.uint8).reshape(width, -1).sum(axis=1) for o in outlines])
+    total = np.zeros((len(outlines), len(outlines)), dtype=np.float32)
+    for least in range(1, int(counts.max(initial=0)) + 1):
+        have = (counts >= least).astype(np.float32)
+        rows = np.flatnonzero(have.any(axis=1))
+        if len(rows) < len(outlines) // 2:
+            total[np.ix_(rows, rows)] += have[rows] @ have[rows].T
+        else:
+            total += have @ have.T
+    return total
+
+
+def linked(common: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the smallest index that it reaches over links, given the common n-grams of every two sets."""
     link = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
     np.fill_diagonal(link, True)
-    root = np.arange(len(sets))
+    root = np.arange(len(sizes), dtype=np.int32)
     while True:
-        lower = np.where(link, root[None, :], len(sets)).min(axis=1)
+        lower = np.where(link, root[None, :], np.int32(len(sizes))).min(axis=1)
         lower = lower[lower]
         if (lower == root).all():
             return root
         root = lower
 
 
-def _verify(percent: int):
+def _link_cells(percent: int, column: str):
+    """Cells of candidates to edges that connect what is linked, by whole sets or, as a first look, by outlines."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in sorted_groups(batches, ["cell"]):
             if len(rows["set_id"]) < 2:
                 continue
-            ids = np.array(rows["set_id"], dtype=np.int64)
-            root = linked([np.frombuffer(x, dtype=np.uint64) for x in rows["hashes"]], percent)
+            ids, sizes = np.array(rows["set_id"], dtype=np.int64), np.array(rows["n"], dtype=np.float32)
+            if column == "outline":
+                common = overlap_bounds(rows["outline"])
+            else:
+                common = overlap_counts([np.frombuffer(x, dtype=np.uint64) for x in rows["hashes"]])
+            root = linked(common, sizes, percent)
             moved = root != np.arange(len(root))
             yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], names=["a", "b"])
 
@@ -231,7 +259,7 @@ def _hash_sets(words: int):
             hashes, ends = shingle_sets(raw_texts(part.column("text")), words)
             starts = np.concatenate([[0], ends[:-1]])
             sets = pa.array([hashes[i:j].tobytes() for i, j in zip(starts, ends, strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("set_id"), sets], names=["set_id", "hashes"])
+            yield pa.RecordBatch.from_arrays([part.column("set_id"), part.column("n"), sets], names=["set_id", "n", "hashes"])
 
     return run
 
@@ -258,7 +286,17 @@ def ngram_jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80
 
     first = texts.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"))
     members = keep(groups.join(first, "set_id"), "ngram_members")
-    links = components(_links(documents, members, words, percent, buckets))
+
+    outlines = sketch.where("kind = 'text'").select("set_id", F.col("doc_id").alias("first"), "outline")
+    outlines = members.join(outlines, ["set_id", "first"]).select("set_id", "n", "outline")
+    cells = _cells(members, percent, OUTLINE_SETS, OUTLINE_NGRAMS)
+    close = components(_links(cells, outlines, percent, "outline", buckets)).withColumnsRenamed({"id": "set_id", "root": "coarse"})
+    members = keep(members.drop("coarse").join(close, "set_id"), "ngram_members")
+
+    wanted = small_side(keep(members.select("set_id", "n", F.col("first").alias("doc_id")), "ngram_wanted"))
+    sets = documents.join(wanted, "doc_id").select("set_id", "n", "text")
+    sets = keep(map_batches(sets, _hash_sets(words), "set_id long, n long, hashes binary"), "ngram_sets")
+    links = components(_links(_cells(members, percent, CELL_SETS, CELL_NGRAMS), sets, percent, "hashes", buckets))
     named = first.join(links.select(F.col("id").alias("set_id"), "root"), "set_id")
     lowest = named.groupBy("root").agg(F.min("first").alias("linked"))
     named = keep(named.join(lowest, "root").select("set_id", "linked"), "ngram_named")
@@ -267,23 +305,22 @@ def ngram_jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(documents: DataFrame, members: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
-    """Links among the sets of each candidate group, as edges that connect what is linked."""
+def _cells(members: DataFrame, percent: int, most_sets: int, most_ngrams: int) -> DataFrame:
+    """Cells in which any two candidates of similar size meet; large groups are cut into pairs of blocks."""
     classes = SizeClasses(percent)
     bounds = F.array(*(F.lit(int(x)) for x in classes.lows[classes.lows < 1 << 31]))
     size_class = F.size(F.filter(bounds, lambda low: low <= F.col("n")))
     placed = members.withColumn("class", F.explode(F.array(size_class, size_class + 1)))
     blocks = placed.groupBy("coarse", "class").agg(
-        F.greatest(F.ceil(F.count("*") / CELL_SETS), F.ceil(F.sum("n") / CELL_NGRAMS)).cast("int").alias("blocks"),
+        F.greatest(F.ceil(F.count("*") / (most_sets // 2)), F.ceil(F.sum("n") / (most_ngrams // 2))).cast("int").alias("blocks"),
         F.count("*").alias("sets"))
     placed = placed.join(blocks.where("sets > 1"), ["coarse", "class"])
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     placed = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = F.xxhash64("coarse", "class", F.least("own", "other"), F.greatest("own", "other"))
-    cells = placed.select("set_id", cell.alias("cell")).distinct()
+    return placed.select("set_id", cell.alias("cell")).distinct()
+
 
-    wanted = members.select("set_id", F.col("first").alias("doc_id"))
-    sets = documents.join(small_side(keep(wanted, "ngram_wanted")), "doc_id").select("set_id", "text")
-    sets = keep(map_batches(sets, _hash_sets(words), "set_id long, hashes binary"), "ngram_sets")
+def _links(cells: DataFrame, sets: DataFrame, percent: int, column: str, buckets: int) -> DataFrame:
     ready = cells.join(sets, "set_id").repartition(buckets, "cell").sortWithinPartitions("cell")
-    return map_batches(ready, _verify(percent), "a long, b long")
+    return map_batches(ready, _link_cells(percent, column), "a long, b long")
