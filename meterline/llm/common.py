@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,15 +22,31 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
+_PASSING: list[tuple[SparkSession, str]] = []
+
+
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Remove the tables that ``keep`` writes inside the block when it ends well, except lasting ones."""
+    before = len(_PASSING)
+    yield
+    for spark, folder in _PASSING[before:]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    del _PASSING[before:]
+
+
+def keep(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` to the shared folder named by ``spark.checkpoint.dir`` and return it as read back.
 
     The written table cuts the lineage: a lost executor costs a re-read, not a recomputation, and every later
-    reader sees the same rows.
+    reader sees the same rows. Inside ``passing_tables`` the table lasts for the block only, unless it is ``lasting``.
     """
     spark = configure(df.sparkSession)
     path = scratch_dir(spark, name)
     df.write.parquet(path)
+    if not lasting:
+        _PASSING.append((spark, path))
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.common import keep, map_batches, raw_texts, small_side, text_slices
+from meterline.llm.common import keep, map_batches, passing_tables, raw_texts, small_side, text_slices
 from meterline.llm.components import components
 from meterline.llm.rolling import mix
 from meterline.llm.shingles import shingle_sets
@@ -272,6 +272,11 @@ def ngram_jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80
     word sequence as its only n-gram. Null, empty and blank texts have no n-grams and link with nothing. Equal sets
     always link, however many they are. Extra columns are ignored; an empty table gives an empty result.
     """
+    with passing_tables():
+        return keep(_groups(documents, words, percent), "ngram_groups", lasting=True)
+
+
+def _groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), documents.count() // 200_000)

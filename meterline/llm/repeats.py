@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.common import keep, map_batches, raw_texts, text_slices
+from meterline.llm.common import keep, map_batches, passing_tables, raw_texts, text_slices
 from meterline.llm.rolling import prefix_sums, span_hashes
 from meterline.llm.suffixes import LevelFamily
 
@@ -157,6 +157,11 @@ def repeated_windows(documents: DataFrame, length: int = 400) -> DataFrame:
     (start, size): ``size`` starts that follow each other. Both occurrences of a repeated string count, also within
     one document and when they overlap. Null and short texts have none.
     """
+    with passing_tables():
+        return _repeated_windows(documents, length)
+
+
+def _repeated_windows(documents: DataFrame, length: int) -> DataFrame:
     gram = length // 4
     documents = documents.select("doc_id", "text")
     runs = keep(map_batches(documents, _find_runs(length, gram), RUNS), "anchor_runs")
@@ -184,7 +189,7 @@ def repeated_windows(documents: DataFrame, length: int = 400) -> DataFrame:
     partly = map_batches(pieces.repartition(parts, "key"), _search_levels(length), "doc_id long, start long, size int")
 
     found = whole.unionByName(equal).unionByName(partly)
-    return keep(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows")), "repeated_windows")
+    return keep(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows")), "repeated_windows", lasting=True)
 
 
 def removed_spans(windows: list[dict] | None, length: int) -> list[tuple[int, int]]:
