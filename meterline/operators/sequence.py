@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
 DEFAULT_HOT_ROWS = 1_000_000
+MAX_SLICES = 1000
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -54,29 +55,39 @@ def assign_slices(df: DataFrame, keys: Sequence[str], *, time_col: str = "kafka_
                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add ``_slice``: -1 for keys with at most ``hot_rows`` rows, else an arrival-time slice number.
 
-    A hot key with n rows spread over [t0, t1] gets ceil(n / hot_rows) slices of equal time width, so slices are
-    monotone in arrival order. With no keys, the whole table is one key. The input is materialized first (see
-    ``materialize``) because it is read again by the statistics, the carry and the final window.
+    A hot key's rows are counted per second of arrival, and the running count is cut every ``hot_rows`` rows, so a
+    burst spreads over as many slices as its rows need. A key has at most ``MAX_SLICES`` slices; with more rows they
+    grow. Slices are monotone in arrival order. With no keys, the whole table is one key. The input is materialized
+    first (see ``materialize``) because it is read again by the statistics, the carry and the final window.
     """
     keys = list(keys)
     df = materialize(df)
     base = df if keys else df.withColumn("_all", F.lit(0))
     kcols = keys or ["_all"]
-    t_us = F.unix_micros(F.col(time_col))
-    stats = (
-        base.groupBy(*kcols)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_t0"), F.max(t_us).alias("_t1"))
-        .filter(F.col("_n") > F.lit(hot_rows))
-        .withColumn("_pieces", F.ceil(F.col("_n") / F.lit(hot_rows)))
-        .withColumn("_width", F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / F.col("_pieces"))))
-        .select(*kcols, "_t0", "_width")
+    second = F.floor(F.unix_micros(F.col(time_col)) / 1_000_000)
+    hot = (
+        base.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(hot_rows))
+        .select(*kcols, F.greatest(F.lit(hot_rows), F.ceil(F.col("_n") / F.lit(MAX_SLICES))).alias("_rows"))
     )
-    # At most rows / hot_rows keys qualify, so the table is small whatever the data size.
-    joined = base.alias("r").join(F.broadcast(stats.alias("h")), null_safe_on(base.alias("r"), stats.alias("h"), kcols), "left")
+    # At most rows / hot_rows keys qualify, each with at most MAX_SLICES slice starts.
+    rows, h = base.withColumn("_second", second).alias("r"), hot.alias("h")
+    per_second = (
+        rows.join(F.broadcast(h), null_safe_on(rows, h, kcols))
+        .groupBy(*[F.col(f"r.{c}").alias(c) for c in kcols], "_second", "_rows").agg(F.count(F.lit(1)).alias("_c"))
+    )
+    earlier = Window.partitionBy(*kcols).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_c").over(earlier), F.lit(0))
+    starts = (
+        per_second.withColumn("_part", F.floor(before / F.col("_rows")))
+        .groupBy(*kcols, "_part").agg(F.min("_second").alias("_start"))
+        .groupBy(*kcols).agg(F.collect_list("_start").alias("_starts"))
+    )
+    joined = base.alias("r").join(F.broadcast(starts.alias("h")), null_safe_on(base.alias("r"), starts.alias("h"), kcols), "left")
+    arrival = F.floor(F.unix_micros(F.col(f"r.{time_col}")) / 1_000_000)
     out = joined.select(
         *[F.col(f"r.{c}") for c in base.columns],
-        F.when(F.col("h._width").isNull(), F.lit(-1))
-        .otherwise(F.floor((F.unix_micros(F.col(f"r.{time_col}")) - F.col("h._t0")) / F.col("h._width")))
+        F.when(F.col("h._starts").isNull(), F.lit(-1))
+        .otherwise(F.size(F.filter("h._starts", lambda start: start <= arrival)) - 1)
         .cast("bigint")
         .alias(SLICE),
     )

@@ -370,14 +370,14 @@ def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None
     audit_topic = audit_topic or os.path.join(checkpoint, "audit")
     hot = hot_rows or windows.seq.DEFAULT_HOT_ROWS
     msgs = stream_messages(spark, input_topic, max_files_per_trigger=max_files_per_trigger,
-                           spread_partitions=spread_partitions).filter("ok").filter(
-        F.col("deviceId").isNotNull()).select(
+                           spread_partitions=spread_partitions).filter("ok").select(
         "topic", "kafka_partition", "kafka_offset", "kafka_ts", "deviceId", "value", "timestamp")
 
-    def run(batch, batch_id):
-        batch.persist()
+    def run(everything, batch_id):
+        everything.persist()
         try:
-            write_batch(transforms.masked_log_lines(batch), audit_topic, batch_id)
+            write_batch(transforms.masked_log_lines(everything), audit_topic, batch_id)
+            batch = everything.filter(F.col("deviceId").isNotNull())
             prev_wm = state.previous("watermark", batch_id)
             prev_open = state.previous("open", batch_id)
             wm_before = prev_wm.first()["watermark"] if prev_wm is not None else None
@@ -407,7 +407,7 @@ def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None
                 F.encode(wj.encode_object("deviceId", "startTime", "endTime", "value"), "UTF-8").alias("msg_value")),
                 output_topic, batch_id)
         finally:
-            batch.unpersist()
+            everything.unpersist()
 
     return _run(_start(msgs, "window", checkpoint, once, trigger_interval, batch_fn=run), once)
 
@@ -420,9 +420,11 @@ def observability_job(spark, input_topic, metrics_dir, checkpoint, *, last_n=500
     """Message counts, ValueSpread of the last ``last_n`` values and a value histogram, as metric tables.
 
     State carried across batches: the count, the last ``last_n`` readings (a distributed top-k merge of the
-    previous ones with the batch) and the histogram's count per truncated value. No topic is written.
+    previous ones with the batch) and the histogram's count per truncated value. No topic is written; each batch adds
+    a version of the table ``metrics`` below ``metrics_dir``.
     """
     state = BatchState(spark, os.path.join(checkpoint, "observability_state"))
+    published = BatchState(spark, metrics_dir)
     msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions,
                            max_files_per_trigger=max_files_per_trigger).filter("ok").select(
         "kafka_ts", "kafka_partition", "kafka_offset", "value")
@@ -442,7 +444,7 @@ def observability_job(spark, input_topic, metrics_dir, checkpoint, *, last_n=500
                 hist = hist.unionByName(prev_hist).groupBy("t").agg(F.sum("n").alias("n"))
             hist = state.save("histogram", batch_id, hist)
             snapshot = observability_metrics(hist, last)
-            state.save("metrics", batch_id, snapshot)
+            published.save("metrics", batch_id, snapshot)
         finally:
             batch.unpersist()
 

@@ -306,8 +306,8 @@ def avro_dead_letter_split(spark, tables_dir):
     d = transcode.decode_avro_topic(_topic(spark, tables_dir, AVRO), _registry(spark, tables_dir))
     good = F.col("outcome") == "good"
     return d.select("kafka_partition", "kafka_offset",
-                    F.when(good, F.lit("good")).otherwise(F.lit("dead")).alias("outcome"), "schema_id",
-                    "deviceId", "value", "timestamp", "msg_value")
+                    F.when(good, F.lit("good")).otherwise(F.lit("dead")).alias("outcome"),
+                    F.when(good, F.col("schema_id")).alias("schema_id"), "deviceId", "value", "timestamp", "msg_value")
 
 
 def avro_schema_usage(spark, tables_dir):

@@ -193,7 +193,7 @@ def observability_job(spark, tables_dir):
     root, ckpt = _paths(spark, "observability_job")
     jobs.observability_job(spark, _src(tables_dir, READINGS), os.path.join(root, "metrics"), ckpt,
                            spread_partitions=_spread(spark))
-    return BatchState(spark, os.path.join(ckpt, "observability_state")).latest("metrics")
+    return BatchState(spark, os.path.join(root, "metrics")).latest("metrics")
 
 
 def topic_storage_job(spark, tables_dir):

@@ -62,7 +62,7 @@ def ship_package(spark: SparkSession) -> None:
     import meterline
 
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(meterline.__file__))
@@ -72,4 +72,4 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()

@@ -94,3 +94,17 @@ def test_recent_quantiles_by_device_sliced(devices, good):
         want = model.recent_stats([r["value"] for r in rs[-20:]])
         assert got[dev]["n"] == min(20, len(rs))
         assert math.isclose(got[dev]["p50"], want["p50"], rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_a_burst_is_cut_by_row_count(spark):
+    """Nine tenths of a device's rows arrive within five minutes of a week; no slice holds twice the target."""
+    rows = spark.range(5000).selectExpr(
+        "'pump' as deviceId", "id as kafka_offset", "0 as kafka_partition", "1.0D as value",
+        "timestamp_seconds(1770000000 + if(id < 500, id * 1000, 500000 + (id - 500) div 15)) as kafka_ts")
+    sliced = sequence.assign_slices(rows, ["deviceId"], hot_rows=100)
+    sizes = [r["count"] for r in sliced.groupBy("_slice").count().collect()]
+    assert max(sizes) <= 200 and len(sizes) >= 40
+    ordered = [r["_slice"] for r in sliced.orderBy("kafka_ts", "kafka_offset").collect()]
+    assert ordered == sorted(ordered)
+    totals = [r["total"] for r in keyed.running_sum(rows, hot_rows=100).orderBy("kafka_offset").collect()]
+    assert totals == [float(i) for i in range(1, 5001)]

@@ -319,3 +319,15 @@ def test_native_avro_encoder_matches(spark):
                     av.encode_framed_native(1, SCHEMA_1).alias("n")).collect()
     assert all(bytes(r["u"]) == bytes(r["n"]) for r in out)
     assert bytes(out[0]["n"]).hex() == "0000000001" + AVRO_CASES[0][1]
+
+
+def test_a_slow_lookup_beside_a_fast_one_is_timed_from_its_own_start(spark):
+    def service(row):
+        import time
+
+        time.sleep(0.25 if row["deviceId"] == "fast" else 0.45)
+        return row["deviceId"]
+
+    df = spark.createDataFrame([(1, "fast"), (2, "slow")], "kafka_offset long, deviceId string").coalesce(1)
+    got = enrich.lookup_external(df, service, timeout_ms=350, on_timeout="null", columns=["deviceId"]).collect()
+    assert {r["deviceId"]: r["extraField"] for r in got} == {"fast": "fast", "slow": None}

@@ -252,3 +252,10 @@ def test_json_to_avro_law(spark, good):
         outcome, sid, rec = avro_message(got[k], schemas)
         assert outcome == "good" and sid == 4 and rec["deviceId"] == g["deviceId"] and rec["timestamp"] == g["timestamp"]
         assert same_double(rec["value"], g["value"])
+
+
+def test_dead_avro_rows_have_no_decoded_columns(spark):
+    rows = reports.avro_dead_letter_split(spark, data_dir("odd")).collect()
+    dead = [r for r in rows if r["outcome"] == "dead"]
+    assert dead and all(r[c] is None for r in dead for c in ("schema_id", "deviceId", "value", "timestamp"))
+    assert all(r["schema_id"] is not None for r in rows if r["outcome"] == "good")

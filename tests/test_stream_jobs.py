@@ -162,3 +162,14 @@ def test_start_offsets_for_time(spark):
     replay = topics.replay_topic(df, starts, default="latest")
     assert bag(replay, ["kafka_partition", "kafka_offset"]) == bag(reports.replay_from_time(spark, data_dir(ODD)),
                                                                     ["kafka_partition", "kafka_offset"])
+
+
+def test_window_job_logs_every_good_reading_and_metrics_go_where_asked(spark, tmp_path):
+    from meterline.plans import jobs
+
+    topic = streams._src(data_dir("odd"), "reading_topic")
+    audit = str(tmp_path / "audit")
+    jobs.window_job(spark, topic, str(tmp_path / "windows"), str(tmp_path / "ckpt"), audit_topic=audit)
+    assert spark.read.parquet(audit).count() == reports.masked_log_lines(spark, data_dir("odd")).count()
+    jobs.observability_job(spark, topic, str(tmp_path / "metrics"), str(tmp_path / "ckpt2"))
+    assert spark.read.parquet(str(tmp_path / "metrics" / "metrics")).count() > 0
