@@ -1,7 +1,7 @@
 """Keyed operators over a key's rows in arrival order: count windows, running totals and change detection.
 
-Batch forms run on ``sequence``'s balanced (key, slice) windows; the stream forms with keyed state live in
-``meterline.streaming.keyed_state`` and produce the same rows. Input rows are distinct messages with the
+They run on ``sequence``'s balanced (key, slice) windows; ``meterline.streaming.carried_rows`` runs them on the
+micro-batches of a stream, where they produce the same rows. Input rows are distinct messages with the
 arrival columns ``kafka_ts, kafka_partition, kafka_offset``.
 """
 

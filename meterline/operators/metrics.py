@@ -83,20 +83,22 @@ def recent_quantiles(readings: DataFrame, value: str = "value", last_n: int = 50
                                           for n, c in _spread_stats(F.col("xs"))])))
 
 
+def _last_rows(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """The last ``n`` rows of each key. Spark applies the limit inside each task before rows are shuffled."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in ARRIVAL])
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= F.lit(n)).drop("_rank")
+
+
 def recent_quantiles_by_key(readings: DataFrame, keys: Sequence[str] = ("deviceId",), value: str = "value",
-                            last_n: int = 500, hot_rows: int = seq.DEFAULT_HOT_ROWS) -> DataFrame:
+                            last_n: int = 500, parts: int = 32) -> DataFrame:
     """Per key: ``n`` and p50, p75, p95, p99 of its last ``last_n`` readings' values truncated to longs.
 
-    Rows are ranked from the end within (key, slice) and the later slices' counts are added, so a hot key's
-    ranking is split across tasks; only the last n rows of each key are collected.
+    Each task keeps its own last n rows of a key, ``parts`` tasks merge those, and one merges the parts, so no task
+    sees more than ``parts * last_n`` rows of a key at the end, however busy the key is.
     """
     keys = list(keys)
-    sliced = seq.assign_slices(readings, keys, hot_rows=hot_rows)
-    carry = seq.slice_carry(sliced, keys, {"_later": F.count(F.lit(1))}, {"_later": F.sum}, from_later=True)
-    joined = seq.attach_carry(sliced, carry, keys)
-    w = Window.partitionBy(*keys, seq.SLICE).orderBy(*[F.col(c).desc() for c in ARRIVAL])
-    ranked = joined.withColumn("_rank", F.row_number().over(w) + F.coalesce(F.col("_later"), F.lit(0)))
-    kept = ranked.filter(F.col("_rank") <= F.lit(last_n))
+    spread = readings.select(*keys, value, *ARRIVAL).withColumn("_part", F.spark_partition_id() % F.lit(parts))
+    kept = _last_rows(_last_rows(spread, [*keys, "_part"], last_n), keys, last_n)
     agg = kept.groupBy(*keys).agg(F.collect_list(trunc_long(F.col(value))).alias("xs"))
     s = F.array_sort(F.col("xs"))
     return agg.select(*keys, F.size(s).cast("bigint").alias("n"),
@@ -107,20 +109,11 @@ def bucket_histogram(readings: DataFrame, value: str = "value", bounds: Sequence
                      quantiles: Sequence[float] = HISTOGRAM_QUANTILES) -> DataFrame:
     """Cumulative bucket counts (value <= bound, plus one for all) and quantiles of values truncated to ints.
 
-    Quantiles interpolate at 0-based position ``q * (n - 1)``, which is Spark's exact ``percentile``; over
-    whole-number values its state is one counter per distinct value, so it stays small at any scale.
+    Quantiles interpolate at 0-based position ``q * (n - 1)``. The readings are first reduced to one count per
+    distinct whole value, which is written once because it is read several times.
     """
-    t = trunc_int(F.col(value))
-    aggs = [F.count_if(t <= F.lit(b)).alias(f"b{i}") for i, b in enumerate(bounds)]
-    aggs += [F.count(F.lit(1)).alias("ball"), F.percentile(t, list(quantiles)).alias("qs")]
-    agg = readings.agg(*aggs)
-    rows = [F.struct(F.lit("bucket").alias("kind"), F.lit(float(b)).alias("bound"), F.lit(None).cast("double").alias("q"),
-                     F.col(f"b{i}").cast("double").alias("value")) for i, b in enumerate(bounds)]
-    rows.append(F.struct(F.lit("bucket").alias("kind"), F.lit(None).cast("double").alias("bound"),
-                         F.lit(None).cast("double").alias("q"), F.col("ball").cast("double").alias("value")))
-    rows += [F.struct(F.lit("quantile").alias("kind"), F.lit(None).cast("double").alias("bound"),
-                      F.lit(float(q)).alias("q"), F.col("qs")[i].alias("value")) for i, q in enumerate(quantiles)]
-    return agg.select(F.inline(F.array(*rows)))
+    counts = readings.groupBy(trunc_int(F.col(value)).alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    return histogram_from_counts(seq.materialize(counts), bounds, quantiles)
 
 
 def approx_quantiles(readings: DataFrame, keys: Sequence[str] = ("deviceId",), value: str = "value",
@@ -155,29 +148,41 @@ def histogram_from_counts(counts: DataFrame, bounds: Sequence[float] = HISTOGRAM
                           quantiles: Sequence[float] = HISTOGRAM_QUANTILES) -> DataFrame:
     """The rows of ``bucket_histogram`` from a table of counts per truncated value ``(t, n)``.
 
-    A stream keeps only this table as state (one row per distinct whole value), and the exact quantiles are read
-    from its cumulative counts: the value at 0-based position p is the smallest t whose cumulative count exceeds p.
+    A stream keeps only this table as state. The value at 0-based position p is the smallest t whose cumulative
+    count exceeds p. Counts are added up over ranges of 65,536 values first (at most 65,536 ranges, as t has 32
+    bits), and only the ranges that hold a wanted position are then searched value by value.
     """
-    # One row per distinct whole value: small enough for a single ordered window.
-    w = Window.orderBy("t")
-    rows = (counts.withColumn("_cum", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("_N", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-    aggs = [F.sum(F.when(F.col("t") <= F.lit(b), F.col("n")).otherwise(F.lit(0))).cast("double").alias(f"b{i}")
+    null = F.lit(None).cast("double")
+
+    def row(kind: str, bound: Column, q: Column, result: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), bound.alias("bound"), q.alias("q"), result.cast("double").alias("value"))
+
+    upto = [F.coalesce(F.sum(F.when(F.col("t") <= F.lit(b), F.col("n"))), F.lit(0)).alias(f"b{i}")
             for i, b in enumerate(bounds)]
-    aggs.append(F.first("_N").cast("double").alias("ball"))
+    buckets = counts.agg(*upto, F.coalesce(F.sum("n"), F.lit(0)).alias("ball")).select(F.inline(F.array(
+        *[row("bucket", F.lit(float(b)), null, F.col(f"b{i}")) for i, b in enumerate(bounds)],
+        row("bucket", null, null, F.col("ball")))))
+
+    known = counts.filter(F.col("t").isNotNull()).withColumn("_range", F.shiftright("t", 16))
+    order = Window.orderBy("_range")
+    ranges = known.groupBy("_range").agg(F.sum("n").alias("_size")).select(
+        "_range", "_size", F.sum("_size").over(order).alias("_upto"),
+        F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_all"))
+    position = [F.lit(q) * (F.col("_all") - 1) for q in quantiles]
+    wanted = F.array(*[F.struct(F.lit(f"{side}{i}").alias("_name"), end(p).alias("_at"))
+                       for i, p in enumerate(position) for side, end in (("lo", F.floor), ("hi", F.ceil))])
+    before = F.col("_upto") - F.col("_size")
+    # Two positions per quantile, each in one range.
+    held = ranges.select("_range", "_all", before.alias("_before"), F.inline(
+        F.filter(wanted, lambda x: (x["_at"] >= before) & (x["_at"] < F.col("_upto")))))
+    within = Window.partitionBy("_name").orderBy("t")
+    found = known.join(F.broadcast(held), "_range").withColumn("_cum", F.col("_before") + F.sum("n").over(within))
+    ends = found.filter(F.col("_cum") > F.col("_at")).agg(
+        F.max("_all").alias("_all"),
+        *[F.min(F.when(F.col("_name") == f"{side}{i}", F.col("t"))).alias(f"{side}{i}")
+          for i in range(len(quantiles)) for side in ("lo", "hi")])
+    rows = []
     for i, q in enumerate(quantiles):
-        pos = F.lit(q) * (F.col("_N") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs.append(F.min(F.when(F.col("_cum") > lo, F.col("t"))).alias(f"lo{i}"))
-        aggs.append(F.min(F.when(F.col("_cum") > hi, F.col("t"))).alias(f"hi{i}"))
-        aggs.append(F.first(pos - lo).alias(f"fr{i}"))
-    agg = rows.agg(*aggs)
-    out = [F.struct(F.lit("bucket").alias("kind"), F.lit(float(b)).alias("bound"), F.lit(None).cast("double").alias("q"),
-                    F.col(f"b{i}").alias("value")) for i, b in enumerate(bounds)]
-    out.append(F.struct(F.lit("bucket").alias("kind"), F.lit(None).cast("double").alias("bound"),
-                        F.lit(None).cast("double").alias("q"), F.col("ball").alias("value")))
-    out += [F.struct(F.lit("quantile").alias("kind"), F.lit(None).cast("double").alias("bound"),
-                     F.lit(float(q)).alias("q"),
-                     (F.col(f"lo{i}") + F.col(f"fr{i}") * (F.col(f"hi{i}") - F.col(f"lo{i}"))).cast("double").alias("value"))
-            for i, q in enumerate(quantiles)]
-    return agg.select(F.inline(F.array(*out)))
+        lo, hi = F.col(f"lo{i}").cast("double"), F.col(f"hi{i}").cast("double")
+        rows.append(row("quantile", null, F.lit(float(q)), lo + (position[i] - F.floor(position[i])) * (hi - lo)))
+    return buckets.unionByName(ends.select(F.inline(F.array(*rows))))

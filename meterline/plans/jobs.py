@@ -1,19 +1,24 @@
-"""The streaming jobs. Each reads its topics as streams from the earliest offset and writes output topics.
+"""The streaming jobs. Each reads its topics as streams and writes output topics.
 
-Every job is a function taking input paths, output folders, a checkpoint folder and options; it starts a
+Every job is a function taking input topics, output folders, a checkpoint folder and options; it starts a
 Structured Streaming query and returns it. ``once=True`` processes what is available and stops (a backfill or a
 test); otherwise it keeps running on ``trigger_interval``. Restarting with the same checkpoint resumes where the
-previous run stopped: the file source remembers processed files, keyed state lives in the checkpoint, and every
-``foreachBatch`` write replaces its own batch folder, so a replayed batch never duplicates output.
+previous run stopped: the source remembers what it has read, and every ``foreachBatch`` write replaces its own
+batch folder, so a replayed batch never duplicates output.
 
-An output topic is a Parquet folder with ``topic, msg_key, msg_value`` and the source coordinates
-``src_partition, src_offset`` (what a broker sink would carry in headers).
+Further options of a job go to ``stream_topic`` (where to start, how much to read per batch) and ``without_copies``
+(how long to remember messages). An input topic is a path, or a stream with the topic columns such as
+``topics.from_kafka`` returns. An output topic is a Parquet folder with ``topic, msg_key, msg_value`` and the source
+coordinates ``src_partition, src_offset`` (what a broker sink would carry in headers).
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,34 +29,50 @@ from meterline.functions import wire_json as wj
 from meterline.operators import enrich, metrics, store, transforms, windows
 from meterline.operators.validation import decoded
 from meterline.sources import topics
-from meterline.streaming import keyed_state
+from meterline.streaming import carried_rows
 from meterline.streaming.batch_state import BatchState, write_batch
 
-def stream_messages(spark: SparkSession, path: str, fields=wj.READING_FIELDS, *,
-                    max_files_per_trigger: int | None = None, metrics_name: str | None = None,
-                    dedupe_horizon: str | None = None, spread_partitions: int | None = None) -> DataFrame:
-    """A topic read as a stream, decoded strictly, with re-delivered copies removed (keyed dedupe state).
+
+def stream_topic(spark: SparkSession, topic: str | DataFrame, *, max_files_per_trigger: int | None = None,
+                 start_offsets: Mapping[int, int] | None = None, start_default: str = "earliest",
+                 spread_partitions: int | None = None) -> DataFrame:
+    """The messages of a topic as a stream.
+
+    ``start_offsets`` maps partitions to the first offset to read; the others start at ``start_default``
+    (``'earliest'`` or ``'latest'``, which reads nothing of them). ``spread_partitions`` round-robins an
+    under-partitioned source (few topic partitions, many cores) before decoding.
+    """
+    raw = topic if isinstance(topic, DataFrame) else topics.read_topic(
+        spark, topic, stream=True, max_files_per_trigger=max_files_per_trigger)
+    if start_offsets is not None:
+        raw = topics.from_offsets(raw, start_offsets, start_default)
+    return raw.repartition(spread_partitions) if spread_partitions else raw
+
+
+def without_copies(messages: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+    """Each message of a stream once.
 
     Without ``dedupe_horizon`` every message id seen is kept in state, which is exact for any delay between a
-    message and its copy. With a horizon such as ``"10 minutes"`` copies are removed with
-    ``dropDuplicatesWithinWatermark`` on broker time and the state stays bounded; copies arriving later than the
-    horizon are then no longer recognised. ``spread_partitions`` round-robins an under-partitioned source (few
-    topic partitions, many cores) before decoding. Live per-batch counts of good and bad messages are observed as
-    ``metrics_name`` (by default named after the topic) and appear in ``lastProgress['observedMetrics']``.
+    message and its copy. With a horizon such as ``"10 minutes"`` of broker time the state stays bounded; copies
+    arriving later than the horizon are then no longer recognised.
     """
-    import re
+    if dedupe_horizon is None:
+        return messages.dropDuplicates(topics.MESSAGE_ID)
+    return messages.withWatermark("kafka_ts", dedupe_horizon).dropDuplicatesWithinWatermark(topics.MESSAGE_ID)
 
-    metrics_name = metrics_name or "decode_" + re.sub(r"\W+", "_", os.path.basename(path.rstrip("/")))
-    raw = topics.read_topic(spark, path, stream=True, max_files_per_trigger=max_files_per_trigger)
-    if spread_partitions:
-        raw = raw.repartition(spread_partitions)
+
+def stream_messages(spark: SparkSession, topic: str | DataFrame, fields=wj.READING_FIELDS, *,
+                    metrics_name: str | None = None, dedupe_horizon: str | None = None, **source) -> DataFrame:
+    """A topic read as a stream, decoded strictly, each message once.
+
+    Live per-batch counts of good and bad messages are observed as ``metrics_name`` (by default named after the
+    topic) and appear in ``lastProgress['observedMetrics']``.
+    """
+    name = os.path.basename(topic.rstrip("/")) if isinstance(topic, str) else "stream"
     keep = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value"]
-    d = decoded(raw, fields, keep)
-    if dedupe_horizon:
-        d = d.withWatermark("kafka_ts", dedupe_horizon).dropDuplicatesWithinWatermark(topics.MESSAGE_ID)
-    else:
-        d = d.dropDuplicates(topics.MESSAGE_ID)
-    return d.observe(metrics_name, F.count_if(F.col("ok")).alias("MessagesProcessed"),
+    d = without_copies(decoded(stream_topic(spark, topic, **source), fields, keep), dedupe_horizon)
+    return d.observe(metrics_name or "decode_" + re.sub(r"\W+", "_", name),
+                     F.count_if(F.col("ok")).alias("MessagesProcessed"),
                      F.count_if(~F.col("ok")).alias("FailedMessagesProcessed"))
 
 
@@ -71,6 +92,12 @@ def json_message(topic: str, *cols: str | Column, key: Column | None = None) ->
             F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset")]
 
 
+def unchanged_message(topic: str) -> list[Column]:
+    """Output-topic columns of a message passed on with its own key and payload bytes."""
+    return [F.lit(topic).alias("topic"), F.col("msg_key"), F.col("msg_value"),
+            F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset")]
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, once: bool, trigger_interval: str, *,
            sink: str | None = None, batch_fn: Callable[[DataFrame, int], None] | None = None,
            output_mode: str = "append") -> StreamingQuery:
@@ -88,21 +115,29 @@ def _run(q: StreamingQuery, once: bool) -> StreamingQuery:
     return q
 
 
+@contextmanager
+def _persisted(*frames: DataFrame) -> Iterator[None]:
+    """Keep tables that are read several times until the block ends."""
+    for df in frames:
+        df.persist()
+    try:
+        yield
+    finally:
+        for df in frames:
+            df.unpersist()
+
+
 def fan_out(outputs: Mapping[str, tuple[str, Callable[[DataFrame], DataFrame]]]):
     """A ``foreachBatch`` function feeding one micro-batch to several outputs, each with its own folder.
 
-    ``outputs`` maps a name to ``(folder, select)``; the batch is persisted once so upstream work (decoding,
-    keyed state) runs once, and each output replaces its own ``batch_id`` folder, so a replay never duplicates.
-    Put stateful operators before this step: inside it the batch is a static DataFrame.
+    ``outputs`` maps a name to ``(folder, select)``; the batch is persisted once so upstream work runs once, and each
+    output replaces its own ``batch_id`` folder, so a replay never duplicates.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with _persisted(batch):
             for folder, select in outputs.values():
                 write_batch(select(batch), folder, batch_id)
-        finally:
-            batch.unpersist()
 
     return run
 
@@ -110,24 +145,19 @@ def fan_out(outputs: Mapping[str, tuple[str, Callable[[DataFrame], DataFrame]]])
 # --- one-output jobs ----------------------------------------------------------------------------------------
 
 
-def drop_and_count_job(spark, input_topic, output_topic, checkpoint, *, metrics_dir=None, spread_partitions=None,
-                       once=True,
-                       trigger_interval="10 seconds", extra_field=("extraField", "ExtraFieldValue")):
+def drop_and_count_job(spark, input_topic, output_topic, checkpoint, *, metrics_dir=None, once=True,
+                       trigger_interval="10 seconds", extra_field=("extraField", "ExtraFieldValue"), **source):
     """Drop and count undecodable messages (FailedMessagesProcessed), tag the rest, write them as JSON."""
-    metrics_dir = metrics_dir or os.path.join(checkpoint, "metrics")
-    state = BatchState(spark, metrics_dir)
-    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions)
+    state = BatchState(spark, metrics_dir or os.path.join(checkpoint, "metrics"))
+    msgs = stream_messages(spark, input_topic, **source)
     name, value = extra_field
 
     def run(batch, batch_id):
-        batch.persist()
-        try:
+        with _persisted(batch):
             good = transforms.tag_events(batch.filter("ok"), **{name: value})
             write_batch(good.select(*json_message("output", "deviceId", "value", "timestamp", name)), output_topic,
                         batch_id)
             _add_counter(spark, state, batch_id, "FailedMessagesProcessed", batch.filter(~F.col("ok")).count())
-        finally:
-            batch.unpersist()
 
     return _run(_start(msgs, "drop_and_count", checkpoint, once, trigger_interval, batch_fn=run), once)
 
@@ -144,70 +174,59 @@ def counter_value(spark: SparkSession, metrics_dir: str, metric: str) -> int:
     return int(latest.first()["value"]) if latest is not None else 0
 
 
-def dead_letter_job(spark, input_topic, output_topic, dead_letter_topic, checkpoint, *, metrics_dir=None,
-                    spread_partitions=None, once=True, trigger_interval="10 seconds"):
+def dead_letter_job(spark, input_topic, output_topic, dead_letter_topic, checkpoint, *, metrics_dir=None, once=True,
+                    trigger_interval="10 seconds", **source):
     """Good readings, tagged, to the output topic; bad messages unchanged to the dead-letter topic; count them."""
-    metrics_dir = metrics_dir or os.path.join(checkpoint, "metrics")
-    state = BatchState(spark, metrics_dir)
-    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions)
+    state = BatchState(spark, metrics_dir or os.path.join(checkpoint, "metrics"))
+    msgs = stream_messages(spark, input_topic, **source)
 
     def run(batch, batch_id):
-        batch.persist()
-        try:
+        with _persisted(batch):
             good = transforms.tag_events(batch.filter("ok"))
             write_batch(good.select(*json_message("output", "deviceId", "value", "timestamp", "extraField")),
                         output_topic, batch_id)
-            dead = batch.filter(~F.col("ok")).select(
-                F.lit("dead_letter").alias("topic"), "msg_key", "msg_value",
-                F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"))
-            write_batch(dead, dead_letter_topic, batch_id)
-            _add_counter(spark, state, batch_id, "un_parsed_events", batch.filter(~F.col("ok")).count())
-        finally:
-            batch.unpersist()
+            dead = batch.filter(~F.col("ok"))
+            write_batch(dead.select(*unchanged_message("dead_letter")), dead_letter_topic, batch_id)
+            _add_counter(spark, state, batch_id, "un_parsed_events", dead.count())
 
     return _run(_start(msgs, "dead_letter", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
+def _load_name(checkpoint: str) -> str:
+    """A short name for the stream with this checkpoint, for the partitions it stores."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+
 def classify_and_store_job(spark, input_topic, store_path, checkpoint, *, base_name=store.READING_INDEX_BASE,
-                           spread_partitions=None, once=True, trigger_interval="10 seconds"):
+                           once=True, trigger_interval="10 seconds", **source):
     """Label readings by threshold and store each as a document in the index of its event year, once."""
-    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok")
+    msgs = stream_messages(spark, input_topic, **source).filter("ok")
 
     def run(batch, batch_id):
-        docs = store.time_indexed(transforms.classify_by_threshold(batch), base_name,
-                                  coords=("topic", "kafka_partition", "kafka_offset"))
-        store.append_new_documents(spark, docs, store_path)
+        docs = store.time_indexed(transforms.classify_by_threshold(batch), base_name, coords=store.DOC_ID)
+        store.write_batch_documents(docs, store_path, _load_name(checkpoint), batch_id)
 
     return _run(_start(msgs, "classify_and_store", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
 def topic_storage_job(spark, input_topic, store_path, rejected_topic, checkpoint, *, base_name="plant-readings",
-                      spread_partitions=None, once=True, trigger_interval="20 seconds"):
+                      once=True, trigger_interval="20 seconds", dedupe_horizon=None, **source):
     """Store every message whose payload is one JSON object, unchanged, under ``base_name``; reject the rest."""
-    raw = topics.read_topic(spark, input_topic, stream=True)
-    if spread_partitions:
-        raw = raw.repartition(spread_partitions)
-    raw = raw.dropDuplicates(topics.MESSAGE_ID)
+    raw = without_copies(stream_topic(spark, input_topic, **source), dedupe_horizon)
 
     def run(batch, batch_id):
-        stored, rejected = store.stored_documents(batch, base_name)
-        batch.persist()
-        try:
-            store.append_new_documents(spark, stored, store_path)
-            write_batch(rejected.select(F.lit("rejected").alias("topic"), "msg_key", "msg_value",
-                                        F.col("kafka_partition").alias("src_partition"),
-                                        F.col("kafka_offset").alias("src_offset")), rejected_topic, batch_id)
-        finally:
-            batch.unpersist()
+        with _persisted(batch):
+            stored, rejected = store.stored_documents(batch, base_name)
+            store.write_batch_documents(stored, store_path, _load_name(checkpoint), batch_id)
+            write_batch(rejected.select(*unchanged_message("rejected")), rejected_topic, batch_id)
 
     return _run(_start(raw, "topic_storage", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
-def keyed_output_job(spark, input_topic, output_topic, side_topic, checkpoint, *, spread_partitions=None, once=True,
-                     trigger_interval="10 seconds"):
+def keyed_output_job(spark, input_topic, output_topic, side_topic, checkpoint, *, once=True,
+                     trigger_interval="10 seconds", **source):
     """Tag keyed readings and write each with its ``keys`` field as the message key; null keys go aside."""
-    msgs = transforms.tag_events(
-        stream_messages(spark, input_topic, wj.KEYED_FIELDS, spread_partitions=spread_partitions).filter("ok"))
+    msgs = transforms.tag_events(stream_messages(spark, input_topic, wj.KEYED_FIELDS, **source).filter("ok"))
     cols = ("deviceId", "value", "timestamp", "keys", "extraField")
     run = fan_out({
         "out": (output_topic, lambda b: b.filter(F.col("keys").isNotNull()).select(
@@ -218,12 +237,12 @@ def keyed_output_job(spark, input_topic, output_topic, side_topic, checkpoint, *
 
 
 def json_to_avro_job(spark, input_topic, registry_path, output_topic, side_topic, checkpoint, *, schema_id=4,
-                     spread_partitions=None, once=True, trigger_interval="10 seconds"):
+                     once=True, trigger_interval="10 seconds", **source):
     """Re-encode JSON readings as registry-framed Avro under ``schema_id``; null device ids go aside."""
     schemas = av.read_registry(spark.read.parquet(registry_path))
     fields = [n for n, _ in av.writer_fields(schemas[schema_id])]
     framed = av.encode_framed(schema_id, schemas[schema_id], [F.col(n) for n in fields])
-    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok")
+    msgs = stream_messages(spark, input_topic, **source).filter("ok")
     out_cols = [F.lit("avro").alias("topic"), F.lit(None).cast("binary").alias("msg_key"), framed.alias("msg_value"),
                 F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset")]
     run = fan_out({
@@ -234,38 +253,36 @@ def json_to_avro_job(spark, input_topic, registry_path, output_topic, side_topic
     return _run(_start(msgs, "json_to_avro", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
-def avro_to_json_job(spark, input_topic, registry_path, output_topic, checkpoint, *, metrics_dir=None,
-                     spread_partitions=None, once=True,
-                     trigger_interval="10 seconds"):
-    """Decode registry-framed Avro (writer schema by id) and write JSON; undecodable messages are counted."""
-    metrics_dir = metrics_dir or os.path.join(checkpoint, "metrics")
-    state = BatchState(spark, metrics_dir)
+def avro_to_json_job(spark, input_topic, registry_path, output_topic, checkpoint, *, dead_letter_topic=None,
+                     metrics_dir=None, once=True, trigger_interval="10 seconds", dedupe_horizon=None, **source):
+    """Decode registry-framed Avro (writer schema by id) and write JSON.
+
+    Undecodable messages are counted and go unchanged to the dead-letter topic (by default below the checkpoint).
+    """
+    state = BatchState(spark, metrics_dir or os.path.join(checkpoint, "metrics"))
+    dead_letter_topic = dead_letter_topic or os.path.join(checkpoint, "dead_letter")
     schemas = av.read_registry(spark.read.parquet(registry_path))
-    raw = topics.read_topic(spark, input_topic, stream=True)
-    if spread_partitions:
-        raw = raw.repartition(spread_partitions)
-    raw = raw.dropDuplicates(topics.MESSAGE_ID)
+    raw = without_copies(stream_topic(spark, input_topic, **source), dedupe_horizon)
+    message = ["kafka_partition", "kafka_offset", "msg_key", "msg_value"]
     sid = av.frame_schema_id(F.col("msg_value"))
-    dec = raw.select("kafka_partition", "kafka_offset",
-                     av.decode_column(sid, av.frame_body(F.col("msg_value")), schemas).alias("_d"))
-    dec = dec.select("kafka_partition", "kafka_offset", "_d.*")
+    dec = raw.select(*message, av.decode_column(sid, av.frame_body(F.col("msg_value")), schemas).alias("_d"))
+    dec = dec.select(*message, "_d.*")
 
     def run(batch, batch_id):
-        batch.persist()
-        try:
+        with _persisted(batch):
             write_batch(batch.filter("ok").select(*json_message("output", "deviceId", "value", "timestamp")),
                         output_topic, batch_id)
-            _add_counter(spark, state, batch_id, "SkippedUndecodable", batch.filter(~F.col("ok")).count())
-        finally:
-            batch.unpersist()
+            dead = batch.filter(~F.col("ok"))
+            write_batch(dead.select(*unchanged_message("dead_letter")), dead_letter_topic, batch_id)
+            _add_counter(spark, state, batch_id, "SkippedUndecodable", dead.count())
 
     return _run(_start(dec, "avro_to_json", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
 def external_lookup_job(spark, input_topic, output_topic, checkpoint, lookup, *, timeout_ms=1000, capacity=100,
-                        on_timeout="fail", spread_partitions=None, once=True, trigger_interval="10 seconds"):
+                        on_timeout="fail", once=True, trigger_interval="10 seconds", **source):
     """Add one external lookup per reading as ``extraField`` and write the readings as JSON."""
-    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok").select(
+    msgs = stream_messages(spark, input_topic, **source).filter("ok").select(
         "kafka_partition", "kafka_offset", "deviceId", "value", "timestamp")
     looked = enrich.lookup_external(msgs, lookup, timeout_ms=timeout_ms, capacity=capacity, on_timeout=on_timeout,
                                     columns=["deviceId", "value", "timestamp"])
@@ -276,89 +293,117 @@ def external_lookup_job(spark, input_topic, output_topic, checkpoint, lookup, *,
 # --- keyed-state jobs ------------------------------------------------------------------------------------------
 
 
-def enrich_job(spark, reading_topic, update_topic, output_topic, checkpoint, *, spread_partitions=None, once=True,
-               trigger_interval="10 seconds", max_files_per_trigger=None):
+def _device_messages(spark, topic, fields=wj.READING_FIELDS, **source) -> DataFrame:
+    """Good readings that name a device, with their fields and arrival columns."""
+    msgs = stream_messages(spark, topic, fields, **source).filter("ok").filter(F.col("deviceId").isNotNull())
+    return msgs.select(*[name for name, _ in fields], *topics.ARRIVAL_ORDER)
+
+
+def enrich_job(spark, reading_topic, update_topic, output_topic, checkpoint, *, once=True,
+               trigger_interval="10 seconds", **source):
     """Enrich each reading with its device's latest calibration update; the update is state across restarts."""
-    cols = ["deviceId", "value", "kafka_ts", "kafka_partition", "kafka_offset"]
-    ev = stream_messages(spark, reading_topic, max_files_per_trigger=max_files_per_trigger,
-                         spread_partitions=spread_partitions).filter("ok").select(
-        *cols, F.lit(1).alias("side"))
-    up = stream_messages(spark, update_topic, max_files_per_trigger=max_files_per_trigger,
-                         spread_partitions=spread_partitions).filter("ok").select(
-        *cols, F.lit(0).alias("side"))
-    both = ev.unionByName(up).filter(F.col("deviceId").isNotNull())
-    out = keyed_state.enriched(both).select(*json_message("output", "deviceId", "value", "enrichValue"))
-    return _run(_start(out, "enrich", checkpoint, once, trigger_interval, sink=output_topic), once)
+    state = BatchState(spark, os.path.join(checkpoint, "enrich_state"))
+    events = _device_messages(spark, reading_topic, metrics_name="decode_readings", **source)
+    updates = _device_messages(spark, update_topic, metrics_name="decode_updates", **source)
+    both = events.withColumn("is_update", F.lit(False)).unionByName(updates.withColumn("is_update", F.lit(True)))
 
+    def run(batch, batch_id):
+        with _persisted(batch):
+            before = state.previous("updates", batch_id)
+            fresh = batch.filter("is_update")
+            out = carried_rows.enriched(batch.filter("not is_update"), fresh, before)
+            write_batch(out.select(*json_message("output", "deviceId", "value", "enrichValue")), output_topic, batch_id)
+            state.save("updates", batch_id, carried_rows.latest_updates(fresh, before))
 
-DEVICE_STATE_OUTPUTS = ("value", "list", "reducing", "aggregating", "map")
+    return _run(_start(both, "enrich", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
-def device_state_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, spread_partitions=None,
-                     once=True, trigger_interval="10 seconds", max_files_per_trigger=None):
-    """Five keyed-state outputs from one read of the reading topic, each to its own topic as bare JSON."""
-    readings = stream_messages(spark, input_topic, max_files_per_trigger=max_files_per_trigger,
-                               spread_partitions=spread_partitions).filter("ok")
-    readings = readings.filter(F.col("deviceId").isNotNull()).select("deviceId", "value", *topics.ARRIVAL_ORDER)
-    outs = keyed_state.device_state_outputs(readings)
+DEVICE_STATE_OUTPUTS = ("value", "list", "reducing", "aggregating", "map")
 
-    def select(name):
-        col = "pair" if name == "list" else "number"
-        return lambda b: b.filter(F.col("output") == name).select(
-            F.lit(name).alias("topic"), F.lit(None).cast("binary").alias("msg_key"),
-            F.encode(wj.encode_bare(col), "UTF-8").alias("msg_value"),
-            F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"),
-            "deviceId")
 
-    run = fan_out({name: (output_topics[name], select(name)) for name in DEVICE_STATE_OUTPUTS})
-    return _run(_start(outs, "device_state", checkpoint, once, trigger_interval, batch_fn=run), once)
+def device_state_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, once=True,
+                     trigger_interval="10 seconds", **source):
+    """Five keyed outputs from one read of the reading topic, each to its own topic as bare JSON.
 
+    Pair averages (``value``), pairs (``list``) and running totals: of all readings (``reducing``, ``aggregating``)
+    and per sub-key (``map``), the sub-key being the device id itself.
+    """
+    state = BatchState(spark, os.path.join(checkpoint, "device_state_tables"))
+    readings = _device_messages(spark, input_topic, **source)
 
-def pair_average_job(spark, input_topic, output_topic, checkpoint, *, spread_partitions=None, once=True,
-                     trigger_interval="10 seconds"):
+    def run(batch, batch_id):
+        with _persisted(batch):
+            before = state.previous("devices", batch_id)
+            pairs, totals = carried_rows.pairs(batch, before), carried_rows.running_totals(batch, before)
+            with _persisted(pairs, totals):
+                for name in DEVICE_STATE_OUTPUTS:
+                    rows, col = {"value": (pairs, "average"), "list": (pairs, "values")}.get(name, (totals, "total"))
+                    write_batch(rows.select(
+                        F.lit(name).alias("topic"), F.lit(None).cast("binary").alias("msg_key"),
+                        F.encode(wj.encode_bare(col), "UTF-8").alias("msg_value"),
+                        F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"),
+                        "deviceId"), output_topics[name], batch_id)
+            state.save("devices", batch_id, carried_rows.device_totals(batch, before))
+
+    return _run(_start(readings, "device_state", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def pair_average_job(spark, input_topic, output_topic, checkpoint, *, once=True, trigger_interval="10 seconds",
+                     **source):
     """Pair averages per device as a stream; a half-filled pair waits in state across a stop and restart."""
-    readings = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok").filter(
-        F.col("deviceId").isNotNull()).select(
-        "deviceId", "value", *topics.ARRIVAL_ORDER)
-    out = keyed_state.pair_averages(readings).select(*json_message("value", "deviceId", "average"))
-    return _run(_start(out, "pair_average", checkpoint, once, trigger_interval, sink=output_topic), once)
+    return _device_totals_job(spark, input_topic, output_topic, checkpoint, "pair_average", carried_rows.pairs,
+                              json_message("value", "deviceId", "average"), once, trigger_interval, source)
+
+
+def running_total_job(spark, input_topic, output_topic, checkpoint, *, once=True, trigger_interval="10 seconds",
+                      **source):
+    """The running total of each device's values as a stream, going on across a stop and restart."""
+    return _device_totals_job(spark, input_topic, output_topic, checkpoint, "running_total", carried_rows.running_totals,
+                              json_message("total", "deviceId", "total"), once, trigger_interval, source)
+
 
+def _device_totals_job(spark, input_topic, output_topic, checkpoint, name, operator, message, once, trigger_interval,
+                       source) -> StreamingQuery:
+    state = BatchState(spark, os.path.join(checkpoint, f"{name}_state"))
 
-def running_total_job(spark, input_topic, output_topic, checkpoint, *, spread_partitions=None, once=True,
-                      trigger_interval="10 seconds"):
-    readings = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok").filter(
-        F.col("deviceId").isNotNull()).select(
-        "deviceId", "value", *topics.ARRIVAL_ORDER)
-    out = keyed_state.running_totals(readings).select(*json_message("total", "deviceId", "total"))
-    return _run(_start(out, "running_total", checkpoint, once, trigger_interval, sink=output_topic), once)
+    def run(batch, batch_id):
+        with _persisted(batch):
+            before = state.previous("devices", batch_id)
+            write_batch(operator(batch, before).select(*message), output_topic, batch_id)
+            state.save("devices", batch_id, carried_rows.device_totals(batch, before))
+
+    readings = _device_messages(spark, input_topic, **source)
+    return _run(_start(readings, name, checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
 CHANGE_OUTPUTS = {"a": ("deviceId", "value", "timestamp"), "b": ("deviceId", "value", "timestamp"),
                   "cd": ("deviceId", "valueC", "valueD", "timestamp")}
 
 
-def change_routing_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, spread_partitions=None,
-                       once=True,
-                       trigger_interval="10 seconds", max_files_per_trigger=None):
+def change_routing_job(spark, input_topic, output_topics: Mapping[str, str], checkpoint, *, once=True,
+                       trigger_interval="10 seconds", **source):
     """Write, per field group, the readings where that group changed, each group to its own topic and schema."""
-    quad = stream_messages(spark, input_topic, wj.QUAD_FIELDS, max_files_per_trigger=max_files_per_trigger,
-                           spread_partitions=spread_partitions).filter("ok").filter(F.col("deviceId").isNotNull())
-    routed = keyed_state.routed_changes(quad.select("deviceId", "valueA", "valueB", "valueC", "valueD", "timestamp",
-                                                    *topics.ARRIVAL_ORDER))
+    state = BatchState(spark, os.path.join(checkpoint, "change_routing_state"))
+    quad = _device_messages(spark, input_topic, wj.QUAD_FIELDS, **source)
 
-    def select(name):
-        return lambda b: b.filter(F.col("output") == name).select(*json_message(name, *CHANGE_OUTPUTS[name]))
+    def run(batch, batch_id):
+        with _persisted(batch):
+            before = state.previous("devices", batch_id)
+            routed = carried_rows.routed_changes(batch, before)
+            with _persisted(routed):
+                for name, cols in CHANGE_OUTPUTS.items():
+                    write_batch(routed.filter(F.col("output") == name).select(*json_message(name, *cols)),
+                                output_topics[name], batch_id)
+            state.save("devices", batch_id, carried_rows.last_quads(batch, before))
 
-    run = fan_out({name: (output_topics[name], select(name)) for name in CHANGE_OUTPUTS})
-    return _run(_start(routed, "change_routing", checkpoint, once, trigger_interval, batch_fn=run), once)
+    return _run(_start(quad, "change_routing", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
 # --- event-time windows ------------------------------------------------------------------------------------------
 
 
 def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None, size_ms=windows.FIVE_MINUTES_MS,
-               delay_ms=0, spread_partitions=None, once=True, trigger_interval="10 seconds", hot_rows=None,
-               max_files_per_trigger=None):
+               delay_ms=0, once=True, trigger_interval="10 seconds", hot_rows=None, **source):
     """Each device's values per closed event-time window, as JSON; every reading is logged with its value masked.
 
     The watermark before a reading is the largest timestamp of all earlier readings (minus ``delay_ms``),
@@ -369,17 +414,15 @@ def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None
     state = BatchState(spark, os.path.join(checkpoint, "window_state"))
     audit_topic = audit_topic or os.path.join(checkpoint, "audit")
     hot = hot_rows or windows.seq.DEFAULT_HOT_ROWS
-    msgs = stream_messages(spark, input_topic, max_files_per_trigger=max_files_per_trigger,
-                           spread_partitions=spread_partitions).filter("ok").select(
+    msgs = stream_messages(spark, input_topic, **source).filter("ok").select(
         "topic", "kafka_partition", "kafka_offset", "kafka_ts", "deviceId", "value", "timestamp")
 
     def run(everything, batch_id):
-        everything.persist()
-        try:
+        with _persisted(everything):
             write_batch(transforms.masked_log_lines(everything), audit_topic, batch_id)
             batch = everything.filter(F.col("deviceId").isNotNull())
             prev_wm = state.previous("watermark", batch_id)
-            prev_open = state.previous("open", batch_id)
+            prev_windows = state.previous("windows", batch_id)
             wm_before = prev_wm.first()["watermark"] if prev_wm is not None else None
             seed = F.lit(wm_before).cast("bigint") if wm_before is not None else None
             marked = windows.mark_late(batch, size_ms=size_ms, delay_ms=delay_ms, hot_rows=hot,
@@ -388,8 +431,9 @@ def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None
             entry = F.struct("kafka_ts", "kafka_partition", "kafka_offset", "topic", F.col("value").alias("_v"))
             fresh = (marked.filter(~F.col("late")).groupBy("deviceId", start.alias("startTime"))
                      .agg(F.collect_set(entry).alias("entries")))
-            if prev_open is not None:
-                fresh = fresh.unionByName(prev_open).groupBy("deviceId", "startTime").agg(
+            if prev_windows is not None:
+                still_open = prev_windows.filter(~F.col("closed")).drop("closed")
+                fresh = fresh.unionByName(still_open).groupBy("deviceId", "startTime").agg(
                     F.array_distinct(F.flatten(F.collect_list("entries"))).alias("entries"))
             top = batch.agg(F.max("timestamp").alias("m")).first()["m"]
             candidates = [x for x in (wm_before, top) if x is not None]
@@ -397,17 +441,13 @@ def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None
             state.save("watermark", batch_id, spark.createDataFrame([(wm_now,)], "watermark bigint"))
             limit = (wm_now - delay_ms) if wm_now is not None else None
             closes = F.col("startTime") + F.lit(size_ms) <= F.lit(limit) if limit is not None else F.lit(False)
-            merged = state.save("merged", batch_id, fresh.withColumn("_closed", closes))
-            state.save("open", batch_id, merged.filter(~F.col("_closed")).drop("_closed"))
-            emitted = merged.filter("_closed").select(
+            emitted = state.save("windows", batch_id, fresh.withColumn("closed", closes)).filter("closed").select(
                 "deviceId", "startTime", (F.col("startTime") + F.lit(size_ms)).alias("endTime"),
                 F.transform(F.array_sort("entries"), lambda e: e["_v"]).alias("value"))
             write_batch(emitted.select(
                 F.lit("windows").alias("topic"), F.lit(None).cast("binary").alias("msg_key"),
                 F.encode(wj.encode_object("deviceId", "startTime", "endTime", "value"), "UTF-8").alias("msg_value")),
                 output_topic, batch_id)
-        finally:
-            everything.unpersist()
 
     return _run(_start(msgs, "window", checkpoint, once, trigger_interval, batch_fn=run), once)
 
@@ -415,23 +455,20 @@ def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None
 # --- metrics ---------------------------------------------------------------------------------------------------------
 
 
-def observability_job(spark, input_topic, metrics_dir, checkpoint, *, last_n=500, spread_partitions=None, once=True,
-                      trigger_interval="10 seconds", max_files_per_trigger=None):
+def observability_job(spark, input_topic, metrics_dir, checkpoint, *, last_n=500, once=True,
+                      trigger_interval="10 seconds", **source):
     """Message counts, ValueSpread of the last ``last_n`` values and a value histogram, as metric tables.
 
     State carried across batches: the count, the last ``last_n`` readings (a distributed top-k merge of the
     previous ones with the batch) and the histogram's count per truncated value. No topic is written; each batch adds
-    a version of the table ``metrics`` below ``metrics_dir``.
+    a version of the table ``metrics`` below ``metrics_dir``, where the newest two stay.
     """
     state = BatchState(spark, os.path.join(checkpoint, "observability_state"))
     published = BatchState(spark, metrics_dir)
-    msgs = stream_messages(spark, input_topic, spread_partitions=spread_partitions,
-                           max_files_per_trigger=max_files_per_trigger).filter("ok").select(
-        "kafka_ts", "kafka_partition", "kafka_offset", "value")
+    msgs = stream_messages(spark, input_topic, **source).filter("ok").select(*topics.ARRIVAL_ORDER, "value")
 
     def run(batch, batch_id):
-        batch.persist()
-        try:
+        with _persisted(batch):
             last = batch
             prev_last = state.previous("last", batch_id)
             if prev_last is not None:
@@ -443,13 +480,9 @@ def observability_job(spark, input_topic, metrics_dir, checkpoint, *, last_n=500
             if prev_hist is not None:
                 hist = hist.unionByName(prev_hist).groupBy("t").agg(F.sum("n").alias("n"))
             hist = state.save("histogram", batch_id, hist)
-            snapshot = observability_metrics(hist, last)
-            published.save("metrics", batch_id, snapshot)
-        finally:
-            batch.unpersist()
+            published.save("metrics", batch_id, observability_metrics(hist, last))
 
-    q = _run(_start(msgs, "observability", checkpoint, once, trigger_interval, batch_fn=run), once)
-    return q
+    return _run(_start(msgs, "observability", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
 def observability_metrics(hist: DataFrame, last: DataFrame) -> DataFrame:
@@ -467,16 +500,15 @@ def observability_metrics(hist: DataFrame, last: DataFrame) -> DataFrame:
     return counts.unionByName(spread).unionByName(histogram.select(name.alias("metric"), "value"))
 
 
-def approx_quantiles_job(spark, input_topic, metrics_dir, checkpoint, *, spread_partitions=None, once=True,
-                         trigger_interval="30 seconds"):
+def approx_quantiles_job(spark, input_topic, metrics_dir, checkpoint, *, once=True, trigger_interval="30 seconds",
+                         **source):
     """Streaming approximate quantiles per device and hour of event time; late readings are included.
 
     A streaming aggregation without a watermark updates every group for ever; each batch writes the full
     current table as a new version.
     """
     state = BatchState(spark, metrics_dir)
-    readings = stream_messages(spark, input_topic, spread_partitions=spread_partitions).filter("ok").filter(
-        F.col("deviceId").isNotNull())
+    readings = stream_messages(spark, input_topic, **source).filter("ok").filter(F.col("deviceId").isNotNull())
     agg = metrics.approx_quantiles(readings)
 
     def run(batch, batch_id):

@@ -30,13 +30,15 @@ def _topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return topics.read_topic(spark, topics.table_path(tables_dir, name))
 
 
-def readings(spark: SparkSession, tables_dir: str, name: str = READINGS, fields=wj.READING_FIELDS) -> DataFrame:
-    """Good distinct readings of a JSON topic with their coordinates."""
-    return validation.good_readings(_topic(spark, tables_dir, name), fields)
+def readings(spark: SparkSession, tables_dir: str, name: str = READINGS, fields=wj.READING_FIELDS,
+             distinct: bool = True) -> DataFrame:
+    """Good readings of a JSON topic with their coordinates, re-delivered copies removed unless ``distinct`` is off."""
+    return validation.good_readings(_topic(spark, tables_dir, name), fields, distinct=distinct)
 
 
-def device_readings(spark: SparkSession, tables_dir: str, name: str = READINGS, fields=wj.READING_FIELDS) -> DataFrame:
-    return readings(spark, tables_dir, name, fields).filter(F.col("deviceId").isNotNull())
+def device_readings(spark: SparkSession, tables_dir: str, name: str = READINGS, fields=wj.READING_FIELDS,
+                    distinct: bool = True) -> DataFrame:
+    return readings(spark, tables_dir, name, fields, distinct).filter(F.col("deviceId").isNotNull())
 
 
 # --- ingestion -------------------------------------------------------------------------------------------
@@ -127,11 +129,13 @@ def write_keyed_topic(spark, tables_dir):
 
 
 def tumbling_collect(spark, tables_dir):
-    return windows.tumbling_collect(device_readings(spark, tables_dir), size_ms=windows.FIVE_MINUTES_MS)
+    """Every value of each device and five minutes; copies collapse while the values are collected."""
+    return windows.tumbling_collect(device_readings(spark, tables_dir, distinct=False), size_ms=windows.FIVE_MINUTES_MS)
 
 
 def tumbling_collect_daily(spark, tables_dir):
-    return windows.tumbling_collect(device_readings(spark, tables_dir), size_ms=windows.ONE_DAY_MS)
+    """Every value of each device and day; copies collapse while the values are collected."""
+    return windows.tumbling_collect(device_readings(spark, tables_dir, distinct=False), size_ms=windows.ONE_DAY_MS)
 
 
 def device_window_summary(spark, tables_dir):
@@ -140,7 +144,7 @@ def device_window_summary(spark, tables_dir):
 
 def line_window_collect(spark, tables_dir):
     """Values per production line and five-minute window, with the number of distinct devices."""
-    r = readings(spark, tables_dir, KEYED, wj.KEYED_FIELDS).filter(F.col("keys").isNotNull())
+    r = readings(spark, tables_dir, KEYED, wj.KEYED_FIELDS, distinct=False).filter(F.col("keys").isNotNull())
     start = windows.window_start(F.col("timestamp"), windows.FIVE_MINUTES_MS)
     entry = F.struct("kafka_ts", "kafka_partition", "kafka_offset", "topic", F.col("value").alias("_v"),
                      F.col("deviceId").alias("_d"))

@@ -136,8 +136,21 @@ def write_keyed_topic(df: DataFrame, path: str, cols: list[str], key: str, *, to
     return df.filter(F.col(key).isNull())
 
 
+def from_kafka(df: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source (batch or stream) under the topic columns; missing headers are null."""
+    headers = F.col("headers") if "headers" in df.columns else F.lit(None)
+    return df.select("topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+                     F.col("timestamp").alias("kafka_ts"), F.col("key").alias("msg_key"), F.col("value").alias("msg_value"),
+                     headers.cast(TOPIC_SCHEMA["headers"].dataType).alias("headers"))
+
+
 def replay_topic(df: DataFrame, starting_offsets: Mapping[int, int], default: str = "earliest") -> DataFrame:
-    """Messages at or after a starting offset per partition, each distinct message once.
+    """Messages at or after a starting offset per partition (see ``from_offsets``), each distinct message once."""
+    return distinct_messages(from_offsets(df, starting_offsets, default))
+
+
+def from_offsets(df: DataFrame, starting_offsets: Mapping[int, int], default: str = "earliest") -> DataFrame:
+    """Messages of a batch or stream at or after a starting offset per partition.
 
     ``starting_offsets`` maps a partition to its first offset; partitions not in it start at ``default``:
     ``'earliest'`` (everything retained) or ``'latest'`` (nothing). A start inside an offset gap begins at the next
@@ -156,7 +169,7 @@ def replay_topic(df: DataFrame, starting_offsets: Mapping[int, int], default: st
         cond = rest if cond is None else cond | rest
     elif cond is None:
         cond = F.lit(False)
-    return distinct_messages(df.filter(cond))
+    return df.filter(cond)
 
 
 def replay_from_time(df: DataFrame, start: str | Column) -> DataFrame:

@@ -19,17 +19,17 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+def _newest_batch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The highest batch id with a complete version in ``folder``, below ``before`` if that is given."""
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
-        return []
-    jvm = spark._jvm
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    ids = sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")), reverse=True)
+    for i in ids:
+        if (before is None or i < before) and fs.exists(_fs(spark, os.path.join(folder, f"batch_id={i}", "_SUCCESS"))[0]):
+            return i
+    return None
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -43,28 +43,39 @@ def read_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class BatchState:
-    """Versioned small tables under ``root``: one folder per name, one version per batch id."""
+    """Versioned small tables under ``root``: one folder per name, one version per batch id.
+
+    A batch is only replayed until the next one starts, so a restart needs no more than the newest two versions.
+    Saving a version removes the older ones that this object wrote itself, and storage and lookups stay the same
+    however long a stream runs. With ``history`` all versions stay.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, history: bool = False):
         self.spark = spark
         self.root = root
+        self.history = history
+        self._written: dict[str, list[int]] = {}
+
+    def _version(self, name: str, batch_id: int) -> str:
+        return os.path.join(self.root, name, f"batch_id={batch_id}")
 
-    def _folder(self, name: str) -> str:
-        return os.path.join(self.root, name)
+    def _read(self, name: str, batch_id: int | None) -> DataFrame | None:
+        return None if batch_id is None else self.spark.read.parquet(self._version(name, batch_id))
 
     def previous(self, name: str, batch_id: int) -> DataFrame | None:
         """The newest complete version written by a batch before ``batch_id``, or None."""
-        ids = [i for i in _batch_ids(self.spark, self._folder(name)) if i < batch_id]
-        if not ids:
-            return None
-        return self.spark.read.parquet(os.path.join(self._folder(name), f"batch_id={ids[-1]}"))
+        return self._read(name, _newest_batch(self.spark, os.path.join(self.root, name), before=batch_id))
 
     def latest(self, name: str) -> DataFrame | None:
-        ids = _batch_ids(self.spark, self._folder(name))
-        return self.spark.read.parquet(os.path.join(self._folder(name), f"batch_id={ids[-1]}")) if ids else None
+        return self._read(name, _newest_batch(self.spark, os.path.join(self.root, name)))
 
     def save(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
         """Write version ``batch_id`` and return it read back, so later steps do not recompute its lineage."""
-        path = os.path.join(self._folder(name), f"batch_id={batch_id}")
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.mode("overwrite").parquet(self._version(name, batch_id))
+        written = self._written.setdefault(name, [])
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > 2 and not self.history:
+            p, fs = _fs(self.spark, self._version(name, written.pop(0)))
+            fs.delete(p, True)
+        return self._read(name, batch_id)

@@ -89,7 +89,7 @@ def test_global_watermark_sliced(devices, good):
 
 
 def test_recent_quantiles_by_device_sliced(devices, good):
-    got = {r["deviceId"]: r for r in metrics.recent_quantiles_by_key(devices, last_n=20, hot_rows=HOT).collect()}
+    got = {r["deviceId"]: r for r in metrics.recent_quantiles_by_key(devices, last_n=20, parts=3).collect()}
     for dev, rs in model.by_device(good).items():
         want = model.recent_stats([r["value"] for r in rs[-20:]])
         assert got[dev]["n"] == min(20, len(rs))

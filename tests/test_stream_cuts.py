@@ -106,7 +106,8 @@ def test_observability_metrics_across_cuts_and_restart(spark, root):
     for step in (first, second):
         step()
         jobs.observability_job(spark, topic, os.path.join(root, "metrics"), ckpt, max_files_per_trigger=1)
-    got = {r["metric"]: r["value"] for r in BatchState(spark, os.path.join(ckpt, "observability_state")).latest("metrics").collect()}
+    got = {r["metric"]: r["value"] for r in BatchState(spark, os.path.join(root, "metrics")).latest("metrics").collect()}
+    assert len(os.listdir(os.path.join(root, "metrics", "metrics"))) <= 4  # two versions from each of the two runs
     d = data_dir("odd")
     n = reports.readings(spark, d).count()
     assert got["CountOfMessages"] == got["MessagesProcessed"] == n
