@@ -4,8 +4,9 @@ The global order of n-grams is the order of their 64-bit hashes. Two sets that a
 n-grams, so when the order is cut into a few more fragments than they may differ in, some fragment holds the same
 n-grams in both. Equal fragments give the candidates; the join then counts the overlap of candidates fragment by
 fragment, sums the counts per pair and keeps the pairs that reach the threshold. No candidate is dropped, and pairs
-never become rows: tasks return a spanning forest of the links they find. A first look at candidates compares only how many n-grams each set has in every
-stretch of the order, which bounds their overlap from above, so whole sets travel only where a link is possible.
+never become rows: tasks return a spanning forest of the links they find. A first look at candidates compares only how
+many n-grams each set has in every stretch of the order, which bounds their overlap from above, so whole sets travel
+only where a link is possible.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from meterline.llm.shingles import shingle_sets
 # Fragments beyond the number that two linked sets may differ in; as many of a set's emptiest fragments stay unused.
 SPARE_FRAGMENTS = 2
 # Texts whose fragments one task matches among themselves before it sends one entry per distinct fragment.
-BLOCK_TEXTS = 8192
+BLOCK_TEXTS = 4096
+# Texts for each bucket of fragments; a task holds all fragments of one bucket.
+BUCKET_TEXTS = 1000
 # Sets and n-grams that one verification task holds; larger candidate groups are cut into blocks.
 CELL_SETS = 1500
 CELL_NGRAMS = 2_000_000
@@ -279,7 +282,7 @@ def ngram_jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80
 def _groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), documents.count() // 200_000)
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), documents.count() // BUCKET_TEXTS)
     sketch = keep(map_batches(documents, _sketch(words, percent, buckets), SKETCH), "ngram_sketch")
     texts = sketch.where("kind = 'text'").select("doc_id", "n_shingles", "set_id")
 
