@@ -1,12 +1,12 @@
 """Similarity join of texts on word n-gram sets by vertical partitioning.
 
 The global order of n-grams is the order of their 64-bit hashes. Two sets that are similar enough differ in few
-n-grams, so when the order is cut into a few more fragments than they may differ in, some fragment holds the same
-n-grams in both. Equal fragments give the candidates; the join then counts the overlap of candidates fragment by
-fragment, sums the counts per pair and keeps the pairs that reach the threshold. No candidate is dropped, and pairs
-never become rows: tasks return a spanning forest of the links they find. A first look at candidates compares only how
-many n-grams each set has in every stretch of the order, which bounds their overlap from above, so whole sets travel
-only where a link is possible.
+n-grams, so when the order is cut into more fragments than they may differ in, several fragments hold the same n-grams
+in both. Fragments are ranked by how many blocks of texts hold them, and each set leaves out as many of its commonest
+as linked sets must share beyond one: linked sets still meet in a fragment, while texts that only quote the same
+passages do not. The join then counts the overlap of these candidates fragment by fragment, sums the counts per pair
+and keeps the pairs that reach the threshold. No linked pair is lost, and pairs never become rows: tasks return a
+spanning forest of the links they find.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +24,22 @@ from meterline.llm.components import components
 from meterline.llm.rolling import mix
 from meterline.llm.shingles import shingle_sets
 
-# Fragments beyond the number that two linked sets may differ in; as many of a set's emptiest fragments stay unused.
-SPARE_FRAGMENTS = 2
-# Texts whose fragments one task matches among themselves before it sends one entry per distinct fragment.
-BLOCK_TEXTS = 4096
+# Fragments that a set leaves out, for each one by which it looks for partners.
+SPARE_SHARE = 0.5
+# Fragments in a block of texts; a block sends each distinct fragment once.
+BLOCK_FRAGMENTS = 1_500_000
 # Texts for each bucket of fragments; a task holds all fragments of one bucket.
 BUCKET_TEXTS = 1000
 # Sets and n-grams that one verification task holds; larger candidate groups are cut into blocks.
 CELL_SETS = 1500
 CELL_NGRAMS = 2_000_000
-# The same for the first look at candidates, which holds only how many n-grams each stretch of the order has.
-OUTLINE_SETS = 3000
-OUTLINE_NGRAMS = 8_000_000
 
-SKETCH = "kind string, doc_id long, n_shingles long, set_id long, peer long, bucket int, fragments binary, sets binary, outline binary"
+SKETCH = {"kind": pa.string(), "doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "block": pa.int64(),
+          "bucket": pa.int32(), "start": pa.int64(), "fragments": pa.binary(), "runs": pa.binary()}
+SHARED = {"block": pa.int64(), "bucket": pa.int32(), "places": pa.binary(), "fragments": pa.binary(), "blocks": pa.binary()}
+RAREST = {"kind": pa.string(), "a": pa.int64(), "b": pa.int64(), "bucket": pa.int32(), "fragments": pa.binary(),
+          "sets": pa.binary()}
+SQL_TYPES = {pa.string(): "string", pa.int64(): "long", pa.int32(): "int", pa.binary(): "binary"}
 
 
 class SizeClasses:
@@ -56,38 +59,37 @@ class SizeClasses:
         return 2 * (self.lows[classes + 1] - 1) * (100 - self.percent) // (100 + self.percent)
 
 
-def fragment_keys(hashes: np.ndarray, ends: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the fragments by which each set looks for partners: (keys, index of the set)."""
+def fragment_keys(hashes: np.ndarray, ends: np.ndarray, classes: SizeClasses, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all fragments of the ``fresh`` sets, and the runs of keys that belong together.
+
+    A set has two runs, as the larger and as the smaller set of a pair. A run is a column of (index of the set, number
+    of fragments, number of fragments by which the set looks for partners).
+    """
     starts = np.concatenate([[0], ends[:-1]])
     sizes = ends - starts
     sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
     np.cumsum(mix(hashes ^ np.uint64(0xA5A5A5A5)), out=sums[1:])
-    keys, owners = [], []
-    for step in (0, 1):  # as the larger set of a pair, then as the smaller one
-        used = np.flatnonzero(sizes > 0)
+    keys, runs = [np.zeros(0, dtype=np.uint64)], [np.zeros((3, 0), dtype=np.int64)]
+    for step in (0, 1):
+        used = np.flatnonzero((sizes > 0) & fresh)
         group = classes.of(sizes[used]) + step
         differ = classes.differences(group)
         used, group, differ = used[differ > 0], group[differ > 0], differ[differ > 0]
         if not len(used):
             continue
-        parts = differ + 1 + SPARE_FRAGMENTS
+        parts = differ + 1 + np.maximum(1, (SPARE_SHARE * (differ + 1)).astype(np.int64))
         base = np.cumsum(parts) - parts
-        at = np.repeat(starts[used] - (np.cumsum(sizes[used]) - sizes[used]), sizes[used]) + np.arange(sizes[used].sum())
+        before = np.cumsum(sizes[used]) - sizes[used]
+        at = np.repeat(starts[used] - before, sizes[used]) + np.arange(sizes[used].sum())
         part = ((hashes[at] >> np.uint64(32)) * np.repeat(parts, sizes[used]).astype(np.uint64)) >> np.uint64(32)
         counts = np.bincount(part.astype(np.int64) + np.repeat(base, sizes[used]), minlength=parts.sum())
         owner = np.repeat(np.arange(len(used)), parts)
         number = np.arange(parts.sum()) - base[owner]
-        begin = starts[used][owner] + np.cumsum(counts) - counts - (np.cumsum(sizes[used]) - sizes[used])[owner]
+        begin = (starts[used] - before)[owner] + np.cumsum(counts) - counts
         content = sums[begin + counts] - sums[begin]
-        key = mix(content + mix(group[owner].astype(np.uint64) << np.uint64(32) | number.astype(np.uint64)))
-        rank = np.empty(len(owner), dtype=np.int64)
-        rank[np.lexsort((number, counts, owner))] = number
-        strong = rank >= SPARE_FRAGMENTS
-        keys.append(key[strong])
-        owners.append(used[owner[strong]])
-    if not keys:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
+        keys.append(mix(content + mix(group[owner].astype(np.uint64) << np.uint64(32) | number.astype(np.uint64))))
+        runs.append(np.stack([used, parts, differ + 1]))
+    return np.concatenate(keys), np.concatenate(runs, axis=1)
 
 
 def _stars(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -101,33 +103,37 @@ def _stars(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[new], sets[new], edges[0], edges[1]
 
 
-def _rows(kind: str, size: int, **columns) -> pa.RecordBatch:
-    types = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "peer": pa.int64(),
-             "bucket": pa.int32(), "fragments": pa.binary(), "sets": pa.binary(), "outline": pa.binary()}
-    arrays = [pa.array([kind] * size, pa.string())]
-    arrays += [pa.array(columns[n], t) if n in columns else pa.nulls(size, t) for n, t in types.items()]
-    return pa.RecordBatch.from_arrays(arrays, names=["kind", *types])
+def _rows(schema: dict[str, pa.DataType], size: int, **columns) -> pa.RecordBatch:
+    """A batch with the given columns; a text stands for every row, and columns not given are null."""
+    columns = {n: [v] * size if isinstance(v, str) else v for n, v in columns.items()}
+    arrays = [pa.array(columns[n], t) if n in columns else pa.nulls(size, t) for n, t in schema.items()]
+    return pa.RecordBatch.from_arrays(arrays, names=list(schema))
+
+
+def _sql(schema: dict[str, pa.DataType]) -> str:
+    return ", ".join(f"{name} {SQL_TYPES[kind]}" for name, kind in schema.items())
 
 
 def _sketch(words: int, percent: int, buckets: int):
-    """Texts to: a row per text, candidate edges found inside a block, and one packed fragment list per bucket."""
+    """Texts to: a row per text, and for each block of texts its distinct fragments by bucket and who has them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = SizeClasses(percent)
+        block = TaskContext.get().partitionId() << 32
         held: list[tuple[np.ndarray, np.ndarray]] = []
-        texts = 0
+        seen = np.zeros(0, dtype=np.int64)
 
         def flush() -> Iterator[pa.RecordBatch]:
-            keys, sets, a, b = _stars(np.concatenate([k for k, _ in held]), np.concatenate([s for _, s in held]))
-            if len(a):
-                yield _rows("edge", len(a), set_id=a, peer=b)
+            keys, places = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
             bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             full = np.flatnonzero(cuts[1:] > cuts[:-1])
-            if len(full):
-                yield _rows("fragments", len(full), bucket=full.astype(np.int32),
-                            fragments=[keys[cuts[i] : cuts[i + 1]].tobytes() for i in full],
-                            sets=[sets[cuts[i] : cuts[i + 1]].tobytes() for i in full])
+            low = keys.astype(np.uint32)
+            yield _rows(SKETCH, len(full), kind="fragments", block=np.full(len(full), block), bucket=full.astype(np.int32),
+                        start=cuts[full], fragments=[low[cuts[i] : cuts[i + 1]].tobytes() for i in full])
+            runs = np.concatenate([r for _, r in held], axis=1)
+            yield _rows(SKETCH, 1, kind="block", block=[block], fragments=[places.astype(np.uint32).tobytes()],
+                        runs=[runs.tobytes()])
 
         for part in text_slices(batches, "text"):
             hashes, ends = shingle_sets(raw_texts(part.column("text")), words)
@@ -135,20 +141,73 @@ def _sketch(words: int, percent: int, buckets: int):
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes))]).astype(np.uint64)
             sizes = ends - starts
             ids = mix(sums[ends] - sums[starts] + sizes.astype(np.uint64)).view(np.int64)
-            yield _rows("text", len(ends), doc_id=part.column("doc_id"), n_shingles=sizes, set_id=ids,
-                        outline=[outline(hashes[i:j]) for i, j in zip(starts, ends, strict=True)])
-            keys, owners = fragment_keys(hashes, ends, classes)
-            held.append((keys, ids[owners]))
-            texts += len(ends)
-            if texts >= BLOCK_TEXTS:
+            yield _rows(SKETCH, len(ends), kind="text", doc_id=part.column("doc_id"), n_shingles=sizes, set_id=ids)
+            fresh = np.zeros(len(ids), dtype=bool)
+            fresh[np.unique(ids, return_index=True)[1]] = True
+            fresh &= ~np.isin(ids, seen)
+            seen = np.concatenate([seen, ids[fresh]])
+            keys, runs = fragment_keys(hashes, ends, classes, fresh)
+            if len(keys):
+                runs[0] = ids[runs[0]]
+                held.append((keys, runs))
+            if sum(len(k) for k, _ in held) >= BLOCK_FRAGMENTS:
                 yield from flush()
-                held, texts = [], 0
+                held, seen, block = [], seen[:0], block + 1
         if held:
             yield from flush()
 
     return run
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fragments of whole buckets to those that several blocks have, sent back to each of these blocks."""
+    for (bucket,), rows in sorted_groups(batches, ["bucket"]):
+        lists = [np.frombuffer(x, dtype=np.uint32) for x in rows["fragments"]]
+        _, which, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+        blocks = np.split(counts[which].astype(np.uint32), np.cumsum([len(x) for x in lists])[:-1])
+        common = [np.flatnonzero(n > 1) for n in blocks]
+        yield _rows(SHARED, len(lists), block=rows["block"], bucket=np.full(len(lists), bucket, dtype=np.int32),
+                    places=[(at + start).astype(np.uint32).tobytes() for at, start in zip(common, rows["start"], strict=True)],
+                    fragments=[x[at].tobytes() for x, at in zip(lists, common, strict=True)],
+                    blocks=[n[at].tobytes() for n, at in zip(blocks, common, strict=True)])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole blocks to the rarest fragments of their sets, as far as another set has them too.
+
+    Returns candidate edges found inside the block and one packed list of distinct fragments per bucket. Fragments
+    are ranked by the number of blocks, those of a single block by the number of its sets.
+    """
+    inside = np.uint64(1 << 63)
+    for _, rows in sorted_groups(batches, ["block"]):
+        whole = next(i for i, runs in enumerate(rows["runs"]) if runs is not None)
+        places = np.frombuffer(rows["places"][whole], dtype=np.uint32)
+        ids, parts, wanted = np.frombuffer(rows["runs"][whole], dtype=np.int64).reshape(3, -1)
+        owners = np.bincount(places)
+        blocks = np.ones(len(owners), dtype=np.int64)
+        keys = np.arange(len(owners), dtype=np.uint64) | inside
+        for i, bucket in enumerate(rows["bucket"]):
+            if i != whole:
+                at = np.frombuffer(rows["places"][i], dtype=np.uint32)
+                blocks[at] = np.frombuffer(rows["blocks"][i], dtype=np.uint32)
+                keys[at] = np.frombuffer(rows["fragments"][i], dtype=np.uint32).astype(np.uint64) | np.uint64(bucket << 32)
+        order = np.lexsort((keys, np.where(blocks > 1, 0, owners), blocks))
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        run = np.repeat(np.arange(len(ids)), parts)
+        ranked = order[np.sort(run << 32 | rank[places]) & 0xFFFFFFFF]
+        number = np.arange(len(run)) - np.repeat(np.cumsum(parts) - parts, parts)
+        chosen = (number < wanted[run]) & ((blocks > 1) | (owners > 1))[ranked]
+        found, sets, a, b = _stars(keys[ranked[chosen]], ids[run[chosen]])
+        yield _rows(RAREST, len(a), kind="edge", a=a, b=b)
+        found, sets = found[found < inside], sets[found < inside]
+        full, cuts = np.unique(found >> np.uint64(32), return_index=True)
+        cuts = np.append(cuts, len(found))
+        yield _rows(RAREST, len(full), kind="fragments", bucket=full.astype(np.int32),
+                    fragments=[found[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)],
+                    sets=[sets[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)])
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fragment lists of whole buckets to candidate edges."""
     for _, rows in sorted_groups(batches, ["bucket"]):
@@ -202,28 +261,6 @@ def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def outline(hashes: np.ndarray) -> bytes:
-    """How many n-grams of a set lie in each of 2**k equal stretches of the global order, about one in each."""
-    bits = max(6, (len(hashes) // 2).bit_length())
-    counts = np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
-
-
-def overlap_bounds(outlines: list[bytes]) -> np.ndarray:
-    """Upper bounds of the common n-grams of every two sets: the smaller count of each stretch, summed."""
-    width = min(map(len, outlines))
-    counts = np.stack([np.frombuffer(o, dtype=np.uint8).reshape(width, -1).sum(axis=1) for o in outlines])
-    total = np.zeros((len(outlines), len(outlines)), dtype=np.float32)
-    for least in range(1, int(counts.max(initial=0)) + 1):
-        have = (counts >= least).astype(np.float32)
-        rows = np.flatnonzero(have.any(axis=1))
-        if len(rows) < len(outlines) // 2:
-            total[np.ix_(rows, rows)] += have[rows] @ have[rows].T
-        else:
-            total += have @ have.T
-    return total
-
-
 def linked(common: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """For each set the smallest index that it reaches over links, given the common n-grams of every two sets."""
     link = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
@@ -237,18 +274,15 @@ def linked(common: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
         root = lower
 
 
-def _link_cells(percent: int, column: str):
-    """Cells of candidates to edges that connect what is linked, by whole sets or, as a first look, by outlines."""
+def _link_cells(percent: int):
+    """Cells of candidates to edges that connect what is linked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in sorted_groups(batches, ["cell"]):
             if len(rows["set_id"]) < 2:
                 continue
             ids, sizes = np.array(rows["set_id"], dtype=np.int64), np.array(rows["n"], dtype=np.float32)
-            if column == "outline":
-                common = overlap_bounds(rows["outline"])
-            else:
-                common = overlap_counts([np.frombuffer(x, dtype=np.uint64) for x in rows["hashes"]])
+            common = overlap_counts([np.frombuffer(x, dtype=np.uint64) for x in rows["hashes"]])
             root = linked(common, sizes, percent)
             moved = root != np.arange(len(root))
             yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], names=["a", "b"])
@@ -283,28 +317,28 @@ def _groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), documents.count() // BUCKET_TEXTS)
-    sketch = keep(map_batches(documents, _sketch(words, percent, buckets), SKETCH), "ngram_sketch")
+    sketch = keep(map_batches(documents, _sketch(words, percent, buckets), _sql(SKETCH)), "ngram_sketch")
     texts = sketch.where("kind = 'text'").select("doc_id", "n_shingles", "set_id")
 
-    fragments = sketch.where("kind = 'fragments'").select("bucket", "fragments", "sets")
+    fragments = sketch.where("kind = 'fragments'").select("block", "bucket", "start", "fragments")
     fragments = fragments.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    met = map_batches(fragments, _meet, "a long, b long")
-    inside = sketch.where("kind = 'edge'").select(F.col("set_id").alias("a"), F.col("peer").alias("b"))
+    shared = map_batches(fragments, _shared, _sql(SHARED))
+    blocks = sketch.where("kind = 'block'").select("block", F.col("fragments").alias("places"), "runs")
+    blocks = shared.unionByName(blocks, allowMissingColumns=True).repartition(buckets, "block").sortWithinPartitions("block")
+    rarest = keep(map_batches(blocks, _rarest, _sql(RAREST)), "ngram_rarest")
+
+    fragments = rarest.where("kind = 'fragments'").select("bucket", "fragments", "sets")
+    met = map_batches(fragments.repartition(buckets, "bucket").sortWithinPartitions("bucket"), _meet, "a long, b long")
+    inside = rarest.where("kind = 'edge'").select("a", "b")
     groups = components(met.unionByName(inside)).withColumnsRenamed({"id": "set_id", "root": "coarse"})
 
     first = texts.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"))
     members = keep(groups.join(first, "set_id"), "ngram_members")
 
-    outlines = sketch.where("kind = 'text'").select("set_id", F.col("doc_id").alias("first"), "outline")
-    outlines = members.join(outlines, ["set_id", "first"]).select("set_id", "n", "outline")
-    cells = _cells(members, percent, OUTLINE_SETS, OUTLINE_NGRAMS)
-    close = components(_links(cells, outlines, percent, "outline", buckets)).withColumnsRenamed({"id": "set_id", "root": "coarse"})
-    members = keep(members.drop("coarse").join(close, "set_id"), "ngram_members")
-
     wanted = small_side(keep(members.select("set_id", "n", F.col("first").alias("doc_id")), "ngram_wanted"))
     sets = documents.join(wanted, "doc_id").select("set_id", "n", "text")
     sets = keep(map_batches(sets, _hash_sets(words), "set_id long, n long, hashes binary"), "ngram_sets")
-    links = components(_links(_cells(members, percent, CELL_SETS, CELL_NGRAMS), sets, percent, "hashes", buckets))
+    links = components(_links(_cells(members, percent), sets, percent, buckets))
     named = first.join(links.select(F.col("id").alias("set_id"), "root"), "set_id")
     lowest = named.groupBy("root").agg(F.min("first").alias("linked"))
     named = keep(named.join(lowest, "root").select("set_id", "linked"), "ngram_named")
@@ -313,14 +347,14 @@ def _groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _cells(members: DataFrame, percent: int, most_sets: int, most_ngrams: int) -> DataFrame:
+def _cells(members: DataFrame, percent: int) -> DataFrame:
     """Cells in which any two candidates of similar size meet; large groups are cut into pairs of blocks."""
     classes = SizeClasses(percent)
     bounds = F.array(*(F.lit(int(x)) for x in classes.lows[classes.lows < 1 << 31]))
     size_class = F.size(F.filter(bounds, lambda low: low <= F.col("n")))
     placed = members.withColumn("class", F.explode(F.array(size_class, size_class + 1)))
     blocks = placed.groupBy("coarse", "class").agg(
-        F.greatest(F.ceil(F.count("*") / (most_sets // 2)), F.ceil(F.sum("n") / (most_ngrams // 2))).cast("int").alias("blocks"),
+        F.greatest(F.ceil(F.count("*") / (CELL_SETS // 2)), F.ceil(F.sum("n") / (CELL_NGRAMS // 2))).cast("int").alias("blocks"),
         F.count("*").alias("sets"))
     placed = placed.join(blocks.where("sets > 1"), ["coarse", "class"])
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
@@ -329,6 +363,6 @@ def _cells(members: DataFrame, percent: int, most_sets: int, most_ngrams: int) -
     return placed.select("set_id", cell.alias("cell")).distinct()
 
 
-def _links(cells: DataFrame, sets: DataFrame, percent: int, column: str, buckets: int) -> DataFrame:
+def _links(cells: DataFrame, sets: DataFrame, percent: int, buckets: int) -> DataFrame:
     ready = cells.join(sets, "set_id").repartition(buckets, "cell").sortWithinPartitions("cell")
-    return map_batches(ready, _link_cells(percent, column), "a long, b long")
+    return map_batches(ready, _link_cells(percent), "a long, b long")

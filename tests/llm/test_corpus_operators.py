@@ -76,7 +76,6 @@ def test_components_follow_long_paths_and_hubs(spark):
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_ngram_groups_equal_all_pairs(documents, rows, words, percent, monkeypatch):
     monkeypatch.setattr(ngram_join, "CELL_SETS", 14)
-    monkeypatch.setattr(ngram_join, "OUTLINE_SETS", 20)
     sets = {}
     for doc_id, text in rows:
         cut = (text or "").encode().lower().split()
