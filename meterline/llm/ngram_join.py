@@ -27,7 +27,7 @@ from meterline.llm.shingles import shingle_sets
 # Fragments that a set leaves out, for each one by which it looks for partners.
 SPARE_SHARE = 0.5
 # Fragments in a block of texts; a block sends each distinct fragment once.
-BLOCK_FRAGMENTS = 1_500_000
+BLOCK_FRAGMENTS = 500_000
 # Texts for each bucket of fragments; a task holds all fragments of one bucket.
 BUCKET_TEXTS = 1000
 # Sets and n-grams that one verification task holds; larger candidate groups are cut into blocks.
