@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from meterline.llm.byte_bpe import SPLIT, byte_characters
 from meterline.llm.common import keep, map_batches, small_side, text_slices
 
-# Steps of the search for one filling, and fillings tried over all: beyond them the best packing found stands.
+# Steps of the search for better fillings than the best fit, and fillings tried over all: beyond them the best packing
+# found stands. The best fit itself has no limit, so there always is a packing of all pieces.
 FILLING_STEPS = 400
 SEARCH_FILLINGS = 4_000
 
@@ -42,17 +43,27 @@ def lower_bound(counts: np.ndarray, capacity: int) -> int:
     return int((alone + large + np.maximum(0, -(-(rest - room) // capacity))).max())
 
 
+def best_fit(counts: np.ndarray, room: int) -> tuple[int, tuple[int, ...]]:
+    """Fill ``room`` tokens with the largest piece that fits, again and again: (tokens left over, piece lengths)."""
+    chosen: list[int] = []
+    for n in np.flatnonzero(counts[: room + 1])[::-1].tolist():
+        times = min(int(counts[n]), room // n) if n else 0
+        chosen += [n] * times
+        room -= n * times
+    return room, tuple(chosen)
+
+
 def fillings(counts: np.ndarray, room: int, most: int = 2) -> list[tuple[int, ...]]:
-    """Undominated sets of piece lengths for ``room`` tokens, least waste first.
+    """Undominated sets of piece lengths for ``room`` tokens, least waste first; there is at least the best fit.
 
-    Depth-first over falling lengths, so the first filling found is the best fit. A filling is dominated, and left
-    out, if one of its pieces could give way to a larger one that is at hand and still fits. A branch ends when all
-    smaller pieces together would waste more than the fillings found.
+    Depth-first over falling lengths, beginning with the best fit. A filling is dominated, and left out, if one of its
+    pieces could give way to a larger one that is at hand and still fits. A branch ends when all smaller pieces
+    together would waste more than the fillings found.
     """
     present = [int(n) for n in np.flatnonzero(counts[: room + 1]) if n]
     left = {n: int(counts[n]) for n in present}
     below = dict(zip(present, np.cumsum([n * left[n] for n in present]).tolist(), strict=True))
-    found: list[tuple[int, tuple[int, ...]]] = []
+    found = [best_fit(counts, room)]
     steps = 0
 
     def search(room: int, top: int, chosen: tuple[int, ...]) -> None:
@@ -64,13 +75,13 @@ def fillings(counts: np.ndarray, room: int, most: int = 2) -> list[tuple[int, ..
                 continue
             fits = True
             waste = found[-1][0] if len(found) == most else room + 1
-            if steps > FILLING_STEPS or (found and found[0][0] == 0) or room - below[n] >= waste:
+            if steps > FILLING_STEPS or found[0][0] == 0 or room - below[n] >= waste:
                 return
             steps += 1
             left[n] -= 1
             search(room - n, n, (*chosen, n))
             left[n] += 1
-        if not fits:
+        if not fits and (room, chosen) not in found:
             for n in set(chosen):
                 larger = bisect_right(present, n + room)
                 if any(left[m] for m in present[bisect_right(present, n) : larger]):
@@ -93,7 +104,7 @@ def plan_patterns(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ..
     best: list[tuple[tuple[int, ...], int]] = []
     fewest, goal, tried = None, lower_bound(counts, capacity), 0
     stack: list[tuple[np.ndarray, int, list]] = [(counts.copy(), 0, [])]
-    while stack and tried < SEARCH_FILLINGS:
+    while stack and (fewest is None or tried < SEARCH_FILLINGS):
         left, used, chain = stack.pop()
         present = np.flatnonzero(left)
         if not len(present):

@@ -216,6 +216,27 @@ def test_plan_uses_every_piece_within_the_bound():
         assert packing.lower_bound(counts, 100) <= sum(t for _, t in plan) <= packing.lower_bound(counts, 100) * 1.03 + 1
 
 
+@pytest.mark.parametrize("pieces", [{1: 500}, {1: 403, 2: 700, 90: 3}, {2: 5000}, {1: 3, 2: 900, 1000: 7, 1024: 2}])
+@pytest.mark.parametrize("tries", [packing.SEARCH_FILLINGS, 1])
+def test_plan_is_whole_with_many_tiny_pieces(pieces, tries, monkeypatch):
+    monkeypatch.setattr(packing, "SEARCH_FILLINGS", tries)
+    counts = np.zeros(1025, dtype=np.int64)
+    counts[list(pieces)] = list(pieces.values())
+    plan, used = packing.plan_patterns(counts, 1024), Counter()
+    for lengths, times in plan:
+        assert sum(lengths) <= 1024
+        for n in lengths:
+            used[n] += times
+    assert used == pieces
+    assert sum(t for _, t in plan) <= packing.lower_bound(counts, 1024) + 1
+
+
+def test_empty_texts_share_a_sequence(spark):
+    df = spark.range(500).selectExpr("id as doc_id", "if(id % 2 = 0, '', null) as text")
+    got = packing.pack_documents(df, byte_bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    assert sorted((r["sequence_id"], r["offset"], r["length"]) for r in got.collect()) == [(0, i, 1) for i in range(500)]
+
+
 def test_token_counts_equal_a_plain_best_path(spark, documents, rows):
     ranks = {p.encode(): i for i, p in enumerate([" a", "al", " al", "pha", "et", "a", "be", " be", "ta", "gam", "ma", "ver", " ri", "on", "ston"])}
     pieces = token_counts.Pieces(ranks)
