@@ -100,7 +100,7 @@ def _cut_pieces(length: int):
                     start, end, pivot = r["start"], r["start"] + r["size"], r["start"] + r["pivot"]
                     cuts = [start, end]
                     if r["busy"]:
-                        cuts = [start, *range(pivot - (pivot - start - 1) // PART_STARTS * PART_STARTS, end, PART_STARTS), end]
+                        cuts = [start, *range(pivot + 1 - (pivot - start) // PART_STARTS * PART_STARTS, end, PART_STARTS), end]
                     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
                         if low == high:
                             continue

@@ -120,20 +120,48 @@ def covered(data: bytes, counts: Counter, length: int) -> np.ndarray:
     return mark
 
 
-@pytest.mark.parametrize("busy", [2000, 2])
-def test_repeated_strings_equal_a_count_of_all_windows(documents, rows, busy, monkeypatch):
-    monkeypatch.setattr(repeats, "BUSY_ANCHOR", busy)
-    monkeypatch.setattr(repeats, "LEVEL_BYTES", 5000)
-    data = {d: (t or "").encode() for d, t in rows}
-    counts = Counter(t[i : i + 400] for t in data.values() for i in range(len(t) - 399))
+def without_repeated(data: dict[int, bytes], length: int) -> dict[int, tuple[int, int, int, bytes]]:
+    """Size, removed bytes, removed spans and rest of each text, from a count of all windows."""
+    counts = Counter(t[i : i + length] for t in data.values() for i in range(len(t) - length + 1))
     want = {}
     for doc_id, text in data.items():
-        mark = covered(text, counts, 400)
+        mark = covered(text, counts, length)
         spans = int(np.count_nonzero(np.diff(mark.astype(int), prepend=0) == 1))
         want[doc_id] = (len(text), int(mark.sum()), spans, bytes(np.frombuffer(text, dtype=np.uint8)[~mark]))
+    return want
+
+
+def removed(df) -> dict[int, tuple[int, int, int, bytes]]:
+    got = by_id(repeats.remove_repeats(df), "n_bytes", "n_removed", "n_spans", "kept")
+    return {d: (*v[:3], bytes(v[3])) for d, v in got.items()}
+
+
+@pytest.mark.parametrize("busy", [2000, 2])
+def test_repeated_strings_equal_a_count_of_all_windows(documents, rows, busy, monkeypatch):
+    monkeypatch.setattr(repeats, "BUSY_ANCHOR", busy)
+    monkeypatch.setattr(repeats, "LEVEL_BYTES", 5000)
+    want = without_repeated({d: (t or "").encode() for d, t in rows}, 400)
     assert any(n for _, n, _, _ in want.values())
-    got = by_id(repeats.remove_repeats(documents), "n_bytes", "n_removed", "n_spans", "kept")
-    assert {d: (*v[:3], bytes(v[3])) for d, v in got.items()} == want
+    assert removed(documents) == want
+
+
+def test_single_repeated_windows_of_busy_anchors(spark, monkeypatch):
+    """Passages of exactly the searched length, at each distance from their anchor, in surroundings that all differ."""
+    monkeypatch.setattr(repeats, "BUSY_ANCHOR", 2)
+    random = np.random.default_rng(8)
+    letters = random.integers(97, 123, 60_000).astype(np.uint8)
+    _, first, size, anchor = repeats.anchor_runs(letters, np.array([len(letters)]), 400, 100)
+    start = {int(a - s): s for f, n, a in zip(first, size, anchor, strict=True) for s in range(f, f + n)}
+    assert sorted(start) == list(range(301))
+    data = {}
+    for at in start.values():
+        passage = letters[at : at + 400].tobytes()
+        for end in (b"", b"A", b"B", b"C" * 30):
+            data[len(data)] = random.integers(97, 123, 40).astype(np.uint8).tobytes() + passage + end
+    df = spark.createDataFrame([(d, t.decode()) for d, t in data.items()], "doc_id long, text string")
+    want = without_repeated(data, 400)
+    assert all(n >= 400 for _, n, _, _ in want.values())
+    assert removed(df) == want
 
 
 def test_texts_without_repeats_keep_whole_characters_and_columns(documents):
