@@ -3,12 +3,12 @@
 Every window of ``length`` bytes names one anchor: the position in it whose short string has the smallest hash.
 Equal windows have their anchors at the same place, so only windows with equal anchor strings can match. Starts that
 follow each other with one anchor form a run. Runs that are equal as a whole are counted by hash; only those that
-share an anchor but differ elsewhere go, with their text, into suffix arrays, which find the windows they share.
+share an anchor but differ elsewhere go, with their text, into suffix arrays, which find the windows they share. An
+anchor with very many differing runs would fill one task, so its runs are compared by hash, in parts and by window.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,19 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.common import keep, map_batches, passing_tables, raw_texts, text_slices
-from meterline.llm.rolling import prefix_sums, span_hashes
+from meterline.llm.rolling import mix, prefix_sums, span_hashes
 from meterline.llm.suffixes import LevelFamily
 
 # Bytes of text that enter a suffix array at once.
 LEVEL_BYTES = 2 << 20
 # Pieces per task, so that most tasks need a single level.
 PARTITION_PIECES = 3000
-# Anchors with more differing runs than this are split by what surrounds the anchor.
+# Anchors with more differing runs than this are busy: their runs are compared by hash, not in a suffix array.
 BUSY_ANCHOR = 2000
 # Window starts per part of a run of a busy anchor.
 PART_STARTS = 32
 
 RUNS = "kind string, anchor long, content long, copies int, doc_id long, start long, size int, pivot int"
+PIECES = "key long, doc_id long, start long, size int, piece binary, content long, windows array<long>"
 
 
 def anchor_runs(data: np.ndarray, ends: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -89,39 +90,74 @@ def _run_rows(kind, anchor, content, copies, doc_id, start, size, pivot) -> pa.R
 
 
 def _cut_pieces(length: int):
-    """Runs with their text; those of busy anchors in parts that only meet where most of a window is equal."""
+    """Runs with their text; those of busy anchors in parts, with hashes of the part and of its windows instead."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            keys, ids, starts, sizes, pieces = [], [], [], [], []
-            for doc_id, text, runs in zip(part.column("doc_id").to_pylist(), raw_texts(part.column("text")),
-                                          part.column("runs").to_pylist(), strict=True):
+            texts, begin, whole, parts = raw_texts(part.column("text")), 0, [], []
+            for doc_id, text, runs in zip(part.column("doc_id").to_pylist(), texts, part.column("runs").to_pylist(), strict=True):
                 for r in runs:
                     start, end, pivot = r["start"], r["start"] + r["size"], r["start"] + r["pivot"]
-                    cuts = [start, end]
-                    if r["busy"]:
-                        cuts = [start, *range(pivot + 1 - (pivot - start) // PART_STARTS * PART_STARTS, end, PART_STARTS), end]
-                    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-                        if low == high:
-                            continue
-                        key = r["anchor"]
-                        if r["busy"]:
-                            top = pivot - (pivot - high + 1) // PART_STARTS * PART_STARTS
-                            core = text[top : top - PART_STARTS + 1 + length]
-                            seed = b"%d,%d" % (key, pivot - top)
-                            key = int.from_bytes(hashlib.blake2b(core + seed, digest_size=8).digest(), "little", signed=True)
-                        keys.append(key)
-                        ids.append(doc_id)
-                        starts.append(low)
-                        sizes.append(high - low)
-                        pieces.append(text[low : high + length - 1])
-            yield pa.RecordBatch.from_pydict({
-                "key": pa.array(keys, pa.int64()), "doc_id": pa.array(ids, pa.int64()), "start": pa.array(starts, pa.int64()),
-                "size": pa.array(sizes, pa.int32()), "piece": pa.array(pieces, pa.binary())})
+                    if not r["busy"]:
+                        whole.append((r["anchor"], doc_id, start, r["size"], text[start : end + length - 1]))
+                        continue
+                    cuts = [start, *range(pivot + 1 - (pivot - start) // PART_STARTS * PART_STARTS, end, PART_STARTS), end]
+                    parts += [(r["anchor"], doc_id, low, high - low, begin, pivot) for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+                begin += len(text)
+            if whole:
+                keys, ids, starts, sizes, pieces = zip(*whole, strict=True)
+                yield _piece_rows(keys, ids, starts, sizes, piece=pa.array(pieces, pa.binary()))
+            if parts:
+                yield _part_rows(np.frombuffer(b"".join(texts), dtype=np.uint8), np.array(parts, dtype=np.int64).T, length)
 
     return run
 
 
+def _part_rows(data: np.ndarray, parts: np.ndarray, length: int) -> pa.RecordBatch:
+    """Hashes of parts of runs. The key of a part covers the bytes that all windows at such a distance from the anchor have."""
+    anchor, ids, starts, sizes, begins, pivots = parts
+    sums, low = prefix_sums(data), begins + starts
+    distance = (pivots - starts - sizes + 1) // PART_STARTS * PART_STARTS
+    top = begins + pivots - distance
+    cores = span_hashes(sums, top, top + max(0, length - PART_STARTS + 1))
+    keys = mix(cores ^ mix(anchor.view(np.uint64) + distance.astype(np.uint64)))
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    at = np.repeat(low - offsets[:-1], sizes) + np.arange(offsets[-1])
+    windows = pa.array(span_hashes(sums, at, at + length).view(np.int64))
+    return _piece_rows(keys.view(np.int64), ids, starts, sizes, content=span_hashes(sums, low, low + sizes + length - 1).view(np.int64),
+                       windows=pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), windows))
+
+
+def _piece_rows(key, doc_id, start, size, piece=None, content=None, windows=None) -> pa.RecordBatch:
+    kinds = {"piece": pa.binary(), "content": pa.int64(), "windows": pa.list_(pa.int64())}
+    rest = {name: pa.nulls(len(key), kind) if column is None else column
+            for (name, kind), column in zip(kinds.items(), (piece, content, windows), strict=True)}
+    return pa.RecordBatch.from_pydict({
+        "key": pa.array(key, pa.int64()), "doc_id": pa.array(doc_id, pa.int64()), "start": pa.array(start, pa.int64()),
+        "size": pa.array(size, pa.int32()), **rest})
+
+
+def _search_parts(parts: DataFrame) -> DataFrame:
+    """Parts of runs of busy anchors to spans of window starts that occur more than once among them.
+
+    Parts that are equal as a whole are counted; one of each and all others are compared window by window. All groups
+    are by hash and only counted, so no task holds all the texts that quote a passage.
+    """
+    keys = parts.groupBy("key").agg(F.count("*").alias("total"), F.min("content").alias("low"), F.max("content").alias("high"))
+    keys = keys.where("total > 1").select("key", (F.col("low") != F.col("high")).alias("mixed"))
+    shared = keep(parts.join(keys, "key"), "shared_parts")
+    contents = shared.groupBy("key", "content").agg(
+        F.count("*").alias("total"), *(F.first(c).alias(c) for c in ("mixed", "doc_id", "start", "size", "windows")))
+    contents = keep(contents, "part_contents")
+    equal = contents.where("total > 1").select("key", "content")
+    equal = shared.join(equal, ["key", "content"], "left_semi").select("doc_id", "start", "size")
+
+    windows = contents.where("mixed").select("key", "doc_id", "start", F.posexplode("windows").alias("step", "window"))
+    again = windows.groupBy("key", "window").count().where("count > 1").select("key", "window")
+    again = windows.join(again, ["key", "window"], "left_semi")
+    return equal.unionByName(again.select("doc_id", (F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("size")))
+
+
 def _search_levels(length: int):
     """Pieces of some anchors to spans of window starts that occur more than once among them."""
 
@@ -184,11 +220,13 @@ def _repeated_windows(documents: DataFrame, length: int) -> DataFrame:
     wanted = mixed.join(busy, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "start", "size", "pivot", "busy")).alias("runs"))
     texts = documents.join(keep(wanted, "wanted_runs"), "doc_id")
-    pieces = keep(map_batches(texts, _cut_pieces(length), "key long, doc_id long, start long, size int, piece binary"), "pieces")
+    pieces = keep(map_batches(texts, _cut_pieces(length), PIECES), "pieces")
+    busy_parts = _search_parts(pieces.where("windows is not null").drop("piece"))
+    pieces = pieces.where("windows is null").drop("content", "windows")
     parts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), pieces.count() // PARTITION_PIECES)
     partly = map_batches(pieces.repartition(parts, "key"), _search_levels(length), "doc_id long, start long, size int")
 
-    found = whole.unionByName(equal).unionByName(partly)
+    found = whole.unionByName(equal).unionByName(partly).unionByName(busy_parts)
     return keep(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows")), "repeated_windows", lasting=True)
 
 

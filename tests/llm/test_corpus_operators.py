@@ -164,6 +164,24 @@ def test_single_repeated_windows_of_busy_anchors(spark, monkeypatch):
     assert removed(df) == want
 
 
+def test_suffix_arrays_never_get_a_piece_of_every_quoting_text(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BUSY_ANCHOR", 5)
+    most, run_batches = [], repeats.map_batches
+
+    def watched(df, run, schema):
+        if "piece" in df.columns:
+            most.append(df.groupBy("key").count().agg(F.max("count")).first()[0] or 0)
+        return run_batches(df, run, schema)
+
+    monkeypatch.setattr(repeats, "map_batches", watched)
+    random = np.random.default_rng(9)
+    passage, *around = (random.integers(97, 123, n).astype(np.uint8).tobytes() for n in (1500, *[300] * 80))
+    data = {i: around[2 * i] + passage + around[2 * i + 1] for i in range(40)}
+    df = spark.createDataFrame([(d, t.decode()) for d, t in data.items()], "doc_id long, text string")
+    assert removed(df) == without_repeated(data, 400)
+    assert len(most) == 1 and most[0] <= 5
+
+
 def test_texts_without_repeats_keep_whole_characters_and_columns(documents):
     left = repeats.without_repeats(documents, 100)
     assert left.columns == documents.columns
