@@ -15,7 +15,9 @@ from meterline.llm.queries import tokenizer_file
 
 # Texts whose main language has less than this share of the words are no text in a known language.
 LEAST_LANGUAGE_SHARE = 0.3
-# A passage of more than 50 words repeats when this many bytes of it occur twice.
+# Repeated passages of at least so many words are cut. The search for them begins with repeats of so many bytes, which
+# few passages of that many words fall short of.
+REPEATED_WORDS = 51
 REPEATED_BYTES = 240
 
 
@@ -40,8 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that occur more than once; documents with nothing left go."""
-    return repeats.without_repeats(docs, length=REPEATED_BYTES)
+    """Cut passages of more than 50 words that occur more than once; documents with nothing left go."""
+    return repeats.without_repeats(docs, length=REPEATED_BYTES, words=REPEATED_WORDS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ BUSY_ANCHOR = 2000
 # Window starts per part of a run of a busy anchor.
 PART_STARTS = 32
 
+_SPACES = np.frombuffer(b" \t\n\x0b\x0c\r", dtype=np.uint8)
+
 RUNS = "kind string, anchor long, content long, copies int, doc_id long, start long, size int, pivot int"
 PIECES = "key long, doc_id long, start long, size int, piece binary, content long, windows array<long>"
 
@@ -293,13 +295,61 @@ def _strip_characters(length: int):
     return run
 
 
-def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def _word_windows(length: int, words: int):
+    """Strings of so many words that can occur twice: those within repeated spans, and those shorter than ``length``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            texts = raw_texts(part.column("text"))
+            data = np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)
+            sizes = np.array([len(t) for t in texts])
+            begins = 1 + np.cumsum(sizes + 1) - (sizes + 1)
+            inside, single = ~np.isin(data, _SPACES), (data >= 0xE3) & (data <= 0xE9)
+            low = np.flatnonzero(inside[1:] & (~inside[:-1] | single[1:])) + 1
+            high = np.flatnonzero(inside[:-1] & (~inside[1:] | single[1:])) + 1
+            low, high = low[: max(0, len(low) - words + 1)], high[words - 1 :]
+            text = np.searchsorted(begins, low, side="right") - 1
+            spans = [(b + i, b + j) for b, w in zip(begins.tolist(), part.column("windows").to_pylist(), strict=True)
+                     for i, j in removed_spans(w, length)]
+            first, last = np.array([(0, 0), *spans]).T
+            repeated = high <= last[np.searchsorted(first, low, side="right") - 1]
+            wanted = (high <= (begins + sizes)[text]) & (repeated | (high - low < length))
+            low, high, text = low[wanted], high[wanted], text[wanted]
+            sums, middle = prefix_sums(data), (low + high) // 2
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part.column("doc_id").to_numpy(zero_copy_only=False)[text], "start": low - begins[text],
+                "size": (high - low).astype(np.int32), "head": span_hashes(sums, low, middle).view(np.int64),
+                "tail": span_hashes(sums, middle, high).view(np.int64)})
+
+    return run
+
+
+def repeated_word_windows(documents: DataFrame, length: int, words: int) -> DataFrame:
+    """Where strings of ``words`` words stand that also stand anywhere else in the corpus, however long they are.
+
+    Words end at white space; each Chinese or Japanese character begins a word. Returns a written table like that of
+    ``repeated_windows`` for strings of one byte: ``size`` is the length of the string. Strings of at least ``length``
+    bytes are found among the repeated strings of that length, shorter ones are rare and compared directly.
+    """
+    with passing_tables():
+        texts = documents.select("doc_id", "text").join(repeated_windows(documents, length), "doc_id", "left")
+        found = map_batches(texts, _word_windows(length, words), "doc_id long, start long, size int, head long, tail long")
+        found = keep(found, "word_windows")
+        again = found.groupBy("head", "tail").count().where("count > 1").select("head", "tail")
+        found = found.join(again, ["head", "tail"], "left_semi").groupBy("doc_id")
+        return keep(found.agg(F.collect_list(F.struct("start", "size")).alias("windows")), "repeated_word_windows", lasting=True)
+
+
+def without_repeats(documents: DataFrame, length: int = 400, words: int = 0) -> DataFrame:
     """The documents with repeated strings of ``length`` bytes cut from their texts, all columns kept.
 
-    A column ``n_chars`` follows the new text. Documents of which nothing but white space is left go; those without
+    With ``words``, repeated strings of so many words are cut instead, and ``length`` only steers the search. A column ``n_chars`` follows the new text. Documents of which nothing but white space is left go; those without
     repeats stay as they are.
     """
-    windows = repeated_windows(documents, length)
+    if words:
+        windows, length = repeated_word_windows(documents, length, words), 1
+    else:
+        windows = repeated_windows(documents, length)
     texts = documents.select("doc_id", "text").join(windows, "doc_id")
     rest = keep(map_batches(texts, _strip_characters(length), "doc_id long, rest string"), "stripped_texts")
     joined = documents.join(rest, "doc_id", "left").where("rest is null or trim(rest) != ''")

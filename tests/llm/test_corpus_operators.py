@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -190,6 +191,28 @@ def test_texts_without_repeats_keep_whole_characters_and_columns(documents):
     assert all(text is None or "�" not in text for text, _ in found.values())
 
 
+@pytest.mark.parametrize("length", [60, 240])
+def test_repeated_passages_are_measured_in_words(spark, documents, rows, length):
+    short = " ".join("to the a of it is in we go on"[i % 7 :][: 2 + i % 3].strip() or "x" for i in range(60))
+    more = [(1000, "one " + short + " two"), (1001, "three " + short), (1002, "漢字" * 40 + "。"), (1003, "仮" + "漢字" * 40)]
+    df = documents.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
+    data = {d: (t or "").encode() for d, t in rows + more}
+    places = {d: [m.span() for m in re.finditer(rb"\S[^\s\xe3-\xe9]*", t)] for d, t in data.items()}
+    windows = [(d, a[0], b[1]) for d, p in places.items() for a, b in zip(p, p[50:], strict=False)]
+    counts = Counter(data[d][i:j] for d, i, j in windows)
+    want = {d: t for d, t in rows + more}
+    marks = {d: np.ones(len(t), dtype=bool) for d, t in data.items()}
+    for d, i, j in windows:
+        if counts[data[d][i:j]] > 1:
+            marks[d][i:j] = False
+    for d, mark in marks.items():
+        if not mark.all():
+            want[d] = np.frombuffer(data[d], dtype=np.uint8)[mark].tobytes().decode()
+    assert (want[1000], want[1001]) == ("one  two", "three ")
+    got = by_id(repeats.without_repeats(df, length, words=51), "text")
+    assert got == {d: (t,) for d, t in want.items() if marks[d].all() or t.strip(" ")}
+
+
 def test_suffix_levels_report_each_repeat_once_merged():
     random = np.random.default_rng(3)
     data = random.integers(97, 99, 4000).astype(np.uint8)
