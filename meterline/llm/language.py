@@ -115,7 +115,7 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     """Learn the weights by gradient ascent on the likelihood of the labels.
 
     Every word of a text has the text's label. So that the model sees languages change, half of the chains take their
-    second half from another chain of the sample.
+    second half from another chain of the sample. Chains of short texts and the ends of long ones have fewer words.
     """
     languages = sorted(set(labels))
     size = max(1, len(languages))
@@ -130,12 +130,12 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     at = np.full((chain[-1] + 1, CHAIN), -1)
     at[chain, place] = np.arange(len(chain))
     at[:, CHAIN // 2 :] = at[other, CHAIN // 2 :]
-    at = at[(at >= 0).all(axis=1)] if (at >= 0).all(axis=1).any() else at[:, :1]
-    rows = at.ravel()
-    chain, place = np.repeat(np.arange(len(at)), at.shape[1]), np.tile(np.arange(at.shape[1]), len(at))
+    at = np.take_along_axis(at, np.argsort(at < 0, axis=1, kind="stable"), axis=1)
+    chain, place = np.nonzero(at >= 0)
+    rows, follows = at[chain, place], at[:, 1:] >= 0
     truth = np.eye(size)[label[rows]]
     seen = np.zeros((size, size))
-    np.add.at(seen, (label[at[:, :-1]].ravel(), label[at[:, 1:]].ravel()), 1)
+    np.add.at(seen, (label[at[:, :-1][follows]], label[at[:, 1:][follows]]), 1)
     gram_word = np.repeat(np.arange(len(words.text)), words.ends - words.starts)
     inside = np.concatenate([np.arange(s, e) for s, e in zip(words.starts, words.ends, strict=True)])
     history = [np.full(w.shape, 1e-8) for w in model[1:]]

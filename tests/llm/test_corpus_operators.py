@@ -388,6 +388,16 @@ def test_languages_on_held_out_and_mixed_texts(spark):
     assert {r["lang"]: round(r["share"], 1) for r in got[4][2]} == {"en": 0.5, "de": 0.5}
 
 
+def test_languages_with_short_texts_only_are_learned():
+    random = np.random.default_rng(10)
+    vocabulary = {"en": "the of and that was with from they".split(), "fr": "le les des est dans pour une avec".split()}
+    sample = [(" ".join(random.choice(vocabulary[lang], size)), lang) for _ in range(60) for lang, size in (("en", 80), ("fr", 5))]
+    model = language.fit(*zip(*sample, strict=True))
+    words = language.word_features([" ".join(vocabulary["fr"]), " ".join(vocabulary["en"])])
+    found, _ = language.marginals(language.emissions(words, model), *language.chains(words.text), model.transitions)
+    assert [model.languages[k] for k in found.argmax(axis=1)] == ["fr"] * 8 + ["en"] * 8
+
+
 def test_forward_backward_equals_all_labellings():
     random = np.random.default_rng(7)
     scores, transitions = random.standard_normal((4, 2)), random.standard_normal((2, 2))
