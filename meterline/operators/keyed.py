@@ -14,34 +14,34 @@ from pyspark.sql import functions as F
 
 from meterline.operators import sequence as seq
 
-ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
+
+def _mean(values: Column, n: int) -> Column:
+    """The values added left to right, divided by n."""
+    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(n))
 
 
 def count_windows(df: DataFrame, keys: Sequence[str] = ("deviceId",), value: str = "value", n: int = 2,
                   hot_rows: int = seq.DEFAULT_HOT_ROWS) -> DataFrame:
     """Complete groups of ``n`` consecutive rows per key: one row per group at its last row.
 
-    Output: keys, the last row's ``kafka_partition, kafka_offset``, ``values`` (in order) and ``average`` (the
-    values added left to right, divided by n). Groups are numbered from each row's exact position, then
-    aggregated on (key, group), which spreads a hot key over many groups. A trailing partial group emits nothing.
+    Output: keys, the last row's ``kafka_partition, kafka_offset``, ``values`` (in order) and ``average``. Slices of a
+    busy key hold whole groups, so a group is read in one window. A trailing partial group emits nothing.
     """
     keys = list(keys)
-    sliced = seq.assign_slices(df, keys, hot_rows=hot_rows)
-    placed = seq.with_position(sliced, keys).withColumn("_grp", F.floor((F.col("_pos") - 1) / F.lit(n)))
-    order = F.struct(*[F.col(c) for c in ARRIVAL])
-    grouped = placed.groupBy(*keys, "_grp").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.struct("kafka_partition", "kafka_offset"), order).alias("_last"),
-        F.array_sort(F.collect_list(F.struct(order.alias("o"), F.col(value).alias("v")))).alias("_e"),
-    )
-    values = F.transform(F.col("_e"), lambda e: e["v"])
-    return grouped.filter(F.col("_n") == F.lit(n)).select(
-        *keys,
-        F.col("_last.kafka_partition").alias("kafka_partition"),
-        F.col("_last.kafka_offset").alias("kafka_offset"),
-        values.alias("values"),
-        (F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(n))).alias("average"),
-    )
+    sliced = seq.assign_slices(df, keys, hot_rows=hot_rows, group=n)
+    return seq.with_groups(sliced, keys, value, n).filter(F.col("values").isNotNull()).select(
+        *keys, "kafka_partition", "kafka_offset", "values", _mean(F.col("values"), n).alias("average"))
+
+
+def totals_and_groups(df: DataFrame, keys: Sequence[str] = ("deviceId",), value: str = "value", n: int = 2,
+                      add: str | None = None, hot_rows: int = seq.DEFAULT_HOT_ROWS) -> DataFrame:
+    """All rows with ``total`` (see ``running_sum``), and on the last row of each group of ``n`` its ``values`` and
+    ``average`` (see ``count_windows``), else null: both from one pass. ``add`` names the column to total, if it is
+    not ``value``."""
+    keys = list(keys)
+    sliced = seq.assign_slices(df, keys, hot_rows=hot_rows, group=n)
+    totals = seq.with_running_sums(sliced, keys, {"total": F.col(add or value)})
+    return seq.with_groups(totals, keys, value, n).withColumn("average", _mean(F.col("values"), n)).drop(seq.SLICE)
 
 
 def count_window_average(df: DataFrame, keys: Sequence[str] = ("deviceId",), value: str = "value", n: int = 2,
@@ -61,7 +61,7 @@ def running_sum(df: DataFrame, keys: Sequence[str] = ("deviceId",), value: str =
     """For every row, ``0.0`` plus the key's values so far including this row, in arrival order."""
     keys = list(keys)
     sliced = seq.assign_slices(df, keys, hot_rows=hot_rows)
-    return seq.with_position(sliced, keys, sums={out: F.col(value)}).drop("_pos", seq.SLICE)
+    return seq.with_running_sums(sliced, keys, {out: F.col(value)}).drop(seq.SLICE)
 
 
 def running_sum_by_subkey(df: DataFrame, keys: Sequence[str] = ("deviceId",), subkey: str = "keys",

@@ -2,17 +2,19 @@
 
 Running totals, pair counting, change detection and "latest value so far" all depend on a key's rows in arrival
 order. A plain ``Window.partitionBy(key)`` puts every row of a key in one task, so a device sending a third of all
-messages would serialize a third of the job. Here each key with more than ``hot_rows`` rows is cut into
-consecutive arrival-time slices of about ``hot_rows`` rows each:
-
-1. ``assign_slices`` counts rows per key (a partially aggregated shuffle of one row per key and task) and gives
-   every row of a hot key a slice number, monotone in arrival time; rows of ordinary keys get slice -1.
-2. ``slice_carry`` aggregates each hot slice to one row and combines the earlier (or later) slices of the same
-   key with a window over that small table: the *carry-in* of the slice.
+messages would serialize a third of the job. Here each key with more than ``hot_rows`` rows is cut into consecutive
+slices of at most ``hot_rows`` rows:
+
+1. ``assign_slices`` counts rows per key. If no key is busy, every key is one window partition and nothing is written.
+   Otherwise the rows of busy keys are sorted over the cluster, which gives each its exact place within its key, and
+   the place gives the slice. Rows with equal times are told apart by the rest of the order, so a burst is cut like
+   anything else.
+2. ``slice_carry`` aggregates each slice to one row and combines the earlier slices of the same key with a window over
+   that small table: the *carry-in* of the slice.
 3. The operator runs its window over ``(key, slice)`` and folds the carry-in into the first rows of each slice.
 
-The hot-key table and the carry table have at most ``rows / hot_rows`` rows, a bound that does not depend on the
-key distribution, so both are broadcast. Ordinary keys never leave their single window partition.
+The table of carry-ins has one row per slice. It is broadcast up to ``BROADCAST_ROWS`` rows; beyond that both sides
+are shuffled by key and slice, which no key can unbalance.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
 DEFAULT_HOT_ROWS = 1_000_000
-MAX_SLICES = 1000
+BROADCAST_ROWS = 100_000
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -38,90 +40,94 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
-    The sequence operators read their input three times (key statistics, slice carry, the ordered window). The
-    input is usually a decoded and de-duplicated topic; without this each read would repeat the scan, the decode
-    and the shuffle. The reliable checkpoint also cuts the lineage, so a lost executor is recovered from the
-    written copy rather than from the raw topic.
+    For tables that are read several times. The reliable checkpoint also cuts the lineage, so a lost executor is
+    recovered from the written copy rather than from the raw topic.
     """
     from meterline import session
 
-    if df.isStreaming:
-        return df
     session.checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def assign_slices(df: DataFrame, keys: Sequence[str], *, time_col: str = "kafka_ts",
-                  hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Add ``_slice``: -1 for keys with at most ``hot_rows`` rows, else an arrival-time slice number.
+def _small_side(table: DataFrame) -> DataFrame:
+    """Write a table of keys or slices and mark it for broadcast if it has few enough rows."""
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def assign_slices(df: DataFrame, keys: Sequence[str], *, order: Sequence[str] = ARRIVAL,
+                  hot_rows: int = DEFAULT_HOT_ROWS, group: int = 1) -> DataFrame:
+    """Add ``_slice``: -1 for keys with at most ``hot_rows`` rows, else the number of the row's slice, in ``order``.
 
-    A hot key's rows are counted per second of arrival, and the running count is cut every ``hot_rows`` rows, so a
-    burst spreads over as many slices as its rows need. A key has at most ``MAX_SLICES`` slices; with more rows they
-    grow. Slices are monotone in arrival order. With no keys, the whole table is one key. The input is materialized
-    first (see ``materialize``) because it is read again by the statistics, the carry and the final window.
+    A slice holds at most ``hot_rows`` rows. All but a key's last hold a multiple of ``group`` rows, so that
+    groups of so many consecutive rows never lie across two slices (then ``hot_rows`` must be at least ``group``).
+    With no keys, the whole table is one key. ``order`` must tell all rows of a key apart.
     """
     keys = list(keys)
+    if hot_rows < group:
+        raise ValueError("hot_rows must be at least group")
+    size = hot_rows - hot_rows % group
+    if not keys:
+        return _cut_by_rank(df, keys, order, size)
+
+    def busy_keys(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(hot_rows)).select(*keys)
+
+    if busy_keys(df).isEmpty():
+        return df.withColumn(SLICE, F.lit(-1).cast("bigint"))
     df = materialize(df)
-    base = df if keys else df.withColumn("_all", F.lit(0))
-    kcols = keys or ["_all"]
-    second = F.floor(F.unix_micros(F.col(time_col)) / 1_000_000)
-    hot = (
-        base.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(hot_rows))
-        .select(*kcols, F.greatest(F.lit(hot_rows), F.ceil(F.col("_n") / F.lit(MAX_SLICES))).alias("_rows"))
-    )
-    # At most rows / hot_rows keys qualify, each with at most MAX_SLICES slice starts.
-    rows, h = base.withColumn("_second", second).alias("r"), hot.alias("h")
-    per_second = (
-        rows.join(F.broadcast(h), null_safe_on(rows, h, kcols))
-        .groupBy(*[F.col(f"r.{c}").alias(c) for c in kcols], "_second", "_rows").agg(F.count(F.lit(1)).alias("_c"))
-    )
-    earlier = Window.partitionBy(*kcols).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("_c").over(earlier), F.lit(0))
-    starts = (
-        per_second.withColumn("_part", F.floor(before / F.col("_rows")))
-        .groupBy(*kcols, "_part").agg(F.min("_second").alias("_start"))
-        .groupBy(*kcols).agg(F.collect_list("_start").alias("_starts"))
-    )
-    joined = base.alias("r").join(F.broadcast(starts.alias("h")), null_safe_on(base.alias("r"), starts.alias("h"), kcols), "left")
-    arrival = F.floor(F.unix_micros(F.col(f"r.{time_col}")) / 1_000_000)
-    out = joined.select(
-        *[F.col(f"r.{c}") for c in base.columns],
-        F.when(F.col("h._starts").isNull(), F.lit(-1))
-        .otherwise(F.size(F.filter("h._starts", lambda start: start <= arrival)) - 1)
-        .cast("bigint")
-        .alias(SLICE),
-    )
-    return out if keys else out.drop("_all")
+    rows, busy = df.alias("r"), _small_side(busy_keys(df)).alias("b")
+    on = null_safe_on(rows, busy, keys)
+    ordinary = rows.join(busy, on, "left_anti").withColumn(SLICE, F.lit(-1).cast("bigint"))
+    cut = _cut_by_rank(rows.join(busy, on, "left_semi"), keys, order, size)
+    return ordinary.unionByName(cut).withMetadata(SLICE, {"cut": True})
+
+
+def _cut_by_rank(df: DataFrame, keys: list[str], order: Sequence[str], size: int) -> DataFrame:
+    """Number the slices of ``size`` rows of each key by the exact rank of its rows.
+
+    After a range partitioning and a sort, a key's rows follow each other over neighbouring partitions. Rows per key and
+    partition are counted, and the counts of earlier partitions place the rows of later ones.
+    """
+    by = [*keys, *order]
+    placed = materialize(df.repartitionByRange(*by).sortWithinPartitions(*by)
+                         .withColumn("_at", F.monotonically_increasing_id()))
+    # The upper bits of the number that Spark gives a row are its partition, the lower 33 its place there.
+    placed = placed.withColumn(SLICE, F.shiftright("_at", 33))
+    runs = placed.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_from"))
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*keys, SLICE, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_from")).alias("_shift"))
+    rows, starts = placed.alias("r"), _small_side(runs).alias("s")
+    rank = F.col("r._at") + F.col("s._shift")
+    return rows.join(starts, null_safe_on(rows, starts, [*keys, SLICE])).select(
+        *[F.col(f"r.{c}") for c in df.columns], F.floor(rank / F.lit(size)).cast("bigint").alias(SLICE, metadata={"cut": True}))
+
+
+def _is_cut(sliced: DataFrame) -> bool:
+    return bool(sliced.schema[SLICE].metadata.get("cut"))
 
 
 def slice_carry(sliced: DataFrame, keys: Sequence[str], per_slice: Mapping[str, Column],
-                combine: Mapping[str, Callable[[Column], Column]], *, from_later: bool = False) -> DataFrame:
+                combine: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     """Carry-in per hot ``(key, slice)``: ``combine[name]`` of ``per_slice[name]`` over earlier slices.
 
-    With ``from_later`` the carry comes from the later slices instead (for counting from the end). Returns
-    ``keys + [_slice] + names``; ordinary keys (slice -1) have no row, and a first slice gets nulls.
+    Returns ``keys + [_slice] + names``; ordinary keys (slice -1) have no row, and a first slice gets nulls.
     """
     keys = list(keys)
-    base = sliced if keys else sliced.withColumn("_all", F.lit(0))
-    kcols = keys or ["_all"]
-    agg = base.filter(F.col(SLICE) >= 0).groupBy(*kcols, SLICE).agg(*[c.alias(n) for n, c in per_slice.items()])
-    w = Window.partitionBy(*kcols).orderBy(SLICE)
-    frame = w.rowsBetween(1, Window.unboundedFollowing) if from_later else w.rowsBetween(Window.unboundedPreceding, -1)
-    carried = agg.select(*kcols, SLICE, *[combine[n](F.col(n)).over(frame).alias(n) for n in per_slice])
-    return carried if keys else carried.drop("_all")
+    agg = sliced.filter(F.col(SLICE) >= 0).groupBy(*keys, SLICE).agg(*[c.alias(n) for n, c in per_slice.items()])
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return agg.select(*keys, SLICE, *[combine[n](F.col(n)).over(earlier).alias(n) for n in per_slice])
 
 
 def attach_carry(sliced: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join the carry table (at most rows / hot_rows rows, broadcast) onto the sliced rows."""
+    """Add the carry-in columns to the sliced rows; all null if no key was cut."""
     keys = list(keys)
-    if not keys:
-        names = [c for c in carry.columns if c != SLICE]
-        return sliced.join(F.broadcast(carry), [SLICE], "left").select(*sliced.columns, *names)
     names = [c for c in carry.columns if c not in keys and c != SLICE]
-    l, r = sliced.alias("l"), carry.alias("c")
-    cond = null_safe_on(l, r, keys) & (F.col(f"l.{SLICE}") == F.col(f"c.{SLICE}"))
-    return l.join(F.broadcast(r), cond, "left").select(*[F.col(f"l.{c}") for c in sliced.columns],
-                                                      *[F.col(f"c.{n}") for n in names])
+    if not _is_cut(sliced):
+        return sliced.select("*", *[F.lit(None).cast(carry.schema[n].dataType).alias(n) for n in names])
+    rows, before = sliced.alias("l"), _small_side(carry).alias("c")
+    return rows.join(before, null_safe_on(rows, before, [*keys, SLICE]), "left").select(
+        *[F.col(f"l.{c}") for c in sliced.columns], *[F.col(f"c.{n}") for n in names])
 
 
 def slice_window(keys: Sequence[str], order: Sequence[str] = ARRIVAL) -> Window:
@@ -129,23 +135,24 @@ def slice_window(keys: Sequence[str], order: Sequence[str] = ARRIVAL) -> Window:
     return Window.partitionBy(*keys, SLICE).orderBy(*[F.col(c).asc() for c in order])
 
 
-def with_position(sliced: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL,
-                  sums: Mapping[str, Column] | None = None) -> DataFrame:
-    """Add ``_pos`` (1-based position of the row within its key) and running sums ``name`` of ``sums[name]``.
+def with_running_sums(sliced: DataFrame, keys: Sequence[str], sums: Mapping[str, Column],
+                      order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Add ``name``: 0.0 plus ``sums[name]`` over the key's rows so far, the current row included."""
+    carry = slice_carry(sliced, keys, {f"_s_{n}": F.sum(c) for n, c in sums.items()}, {f"_s_{n}": F.sum for n in sums})
+    running = slice_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    return attach_carry(sliced, carry, keys).withColumns({
+        n: F.coalesce(F.col(f"_s_{n}"), F.lit(0.0)) + F.sum(c).over(running) for n, c in sums.items()
+    }).drop(*[f"_s_{n}" for n in sums])
+
 
-    Each running sum includes the current row and adds the slice's carry-in, so the totals are exact per key.
+def with_groups(sliced: DataFrame, keys: Sequence[str], value: str, n: int, order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Add ``values``: on every ``n``-th row of a key the values of its last ``n`` rows in order, else null.
+
+    ``sliced`` must have been cut with ``group=n``.
     """
-    sums = dict(sums or {})
-    per_slice = {"_cnt": F.count(F.lit(1)), **{f"_s_{n}": F.sum(c) for n, c in sums.items()}}
-    combine = {n: F.sum for n in per_slice}
-    carry = slice_carry(sliced, keys, per_slice, combine)
-    joined = attach_carry(sliced, carry, keys)
     w = slice_window(keys, order)
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    out = joined.withColumn("_pos", F.row_number().over(w) + F.coalesce(F.col("_cnt"), F.lit(0)))
-    for n, c in sums.items():
-        out = out.withColumn(n, F.coalesce(F.col(f"_s_{n}"), F.lit(0.0)) + F.sum(c).over(running))
-    return out.drop("_cnt", *[f"_s_{n}" for n in sums])
+    last = F.collect_list(F.struct(F.col(value).alias("v"))).over(w.rowsBetween(1 - n, 0))
+    return sliced.withColumn("values", F.when(F.row_number().over(w) % F.lit(n) == 0, F.transform(last, lambda e: e["v"])))
 
 
 def with_previous(sliced: DataFrame, keys: Sequence[str], cols: Sequence[str],
