@@ -74,17 +74,19 @@ def nothing_follows(text: Column) -> Column:
     return one & F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(two)
 
 
-def decode_strict(payload: Column, fields: Sequence[tuple[str, str]] = READING_FIELDS) -> Column:
+def decode_strict(payload: Column, fields: Sequence[tuple[str, str]] = READING_FIELDS,
+                  ignore_unknown: bool = False) -> Column:
     """Decode a binary JSON payload into a struct ``(ok, reason, <fields>)``.
 
     ``ok`` is true for a good message; ``reason`` is null for a good message and otherwise the first of
-    ``REASONS`` that applies. Field values are filled (with their defaults) only on good messages.
+    ``REASONS`` that applies. Field values are filled (with their defaults) only on good messages. With
+    ``ignore_unknown``, keys outside ``fields`` are passed over with their values instead of making a message bad.
     """
     names = [name for name, _ in fields]
     text = payload.cast("string")
     rec = F.from_json(text, _schema_ddl(fields), _STRICT_OPTIONS)
     keys = F.json_object_keys(text)
-    unknown = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in names]))) > 0
+    unknown = F.lit(False) if ignore_unknown else F.size(F.array_except(keys, F.array(*[F.lit(n) for n in names]))) > 0
     types_ok = F.lit(True)
     for name, kind in fields:
         if kind == "string":

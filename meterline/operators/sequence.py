@@ -13,8 +13,8 @@ slices of at most ``hot_rows`` rows:
    that small table: the *carry-in* of the slice.
 3. The operator runs its window over ``(key, slice)`` and folds the carry-in into the first rows of each slice.
 
-The table of carry-ins has one row per slice. It is broadcast up to ``BROADCAST_ROWS`` rows; beyond that both sides
-are shuffled by key and slice, which no key can unbalance.
+The table of carry-ins has one row per slice. It is broadcast if there can be no more than ``BROADCAST_ROWS`` slices;
+beyond that both sides are shuffled by key and slice, which no key can unbalance.
 """
 
 from __future__ import annotations
@@ -49,10 +49,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _small_side(table: DataFrame) -> DataFrame:
-    """Write a table of keys or slices and mark it for broadcast if it has few enough rows."""
-    table = materialize(table)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _small_side(table: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of at most ``rows`` rows for broadcast if these are few enough."""
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
 def assign_slices(df: DataFrame, keys: Sequence[str], *, order: Sequence[str] = ARRIVAL,
@@ -76,11 +75,12 @@ def assign_slices(df: DataFrame, keys: Sequence[str], *, order: Sequence[str] =
     if busy_keys(df).isEmpty():
         return df.withColumn(SLICE, F.lit(-1).cast("bigint"))
     df = materialize(df)
-    rows, busy = df.alias("r"), _small_side(busy_keys(df)).alias("b")
+    busy = materialize(busy_keys(df))
+    rows, busy = df.alias("r"), _small_side(busy, busy.count()).alias("b")
     on = null_safe_on(rows, busy, keys)
     ordinary = rows.join(busy, on, "left_anti").withColumn(SLICE, F.lit(-1).cast("bigint"))
     cut = _cut_by_rank(rows.join(busy, on, "left_semi"), keys, order, size)
-    return ordinary.unionByName(cut).withMetadata(SLICE, {"cut": True})
+    return ordinary.unionByName(cut).withMetadata(SLICE, cut.schema[SLICE].metadata)
 
 
 def _cut_by_rank(df: DataFrame, keys: list[str], order: Sequence[str], size: int) -> DataFrame:
@@ -97,14 +97,12 @@ def _cut_by_rank(df: DataFrame, keys: list[str], order: Sequence[str], size: int
     runs = placed.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_from"))
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(*keys, SLICE, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_from")).alias("_shift"))
-    rows, starts = placed.alias("r"), _small_side(runs).alias("s")
+    # Every key here but a whole table has more than ``size`` rows, so there are at most that many keys and full slices.
+    slices = 2 * (placed.count() // size) + 1
+    rows, starts = placed.alias("r"), _small_side(runs, slices + placed.rdd.getNumPartitions()).alias("s")
     rank = F.col("r._at") + F.col("s._shift")
     return rows.join(starts, null_safe_on(rows, starts, [*keys, SLICE])).select(
-        *[F.col(f"r.{c}") for c in df.columns], F.floor(rank / F.lit(size)).cast("bigint").alias(SLICE, metadata={"cut": True}))
-
-
-def _is_cut(sliced: DataFrame) -> bool:
-    return bool(sliced.schema[SLICE].metadata.get("cut"))
+        *[F.col(f"r.{c}") for c in df.columns], F.floor(rank / F.lit(size)).cast("bigint").alias(SLICE, metadata={"slices": slices}))
 
 
 def slice_carry(sliced: DataFrame, keys: Sequence[str], per_slice: Mapping[str, Column],
@@ -123,9 +121,10 @@ def attach_carry(sliced: DataFrame, carry: DataFrame, keys: Sequence[str]) -> Da
     """Add the carry-in columns to the sliced rows; all null if no key was cut."""
     keys = list(keys)
     names = [c for c in carry.columns if c not in keys and c != SLICE]
-    if not _is_cut(sliced):
+    slices = sliced.schema[SLICE].metadata.get("slices", 0)
+    if not slices:
         return sliced.select("*", *[F.lit(None).cast(carry.schema[n].dataType).alias(n) for n in names])
-    rows, before = sliced.alias("l"), _small_side(carry).alias("c")
+    rows, before = sliced.alias("l"), _small_side(carry, slices).alias("c")
     return rows.join(before, null_safe_on(rows, before, [*keys, SLICE]), "left").select(
         *[F.col(f"l.{c}") for c in sliced.columns], *[F.col(f"c.{n}") for n in names])
 
@@ -171,3 +170,16 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], cols: Sequence[str],
         .withColumn("_first", is_slice_first & F.col("_last").isNull())
         .drop("_last")
     )
+
+
+def with_max_before(df: DataFrame, column: str, out: str, order: Sequence[str] = ARRIVAL,
+                    hot_rows: int = DEFAULT_HOT_ROWS, prior: Column | None = None) -> DataFrame:
+    """Add ``out``: the largest ``column`` of all earlier rows of the whole table, null for the first row.
+
+    ``prior`` seeds the maximum with earlier input, such as the micro-batches before this one.
+    """
+    sliced = assign_slices(df, [], order=order, hot_rows=hot_rows)
+    carry = slice_carry(sliced, [], {"_mx": F.max(column)}, {"_mx": F.max})
+    within = F.max(column).over(slice_window([], order).rowsBetween(Window.unboundedPreceding, -1))
+    before = F.greatest(F.col("_mx"), within, *([] if prior is None else [prior]))
+    return attach_carry(sliced, carry, []).withColumn(out, before).drop("_mx", SLICE)

@@ -13,14 +13,15 @@ from meterline.sources.topics import MESSAGE_ID, distinct_messages
 COORDS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]
 
 
-def decoded(topic_df: DataFrame, fields=wj.READING_FIELDS, keep: Sequence[str] = COORDS) -> DataFrame:
+def decoded(topic_df: DataFrame, fields=wj.READING_FIELDS, keep: Sequence[str] = COORDS,
+            ignore_unknown: bool = False) -> DataFrame:
     """Every message with ``ok``, ``reason`` and the decoded fields (null on bad messages).
 
     The struct is computed in a projection, where common-subexpression elimination parses each payload once,
     and then passed through a one-element ``inline`` generator: a later filter on ``ok`` cannot be pushed below
     a generator, so the parse is not repeated in the filter.
     """
-    d = topic_df.select(*keep, wj.decode_strict(F.col("msg_value"), fields).alias("_d"))
+    d = topic_df.select(*keep, wj.decode_strict(F.col("msg_value"), fields, ignore_unknown).alias("_d"))
     return d.select(*keep, F.inline(F.array(F.col("_d"))))
 
 

@@ -19,33 +19,63 @@ import os
 import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions import avro_wire as av
 from meterline.functions import wire_json as wj
-from meterline.operators import enrich, metrics, store, transforms, windows
+from meterline.operators import deliveries, enrich, metrics, store, transforms, windows
 from meterline.operators.validation import decoded
 from meterline.sources import topics
 from meterline.streaming import carried_rows
 from meterline.streaming.batch_state import BatchState, write_batch
 
 
+def _has_run(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stream has already begun to read under this checkpoint folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(checkpoint, "*", "offsets", "*"))
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+
+
+def _starting(spark: SparkSession, raw: DataFrame, topic: str | DataFrame, starts: Mapping, default,
+              checkpoint: str | None) -> DataFrame:
+    """The part of a stream from its start positions on, which the first run fixes for all later ones."""
+    if isinstance(topic, DataFrame):
+        return topics.from_offsets(raw, starts, default)
+    state = BatchState(spark, os.path.join(checkpoint, "start_positions")) if checkpoint else None
+    name = hashlib.sha256(topic.encode()).hexdigest()[:12]
+    saved = state.latest(name) if state else None
+    if saved is not None:
+        return topics.from_positions(raw, [tuple(row) for row in saved.collect()])
+    if checkpoint and _has_run(spark, checkpoint):
+        return raw
+    if not starts and default == "earliest":
+        return raw
+    positions = topics.start_positions(spark.read.schema(topics.TOPIC_SCHEMA).parquet(topic), starts, default)
+    if state:
+        state.save(name, 0, spark.createDataFrame(positions, topics.POSITIONS))
+    return topics.from_positions(raw, positions)
+
+
 def stream_topic(spark: SparkSession, topic: str | DataFrame, *, max_files_per_trigger: int | None = None,
-                 start_offsets: Mapping[int, int] | None = None, start_default: str = "earliest",
-                 spread_partitions: int | None = None) -> DataFrame:
+                 start_offsets: Mapping[int, int | str | datetime] | None = None, start_default: str | datetime = "earliest",
+                 spread_partitions: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """The messages of a topic as a stream.
 
-    ``start_offsets`` maps partitions to the first offset to read; the others start at ``start_default``
-    (``'earliest'`` or ``'latest'``, which reads nothing of them). ``spread_partitions`` round-robins an
-    under-partitioned source (few topic partitions, many cores) before decoding.
+    ``start_offsets`` says where partitions start and ``start_default`` where the others do: at an offset, an instant,
+    ``'earliest'`` or ``'latest'`` (see ``topics.start_positions``). The first run under ``checkpoint`` fixes these
+    positions; later runs resume there, whatever they are told. A topic given as a stream starts by its own source's
+    options, and only offsets narrow it further. ``spread_partitions`` round-robins an under-partitioned source (few topic
+    partitions, many cores) before decoding.
     """
     raw = topic if isinstance(topic, DataFrame) else topics.read_topic(
         spark, topic, stream=True, max_files_per_trigger=max_files_per_trigger)
-    if start_offsets is not None:
-        raw = topics.from_offsets(raw, start_offsets, start_default)
+    raw = _starting(spark, raw, topic, start_offsets or {}, start_default, checkpoint)
     return raw.repartition(spread_partitions) if spread_partitions else raw
 
 
@@ -149,7 +179,7 @@ def drop_and_count_job(spark, input_topic, output_topic, checkpoint, *, metrics_
                        trigger_interval="10 seconds", extra_field=("extraField", "ExtraFieldValue"), **source):
     """Drop and count undecodable messages (FailedMessagesProcessed), tag the rest, write them as JSON."""
     state = BatchState(spark, metrics_dir or os.path.join(checkpoint, "metrics"))
-    msgs = stream_messages(spark, input_topic, **source)
+    msgs = stream_messages(spark, input_topic, checkpoint=checkpoint, **source)
     name, value = extra_field
 
     def run(batch, batch_id):
@@ -178,7 +208,7 @@ def dead_letter_job(spark, input_topic, output_topic, dead_letter_topic, checkpo
                     trigger_interval="10 seconds", **source):
     """Good readings, tagged, to the output topic; bad messages unchanged to the dead-letter topic; count them."""
     state = BatchState(spark, metrics_dir or os.path.join(checkpoint, "metrics"))
-    msgs = stream_messages(spark, input_topic, **source)
+    msgs = stream_messages(spark, input_topic, checkpoint=checkpoint, **source)
 
     def run(batch, batch_id):
         with _persisted(batch):
@@ -192,6 +222,87 @@ def dead_letter_job(spark, input_topic, output_topic, dead_letter_topic, checkpo
     return _run(_start(msgs, "dead_letter", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
+def mirror_topic_job(spark, input_topic, output_topic, checkpoint, *, once=True, trigger_interval="10 seconds",
+                     dedupe_horizon=None, **source):
+    """Pass every message on unchanged, once, with its coordinates and broker time."""
+    raw = without_copies(stream_topic(spark, input_topic, checkpoint=checkpoint, **source), dedupe_horizon)
+    run = fan_out({"out": (output_topic, lambda b: b)})
+    return _run(_start(raw, "mirror_topic", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def first_deliveries_job(spark, delivery_log, output_topic, expired_topic, checkpoint, *, horizon_seconds=600.0, once=True,
+                         trigger_interval="10 seconds", max_files_per_trigger=None):
+    """Pass on the first delivery of each message; deliveries older than the horizon go aside (see ``deliveries``).
+
+    Between batches only the newest broker time and the ids within the horizon are kept.
+    """
+    state = BatchState(spark, os.path.join(checkpoint, "delivery_state"))
+    log = topics.read_topic(spark, delivery_log, stream=True, max_files_per_trigger=max_files_per_trigger,
+                            schema=topics.DELIVERY_SCHEMA)
+
+    def run(batch, batch_id):
+        with _persisted(batch):
+            before, seen = state.previous("newest", batch_id), state.previous("seen", batch_id)
+            newest = before.first()["newest"] if before is not None else None
+            passed = deliveries.first_deliveries(batch, horizon_seconds, None if newest is None else F.lit(newest), seen)
+            with _persisted(passed):
+                for outcome, folder in (("message", output_topic), ("expired", expired_topic)):
+                    write_batch(passed.filter(F.col("outcome") == outcome), folder, batch_id)
+                top = batch.agg(F.max("kafka_ts").alias("newest"))
+                if before is not None:
+                    top = top.unionByName(before).agg(F.max("newest").alias("newest"))
+                top = state.save("newest", batch_id, top).first()["newest"]
+                state.save("seen", batch_id, deliveries.remembered(passed, seen, F.lit(top), horizon_seconds))
+
+    return _run(_start(log, "first_deliveries", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+INGESTED = "deviceId STRING, value DOUBLE, timestamp BIGINT, keys STRING"
+
+
+def json_rule(fields=wj.READING_FIELDS) -> Callable[[DataFrame, list[str]], DataFrame]:
+    """Decode the messages of a JSON topic (see ``decoded``)."""
+    return lambda messages, keep: decoded(messages, fields, keep)
+
+
+def avro_rule(schemas: Mapping[int, str]) -> Callable[[DataFrame, list[str]], DataFrame]:
+    """Decode the messages of a registry-framed Avro topic with the writer schema of each."""
+    def rule(messages, keep):
+        schema_id, body = av.frame_schema_id(F.col("msg_value")), av.frame_body(F.col("msg_value"))
+        return messages.select(*keep, av.decode_column(schema_id, body, schemas).alias("_d")).select(*keep, "_d.*")
+
+    return rule
+
+
+def multi_topic_ingest_job(spark, subscription: DataFrame, rules: Mapping[str, tuple[str, Callable]], output, dead_letter_topic,
+                           checkpoint, *, once=True, trigger_interval="10 seconds", dedupe_horizon=None):
+    """One table of readings from one subscription to several topics, each decoded by its own rule.
+
+    ``subscription`` is a stream in the column layout of Spark's Kafka source. ``rules`` maps a topic's name to the
+    ``source`` that its rows are labelled with and its decoding rule. Messages that a rule rejects have outcome
+    ``'dead'`` in the table and go unchanged to the dead-letter topic. Messages of other topics are left out.
+    """
+    messages = without_copies(topics.from_kafka(subscription).filter(F.col("topic").isin(list(rules))), dedupe_horizon)
+    keep = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value"]
+    columns = [(f.name, f.dataType) for f in T.StructType.fromDDL(INGESTED).fields]
+
+    def run(batch, batch_id):
+        with _persisted(batch):
+            parts = []
+            for topic, (source, rule) in rules.items():
+                rows = rule(batch.filter(F.col("topic") == topic), keep)
+                parts.append(rows.select(
+                    F.lit(source).alias("source"), *keep, F.when(F.col("ok"), "good").otherwise("dead").alias("outcome"),
+                    *[F.when(F.col("ok"), F.col(n) if n in rows.columns else F.lit(None)).cast(t).alias(n) for n, t in columns]))
+            everything = reduce(DataFrame.unionByName, parts)
+            with _persisted(everything):
+                write_batch(everything.drop("msg_key", "msg_value"), output, batch_id)
+                dead = everything.filter(F.col("outcome") == "dead")
+                write_batch(dead.select("source", *keep), dead_letter_topic, batch_id)
+
+    return _run(_start(messages, "multi_topic_ingest", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
 def _load_name(checkpoint: str) -> str:
     """A short name for the stream with this checkpoint, for the partitions it stores."""
     return hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
@@ -200,7 +311,7 @@ def _load_name(checkpoint: str) -> str:
 def classify_and_store_job(spark, input_topic, store_path, checkpoint, *, base_name=store.READING_INDEX_BASE,
                            once=True, trigger_interval="10 seconds", **source):
     """Label readings by threshold and store each as a document in the index of its event year, once."""
-    msgs = stream_messages(spark, input_topic, **source).filter("ok")
+    msgs = stream_messages(spark, input_topic, checkpoint=checkpoint, **source).filter("ok")
 
     def run(batch, batch_id):
         docs = store.time_indexed(transforms.classify_by_threshold(batch), base_name, coords=store.DOC_ID)
@@ -212,7 +323,7 @@ def classify_and_store_job(spark, input_topic, store_path, checkpoint, *, base_n
 def topic_storage_job(spark, input_topic, store_path, rejected_topic, checkpoint, *, base_name="plant-readings",
                       once=True, trigger_interval="20 seconds", dedupe_horizon=None, **source):
     """Store every message whose payload is one JSON object, unchanged, under ``base_name``; reject the rest."""
-    raw = without_copies(stream_topic(spark, input_topic, **source), dedupe_horizon)
+    raw = without_copies(stream_topic(spark, input_topic, checkpoint=checkpoint, **source), dedupe_horizon)
 
     def run(batch, batch_id):
         with _persisted(batch):
@@ -226,7 +337,7 @@ def topic_storage_job(spark, input_topic, store_path, rejected_topic, checkpoint
 def keyed_output_job(spark, input_topic, output_topic, side_topic, checkpoint, *, once=True,
                      trigger_interval="10 seconds", **source):
     """Tag keyed readings and write each with its ``keys`` field as the message key; null keys go aside."""
-    msgs = transforms.tag_events(stream_messages(spark, input_topic, wj.KEYED_FIELDS, **source).filter("ok"))
+    msgs = transforms.tag_events(stream_messages(spark, input_topic, wj.KEYED_FIELDS, checkpoint=checkpoint, **source).filter("ok"))
     cols = ("deviceId", "value", "timestamp", "keys", "extraField")
     run = fan_out({
         "out": (output_topic, lambda b: b.filter(F.col("keys").isNotNull()).select(
@@ -242,7 +353,7 @@ def json_to_avro_job(spark, input_topic, registry_path, output_topic, side_topic
     schemas = av.read_registry(spark.read.parquet(registry_path))
     fields = [n for n, _ in av.writer_fields(schemas[schema_id])]
     framed = av.encode_framed(schema_id, schemas[schema_id], [F.col(n) for n in fields])
-    msgs = stream_messages(spark, input_topic, **source).filter("ok")
+    msgs = stream_messages(spark, input_topic, checkpoint=checkpoint, **source).filter("ok")
     out_cols = [F.lit("avro").alias("topic"), F.lit(None).cast("binary").alias("msg_key"), framed.alias("msg_value"),
                 F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset")]
     run = fan_out({
@@ -262,7 +373,7 @@ def avro_to_json_job(spark, input_topic, registry_path, output_topic, checkpoint
     state = BatchState(spark, metrics_dir or os.path.join(checkpoint, "metrics"))
     dead_letter_topic = dead_letter_topic or os.path.join(checkpoint, "dead_letter")
     schemas = av.read_registry(spark.read.parquet(registry_path))
-    raw = without_copies(stream_topic(spark, input_topic, **source), dedupe_horizon)
+    raw = without_copies(stream_topic(spark, input_topic, checkpoint=checkpoint, **source), dedupe_horizon)
     message = ["kafka_partition", "kafka_offset", "msg_key", "msg_value"]
     sid = av.frame_schema_id(F.col("msg_value"))
     dec = raw.select(*message, av.decode_column(sid, av.frame_body(F.col("msg_value")), schemas).alias("_d"))
@@ -282,7 +393,7 @@ def avro_to_json_job(spark, input_topic, registry_path, output_topic, checkpoint
 def external_lookup_job(spark, input_topic, output_topic, checkpoint, lookup, *, timeout_ms=1000, capacity=100,
                         on_timeout="fail", once=True, trigger_interval="10 seconds", **source):
     """Add one external lookup per reading as ``extraField`` and write the readings as JSON."""
-    msgs = stream_messages(spark, input_topic, **source).filter("ok").select(
+    msgs = stream_messages(spark, input_topic, checkpoint=checkpoint, **source).filter("ok").select(
         "kafka_partition", "kafka_offset", "deviceId", "value", "timestamp")
     looked = enrich.lookup_external(msgs, lookup, timeout_ms=timeout_ms, capacity=capacity, on_timeout=on_timeout,
                                     columns=["deviceId", "value", "timestamp"])
@@ -303,8 +414,8 @@ def enrich_job(spark, reading_topic, update_topic, output_topic, checkpoint, *,
                trigger_interval="10 seconds", **source):
     """Enrich each reading with its device's latest calibration update; the update is state across restarts."""
     state = BatchState(spark, os.path.join(checkpoint, "enrich_state"))
-    events = _device_messages(spark, reading_topic, metrics_name="decode_readings", **source)
-    updates = _device_messages(spark, update_topic, metrics_name="decode_updates", **source)
+    events = _device_messages(spark, reading_topic, metrics_name="decode_readings", checkpoint=checkpoint, **source)
+    updates = _device_messages(spark, update_topic, metrics_name="decode_updates", checkpoint=checkpoint, **source)
     both = events.withColumn("is_update", F.lit(False)).unionByName(updates.withColumn("is_update", F.lit(True)))
 
     def run(batch, batch_id):
@@ -329,16 +440,17 @@ def device_state_job(spark, input_topic, output_topics: Mapping[str, str], check
     and per sub-key (``map``), the sub-key being the device id itself.
     """
     state = BatchState(spark, os.path.join(checkpoint, "device_state_tables"))
-    readings = _device_messages(spark, input_topic, **source)
+    readings = _device_messages(spark, input_topic, checkpoint=checkpoint, **source)
 
     def run(batch, batch_id):
         with _persisted(batch):
             before = state.previous("devices", batch_id)
-            pairs, totals = carried_rows.pairs(batch, before), carried_rows.running_totals(batch, before)
-            with _persisted(pairs, totals):
+            rows = carried_rows.totals_and_pairs(batch, before)
+            with _persisted(rows):
+                pairs = rows.filter(F.col("values").isNotNull())
                 for name in DEVICE_STATE_OUTPUTS:
-                    rows, col = {"value": (pairs, "average"), "list": (pairs, "values")}.get(name, (totals, "total"))
-                    write_batch(rows.select(
+                    out, col = {"value": (pairs, "average"), "list": (pairs, "values")}.get(name, (rows, "total"))
+                    write_batch(out.select(
                         F.lit(name).alias("topic"), F.lit(None).cast("binary").alias("msg_key"),
                         F.encode(wj.encode_bare(col), "UTF-8").alias("msg_value"),
                         F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"),
@@ -372,7 +484,7 @@ def _device_totals_job(spark, input_topic, output_topic, checkpoint, name, opera
             write_batch(operator(batch, before).select(*message), output_topic, batch_id)
             state.save("devices", batch_id, carried_rows.device_totals(batch, before))
 
-    readings = _device_messages(spark, input_topic, **source)
+    readings = _device_messages(spark, input_topic, checkpoint=checkpoint, **source)
     return _run(_start(readings, name, checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
@@ -384,7 +496,7 @@ def change_routing_job(spark, input_topic, output_topics: Mapping[str, str], che
                        trigger_interval="10 seconds", **source):
     """Write, per field group, the readings where that group changed, each group to its own topic and schema."""
     state = BatchState(spark, os.path.join(checkpoint, "change_routing_state"))
-    quad = _device_messages(spark, input_topic, wj.QUAD_FIELDS, **source)
+    quad = _device_messages(spark, input_topic, wj.QUAD_FIELDS, checkpoint=checkpoint, **source)
 
     def run(batch, batch_id):
         with _persisted(batch):
@@ -414,7 +526,7 @@ def window_job(spark, input_topic, output_topic, checkpoint, *, audit_topic=None
     state = BatchState(spark, os.path.join(checkpoint, "window_state"))
     audit_topic = audit_topic or os.path.join(checkpoint, "audit")
     hot = hot_rows or windows.seq.DEFAULT_HOT_ROWS
-    msgs = stream_messages(spark, input_topic, **source).filter("ok").select(
+    msgs = stream_messages(spark, input_topic, checkpoint=checkpoint, **source).filter("ok").select(
         "topic", "kafka_partition", "kafka_offset", "kafka_ts", "deviceId", "value", "timestamp")
 
     def run(everything, batch_id):
@@ -465,7 +577,7 @@ def observability_job(spark, input_topic, metrics_dir, checkpoint, *, last_n=500
     """
     state = BatchState(spark, os.path.join(checkpoint, "observability_state"))
     published = BatchState(spark, metrics_dir)
-    msgs = stream_messages(spark, input_topic, **source).filter("ok").select(*topics.ARRIVAL_ORDER, "value")
+    msgs = stream_messages(spark, input_topic, checkpoint=checkpoint, **source).filter("ok").select(*topics.ARRIVAL_ORDER, "value")
 
     def run(batch, batch_id):
         with _persisted(batch):
@@ -508,7 +620,7 @@ def approx_quantiles_job(spark, input_topic, metrics_dir, checkpoint, *, once=Tr
     current table as a new version.
     """
     state = BatchState(spark, metrics_dir)
-    readings = stream_messages(spark, input_topic, **source).filter("ok").filter(F.col("deviceId").isNotNull())
+    readings = stream_messages(spark, input_topic, checkpoint=checkpoint, **source).filter("ok").filter(F.col("deviceId").isNotNull())
     agg = metrics.approx_quantiles(readings)
 
     def run(batch, batch_id):

@@ -6,13 +6,14 @@ report reads whole tables; filters and projections are declared so Catalyst push
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline import session
 from meterline.functions import avro_wire as av
 from meterline.functions import wire_json as wj
 from meterline.operators import enrich, keyed, metrics, store, transcode, transforms, validation, windows
+from meterline.operators import sequence as seq
 from meterline.sources import topics
 
 READINGS = "reading_topic"
@@ -198,6 +199,25 @@ def running_sum_by_subkey(spark, tables_dir):
         "deviceId", "keys", "kafka_partition", "kafka_offset", "total")
 
 
+def hot_device_slices(spark, tables_dir):
+    """Running totals and pair averages with busy devices cut into slices of a tenth of the busiest one's readings.
+
+    The same rows are also computed with uncut devices, and a difference fails the run.
+    """
+    r = seq.materialize(device_readings(spark, tables_dir).select("deviceId", *topics.ARRIVAL_ORDER, "value"))
+    busiest = r.groupBy("deviceId").count().agg(F.max("count")).first()[0] or 0
+    most = max(2, -(-busiest // 10))  # a pair cannot be cut
+    cols = ["deviceId", "kafka_partition", "kafka_offset", "total", "average"]
+    split = seq.materialize(keyed.totals_and_groups(r, hot_rows=most).select(cols))
+    whole = keyed.totals_and_groups(r, hot_rows=max(2, busiest)).select(cols)
+    near = F.abs(F.col("s.total") - F.col("w.total")) <= 1e-9 * F.greatest(F.abs("s.total"), F.abs("w.total"), F.lit(1e3))
+    same = F.coalesce(F.col("s.total").eqNullSafe(F.col("w.total")) | near, F.lit(False)) & F.col("s.average").eqNullSafe(F.col("w.average"))
+    both = split.alias("s").join(whole.alias("w"), ["deviceId", "kafka_partition", "kafka_offset"], "full")
+    if not both.filter(~same).isEmpty():
+        raise ValueError("cutting busy devices into slices changed a total or an average")
+    return split
+
+
 def _quad(spark, tables_dir):
     return device_readings(spark, tables_dir, QUAD, wj.QUAD_FIELDS)
 
@@ -221,6 +241,31 @@ def status_change_alerts(spark, tables_dir):
                                           "previous_status")
 
 
+def device_daily_report(spark, tables_dir):
+    """Per device and day of arrival: messages of each topic, setting changes, the last value and the calibration in force."""
+    def part(rows, kind, value=None):
+        return rows.select("deviceId", F.to_date("kafka_ts").alias("day"), F.lit(kind).alias("kind"),
+                           F.struct(*topics.ARRIVAL_ORDER).alias("at"), (F.lit(None) if value is None else F.col(value)).cast("double").alias("v"))
+
+    flagged = keyed.change_flags(_quad(spark, tables_dir), {f"_{k}": list(v) for k, v in keyed.QUAD_GROUPS.items()})
+    flagged = flagged.withColumn("_any", F.when(F.col("_a") | F.col("_b") | F.col("_cd"), 1.0))
+    avro = transcode.read_avro_topic(_topic(spark, tables_dir, AVRO), _registry(spark, tables_dir))
+    rows = (part(device_readings(spark, tables_dir), "reading", "value")
+            .unionByName(part(device_readings(spark, tables_dir, UPDATES), "update", "value"))
+            .unionByName(part(flagged, "setting", "_any"))
+            .unionByName(part(avro.filter(F.col("deviceId").isNotNull()), "avro")))
+    is_kind = {kind: F.col("kind") == kind for kind in ("reading", "update", "setting", "avro")}
+    last = {kind: F.max_by("v", F.when(is_kind[kind], F.col("at"))) for kind in ("reading", "update")}
+    days = rows.groupBy("deviceId", "day").agg(
+        F.count_if(is_kind["reading"]).alias("readings"), F.count_if(is_kind["update"]).alias("updates"),
+        F.count_if(is_kind["avro"]).alias("avro_readings"),
+        F.count_if(is_kind["setting"] & F.col("v").isNotNull()).alias("changes"),
+        last["reading"].alias("last_value"), last["update"].alias("_update"))
+    # At most one row per device and day remains here.
+    so_far = Window.partitionBy("deviceId").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("calibration", F.last("_update", ignorenulls=True).over(so_far)).drop("_update")
+
+
 # --- enrichment and keyed tables -------------------------------------------------------------------------
 
 

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import session
-from meterline.plans import jobs
+from meterline.functions import avro_wire as av
+from meterline.functions import wire_json as wj
+from meterline.operators import store
+from meterline.plans import jobs, repairs, reports
 from meterline.sources import topics
 from meterline.streaming.batch_state import BatchState, read_output
 
@@ -210,3 +213,54 @@ def approx_value_quantiles(spark, tables_dir):
     mdir = os.path.join(root, "metrics")
     jobs.approx_quantiles_job(spark, _src(tables_dir, READINGS), mdir, ckpt, spread_partitions=_spread(spark))
     return BatchState(spark, mdir).latest("approx_quantiles")
+
+
+def dedupe_horizon(spark, tables_dir):
+    """First deliveries of messages and expired deliveries of a consumer's log, within ten minutes of broker time."""
+    root, ckpt = _paths(spark, "dedupe_horizon")
+    outs = [os.path.join(root, name) for name in ("messages", "expired")]
+    jobs.first_deliveries_job(spark, _src(tables_dir, "delivery_log"), *outs, ckpt, horizon_seconds=600.0)
+    return spark.read.parquet(*[os.path.join(out, "batch_id=*") for out in outs]).select(
+        "delivery_id", "outcome", "topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value")
+
+
+def _subscription(spark, tables_dir, names) -> DataFrame:
+    """Several topics as one stream with the columns of Spark's Kafka source."""
+    streams = [topics.read_topic(spark, _src(tables_dir, name), stream=True).select(
+        F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), "topic", F.col("kafka_partition").alias("partition"),
+        F.col("kafka_offset").alias("offset"), F.col("kafka_ts").alias("timestamp"), "headers") for name in names]
+    both = streams[0]
+    for stream in streams[1:]:
+        both = both.unionByName(stream)
+    return both.repartition(_spread(spark))
+
+
+def multi_topic_ingest_job(spark, tables_dir):
+    """Readings of four topics, each decoded by its own rule, from one subscription."""
+    root, ckpt = _paths(spark, "multi_topic_ingest_job")
+    out = os.path.join(root, "readings")
+    rules = {READINGS: jobs.json_rule(), UPDATES: jobs.json_rule(), KEYED: jobs.json_rule(wj.KEYED_FIELDS),
+             AVRO: jobs.avro_rule(av.read_registry(spark.read.parquet(_src(tables_dir, REGISTRY))))}
+    names = {name: spark.read.parquet(_src(tables_dir, name)).select("topic").first() for name in rules}
+    by_topic = {names[name]["topic"]: (name, rule) for name, rule in rules.items() if names[name]}
+    jobs.multi_topic_ingest_job(spark, _subscription(spark, tables_dir, rules), by_topic, out, os.path.join(root, "dead"), ckpt)
+    return read_output(spark, out).select("source", "topic", "kafka_partition", "kafka_offset", "kafka_ts", "outcome",
+                                          "deviceId", "value", "timestamp", "keys")
+
+
+def window_repair_job(spark, tables_dir):
+    """Windows that lacked late readings, recomputed and merged into those that the window job published."""
+    published = window_job(spark, tables_dir)
+    table = session.scratch_dir(spark, "published_windows")
+    store.upsert(spark, table, published)
+    repaired = repairs.seq.materialize(repairs.repaired_windows(reports.device_readings(spark, tables_dir)))
+    repairs.merge_windows(spark, table, repaired)
+    return repaired
+
+
+def dead_letter_recovery_job(spark, tables_dir):
+    """Dead letters of the dead-letter job, decoded again by a rule that passes over unknown fields."""
+    root, ckpt = _paths(spark, "dead_letter_recovery_job")
+    out, dead, rest = (os.path.join(root, name) for name in ("output", "dead_letter", "remaining"))
+    jobs.dead_letter_job(spark, _src(tables_dir, READINGS), out, dead, ckpt, spread_partitions=_spread(spark))
+    return repairs.recover_dead_letters(spark, dead, out, rest)

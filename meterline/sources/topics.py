@@ -9,7 +9,8 @@ kafka_offset)``.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +40,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_topic(spark: SparkSession, path: str, *, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+# A topic as one consumer received it: a message may be delivered several times, each time under a new id.
+DELIVERY_SCHEMA = T.StructType([T.StructField("delivery_id", T.LongType()), T.StructField("received_ts", T.TimestampType()),
+                                *TOPIC_SCHEMA.fields])
+
+
+def read_topic(spark: SparkSession, path: str, *, stream: bool = False, max_files_per_trigger: int | None = None,
+               schema: T.StructType = TOPIC_SCHEMA) -> DataFrame:
     """Read a topic table from its earliest retained message, as a batch or as a stream.
 
-    ``path`` is a Parquet file or folder. A stream reads with the fixed topic schema (no inference) and can be
+    ``path`` is a Parquet file or folder. A stream reads with a fixed ``schema`` (no inference) and can be
     bounded per micro-batch with ``max_files_per_trigger``.
     """
     if not stream:
         return spread_input(spark.read.parquet(path))
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):
@@ -172,6 +179,51 @@ def from_offsets(df: DataFrame, starting_offsets: Mapping[int, int], default: st
     return df.filter(cond)
 
 
+POSITIONS = "kafka_partition int, start_offset bigint, start_ts timestamp"
+
+
+def start_positions(messages: DataFrame, starts: Mapping[int, int | str | datetime],
+                    default: str | datetime = "earliest") -> list[tuple[int, int | None, datetime | None]]:
+    """Fix where each partition of a topic starts, as rows of ``POSITIONS``.
+
+    A start is an offset, ``'earliest'``, ``'latest'`` (only messages that arrive from now on) or an instant (from the
+    first message at or after it; if there is none yet, from the first that arrives). ``default`` holds for all other
+    partitions. A partition without a row starts at its first message, also one that appears later.
+    """
+    named = [*starts.values(), default]
+    if not all(isinstance(s, (int, datetime)) or s in ("earliest", "latest") for s in named):
+        raise ValueError("a start is an offset, an instant, 'earliest' or 'latest'")
+    instants = sorted({s for s in named if isinstance(s, datetime)})
+    found = {}
+    if instants or "latest" in named:
+        firsts = [F.min(F.when(F.col("kafka_ts") >= F.lit(t), F.col("kafka_offset"))).alias(f"_{i}") for i, t in enumerate(instants)]
+        # One row per partition of the topic.
+        stats = messages.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("_last"), *firsts).collect()
+        found = {r["kafka_partition"]: r for r in stats}
+    rows = []
+    for partition in sorted({*found, *starts}):
+        start = starts.get(partition, default)
+        here = found.get(partition)
+        if isinstance(start, datetime):
+            offset = here[f"_{instants.index(start)}"] if here else None
+            rows.append((partition, offset, start if offset is None else None))
+        elif start == "latest" and here:
+            rows.append((partition, here["_last"] + 1, None))
+        elif isinstance(start, int):
+            rows.append((partition, start, None))
+    return rows
+
+
+def from_positions(df: DataFrame, positions: Sequence[tuple[int, int | None, datetime | None]]) -> DataFrame:
+    """Messages of a batch or stream at or after the positions that ``start_positions`` fixed."""
+    for column, place in (("kafka_offset", 1), ("kafka_ts", 2)):
+        entries = [F.lit(v) for p in positions if p[place] is not None for v in (p[0], p[place])]
+        if entries:
+            first = F.try_element_at(F.create_map(*entries), F.col("kafka_partition"))
+            df = df.filter(F.coalesce(F.col(column) >= first, F.lit(True)))
+    return df
+
+
 def replay_from_time(df: DataFrame, start: str | Column) -> DataFrame:
     """Messages from the first one per partition whose broker time is at or after ``start``.
 
