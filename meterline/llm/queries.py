@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import (byte_bpe, exact_dedup, host_trust, language, ngram_join, packing, repeats, token_counts,
-                           vectors, warc)
+                           toxicity, vectors, warc)
 from meterline.llm.common import table
 
 URL_RULES = [
@@ -87,3 +87,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every 400-byte string that occurs more than once from all documents and report what is left."""
     found = repeats.remove_repeats(table(spark, tables_dir, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity; a third of them, chosen by id, never serves for learning."""
+    documents, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(documents.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    return toxicity.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
