@@ -83,12 +83,14 @@ def assign_slices(df: DataFrame, keys: Sequence[str], *, order: Sequence[str] =
     return ordinary.unionByName(cut).withMetadata(SLICE, cut.schema[SLICE].metadata)
 
 
-def _cut_by_rank(df: DataFrame, keys: list[str], order: Sequence[str], size: int) -> DataFrame:
-    """Number the slices of ``size`` rows of each key by the exact rank of its rows.
+def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str, least_rows: int = 1) -> tuple[DataFrame, int]:
+    """Add ``out``: the exact place of each row in its key by ``order``, from 0. Also returns the number of all rows.
 
-    After a range partitioning and a sort, a key's rows follow each other over neighbouring partitions. Rows per key and
-    partition are counted, and the counts of earlier partitions place the rows of later ones.
+    The rows are range-partitioned and sorted, so a key's rows follow each other over neighbouring partitions. Rows per key
+    and partition are counted, and the counts of earlier partitions place the rows of later ones. ``least_rows`` says how
+    many rows every key has at least, which bounds the number of keys.
     """
+    keys = list(keys)
     by = [*keys, *order]
     placed = materialize(df.repartitionByRange(*by).sortWithinPartitions(*by)
                          .withColumn("_at", F.monotonically_increasing_id()))
@@ -97,12 +99,19 @@ def _cut_by_rank(df: DataFrame, keys: list[str], order: Sequence[str], size: int
     runs = placed.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_from"))
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(*keys, SLICE, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_from")).alias("_shift"))
-    # Every key here but a whole table has more than ``size`` rows, so there are at most that many keys and full slices.
-    slices = 2 * (placed.count() // size) + 1
-    rows, starts = placed.alias("r"), _small_side(runs, slices + placed.rdd.getNumPartitions()).alias("s")
-    rank = F.col("r._at") + F.col("s._shift")
+    total = placed.count()
+    most = placed.rdd.getNumPartitions() + (total // least_rows if keys else 0)
+    rows, starts = placed.alias("r"), _small_side(runs, most).alias("s")
     return rows.join(starts, null_safe_on(rows, starts, [*keys, SLICE])).select(
-        *[F.col(f"r.{c}") for c in df.columns], F.floor(rank / F.lit(size)).cast("bigint").alias(SLICE, metadata={"slices": slices}))
+        *[F.col(f"r.{c}") for c in df.columns], (F.col("r._at") + F.col("s._shift")).alias(out)), total
+
+
+def _cut_by_rank(df: DataFrame, keys: list[str], order: Sequence[str], size: int) -> DataFrame:
+    """Number the slices of ``size`` rows of each key, all of which have more than that (or are the whole table)."""
+    ranked, rows = with_rank(df, keys, order, "_rank", size)
+    # No more than one slice per key is not full.
+    slices = 2 * (rows // size) + 1
+    return ranked.select(*df.columns, F.floor(F.col("_rank") / F.lit(size)).cast("bigint").alias(SLICE, metadata={"slices": slices}))
 
 
 def slice_carry(sliced: DataFrame, keys: Sequence[str], per_slice: Mapping[str, Column],
