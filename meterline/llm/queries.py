@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import (byte_bpe, exact_dedup, host_trust, language, ngram_join, packing, repeats, token_counts,
-                           toxicity, vectors, warc)
+from meterline.llm import (byte_bpe, exact_dedup, host_trust, importance, language, ngram_join, packing, repeats,
+                           token_counts, toxicity, vectors, warc)
 from meterline.llm.common import table
 
 URL_RULES = [
@@ -96,3 +96,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(documents.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
     return toxicity.score_texts(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, likelier the more their words resemble the benchmark's."""
+    return importance.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=25)
