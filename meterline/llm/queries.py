@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import (byte_bpe, exact_dedup, host_trust, importance, language, ngram_join, packing, repeats,
-                           token_counts, toxicity, vectors, warc)
+from meterline.llm import (byte_bpe, exact_dedup, hard_negatives, host_trust, importance, language, ngram_join, packing,
+                           repeats, token_counts, toxicity, vectors, warc)
 from meterline.llm.common import table
 
 URL_RULES = [
@@ -101,3 +101,12 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw a quarter of the documents, likelier the more their words resemble the benchmark's."""
     return importance.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=25)
+
+
+def hard_negative_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, in 256ths; every seventh row stands for a wrongly labelled one."""
+    rows = table(spark, tables_dir, "embeddings").where(
+        "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return hard_negatives.mine_hard_negatives(rows.select("vec_id", label.alias("label"), whole.alias("vector")), F.col("vec_id") % 100 == 0)
