@@ -22,7 +22,7 @@ from meterline.llm.byte_bpe import SPLIT, byte_characters
 from meterline.llm.common import keep, map_batches, small_side, text_slices
 
 # Steps of the search for better fillings than the best fit, and fillings tried over all: beyond them the best packing
-# found stands. The best fit itself has no limit, so there always is a packing of all pieces.
+# found stands. Packing by best fit comes first and has no limit.
 FILLING_STEPS = 400
 SEARCH_FILLINGS = 4_000
 
@@ -43,6 +43,31 @@ def lower_bound(counts: np.ndarray, capacity: int) -> int:
     return int((alone + large + np.maximum(0, -(-(rest - room) // capacity))).max())
 
 
+def best_fit_decreasing(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Put each piece, longest first, into the fullest sequence that has room for it.
+
+    Sequences with equal contents are handled as one, so the work depends on the lengths and not on the pieces.
+    """
+    with_room: list[list[tuple[tuple[int, ...], int]]] = [[] for _ in range(capacity + 1)]
+    for n in np.flatnonzero(counts)[::-1].tolist():
+        left, room = int(counts[n]), n
+        while left:
+            while room < capacity and not with_room[room]:
+                room += 1
+            times = room // n
+            lengths, number = with_room[room].pop() if with_room[room] else ((), -(-left // times))
+            full, rest = min(number, left // times), 0
+            left -= full * times
+            if full:
+                with_room[room - times * n].append((lengths + (n,) * times, full))
+            if left and full < number:
+                with_room[room - left * n].append((lengths + (n,) * left, 1))
+                left, rest = 0, 1
+            if lengths and full + rest < number:
+                with_room[room].append((lengths, number - full - rest))
+    return [group for groups in with_room for group in groups]
+
+
 def best_fit(counts: np.ndarray, room: int) -> tuple[int, tuple[int, ...]]:
     """Fill ``room`` tokens with the largest piece that fits, again and again: (tokens left over, piece lengths)."""
     chosen: list[int] = []
@@ -98,17 +123,19 @@ def plan_patterns(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ..
     """Patterns with their numbers of sequences, for ``counts[n]`` pieces of n tokens.
 
     Branch and bound: the largest piece left gets each of its best fillings in turn, a pattern is used as often as
-    the pieces allow, and a branch ends when its lower bound reaches the best packing found. The first descent
-    follows the best fit and gives the first incumbent.
+    the pieces allow, and a branch ends when its lower bound reaches the best packing found. The first incumbent is the
+    packing by best fit, so the plan is never worse.
     """
-    best: list[tuple[tuple[int, ...], int]] = []
-    fewest, goal, tried = None, lower_bound(counts, capacity), 0
+    best = best_fit_decreasing(counts, capacity)
+    fewest, goal, tried = sum(number for _, number in best), lower_bound(counts, capacity), 0
+    if fewest == goal:
+        return best
     stack: list[tuple[np.ndarray, int, list]] = [(counts.copy(), 0, [])]
-    while stack and (fewest is None or tried < SEARCH_FILLINGS):
+    while stack and tried < SEARCH_FILLINGS:
         left, used, chain = stack.pop()
         present = np.flatnonzero(left)
         if not len(present):
-            if fewest is None or used < fewest:
+            if used < fewest:
                 fewest, best = used, []
                 while chain:
                     chain, step = chain
@@ -116,7 +143,7 @@ def plan_patterns(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ..
                 if fewest == goal:
                     break
             continue
-        if fewest is not None and used + lower_bound(left, capacity) >= fewest:
+        if used + lower_bound(left, capacity) >= fewest:
             continue
         top = int(present[-1])
         left[top] -= 1
