@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from meterline.llm.common import map_batches, raw_texts, text_slices
 from meterline.llm.rolling import mix
 
+# Longer words go down the trie alone.
+SHARED_BYTES = 200
+
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SEED = np.uint64(0x51ED2701)
 
@@ -32,7 +35,11 @@ class Pieces:
         scores = {piece: -np.log(rank + 1) - total for piece, rank in ranks.items() if piece}
         lowest = min(scores.values(), default=0.0) - 10
         scores = {bytes([b]): lowest for b in range(256)} | scores
-        self.longest = max(map(len, scores))
+        self.longest, self.plain = max(map(len, scores)), scores
+        lengths: dict[bytes, set[int]] = {}
+        for piece in scores:
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        self.lengths = {end: sorted(found) for end, found in lengths.items()}
         values: dict[int, float] = {}
         for piece, score in scores.items():
             key = 0
@@ -61,6 +68,19 @@ class Pieces:
         return found, np.where(found, self.scores[at], -np.inf)
 
 
+def count_alone(word: bytes, pieces: Pieces) -> int:
+    """Pieces on the best path of one word, by the same rule as ``count_pieces``: for words too long to share prefixes."""
+    best, used = [0.0], [0]
+    for end in range(1, len(word) + 1):
+        top, count = -np.inf, 0
+        for size in (1, *pieces.lengths.get(word[max(0, end - 2) : end], ())):
+            if size <= end and (score := pieces.plain.get(word[end - size : end])) is not None and score + best[end - size] > top:
+                top, count = score + best[end - size], used[end - size] + 1
+        best.append(top)
+        used.append(count)
+    return used[-1]
+
+
 def count_pieces(words: list[bytes], pieces: Pieces) -> np.ndarray:
     """Pieces on the best path of each word; ``words`` are distinct and sorted, so that prefixes lie side by side."""
     sizes = np.array([len(w) for w in words], dtype=np.int64)
@@ -107,8 +127,9 @@ def _count(ranks: dict[bytes, int]):
         for part in text_slices(batches, "text"):
             cut = [t.split() for t in raw_texts(part.column("text"))]
             words = sorted(set().union(*cut))
-            counts = count_pieces([b" " + w for w in words], pieces)
-            place = dict(zip(words, counts.tolist(), strict=True))
+            shared = [w for w in words if len(w) <= SHARED_BYTES]
+            place = dict(zip(shared, count_pieces([b" " + w for w in shared], pieces).tolist(), strict=True))
+            place |= {w: count_alone(b" " + w, pieces) for w in words if len(w) > SHARED_BYTES}
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "n_words": pa.array([len(c) for c in cut], pa.int64()),
                 "n_tokens": pa.array([sum(map(place.__getitem__, c)) for c in cut], pa.int64())})
