@@ -117,7 +117,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     returned = lists.select("block", "owner", "copies", "ids").join(answers, ["block", "owner"])
     suspects = keep(map_batches(returned, _suspects, "doc_id long"), "suspected_copies")
 
-    texts = documents.join(small_side(suspects), "doc_id")
+    texts = documents.join(small_side(suspects), "doc_id", "left_semi")
     body = F.coalesce("text", F.lit(""))
     length = F.char_length(body)
     for character in WHITE_SPACE.decode():

@@ -251,13 +251,14 @@ def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
     common = np.bincount(column) > 1
     keep_row = common[column]
     owner, column = owner[keep_row], (np.cumsum(common) - 1)[column[keep_row]]
-    total = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    total = np.zeros((len(sets), len(sets)), dtype=np.int64)
     width = max(64, (1 << 21) // len(sets))
     cuts = np.searchsorted(column, np.arange(0, common.sum() + width, width))
     for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
         fragment = np.zeros((len(sets), width), dtype=np.float32)
         fragment[owner[i:j], column[i:j] - k * width] = 1
-        total += fragment @ fragment.T
+        # A fragment has far fewer than 2**24 n-grams, so its own counts are exact.
+        total += (fragment @ fragment.T).astype(np.int64)
     return total
 
 
@@ -281,7 +282,7 @@ def _link_cells(percent: int):
         for _, rows in sorted_groups(batches, ["cell"]):
             if len(rows["set_id"]) < 2:
                 continue
-            ids, sizes = np.array(rows["set_id"], dtype=np.int64), np.array(rows["n"], dtype=np.float32)
+            ids, sizes = np.array(rows["set_id"], dtype=np.int64), np.array(rows["n"], dtype=np.int64)
             common = overlap_counts([np.frombuffer(x, dtype=np.uint64) for x in rows["hashes"]])
             root = linked(common, sizes, percent)
             moved = root != np.arange(len(root))

@@ -111,7 +111,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> tuple[DataFra
     payload = F.coalesce("html", F.lit(""))
     digests = keep(pages.select("page_id", F.unhex(F.sha1(payload)).alias("sha"), F.octet_length(payload).alias("size")), "payloads")
     first = digests.groupBy("sha", "size").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"))
-    again = digests.join(first.where("pages > 1"), ["sha", "size"]).where("page_id != refers_to").select("page_id", "refers_to")
+    again = digests.join(first.where("pages > 1"), ["sha", "size"]).where("page_id != refers_to").groupBy("page_id").agg(F.min("refers_to").alias("refers_to"))
     marked = pages.join(small_side(keep(again, "revisits")), "page_id", "left")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     return keep(map_batches(marked, _write(folder, date), INDEX), "archive_index"), folder
