@@ -86,7 +86,9 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every 400-byte string that occurs more than once from all documents and report what is left."""
     found = repeats.remove_repeats(table(spark, tables_dir, "documents"), length=400)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # Spans end at any byte, so what is left may hold parts of characters; the text shows these as replacement characters.
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
