@@ -159,7 +159,8 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
 def train(labelled: DataFrame) -> LanguageModel:
     """Fit a model on a bounded sample of ``doc_id``, ``text`` and ``lang``; rows without text or language are left out.
 
-    The sample has ``TEXTS_PER_LANGUAGE`` texts, chosen by hash, of each of the ``LANGUAGES`` most frequent languages.
+    The sample has ``TEXTS_PER_LANGUAGE`` texts, chosen by hash, of each of the ``LANGUAGES`` most frequent languages. Texts
+    of more than ``LONGEST_TRAINING_TEXT`` bytes are not learned from, nor is a language that has only such texts.
     """
     rows = labelled.where("lang is not null and text is not null")
     rows = rows.where((F.octet_length("text") <= LONGEST_TRAINING_TEXT) & (F.octet_length("text") > 0)).select("doc_id", "lang", "text")
@@ -174,7 +175,7 @@ def train(labelled: DataFrame) -> LanguageModel:
 def _label(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(model.languages)
-        for part in text_slices(batches, "text", max(1 << 16, (4 << 20) // size)):
+        for part in text_slices(batches, "text", max(1 << 14, (1 << 19) // size)):
             texts = [t or "" for t in part.column("text").to_pylist()]
             words = word_features(texts)
             shares = np.zeros((len(texts), size))

@@ -22,6 +22,8 @@ from meterline.llm.suffixes import LevelFamily
 
 # Bytes of text that enter a suffix array at once.
 LEVEL_BYTES = 2 << 20
+# Bytes of text that are looked at together; arrays over them take up to a hundred times as much.
+TEXT_BYTES = 1 << 18
 # Pieces per task, so that most tasks need a single level.
 PARTITION_PIECES = 3000
 # Anchors with more differing runs than this are busy: their runs are compared by hash, not in a suffix array.
@@ -59,7 +61,7 @@ def anchor_runs(data: np.ndarray, ends: np.ndarray, length: int, gram: int) -> t
 
 def _find_runs(length: int, gram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", TEXT_BYTES):
             texts = raw_texts(part.column("text"))
             data = np.frombuffer(b"".join(texts), dtype=np.uint8)
             ends = np.cumsum([len(t) for t in texts])
@@ -95,7 +97,7 @@ def _cut_pieces(length: int):
     """Runs with their text; those of busy anchors in parts, with hashes of the part and of its windows instead."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", TEXT_BYTES):
             texts, begin, whole, parts = raw_texts(part.column("text")), 0, [], []
             for doc_id, text, runs in zip(part.column("doc_id").to_pylist(), texts, part.column("runs").to_pylist(), strict=True):
                 for r in runs:
@@ -250,7 +252,7 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def _strip(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", TEXT_BYTES):
             texts = raw_texts(part.column("text"))
             spans = [removed_spans(w, length) for w in part.column("windows").to_pylist()]
             rest = [_cut(t, s) for t, s in zip(texts, spans, strict=True)]
@@ -279,7 +281,7 @@ def _strip_characters(length: int):
     """Texts without their repeated spans, which shrink to whole characters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", TEXT_BYTES):
             texts = []
             for text, windows in zip(raw_texts(part.column("text")), part.column("windows").to_pylist(), strict=True):
                 whole = []
@@ -299,7 +301,7 @@ def _word_windows(length: int, words: int):
     """Strings of so many words that can occur twice: those within repeated spans, and those shorter than ``length``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", TEXT_BYTES):
             texts = raw_texts(part.column("text"))
             data = np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)
             sizes = np.array([len(t) for t in texts])
@@ -352,7 +354,7 @@ def without_repeats(documents: DataFrame, length: int = 400, words: int = 0) ->
         windows = repeated_windows(documents, length)
     texts = documents.select("doc_id", "text").join(windows, "doc_id")
     rest = keep(map_batches(texts, _strip_characters(length), "doc_id long, rest string"), "stripped_texts")
-    joined = documents.join(rest, "doc_id", "left").where("rest is null or trim(rest) != ''")
+    joined = documents.join(rest, "doc_id", "left").where(F.col("rest").isNull() | (F.btrim("rest", F.lit(_SPACES.tobytes().decode())) != ""))
     joined = joined.withColumn("text", F.coalesce("rest", "text"))
     if "n_chars" in documents.columns:
         size = F.char_length("text").cast(documents.schema["n_chars"].dataType)
