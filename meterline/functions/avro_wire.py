@@ -1,8 +1,8 @@
 """Registry-framed Avro messages: a zero byte, a four-byte big-endian schema id, then the Avro binary body.
 
 The frame is split with native byte functions. Bodies of flat records with primitive fields are decoded and
-encoded by a small Arrow-batched pandas UDF (the runtime has no Spark Avro module for single messages); each
-batch is processed on the executors and nothing is collected. Writer and reader fields are matched by name,
+encoded a column at a time over Arrow batches (Spark's Avro module is an optional package and knows no registry);
+each batch is processed on the executors and nothing is collected. Writer and reader fields are matched by name,
 writer fields the reader lacks are skipped, and a body must be consumed exactly.
 """
 
@@ -12,12 +12,13 @@ import json
 import struct
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.functions.avro_columns import decode_records, encode_records
+
 # The reader record every Avro reading is resolved into.
 READER_FIELDS = (("deviceId", "string"), ("value", "double"), ("timestamp", "long"))
 
@@ -55,167 +56,37 @@ def writer_fields(schema_text: str) -> list[tuple[str, object]]:
     return out
 
 
-class _Short(Exception):
-    pass
-
-
-def _varint(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = result = 0
-    while True:
-        if pos >= len(buf):
-            raise _Short()
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-        if shift > 63:
-            raise _Short()
-    return (result >> 1) ^ -(result & 1), pos
-
-
-def _read(buf: bytes, pos: int, t) -> tuple[object, int]:
-    if isinstance(t, list):
-        idx, pos = _varint(buf, pos)
-        if not 0 <= idx < len(t):
-            raise _Short()
-        return _read(buf, pos, t[idx])
-    if t == "null":
-        return None, pos
-    if t in ("long", "int"):
-        return _varint(buf, pos)
-    if t == "double":
-        if pos + 8 > len(buf):
-            raise _Short()
-        return struct.unpack_from("<d", buf, pos)[0], pos + 8
-    if t == "float":
-        if pos + 4 > len(buf):
-            raise _Short()
-        return struct.unpack_from("<f", buf, pos)[0], pos + 4
-    if t == "boolean":
-        if pos + 1 > len(buf) or buf[pos] > 1:
-            raise _Short()
-        return bool(buf[pos]), pos + 1
-    if t in ("string", "bytes"):
-        n, pos = _varint(buf, pos)
-        if n < 0 or pos + n > len(buf):
-            raise _Short()
-        raw = bytes(buf[pos:pos + n])
-        return (raw.decode("utf-8") if t == "string" else raw), pos + n
-    raise ValueError(f"unsupported Avro type {t!r}")
-
-
-def decode_body(body: bytes, fields: Sequence[tuple[str, object]], reader: Sequence[tuple[str, str]]) -> dict | None:
-    """Decode one body with a writer schema into the reader's fields, or None when it is not exactly consumed."""
-    try:
-        pos = 0
-        got = {}
-        for name, t in fields:
-            val, pos = _read(body, pos, t)
-            got[name] = val
-        if pos != len(body):
-            return None
-    except (_Short, UnicodeDecodeError):
-        return None
-    out = {}
-    for name, kind in reader:
-        if name not in got or got[name] is None:
-            return None
-        v = got[name]
-        if kind == "double" and isinstance(v, (int, float)) and not isinstance(v, bool):
-            out[name] = float(v)
-        elif kind == "long" and isinstance(v, int) and not isinstance(v, bool):
-            out[name] = v
-        elif kind == "string" and isinstance(v, str):
-            out[name] = v
-        else:
-            return None
-    return out
-
-
 def decode_column(schema_id: Column, body: Column, schemas: Mapping[int, str],
                   reader: Sequence[tuple[str, str]] = READER_FIELDS) -> Column:
     """A struct ``(ok, <reader fields>)`` from a schema id and an Avro body; unknown ids are not ok."""
-    parsed = {int(k): writer_fields(v) for k, v in schemas.items()}
+    writers = {int(k): writer_fields(v) for k, v in schemas.items()}
     reader = tuple(reader)
     ret = T.StructType([T.StructField("ok", T.BooleanType())] + [T.StructField(n, _SPARK[k]) for n, k in reader])
 
-    dtypes = {"long": "Int64", "int": "Int32", "double": "float64", "float": "float32", "boolean": "boolean"}
-
-    @F.pandas_udf(ret)
-    def _decode(ids: pd.Series, bodies: pd.Series) -> pd.DataFrame:
-        oks, cols = [], {n: [] for n, _ in reader}
-        for sid, b in zip(ids, bodies):
-            fields = parsed.get(int(sid)) if sid is not None and not pd.isna(sid) else None
-            rec = decode_body(b, fields, reader) if fields is not None and b is not None else None
-            oks.append(rec is not None)
-            for n, _ in reader:
-                cols[n].append(rec[n] if rec is not None else None)
-        out = {"ok": pd.Series(oks, dtype=bool)}
-        for n, k in reader:
-            if k in ("double", "float"):
-                # A masked array keeps NaN as a value; only missing values become null in Arrow.
-                mask = np.array([v is None for v in cols[n]], dtype=bool)
-                vals = np.array([0.0 if v is None else v for v in cols[n]], dtype=np.float64)
-                out[n] = pd.Series(pd.arrays.FloatingArray(vals, mask))
-            else:
-                out[n] = pd.Series(cols[n], dtype=dtypes.get(k, object))
-        return pd.DataFrame(out)
-
-    ok_struct = _decode(schema_id, body)
-    return F.struct(ok_struct["ok"].alias("ok"),
-                    *[F.when(ok_struct["ok"], ok_struct[n]).alias(n) for n, _ in reader])
-
-
-def _zigzag(n: int) -> bytes:
-    z = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
-    out = bytearray()
-    while z > 0x7F:
-        out.append((z & 0x7F) | 0x80)
-        z >>= 7
-    out.append(z)
-    return bytes(out)
-
-
-def encode_body(values: Sequence[object], fields: Sequence[tuple[str, object]]) -> bytes:
-    """The Avro binary body of one record with a flat writer schema."""
-    out = bytearray()
-    for v, (_, t) in zip(values, fields):
-        if t in ("long", "int"):
-            out += _zigzag(int(v))
-        elif t == "double":
-            out += struct.pack("<d", float(v))
-        elif t == "float":
-            out += struct.pack("<f", float(v))
-        elif t == "boolean":
-            out.append(1 if v else 0)
-        elif t in ("string", "bytes"):
-            raw = v.encode("utf-8") if t == "string" else bytes(v)
-            out += _zigzag(len(raw)) + raw
-        else:
-            raise ValueError(f"unsupported Avro type {t!r}")
-    return bytes(out)
+    @F.arrow_udf(ret)
+    def _decode(ids: pa.Array, bodies: pa.Array) -> pa.Array:
+        return decode_records(ids, bodies, writers, reader)
+
+    return _decode(schema_id.cast("bigint"), body)
 
 
 def encode_framed(schema_id: int, schema_text: str, cols: Sequence[Column]) -> Column:
     """Registry-framed Avro bytes of the given columns, in the writer schema's field order.
 
-    Fields of the schema have no null branch, so rows with a null field must be routed elsewhere first.
+    Fields of the schema have no null branch, so rows with a null field must be routed elsewhere first; here they
+    give null.
     """
     fields = writer_fields(schema_text)
     if len(fields) != len(cols):
         raise ValueError("one column per schema field")
+    kinds = [kind for _, kind in fields]
     frame = b"\x00" + struct.pack(">I", int(schema_id))
 
-    @F.pandas_udf(T.BinaryType())
-    def _encode(rows: pd.DataFrame) -> pd.Series:
-        out = []
-        for row in rows.itertuples(index=False, name=None):
-            out.append(None if any(v is None for v in row) else frame + encode_body(row, fields))
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf(T.BinaryType())
+    def _encode(*columns: pa.Array) -> pa.Array:
+        return encode_records(columns, kinds, frame)
 
-    return _encode(F.struct(*cols))
+    return _encode(*[c.cast(_SPARK[kind]) for c, kind in zip(cols, kinds)])
 
 
 def read_registry(registry_df: DataFrame) -> dict[int, str]:

@@ -10,6 +10,9 @@ every key is one of the declared fields (matched with case), and every field has
 Anything else is bad: a tombstone, empty or non-UTF-8 bytes, broken or trailing text, literal null, an array, an
 unknown or wrongly cased key, a quoted number, a NaN token, an object or boolean value, a fractional timestamp.
 
+A repeated field name is no error, here or where messages are stored without a schema: the last value counts. (A number
+field's earlier values must be numbers, too.)
+
 Everything is evaluated inside the JVM: one strict ``from_json`` parse gives the typed values (Jackson's own
 double parsing, so ``-0.0`` keeps its sign) and flags type errors, ``json_object_keys`` lists the keys, and two
 bracket-wrapped ``json_array_length`` checks prove nothing follows the object (Spark's JSON readers stop after
@@ -74,6 +77,13 @@ def nothing_follows(text: Column) -> Column:
     return one & F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(two)
 
 
+def is_strict_json(text: Column) -> Column:
+    """True when ``text`` starts with one strict JSON value; repeated field names are allowed at any depth."""
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    options = {k: v for k, v in _STRICT_OPTIONS.items() if k.startswith("allow")}
+    return F.from_json(wrapped, "MAP<STRING, STRING>", options).isNotNull()
+
+
 def decode_strict(payload: Column, fields: Sequence[tuple[str, str]] = READING_FIELDS,
                   ignore_unknown: bool = False) -> Column:
     """Decode a binary JSON payload into a struct ``(ok, reason, <fields>)``.
@@ -106,7 +116,7 @@ def decode_strict(payload: Column, fields: Sequence[tuple[str, str]] = READING_F
     valid_json = (
         F.is_valid_utf8(text)
         & (F.length(F.trim(text)) > 0)
-        & F.try_parse_json(text).isNotNull()
+        & is_strict_json(text)
         & nothing_follows(text)
     )
     reason = (
@@ -134,7 +144,7 @@ def is_json_object(payload: Column) -> Column:
         payload.isNotNull()
         & F.is_valid_utf8(text)
         & F.json_object_keys(text).isNotNull()
-        & F.try_parse_json(text).isNotNull()
+        & is_strict_json(text)
         & nothing_follows(text),
         F.lit(False),
     )
