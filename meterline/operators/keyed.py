@@ -107,12 +107,14 @@ def emit_on_change(df: DataFrame, watch: Sequence[str] = ("valueA",), keys: Sequ
 QUAD_GROUPS = {"a": ("valueA",), "b": ("valueB",), "cd": ("valueC", "valueD")}
 
 
-def route_changes(df: DataFrame, keys: Sequence[str] = ("deviceId",), hot_rows: int = seq.DEFAULT_HOT_ROWS) -> DataFrame:
+def route_changes(df: DataFrame, keys: Sequence[str] = ("deviceId",), hot_rows: int = seq.DEFAULT_HOT_ROWS,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """One pass sending the changes of each column group to its own output.
 
     Every reading yields zero to three rows ``(output, keys, kafka_partition, kafka_offset, value, valueC, valueD,
     timestamp)``: outputs a and b carry their column as ``value``, output cd carries valueC and valueD. The rows
-    are generated from one array per reading, so the change flags are computed once.
+    are generated from one array per reading, so the change flags are computed once. ``keep`` names further columns
+    of the reading to pass on.
     """
     keys = list(keys)
     flagged = change_flags(df, {f"_{k}": list(v) for k, v in QUAD_GROUPS.items()}, keys, hot_rows)
@@ -127,8 +129,8 @@ def route_changes(df: DataFrame, keys: Sequence[str] = ("deviceId",), hot_rows:
                 out("cd", null_d, F.col("valueC"), F.col("valueD"), "_cd")),
         lambda s: s["_emit"],
     )
-    return flagged.select(*keys, "kafka_partition", "kafka_offset", "timestamp", F.inline(routed)).select(
-        "output", *keys, "kafka_partition", "kafka_offset", "value", "valueC", "valueD", "timestamp")
+    return flagged.select(*keys, "kafka_partition", "kafka_offset", "timestamp", *keep, F.inline(routed)).select(
+        "output", *keys, "kafka_partition", "kafka_offset", "value", "valueC", "valueD", "timestamp", *keep)
 
 
 def change_counts(df: DataFrame, keys: Sequence[str] = ("deviceId",), hot_rows: int = seq.DEFAULT_HOT_ROWS) -> DataFrame:

@@ -29,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions import avro_wire as av
 from meterline.functions import wire_json as wj
-from meterline.operators import deliveries, enrich, metrics, store, transforms, windows
+from meterline.operators import deliveries, enrich, metrics, silence, store, transforms, windows
+from meterline.operators import sequence as seq
 from meterline.operators.validation import decoded
 from meterline.sources import topics
 from meterline.streaming import carried_rows
@@ -230,6 +231,38 @@ def mirror_topic_job(spark, input_topic, output_topic, checkpoint, *, once=True,
     return _run(_start(raw, "mirror_topic", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
+def rekey_topic_job(spark, input_topic, output_topic, side_topic, checkpoint, *, partitions=8, fields=wj.READING_FIELDS,
+                    key="deviceId", once=True, trigger_interval="10 seconds", dedupe_horizon=None, **source):
+    """Rewrite a topic so that all messages of a device lie in one partition, in order of arrival.
+
+    The partition follows from a hash of ``key``. Offsets count on from one batch to the next; the next offset of each
+    partition is the only state. Payload and headers stay as they are. Messages that cannot be decoded or lack the key go
+    unchanged to ``side_topic``. A partition's messages are numbered over the whole cluster, so a busy device is no burden.
+    """
+    state = BatchState(spark, os.path.join(checkpoint, "rekey_state"))
+    message = [*topics.MESSAGE_ID, "kafka_ts", "msg_key", "msg_value", "headers"]
+    raw = stream_topic(spark, input_topic, checkpoint=checkpoint, **source)
+    msgs = without_copies(decoded(raw, fields, message), dedupe_horizon)
+    usable = F.col("ok") & F.col(key).isNotNull()
+
+    def run(batch, batch_id):
+        with _persisted(batch):
+            write_batch(batch.filter(~usable).select(message), side_topic, batch_id)
+            keyed = batch.filter(usable).withColumn("_to", F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int"))
+            placed, _ = seq.with_rank(keyed, ["_to"], topics.ARRIVAL_ORDER, "_place")
+            before = state.previous("next", batch_id)
+            if before is None:
+                before = spark.createDataFrame([(p, 0) for p in range(partitions)], "_to int, next bigint")
+            write_batch(placed.join(F.broadcast(before), "_to").select(
+                "topic", F.col("_to").alias("kafka_partition"), (F.col("next") + F.col("_place")).alias("kafka_offset"), "kafka_ts",
+                F.encode(key, "UTF-8").alias("msg_key"), "msg_value", "headers",
+                F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset")), output_topic, batch_id)
+            fresh = keyed.groupBy("_to").agg(F.count(F.lit(1)).alias("next"))
+            state.save("next", batch_id, before.unionByName(fresh).groupBy("_to").agg(F.sum("next").alias("next")))
+
+    return _run(_start(msgs, "rekey_topic", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
 def first_deliveries_job(spark, delivery_log, output_topic, expired_topic, checkpoint, *, horizon_seconds=600.0, once=True,
                          trigger_interval="10 seconds", max_files_per_trigger=None):
     """Pass on the first delivery of each message; deliveries older than the horizon go aside (see ``deliveries``).
@@ -511,6 +544,76 @@ def change_routing_job(spark, input_topic, output_topics: Mapping[str, str], che
     return _run(_start(quad, "change_routing", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
+def setting_history_job(spark, input_topic, history, checkpoint, *, once=True, trigger_interval="10 seconds", **source):
+    """Keep, in the table ``history``, which settings a device had from when until when, and for how many readings.
+
+    Every row that ``change_routing_job`` would write starts a period. A period that a later one ends is added to the ended
+    ones and never touched again; only the current periods, one per device and output, are written anew. Read the table with
+    ``setting_history``.
+    """
+    state = BatchState(spark, os.path.join(checkpoint, "setting_state"))
+    current = BatchState(spark, os.path.join(history, "current"))
+    quad = _device_messages(spark, input_topic, wj.QUAD_FIELDS, checkpoint=checkpoint, **source)
+
+    def run(batch, batch_id):
+        with _persisted(batch):
+            before, open_periods = state.previous("devices", batch_id), current.previous("periods", batch_id)
+            devices = state.save("devices", batch_id, carried_rows.counted_quads(batch, before))
+            periods = carried_rows.started_periods(batch, before)
+            if open_periods is not None:
+                periods = periods.unionByName(open_periods.select(periods.columns))
+            with _persisted(periods):
+                write_batch(carried_rows.ended_periods(periods), os.path.join(history, "ended"), batch_id)
+                lasting = carried_rows.current_periods(periods).join(devices.select("deviceId", "readings"), "deviceId")
+                current.save("periods", batch_id, lasting.withColumns({
+                    "readings": F.col("readings") - F.col("place") + 1, "valid_to": F.lit(None).cast("timestamp"),
+                    "as_of": F.lit(batch_id)}))
+
+    return _run(_start(quad, "setting_history", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def setting_history(spark: SparkSession, history: str) -> DataFrame:
+    """The table of ``setting_history_job`` as its last complete batch left it; ``valid_to`` is null for current periods."""
+    current = BatchState(spark, os.path.join(history, "current")).latest("periods")
+    ended = spark.read.parquet(os.path.join(history, "ended"))
+    newest = current.agg(F.max("as_of")).first()[0]
+    rows = ended.filter(F.col("batch_id") <= F.lit(newest)).drop("batch_id").unionByName(current.drop("as_of"))
+    return rows.select("output", "deviceId", "kafka_partition", "kafka_offset", "value", "valueC", "valueD",
+                       F.col("kafka_ts").alias("valid_from"), "valid_to", "readings")
+
+
+def silent_device_job(spark, input_topic, alert_topic, return_topic, checkpoint, *, limit_seconds=21_600.0, once=True,
+                      trigger_interval="10 seconds", **source):
+    """Report devices that send nothing for longer than a limit, and their return.
+
+    The clock is the newest broker time of all devices' readings. As soon as it passes a device's limit, an alert is written,
+    and the device's next reading writes a return; both carry the coordinates of the last reading before the silence. State
+    is each device's last reading and whether its silence was reported. Times in payloads are microseconds.
+    """
+    state = BatchState(spark, os.path.join(checkpoint, "silence_state"))
+    readings = _device_messages(spark, input_topic, checkpoint=checkpoint, **source)
+
+    def message(topic, *times):
+        return json_message(topic, "deviceId", *[F.unix_micros(t).alias(t) for t in times], "last_value")
+
+    def run(batch, batch_id):
+        rows = silence.with_last_readings(batch, state.previous("devices", batch_id))
+        with _persisted(rows):
+            last = silence.last_readings(rows)
+            clock = F.timestamp_micros(F.lit(last.agg(F.max(F.unix_micros("kafka_ts"))).first()[0]).cast("bigint"))
+            ended = silence.ended_silences(rows, limit_seconds)
+            quiet = silence.too_long(F.col("kafka_ts"), clock, limit_seconds)
+            lasting = last.filter(quiet & ~F.coalesce("alerted", F.lit(False))).withColumnsRenamed(
+                {"kafka_ts": "silent_since", "value": "last_value"})
+            with _persisted(ended):
+                alerts = ended.filter("not alerted").select(silence.SILENCE).unionByName(lasting.select(silence.SILENCE))
+                write_batch(alerts.select(*message("alert", "silent_since")), alert_topic, batch_id)
+                write_batch(ended.select(*message("return", "silent_since", "back_at")), return_topic, batch_id)
+            state.save("devices", batch_id, last.withColumn("alerted", quiet))
+
+    return _run(_start(readings, "silent_device", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
 # --- event-time windows ------------------------------------------------------------------------------------------
 
 

@@ -21,6 +21,7 @@ UPDATES = "update_topic"
 KEYED = "keyed_topic"
 QUAD = "quad_topic"
 AVRO = "avro_topic"
+PROBES = "probe_topic"
 REGISTRY = "schema_registry"
 OUTPUT_SCHEMA_ID = 4
 REPLAY_INSTANT = "2026-02-10 00:00:00"
@@ -371,6 +372,15 @@ def avro_to_json(spark, tables_dir):
     return transcode.avro_to_json(_topic(spark, tables_dir, AVRO), _registry(spark, tables_dir))
 
 
+def avro_nan_values(spark, tables_dir):
+    """Avro readings as JSON, where values that JSON has no number for are quoted; ``value`` is read back from the payload."""
+    d = transcode.avro_to_json(_topic(spark, tables_dir, PROBES), _registry(spark, tables_dir))
+    value = F.from_json("payload", "value DOUBLE")["value"]
+    special = F.when(F.isnan("value"), "NaN").when(F.abs("value") == float("inf"), F.when(F.col("value") > 0, "Infinity").otherwise("-Infinity"))
+    return d.withColumn("value", value).select("kafka_partition", "kafka_offset", "payload", "deviceId", "value", "timestamp",
+                                               special.alias("special"))
+
+
 def json_to_avro(spark, tables_dir):
     schemas = _registry(spark, tables_dir)
     encoded, _ = transcode.json_to_avro(readings(spark, tables_dir), OUTPUT_SCHEMA_ID, schemas[OUTPUT_SCHEMA_ID])

@@ -264,3 +264,38 @@ def dead_letter_recovery_job(spark, tables_dir):
     out, dead, rest = (os.path.join(root, name) for name in ("output", "dead_letter", "remaining"))
     jobs.dead_letter_job(spark, _src(tables_dir, READINGS), out, dead, ckpt, spread_partitions=_spread(spark))
     return repairs.recover_dead_letters(spark, dead, out, rest)
+
+
+def silent_device_job(spark, tables_dir):
+    """Silences of more than six hours: since when, the last value, and when the device came back."""
+    root, ckpt = _paths(spark, "silent_device_job")
+    alerts, returns = os.path.join(root, "alerts"), os.path.join(root, "returns")
+    jobs.silent_device_job(spark, _src(tables_dir, READINGS), alerts, returns, ckpt, spread_partitions=_spread(spark))
+    return silences(spark, alerts, returns)
+
+
+def silences(spark: SparkSession, alert_topic: str, return_topic: str) -> DataFrame:
+    """Each alert of the silent-device job with the return that ended it, if there is one."""
+    source = ["src_partition", "src_offset"]
+    alert = _payload(read_output(spark, alert_topic), "deviceId STRING, silent_since BIGINT, last_value DOUBLE")
+    back = _payload(read_output(spark, return_topic), "back_at BIGINT").select(*source, F.timestamp_micros("_p.back_at").alias("back_at"))
+    return alert.join(back, source, "left").select("_p.deviceId", F.timestamp_micros("_p.silent_since").alias("silent_since"),
+                                                   "_p.last_value", "back_at")
+
+
+def rekey_topic_job(spark, tables_dir):
+    """The reading topic rewritten to eight partitions, each device's messages in one of them."""
+    root, ckpt = _paths(spark, "rekey_topic_job")
+    out = os.path.join(root, "keyed")
+    jobs.rekey_topic_job(spark, _src(tables_dir, READINGS), out, os.path.join(root, "unkeyed"), ckpt, spread_partitions=_spread(spark))
+    return read_output(spark, out).select(
+        F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
+        F.col("kafka_partition").alias("new_partition"), F.col("kafka_offset").alias("new_offset"), "msg_key", "msg_value")
+
+
+def setting_history_job(spark, tables_dir):
+    """Periods of each device's settings over the four-value topic."""
+    root, ckpt = _paths(spark, "setting_history_job")
+    history = os.path.join(root, "history")
+    jobs.setting_history_job(spark, _src(tables_dir, QUAD), history, ckpt, spread_partitions=_spread(spark))
+    return jobs.setting_history(spark, history)
