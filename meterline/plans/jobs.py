@@ -493,6 +493,32 @@ def device_state_job(spark, input_topic, output_topics: Mapping[str, str], check
     return _run(_start(readings, "device_state", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
+def state_handover_job(spark, input_topic, output_topic, checkpoint, *, cutover: datetime, once=True,
+                       trigger_interval="10 seconds", **source):
+    """Go on with running totals and pairs of a job whose checkpoint is not at hand.
+
+    The first run builds each device's total and half-filled pair from all messages before ``cutover`` (broker time) in one
+    batch, which writes nothing. Later messages are streamed from there. Once saved, the state is this job's own, and history
+    is not read again. ``input_topic`` must be a path.
+    """
+    state = BatchState(spark, os.path.join(checkpoint, "handover_state"))
+    if state.latest("devices") is None:
+        old = decoded(topics.read_topic(spark, input_topic).filter(F.col("kafka_ts") < F.lit(cutover)), keep=[*topics.MESSAGE_ID, "kafka_ts"])
+        old = topics.distinct_messages(old.filter(F.col("ok") & F.col("deviceId").isNotNull()).select(
+            *topics.MESSAGE_ID, "kafka_ts", "deviceId", "value"))
+        state.save("devices", -1, carried_rows.device_totals(old, None))
+    readings = _device_messages(spark, input_topic, checkpoint=checkpoint, **source).filter(F.col("kafka_ts") >= F.lit(cutover))
+
+    def run(batch, batch_id):
+        with _persisted(batch):
+            before = state.previous("devices", batch_id)
+            rows = carried_rows.totals_and_pairs(batch, before).withColumnRenamed("values", "pair")
+            write_batch(rows.select(*json_message("state", "deviceId", "total", "pair")), output_topic, batch_id)
+            state.save("devices", batch_id, carried_rows.device_totals(batch, before))
+
+    return _run(_start(readings, "state_handover", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
 def pair_average_job(spark, input_topic, output_topic, checkpoint, *, once=True, trigger_interval="10 seconds",
                      **source):
     """Pair averages per device as a stream; a half-filled pair waits in state across a stop and restart."""

@@ -8,6 +8,7 @@ decoded again, which is what a downstream consumer would see.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -299,3 +300,14 @@ def setting_history_job(spark, tables_dir):
     history = os.path.join(root, "history")
     jobs.setting_history_job(spark, _src(tables_dir, QUAD), history, ckpt, spread_partitions=_spread(spark))
     return jobs.setting_history(spark, history)
+
+
+def state_handover_job(spark, tables_dir):
+    """Totals and pairs from 9 February 2026 on, continued from a state built out of all earlier readings."""
+    root, ckpt = _paths(spark, "state_handover_job")
+    out = os.path.join(root, "state")
+    jobs.state_handover_job(spark, _src(tables_dir, READINGS), out, ckpt, cutover=datetime(2026, 2, 9, tzinfo=timezone.utc),
+                            spread_partitions=_spread(spark))
+    p = _payload(read_output(spark, out), "deviceId STRING, total DOUBLE, pair ARRAY<DOUBLE>")
+    return p.select("_p.deviceId", F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
+                    "_p.total", "_p.pair")

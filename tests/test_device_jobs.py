@@ -2,7 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +123,20 @@ def test_setting_history_across_cuts_and_restarts(spark, tmp_path):
         device, held, *rest = want[r["output"], r["kafka_partition"], r["kafka_offset"]]
         assert r["deviceId"] == device and all(same_double(a, b) for a, b in zip(values, held))
         assert [r["valid_from"], r["valid_to"], r["readings"]] == rest
+
+
+def test_state_is_taken_over_from_history(spark, tmp_path, good):
+    topic, first, second = stage(spark, "reading_topic", str(tmp_path))
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    cutover = datetime(2026, 2, 5, tzinfo=timezone.utc)
+    for step in (first, second, lambda: None):
+        step()
+        jobs.state_handover_job(spark, topic, out, checkpoint, cutover=cutover, max_files_per_trigger=1)
+    rows = read_output(spark, out).withColumn("p", F.from_json(F.col("msg_value").cast("string"), "deviceId STRING, total DOUBLE, pair ARRAY<DOUBLE>"))
+    got = {(r["src_partition"], r["src_offset"]): r["p"] for r in rows.collect()}
+    later = {(r["kafka_partition"], r["kafka_offset"]) for r in good if r["kafka_ts"] >= cutover.replace(tzinfo=None)}
+    totals, pairs = model.running_sum(good), model.count_windows(good)
+    assert got.keys() == later and len(later) < len(good) and rows.count() == len(later)
+    for at, r in got.items():
+        assert r["deviceId"] == totals[at][0] and r["total"] == pytest.approx(totals[at][1], rel=1e-9, abs=1e-6)
+        assert r["pair"] == (list(pairs[at][1]) if at in pairs else None)
