@@ -398,10 +398,12 @@ def json_to_avro_job(spark, input_topic, registry_path, output_topic, side_topic
 
 
 def avro_to_json_job(spark, input_topic, registry_path, output_topic, checkpoint, *, dead_letter_topic=None,
-                     metrics_dir=None, once=True, trigger_interval="10 seconds", dedupe_horizon=None, **source):
+                     counter="SkippedUndecodable", metrics_dir=None, once=True, trigger_interval="10 seconds",
+                     dedupe_horizon=None, **source):
     """Decode registry-framed Avro (writer schema by id) and write JSON.
 
-    Undecodable messages are counted and go unchanged to the dead-letter topic (by default below the checkpoint).
+    Undecodable messages are counted under the name ``counter`` and go unchanged to the dead-letter topic (by default
+    below the checkpoint).
     """
     state = BatchState(spark, metrics_dir or os.path.join(checkpoint, "metrics"))
     dead_letter_topic = dead_letter_topic or os.path.join(checkpoint, "dead_letter")
@@ -418,7 +420,7 @@ def avro_to_json_job(spark, input_topic, registry_path, output_topic, checkpoint
                         output_topic, batch_id)
             dead = batch.filter(~F.col("ok"))
             write_batch(dead.select(*unchanged_message("dead_letter")), dead_letter_topic, batch_id)
-            _add_counter(spark, state, batch_id, "SkippedUndecodable", dead.count())
+            _add_counter(spark, state, batch_id, counter, dead.count())
 
     return _run(_start(dec, "avro_to_json", checkpoint, once, trigger_interval, batch_fn=run), once)
 
@@ -443,25 +445,59 @@ def _device_messages(spark, topic, fields=wj.READING_FIELDS, **source) -> DataFr
     return msgs.select(*[name for name, _ in fields], *topics.ARRIVAL_ORDER)
 
 
-def enrich_job(spark, reading_topic, update_topic, output_topic, checkpoint, *, once=True,
+def enrich_job(spark, reading_topic, update_topic, output_topic, checkpoint, *, keep=(), update_source=None, once=True,
                trigger_interval="10 seconds", **source):
-    """Enrich each reading with its device's latest calibration update; the update is state across restarts."""
+    """Enrich each reading with its device's latest calibration update; the update is state across restarts.
+
+    ``keep`` names further fields of the reading to write. ``update_source`` overrides source options for the update topic:
+    with ``start_default="latest"`` and ``update_source={"start_default": "earliest"}`` only new readings are enriched, but
+    all earlier updates count.
+    """
     state = BatchState(spark, os.path.join(checkpoint, "enrich_state"))
     events = _device_messages(spark, reading_topic, metrics_name="decode_readings", checkpoint=checkpoint, **source)
-    updates = _device_messages(spark, update_topic, metrics_name="decode_updates", checkpoint=checkpoint, **source)
+    updates = _device_messages(spark, update_topic, metrics_name="decode_updates", checkpoint=checkpoint,
+                               **source | (update_source or {}))
     both = events.withColumn("is_update", F.lit(False)).unionByName(updates.withColumn("is_update", F.lit(True)))
 
     def run(batch, batch_id):
         with _persisted(batch):
             before = state.previous("updates", batch_id)
             fresh = batch.filter("is_update")
-            out = carried_rows.enriched(batch.filter("not is_update"), fresh, before)
-            write_batch(out.select(*json_message("output", "deviceId", "value", "enrichValue")), output_topic, batch_id)
+            out = carried_rows.enriched(batch.filter("not is_update"), fresh, before, keep)
+            write_batch(out.select(*json_message("output", "deviceId", "value", "enrichValue", *keep)), output_topic, batch_id)
             state.save("updates", batch_id, carried_rows.latest_updates(fresh, before))
 
     return _run(_start(both, "enrich", checkpoint, once, trigger_interval, batch_fn=run), once)
 
 
+ENRICHED_FIELDS = (("deviceId", "string"), ("value", "double"), ("enrichValue", "double"), ("timestamp", "long"))
+
+
+def calibrated_hours_job(spark, enriched_topic, hourly_sums, checkpoint, *, once=True, trigger_interval="10 seconds", **source):
+    """Add up each device's values per hour of event time, as measured and with their calibration added.
+
+    ``enriched_topic`` is the output of ``enrich_job`` with ``keep=["timestamp"]``, as a stream. A batch writes the sums of
+    its own readings and looks at nothing older, so that late readings cost no more than others. ``calibrated_hours``
+    puts the batches together.
+    """
+    readings = _device_messages(spark, enriched_topic, ENRICHED_FIELDS, checkpoint=checkpoint, **source)
+
+    def run(batch, batch_id):
+        write_batch(batch.groupBy("deviceId", windows.window_start(F.col("timestamp"), windows.HOUR_MS).alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("readings"), F.sum("value").alias("measured"),
+            F.sum(F.col("value") + F.col("enrichValue")).alias("calibrated")), hourly_sums, batch_id)
+
+    return _run(_start(readings, "calibrated_hours", checkpoint, once, trigger_interval, batch_fn=run), once)
+
+
+def calibrated_hours(spark: SparkSession, hourly_sums: str) -> DataFrame:
+    """Means per device and hour over all batches of ``calibrated_hours_job``."""
+    hours = spark.read.parquet(hourly_sums).groupBy("deviceId", "hour_start").agg(
+        *[F.sum(c).alias(c) for c in ("readings", "measured", "calibrated")])
+    return hours.select("deviceId", "hour_start", "readings", (F.col("measured") / F.col("readings")).alias("mean_value"),
+                        (F.col("calibrated") / F.col("readings")).alias("mean_calibrated"))
+
+
 DEVICE_STATE_OUTPUTS = ("value", "list", "reducing", "aggregating", "map")
 
 

@@ -311,3 +311,40 @@ def state_handover_job(spark, tables_dir):
     p = _payload(read_output(spark, out), "deviceId STRING, total DOUBLE, pair ARRAY<DOUBLE>")
     return p.select("_p.deviceId", F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
                     "_p.total", "_p.pair")
+
+
+def avro_dead_letter_job(spark, tables_dir):
+    """Avro readings as JSON, and the messages that could not be decoded, with their own bytes."""
+    root, ckpt = _paths(spark, "avro_dead_letter_job")
+    out, dead = os.path.join(root, "output"), os.path.join(root, "dead_letter")
+    jobs.avro_to_json_job(spark, _src(tables_dir, AVRO), _src(tables_dir, REGISTRY), out, ckpt, dead_letter_topic=dead,
+                          counter="un_parsed_events", spread_partitions=_spread(spark))
+    source = [F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset")]
+    good = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, timestamp BIGINT").select(
+        F.lit("output").alias("sink"), *source, "_p.deviceId", "_p.value", "_p.timestamp")
+    letters = read_output(spark, dead).select(F.lit("dead_letter").alias("sink"), *source, F.col("msg_key").alias("dead_key"),
+                                              F.col("msg_value").alias("dead_value"))
+    return good.unionByName(letters, allowMissingColumns=True)
+
+
+def calibrated_hourly_job(spark, tables_dir):
+    """Hourly means per device before and after calibration, from the enriched readings on a kept middle topic."""
+    root, _ = _paths(spark, "calibrated_hourly_job")
+    enriched, sums = os.path.join(root, "enriched"), os.path.join(root, "hourly_sums")
+    jobs.chain_jobs([
+        lambda: jobs.enrich_job(spark, _src(tables_dir, READINGS), _src(tables_dir, UPDATES), enriched,
+                                os.path.join(root, "checkpoint-enrich"), keep=["timestamp"], spread_partitions=_spread(spark)),
+        lambda: jobs.calibrated_hours_job(spark, topics.follow_output(spark, enriched), sums,
+                                          os.path.join(root, "checkpoint-hours")),
+    ])
+    return jobs.calibrated_hours(spark, sums)
+
+
+def enrichment_correction_job(spark, tables_dir):
+    """Published enriched readings whose calibration arrived late, corrected and merged into the published ones."""
+    table = session.scratch_dir(spark, "published_enrichments")
+    store.upsert(spark, table, enrich_job(spark, tables_dir))
+    corrections = repairs.seq.materialize(repairs.enrichment_corrections(
+        reports.readings(spark, tables_dir), reports.readings(spark, tables_dir, UPDATES), store.read_table(spark, table)))
+    repairs.merge_corrections(spark, table, corrections)
+    return corrections

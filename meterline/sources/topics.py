@@ -115,6 +115,21 @@ def write_topic(messages: DataFrame, path: str, mode: str = "append") -> None:
     messages.write.mode(mode).parquet(path)
 
 
+OUTPUT_SCHEMA = "topic STRING, msg_key BINARY, msg_value BINARY, src_partition INT, src_offset BIGINT"
+
+
+def follow_output(spark: SparkSession, folder: str) -> DataFrame:
+    """The output topic of one job as a stream for the next.
+
+    A message keeps the coordinates of the one it was made from, so that a batch which the first job writes again
+    counts once. Its broker time is that of its file.
+    """
+    return spark.readStream.schema(OUTPUT_SCHEMA).parquet(folder).select(
+        "topic", F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
+        F.col("_metadata.file_modification_time").alias("kafka_ts"), "msg_key", "msg_value",
+        F.lit(None).cast(TOPIC_SCHEMA["headers"].dataType).alias("headers"))
+
+
 def json_messages(df: DataFrame, cols: list[str], *, topic: str = "output", key: Column | None = None) -> DataFrame:
     """One JSON message per row: the payload is an object of ``cols`` (nulls written as ``null``), or a bare
     number or array when ``cols`` has a single column; the key is null unless given. Source coordinates, when
