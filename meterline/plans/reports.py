@@ -2,10 +2,15 @@
 
 ``tables_dir`` is a folder of Parquet tables named after their topics (``reading_topic.parquet`` ...). Every
 report reads whole tables; filters and projections are declared so Catalyst pushes them into the scans.
+
+Reports that also write something take ``outputs``, a new folder for it (by default one below ``spark.checkpoint.dir``).
+Outputs that differ by the value of a column are its partition folders, such as ``outcome=dead``, written in one pass.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +48,16 @@ def device_readings(spark: SparkSession, tables_dir: str, name: str = READINGS,
     return readings(spark, tables_dir, name, fields, distinct).filter(F.col("deviceId").isNotNull())
 
 
+def _write_split(rows: DataFrame, by: str, outputs: str) -> DataFrame:
+    """Write rows to one output per value of ``by`` and return them read back."""
+    rows.write.partitionBy(by).parquet(outputs)
+    return rows.sparkSession.read.schema(rows.schema).parquet(outputs).select(rows.columns)
+
+
+def _save_count(spark: SparkSession, outputs: str, metric: str, value: int) -> None:
+    spark.createDataFrame([(metric, value)], "metric string, value bigint").write.parquet(os.path.join(outputs, "metrics"))
+
+
 # --- ingestion -------------------------------------------------------------------------------------------
 
 
@@ -50,13 +65,24 @@ def read_json_topic(spark, tables_dir):
     return readings(spark, tables_dir)
 
 
-def drop_malformed(spark, tables_dir):
-    good, _ = validation.drop_malformed(_topic(spark, tables_dir, READINGS))
-    return good
+def drop_malformed(spark, tables_dir, outputs=None):
+    """Good readings, written to ``readings``; ``metrics`` holds the number of dropped messages."""
+    metric = "FailedMessagesProcessed"
+    good, dropped = validation.drop_malformed(_topic(spark, tables_dir, READINGS), metric=metric)
+    outputs = outputs or session.scratch_dir(spark, "drop_malformed")
+    path = os.path.join(outputs, "readings")
+    good.write.parquet(path)
+    _save_count(spark, outputs, metric, dropped.get[metric])
+    return spark.read.parquet(path)
 
 
-def dead_letter_split(spark, tables_dir):
-    return validation.dead_letter_split(_topic(spark, tables_dir, READINGS))
+def dead_letter_split(spark, tables_dir, outputs=None):
+    """Good readings and dead letters, each in an output of its own below ``messages``; ``metrics`` counts dead letters."""
+    rows = validation.dead_letter_split(_topic(spark, tables_dir, READINGS))
+    outputs = outputs or session.scratch_dir(spark, "dead_letter_split")
+    written = _write_split(rows, "outcome", os.path.join(outputs, "messages"))
+    _save_count(spark, outputs, "un_parsed_events", written.filter("outcome = 'dead'").count())
+    return written
 
 
 def rejected_messages_by_partition(spark, tables_dir):
@@ -99,8 +125,11 @@ def classify_by_threshold(spark, tables_dir):
         "kafka_partition", "kafka_offset", "deviceId", "value", "timestamp", "status")
 
 
-def masked_log_lines(spark, tables_dir):
-    return transforms.masked_log_lines(readings(spark, tables_dir))
+def masked_log_lines(spark, tables_dir, outputs=None):
+    """Audit lines of the good readings with hidden values, as the audit log at ``outputs`` holds them."""
+    outputs = outputs or session.scratch_dir(spark, "audit_log")
+    transforms.masked_log_lines(readings(spark, tables_dir)).write.parquet(outputs)
+    return spark.read.parquet(outputs)
 
 
 def with_event_time(spark, tables_dir):
@@ -119,12 +148,14 @@ def write_json_topic(spark, tables_dir):
     return spark.read.parquet(path)
 
 
-def write_keyed_topic(spark, tables_dir):
-    r = readings(spark, tables_dir, KEYED, wj.KEYED_FIELDS)
-    keyed_rows = r.filter(F.col("keys").isNotNull())
-    return keyed_rows.select(F.col("kafka_partition").alias("src_partition"),
-                             F.col("kafka_offset").alias("src_offset"),
-                             F.encode("keys", "UTF-8").alias("msg_key"), "deviceId", "value", "timestamp", "keys")
+def write_keyed_topic(spark, tables_dir, outputs=None):
+    """Messages keyed by production line, read back from topic ``keyed``; readings without a line go to ``unkeyed``."""
+    fields = [name for name, _ in wj.KEYED_FIELDS]
+    messages = topics.json_messages(readings(spark, tables_dir, KEYED, wj.KEYED_FIELDS), fields, key=F.encode("keys", "UTF-8"))
+    messages = messages.withColumn("topic", F.when(F.col("msg_key").isNull(), "unkeyed").otherwise("keyed"))
+    written = _write_split(messages, "topic", outputs or session.scratch_dir(spark, "write_keyed_topic"))
+    payload = F.from_json(F.col("msg_value").cast("string"), "deviceId STRING, value DOUBLE, timestamp BIGINT, keys STRING")
+    return written.filter("topic = 'keyed'").withColumn("_p", payload).select("src_partition", "src_offset", "msg_key", "_p.*")
 
 
 # --- windows ---------------------------------------------------------------------------------------------
@@ -228,8 +259,20 @@ def emit_on_change(spark, tables_dir):
         "deviceId", "kafka_partition", "kafka_offset", F.col("valueA").alias("value"), "timestamp")
 
 
-def route_changes(spark, tables_dir):
-    return keyed.route_changes(_quad(spark, tables_dir))
+def route_changes(spark, tables_dir, outputs=None):
+    """Changes of each group of settings, read back from topics ``a``, ``b`` and ``cd``, whose messages have their own fields."""
+    one = wj.encode_object("deviceId", "value", "timestamp")
+    two = wj.encode_object("deviceId", "valueC", "valueD", "timestamp")
+    messages = keyed.route_changes(_quad(spark, tables_dir)).select(
+        F.col("output").alias("topic"), F.lit(None).cast("binary").alias("msg_key"),
+        F.encode(F.when(F.col("output") == "cd", two).otherwise(one), "UTF-8").alias("msg_value"),
+        F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"))
+    written = _write_split(messages, "topic", outputs or session.scratch_dir(spark, "route_changes"))
+    payload = F.from_json(F.col("msg_value").cast("string"),
+                          "deviceId STRING, value DOUBLE, valueC DOUBLE, valueD DOUBLE, timestamp BIGINT")
+    return written.withColumn("_p", payload).select(
+        F.col("topic").alias("output"), "_p.deviceId", F.col("src_partition").alias("kafka_partition"),
+        F.col("src_offset").alias("kafka_offset"), "_p.value", "_p.valueC", "_p.valueD", "_p.timestamp")
 
 
 def change_counts_by_device(spark, tables_dir):
@@ -352,12 +395,14 @@ def read_avro_topic(spark, tables_dir):
     return transcode.read_avro_topic(_topic(spark, tables_dir, AVRO), _registry(spark, tables_dir))
 
 
-def avro_dead_letter_split(spark, tables_dir):
+def avro_dead_letter_split(spark, tables_dir, outputs=None):
+    """Avro readings and dead letters, each in an output of its own."""
     d = transcode.decode_avro_topic(_topic(spark, tables_dir, AVRO), _registry(spark, tables_dir))
     good = F.col("outcome") == "good"
-    return d.select("kafka_partition", "kafka_offset",
+    rows = d.select("kafka_partition", "kafka_offset",
                     F.when(good, F.lit("good")).otherwise(F.lit("dead")).alias("outcome"),
                     F.when(good, F.col("schema_id")).alias("schema_id"), "deviceId", "value", "timestamp", "msg_value")
+    return _write_split(rows, "outcome", outputs or session.scratch_dir(spark, "avro_dead_letter_split"))
 
 
 def avro_schema_usage(spark, tables_dir):
@@ -381,7 +426,12 @@ def avro_nan_values(spark, tables_dir):
                                                special.alias("special"))
 
 
-def json_to_avro(spark, tables_dir):
+def json_to_avro(spark, tables_dir, outputs=None):
+    """Readings as Avro messages, written to ``avro``; readings that the schema cannot hold go to ``unencodable``."""
     schemas = _registry(spark, tables_dir)
-    encoded, _ = transcode.json_to_avro(readings(spark, tables_dir), OUTPUT_SCHEMA_ID, schemas[OUTPUT_SCHEMA_ID])
-    return encoded
+    outputs = outputs or session.scratch_dir(spark, "json_to_avro")
+    good = readings(spark, tables_dir).persist()
+    for name, rows in zip(("avro", "unencodable"), transcode.json_to_avro(good, OUTPUT_SCHEMA_ID, schemas[OUTPUT_SCHEMA_ID])):
+        rows.write.parquet(os.path.join(outputs, name))
+    good.unpersist()
+    return spark.read.parquet(os.path.join(outputs, "avro"))
