@@ -21,10 +21,11 @@ from meterline.llm.common import keep, map_batches
 # Code bits per component: more bits tighten the bound.
 BITS_PER_COMPONENT = 4
 # Standard deviations of the estimate that the bound allows for.
-DEVIATIONS = 4.0
-# Queries that are searched together; each such block reads the index once.
-QUERY_BLOCK = 4096
-CHUNK = 1024
+DEVIATIONS = 3.0
+# Bits per component of a rotated query.
+QUERY_BITS = 3
+# Vectors per block, rows of a block that are estimated together, and pairs whose exact distance is computed together.
+BLOCK, TILE, PAIRS = 2048, 256, 16384
 
 CODES = "vec_id long, embedding array<float>, code binary, norm double, kept double"
 
@@ -100,40 +101,99 @@ def best(query: np.ndarray, ids: np.ndarray, distance: np.ndarray, k: int) -> np
     return order[np.arange(len(order)) - first < k]
 
 
-def _search(query_ids: np.ndarray, queries: np.ndarray, center: np.ndarray, k: int):
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index rows in blocks, each written as one value."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK):
+            yield pa.RecordBatch.from_pydict({"rows": pa.array([batch.slice(start, BLOCK).serialize().to_pybytes()], pa.binary())})
+
+
+ROWS = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32())), ("code", pa.binary()), ("norm", pa.float64()), ("kept", pa.float64())])
+
+
+class _Block:
+    """The rows of one block as arrays."""
+
+    def __init__(self, rows: bytes):
+        batch = pa.ipc.read_record_batch(pa.py_buffer(rows), ROWS)
+        self.ids, self.norms, self.kept = (batch.column(c).to_numpy() for c in ("vec_id", "norm", "kept"))
+        self.vectors = batch.column("embedding").flatten().to_numpy().reshape(len(self.ids), -1).astype(np.float64)
+        self.codes = np.frombuffer(b"".join(batch.column("code").to_pylist()), dtype=np.uint64).reshape(len(self.ids), -1)
+
+
+class _Queries(_Block):
+    """A block of queries and the nearest vectors found for them so far.
+
+    A query's rotated components are rounded to ``2 ** QUERY_BITS`` levels and cut into bit planes, so that its inner product
+    with a code is a weighted count of common bits.
+    """
+
+    def __init__(self, rows: bytes, center: np.ndarray, k: int):
+        super().__init__(rows)
+        bits = self.codes.shape[1] * 64
+        turned = ((self.vectors - center) / np.maximum(self.norms, 1e-30)[:, None]).astype(np.float32) @ rotation(len(center), bits)
+        self.low, self.step = turned.min(axis=1), np.maximum(np.ptp(turned, axis=1), 1e-30) / (2**QUERY_BITS - 1)
+        levels = np.rint((turned - self.low[:, None]) / self.step[:, None]).astype(np.uint8)
+        self.total = self.low * bits + self.step * levels.sum(axis=1)
+        self.planes = [np.packbits(levels >> j & 1, axis=1).view(np.uint64).T.copy() for j in range(QUERY_BITS)]
+        self.k, self.limit = k, np.full(len(self.ids), np.inf)
+        self.found = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))
+
+    def bounds(self, block: _Block, rows: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated squared distances of some rows of a block to all queries, and how far off they may be."""
+        codes = block.codes[rows]
+        # The largest weighted count has QUERY_BITS bits more than the length of a code.
+        common = np.zeros((len(codes), len(self.ids)), dtype=np.uint16 if codes.shape[1] * 64 << QUERY_BITS <= 1 << 16 else np.uint32)
+        both, ones = np.empty(common.shape, dtype=np.uint64), np.empty(common.shape, dtype=np.uint8)
+        for plane in reversed(self.planes):
+            common <<= 1
+            for word in range(codes.shape[1]):
+                np.bitwise_and(codes[:, word, None], plane[word], out=both)
+                common += np.bitwise_count(both, out=ones)
+        bits = codes.shape[1] * 64
+        kept = np.maximum(block.kept[rows], 1e-6).astype(np.float32)[:, None]
+        inner = np.bitwise_count(codes).sum(axis=1, dtype=np.float32)[:, None] * self.low + common * self.step.astype(np.float32)
+        cosine = (2 * inner - self.total.astype(np.float32)) / (kept * np.float32(np.sqrt(bits)))
+        error = DEVIATIONS * np.sqrt(np.maximum(1 - kept**2, 0) / (bits - 1) + self.step.max() ** 2 / 12) / kept + 1e-5
+        norm, norms = block.norms[rows].astype(np.float32)[:, None], self.norms.astype(np.float32)
+        scale = 2 * norm * norms
+        return norm**2 + norms**2 - scale * cosine, scale * error
+
+    def search(self, block: _Block) -> None:
+        """Look for nearer vectors in a block: only those that may be near enough have their distance computed."""
+        for start in range(0, len(block.ids), TILE):
+            tile = slice(start, start + TILE)
+            about, error = self.bounds(block, tile)
+            if len(about) > self.k and np.isinf(self.limit).any():
+                self.limit = np.minimum(self.limit, np.partition(about + error, self.k, axis=0)[self.k] * (1 + 1e-5) + 1e-12)
+            row, query = np.nonzero(about - error <= (self.limit * (1 + 1e-5) + 1e-12).astype(np.float32))
+            row += start
+            other = block.ids[row] != self.ids[query]
+            row, query = row[other], query[other]
+            distance = np.concatenate([np.sqrt(((block.vectors[row[i : i + PAIRS]] - self.vectors[query[i : i + PAIRS]]) ** 2).sum(axis=1))
+                                       for i in range(0, max(1, len(row)), PAIRS)])
+            found = tuple(np.concatenate(x) for x in zip(self.found, (query, block.ids[row], distance), strict=True))
+            top = best(*found, self.k)
+            self.found = tuple(x[top] for x in found)
+            counts = np.bincount(self.found[0], minlength=len(self.ids))
+            full = counts == self.k
+            self.limit[full] = np.minimum(self.limit[full], self.found[2][np.cumsum(counts)[full] - 1] ** 2)
+
+
+def _search(center: np.ndarray, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apart = queries - center
-        norms = np.sqrt((apart**2).sum(axis=1))
-        bits = -(-len(center) * BITS_PER_COMPONENT // 64) * 64
-        turned = ((apart / np.maximum(norms, 1e-30)[:, None]).astype(np.float32) @ rotation(len(center), bits)).T
-        limit = np.full(len(queries), np.inf)
-        found = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))
+        # A task meets one block of queries, or as many as Spark finds small enough to send to every task.
+        queries: dict[bytes, _Queries] = {}
         for batch in batches:
-            for start in range(0, batch.num_rows, CHUNK):
-                part = batch.slice(start, CHUNK)
-                ids, norm, kept = (part.column(c).to_numpy(zero_copy_only=False) for c in ("vec_id", "norm", "kept"))
-                vectors = np.array(part.column("embedding").to_pylist(), dtype=np.float64)
-                code = np.unpackbits(np.frombuffer(b"".join(part.column("code").to_pylist()), dtype=np.uint8)).reshape(len(ids), bits)
-                kept = np.maximum(kept, 1e-6)[:, None]
-                cosine = (code.astype(np.float32) * 2 - 1) @ turned / np.sqrt(bits) / kept
-                error = DEVIATIONS * np.sqrt(np.maximum(1 - kept**2, 0)) / kept / np.sqrt(bits - 1) + 1e-5
-                square, scale = norm[:, None] ** 2 + norms**2, 2 * norm[:, None] * norms
-                if len(ids) > k:
-                    upper = np.partition(square - scale * np.maximum(cosine - error, -1), k, axis=0)[k]
-                    limit = np.minimum(limit, upper * (1 + 1e-6))
-                row, query = np.nonzero(square - scale * np.minimum(cosine + error, 1) <= limit * (1 + 1e-6) + 1e-12)
-                other = ids[row] != query_ids[query]
-                row, query = row[other], query[other]
-                distance = np.concatenate([np.sqrt(((vectors[row[i : i + 65536]] - queries[query[i : i + 65536]]) ** 2).sum(axis=1))
-                                           for i in range(0, max(1, len(row)), 65536)])
-                found = tuple(np.concatenate(x) for x in zip(found, (query, ids[row], distance), strict=True))
-                top = best(*found, k)
-                found = tuple(x[top] for x in found)
-                counts = np.bincount(found[0], minlength=len(queries))
-                full = counts == k
-                limit[full] = np.minimum(limit[full], found[2][np.cumsum(counts)[full] - 1] ** 2)
-        yield pa.RecordBatch.from_arrays([pa.array(query_ids[found[0]]), pa.array(found[1]), pa.array(found[2])],
-                                         names=["query_id", "vec_id", "score"])
+            for asked, rows in zip(batch.column("queries"), batch.column("rows"), strict=True):
+                asked = asked.as_py()
+                if asked not in queries:
+                    queries[asked] = _Queries(asked, center, k)
+                queries[asked].search(_Block(rows.as_py()))
+        for block in queries.values():
+            query, ids, distance = block.found
+            yield pa.RecordBatch.from_arrays([pa.array(block.ids[query]), pa.array(ids), pa.array(distance)],
+                                             names=["query_id", "vec_id", "score"])
 
     return run
 
@@ -143,19 +203,14 @@ def nearest_neighbours(index: DataFrame, center: np.ndarray, queries: DataFrame,
 
     ``index`` and ``center`` come from ``build_index``; ``queries`` are rows of the index. Returns ``query_id``,
     ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the exact distance. With fewer candidates than
-    ``k`` all are returned. Each task returns its ``k`` best per query, so the result is combined from small rows.
+    ``k`` all are returned.
+
+    Blocks of queries meet blocks of the index in tasks of one block of queries and one part of the index each. A task
+    returns its ``k`` best per query, so the result is combined from small rows.
     """
-    blocks = -(-queries.count() // QUERY_BLOCK)
-    found = None
-    for number in range(blocks):
-        block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).select("vec_id", "embedding").collect()
-        if not block:
-            continue
-        ids = np.array([r["vec_id"] for r in block], dtype=np.int64)
-        vectors = np.array([r["embedding"] for r in block], dtype=np.float64)
-        part = map_batches(index, _search(ids, vectors, center, k), "query_id long, vec_id long, score double")
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        found = index.select(F.col("vec_id").alias("query_id"), "vec_id", F.col("norm").alias("score")).limit(0)
+    parts = -(-queries.count() // BLOCK)
+    asked = map_batches(queries.select(index.columns).repartition(max(1, parts)), _blocks, "rows binary")
+    pairs = asked.withColumnRenamed("rows", "queries").crossJoin(map_batches(index, _blocks, "rows binary"))
+    found = map_batches(pairs, _search(center, k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

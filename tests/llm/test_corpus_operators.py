@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -347,6 +348,20 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert hits >= 0.99 * 10 * len(found)
 
 
+@pytest.mark.parametrize("size", [3, 64, 2100])
+def test_estimates_from_packed_bits_keep_their_bounds(size):
+    data = np.random.default_rng(size).standard_normal((300, size)).astype(np.float32)
+    center, bits = data.mean(axis=0).astype(float), -(-size * vectors.BITS_PER_COMPONENT // 64) * 64
+    rows = pa.RecordBatch.from_pydict({"vec_id": np.arange(300), "embedding": pa.array(list(data), pa.list_(pa.float32()))})
+    coded = next(vectors._encode(center, bits)(iter([rows])))
+    block = vectors._Block(coded.serialize().to_pybytes())
+    queries = vectors._Queries(coded.slice(0, 50).serialize().to_pybytes(), center, 5)
+    about, error = queries.bounds(block, slice(0, 300))
+    exact = ((data[:, None].astype(float) - data[:50]) ** 2).sum(axis=2)
+    assert (np.abs(about - exact) <= error).mean() > 0.98
+    assert np.corrcoef(about.ravel(), exact.ravel())[0, 1] > 0.8
+
+
 def test_archives_read_back(spark):
     pages = [(5, "http://a/ b\r\nX: y", "<p>é</p>"), (2, None, "<p>é</p>"), (9, "http://c", None), (1, "http://d", ""), (7, "u", "\r\n\r\nWARC/1.1")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("refers_to", F.lit(3))
