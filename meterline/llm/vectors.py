@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.common import keep, map_batches
+from meterline.llm.common import BROADCAST_BYTES, keep, map_batches
 
 # Code bits per component: more bits tighten the bound.
 BITS_PER_COMPONENT = 4
@@ -182,7 +182,7 @@ class _Queries(_Block):
 
 def _search(center: np.ndarray, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task meets one block of queries, or as many as Spark finds small enough to send to every task.
+        # A task meets one block of queries, or all if they are few.
         queries: dict[bytes, _Queries] = {}
         for batch in batches:
             for asked, rows in zip(batch.column("queries"), batch.column("rows"), strict=True):
@@ -205,12 +205,16 @@ def nearest_neighbours(index: DataFrame, center: np.ndarray, queries: DataFrame,
     ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the exact distance. With fewer candidates than
     ``k`` all are returned.
 
-    Blocks of queries meet blocks of the index in tasks of one block of queries and one part of the index each. A task
-    returns its ``k`` best per query, so the result is combined from small rows.
+    Blocks of queries meet blocks of the index: every task gets all queries if these take at most ``BROADCAST_BYTES``, else
+    one block of them, and one part of the index. A task returns its ``k`` best per query, so the result is combined from
+    small rows.
     """
-    parts = -(-queries.count() // BLOCK)
-    asked = map_batches(queries.select(index.columns).repartition(max(1, parts)), _blocks, "rows binary")
-    pairs = asked.withColumnRenamed("rows", "queries").crossJoin(map_batches(index, _blocks, "rows binary"))
+    count = queries.count()
+    asked = map_batches(queries.select(index.columns).repartition(max(1, -(-count // BLOCK))), _blocks, "rows binary")
+    # A row holds its components, their code and three numbers.
+    small = count * (len(center) * (4 + BITS_PER_COMPONENT / 8) + 32) <= BROADCAST_BYTES
+    asked = asked.withColumnRenamed("rows", "queries").hint("broadcast" if small else "shuffle_replicate_nl")
+    pairs = asked.crossJoin(map_batches(index, _blocks, "rows binary"))
     found = map_batches(pairs, _search(center, k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

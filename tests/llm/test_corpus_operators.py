@@ -325,7 +325,10 @@ def test_token_counts_equal_a_plain_best_path(spark, documents, rows):
     assert got == {d: (sum(best(b" " + w) for w in (t or "").encode().split()),) for d, t in rows}
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("limits", [{}, {"BROADCAST_BYTES": 0, "BLOCK": 10}])
+def test_nearest_vectors_equal_brute_force(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(vectors, name, value)
     random = np.random.default_rng(5)
     data = random.standard_normal((700, 16)).astype(np.float32)
     data[300:340] = data[300]
