@@ -331,3 +331,13 @@ def test_a_slow_lookup_beside_a_fast_one_is_timed_from_its_own_start(spark):
     df = spark.createDataFrame([(1, "fast"), (2, "slow")], "kafka_offset long, deviceId string").coalesce(1)
     got = enrich.lookup_external(df, service, timeout_ms=350, on_timeout="null", columns=["deviceId"]).collect()
     assert {r["deviceId"]: r["extraField"] for r in got} == {"fast": "fast", "slow": None}
+
+
+def test_a_fast_lookup_is_not_held_up_by_handing_out_calls(spark):
+    import time
+
+    df = spark.range(200_000).selectExpr("id as kafka_offset", "cast(id as string) as deviceId").coalesce(1)
+    began = time.monotonic()
+    got = enrich.lookup_external(df, lambda row: row["deviceId"], columns=["deviceId"])
+    assert got.filter("extraField = deviceId").count() == 200_000
+    assert time.monotonic() - began < 8
