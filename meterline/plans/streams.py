@@ -31,9 +31,15 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return root, os.path.join(root, "checkpoint")
 
 
-def _spread(spark: SparkSession) -> int:
-    """A topic table is one file here, read as a single split; decoding is spread over the cluster's cores."""
-    return spark.sparkContext.defaultParallelism
+def _spread(spark: SparkSession, tables_dir: str, *names: str) -> int | None:
+    """Over how many tasks to spread the decoding of topic tables.
+
+    A small table is one file, read as a single split, and is spread over the cluster's cores. Tables with as many splits as
+    cores are decoded where they are read, so that their payloads are not shuffled.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    splits = spark.read.parquet(*[_src(tables_dir, name) for name in names]).rdd.getNumPartitions()
+    return cores if splits < cores else None
 
 
 def _src(tables_dir: str, name: str) -> str:
@@ -48,7 +54,7 @@ def window_job(spark, tables_dir):
     root, ckpt = _paths(spark, "window_job")
     out = os.path.join(root, "windows")
     jobs.window_job(spark, _src(tables_dir, READINGS), out, ckpt, audit_topic=os.path.join(root, "audit"),
-                    spread_partitions=_spread(spark))
+                    spread_partitions=_spread(spark, tables_dir, READINGS))
     p = _payload(read_output(spark, out), "deviceId STRING, startTime BIGINT, endTime BIGINT, value ARRAY<DOUBLE>")
     return p.select("_p.deviceId", "_p.startTime", "_p.endTime", "_p.value")
 
@@ -62,7 +68,7 @@ def enrich_job(spark, tables_dir):
     root, ckpt = _paths(spark, "enrich_job")
     out = os.path.join(root, "enriched")
     jobs.enrich_job(spark, _src(tables_dir, READINGS), _src(tables_dir, UPDATES), out, ckpt,
-                    spread_partitions=_spread(spark))
+                    spread_partitions=_spread(spark, tables_dir, READINGS))
     p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, enrichValue DOUBLE")
     return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
                     "_p.deviceId", "_p.value", "_p.enrichValue")
@@ -71,7 +77,7 @@ def enrich_job(spark, tables_dir):
 def device_state_job(spark, tables_dir):
     root, ckpt = _paths(spark, "device_state_job")
     outs = {name: os.path.join(root, name) for name in jobs.DEVICE_STATE_OUTPUTS}
-    jobs.device_state_job(spark, _src(tables_dir, READINGS), outs, ckpt, spread_partitions=_spread(spark))
+    jobs.device_state_job(spark, _src(tables_dir, READINGS), outs, ckpt, spread_partitions=_spread(spark, tables_dir, READINGS))
     frames = []
     for name, path in outs.items():
         df = read_output(spark, path)
@@ -90,7 +96,7 @@ def device_state_job(spark, tables_dir):
 def change_routing_job(spark, tables_dir):
     root, ckpt = _paths(spark, "change_routing_job")
     outs = {name: os.path.join(root, name) for name in jobs.CHANGE_OUTPUTS}
-    jobs.change_routing_job(spark, _src(tables_dir, QUAD), outs, ckpt, spread_partitions=_spread(spark))
+    jobs.change_routing_job(spark, _src(tables_dir, QUAD), outs, ckpt, spread_partitions=_spread(spark, tables_dir, QUAD))
     frames = []
     for name, path in outs.items():
         p = _payload(read_output(spark, path),
@@ -108,7 +114,7 @@ def change_routing_job(spark, tables_dir):
 def classify_and_store_job(spark, tables_dir):
     root, ckpt = _paths(spark, "classify_and_store_job")
     stored = os.path.join(root, "store")
-    jobs.classify_and_store_job(spark, _src(tables_dir, READINGS), stored, ckpt, spread_partitions=_spread(spark))
+    jobs.classify_and_store_job(spark, _src(tables_dir, READINGS), stored, ckpt, spread_partitions=_spread(spark, tables_dir, READINGS))
     return spark.read.parquet(stored).select("index", "kafka_partition", "kafka_offset", "deviceId", "value",
                                              "timestamp", "status")
 
@@ -116,7 +122,7 @@ def classify_and_store_job(spark, tables_dir):
 def drop_and_count_job(spark, tables_dir):
     root, ckpt = _paths(spark, "drop_and_count_job")
     out = os.path.join(root, "output")
-    jobs.drop_and_count_job(spark, _src(tables_dir, READINGS), out, ckpt, spread_partitions=_spread(spark))
+    jobs.drop_and_count_job(spark, _src(tables_dir, READINGS), out, ckpt, spread_partitions=_spread(spark, tables_dir, READINGS))
     p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, timestamp BIGINT, extraField STRING")
     return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
                     "_p.deviceId", "_p.value", "_p.timestamp", "_p.extraField")
@@ -125,7 +131,7 @@ def drop_and_count_job(spark, tables_dir):
 def dead_letter_job(spark, tables_dir):
     root, ckpt = _paths(spark, "dead_letter_job")
     out, dead = os.path.join(root, "output"), os.path.join(root, "dead_letter")
-    jobs.dead_letter_job(spark, _src(tables_dir, READINGS), out, dead, ckpt, spread_partitions=_spread(spark))
+    jobs.dead_letter_job(spark, _src(tables_dir, READINGS), out, dead, ckpt, spread_partitions=_spread(spark, tables_dir, READINGS))
     p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, timestamp BIGINT, extraField STRING")
     good = p.select(F.lit("output").alias("sink"), F.col("src_partition").alias("kafka_partition"),
                     F.col("src_offset").alias("kafka_offset"), "_p.deviceId", "_p.value", "_p.timestamp",
@@ -142,7 +148,7 @@ def json_to_avro_job(spark, tables_dir):
     root, ckpt = _paths(spark, "json_to_avro_job")
     out, side = os.path.join(root, "avro"), os.path.join(root, "unencodable")
     jobs.json_to_avro_job(spark, _src(tables_dir, READINGS), _src(tables_dir, REGISTRY), out, side, ckpt,
-                          spread_partitions=_spread(spark))
+                          spread_partitions=_spread(spark, tables_dir, READINGS))
     return read_output(spark, out).select(F.col("src_partition").alias("kafka_partition"),
                                           F.col("src_offset").alias("kafka_offset"),
                                           F.col("msg_value").alias("avro_value"))
@@ -152,7 +158,7 @@ def avro_to_json_job(spark, tables_dir):
     root, ckpt = _paths(spark, "avro_to_json_job")
     out = os.path.join(root, "json")
     jobs.avro_to_json_job(spark, _src(tables_dir, AVRO), _src(tables_dir, REGISTRY), out, ckpt,
-                          spread_partitions=_spread(spark))
+                          spread_partitions=_spread(spark, tables_dir, AVRO))
     p = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, timestamp BIGINT")
     return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
                     "_p.deviceId", "_p.value", "_p.timestamp")
@@ -186,7 +192,7 @@ def json_avro_json_chain(spark, tables_dir):
 def keyed_output_job(spark, tables_dir):
     root, ckpt = _paths(spark, "keyed_output_job")
     out, side = os.path.join(root, "keyed"), os.path.join(root, "unkeyed")
-    jobs.keyed_output_job(spark, _src(tables_dir, KEYED), out, side, ckpt, spread_partitions=_spread(spark))
+    jobs.keyed_output_job(spark, _src(tables_dir, KEYED), out, side, ckpt, spread_partitions=_spread(spark, tables_dir, KEYED))
     p = _payload(read_output(spark, out),
                  "deviceId STRING, value DOUBLE, timestamp BIGINT, keys STRING, extraField STRING")
     return p.select(F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
@@ -196,7 +202,7 @@ def keyed_output_job(spark, tables_dir):
 def observability_job(spark, tables_dir):
     root, ckpt = _paths(spark, "observability_job")
     jobs.observability_job(spark, _src(tables_dir, READINGS), os.path.join(root, "metrics"), ckpt,
-                           spread_partitions=_spread(spark))
+                           spread_partitions=_spread(spark, tables_dir, READINGS))
     return BatchState(spark, os.path.join(root, "metrics")).latest("metrics")
 
 
@@ -204,7 +210,7 @@ def topic_storage_job(spark, tables_dir):
     root, ckpt = _paths(spark, "topic_storage_job")
     stored = os.path.join(root, "store")
     jobs.topic_storage_job(spark, _src(tables_dir, READINGS), stored, os.path.join(root, "rejected"), ckpt,
-                           spread_partitions=_spread(spark))
+                           spread_partitions=_spread(spark, tables_dir, READINGS))
     return spark.read.parquet(stored).select("index", "topic", "kafka_partition", "kafka_offset", "kafka_ts",
                                              "document")
 
@@ -212,7 +218,7 @@ def topic_storage_job(spark, tables_dir):
 def approx_value_quantiles(spark, tables_dir):
     root, ckpt = _paths(spark, "approx_value_quantiles")
     mdir = os.path.join(root, "metrics")
-    jobs.approx_quantiles_job(spark, _src(tables_dir, READINGS), mdir, ckpt, spread_partitions=_spread(spark))
+    jobs.approx_quantiles_job(spark, _src(tables_dir, READINGS), mdir, ckpt, spread_partitions=_spread(spark, tables_dir, READINGS))
     return BatchState(spark, mdir).latest("approx_quantiles")
 
 
@@ -233,14 +239,16 @@ def _subscription(spark, tables_dir, names) -> DataFrame:
     both = streams[0]
     for stream in streams[1:]:
         both = both.unionByName(stream)
-    return both.repartition(_spread(spark))
+    spread = _spread(spark, tables_dir, *names)
+    return both.repartition(spread) if spread else both
 
 
 def multi_topic_ingest_job(spark, tables_dir):
     """Readings of four topics, each decoded by its own rule, from one subscription."""
     root, ckpt = _paths(spark, "multi_topic_ingest_job")
     out = os.path.join(root, "readings")
-    rules = {READINGS: jobs.json_rule(), UPDATES: jobs.json_rule(), KEYED: jobs.json_rule(wj.KEYED_FIELDS),
+    reading = jobs.json_rule()
+    rules = {READINGS: reading, UPDATES: reading, KEYED: jobs.json_rule(wj.KEYED_FIELDS),
              AVRO: jobs.avro_rule(av.read_registry(spark.read.parquet(_src(tables_dir, REGISTRY))))}
     names = {name: spark.read.parquet(_src(tables_dir, name)).select("topic").first() for name in rules}
     by_topic = {names[name]["topic"]: (name, rule) for name, rule in rules.items() if names[name]}
@@ -263,7 +271,7 @@ def dead_letter_recovery_job(spark, tables_dir):
     """Dead letters of the dead-letter job, decoded again by a rule that passes over unknown fields."""
     root, ckpt = _paths(spark, "dead_letter_recovery_job")
     out, dead, rest = (os.path.join(root, name) for name in ("output", "dead_letter", "remaining"))
-    jobs.dead_letter_job(spark, _src(tables_dir, READINGS), out, dead, ckpt, spread_partitions=_spread(spark))
+    jobs.dead_letter_job(spark, _src(tables_dir, READINGS), out, dead, ckpt, spread_partitions=_spread(spark, tables_dir, READINGS))
     return repairs.recover_dead_letters(spark, dead, out, rest)
 
 
@@ -271,7 +279,7 @@ def silent_device_job(spark, tables_dir):
     """Silences of more than six hours: since when, the last value, and when the device came back."""
     root, ckpt = _paths(spark, "silent_device_job")
     alerts, returns = os.path.join(root, "alerts"), os.path.join(root, "returns")
-    jobs.silent_device_job(spark, _src(tables_dir, READINGS), alerts, returns, ckpt, spread_partitions=_spread(spark))
+    jobs.silent_device_job(spark, _src(tables_dir, READINGS), alerts, returns, ckpt, spread_partitions=_spread(spark, tables_dir, READINGS))
     return silences(spark, alerts, returns)
 
 
@@ -288,7 +296,7 @@ def rekey_topic_job(spark, tables_dir):
     """The reading topic rewritten to eight partitions, each device's messages in one of them."""
     root, ckpt = _paths(spark, "rekey_topic_job")
     out = os.path.join(root, "keyed")
-    jobs.rekey_topic_job(spark, _src(tables_dir, READINGS), out, os.path.join(root, "unkeyed"), ckpt, spread_partitions=_spread(spark))
+    jobs.rekey_topic_job(spark, _src(tables_dir, READINGS), out, os.path.join(root, "unkeyed"), ckpt, spread_partitions=_spread(spark, tables_dir, READINGS))
     return read_output(spark, out).select(
         F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
         F.col("kafka_partition").alias("new_partition"), F.col("kafka_offset").alias("new_offset"), "msg_key", "msg_value")
@@ -298,7 +306,7 @@ def setting_history_job(spark, tables_dir):
     """Periods of each device's settings over the four-value topic."""
     root, ckpt = _paths(spark, "setting_history_job")
     history = os.path.join(root, "history")
-    jobs.setting_history_job(spark, _src(tables_dir, QUAD), history, ckpt, spread_partitions=_spread(spark))
+    jobs.setting_history_job(spark, _src(tables_dir, QUAD), history, ckpt, spread_partitions=_spread(spark, tables_dir, QUAD))
     return jobs.setting_history(spark, history)
 
 
@@ -307,7 +315,7 @@ def state_handover_job(spark, tables_dir):
     root, ckpt = _paths(spark, "state_handover_job")
     out = os.path.join(root, "state")
     jobs.state_handover_job(spark, _src(tables_dir, READINGS), out, ckpt, cutover=datetime(2026, 2, 9, tzinfo=timezone.utc),
-                            spread_partitions=_spread(spark))
+                            spread_partitions=_spread(spark, tables_dir, READINGS))
     p = _payload(read_output(spark, out), "deviceId STRING, total DOUBLE, pair ARRAY<DOUBLE>")
     return p.select("_p.deviceId", F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset"),
                     "_p.total", "_p.pair")
@@ -318,7 +326,7 @@ def avro_dead_letter_job(spark, tables_dir):
     root, ckpt = _paths(spark, "avro_dead_letter_job")
     out, dead = os.path.join(root, "output"), os.path.join(root, "dead_letter")
     jobs.avro_to_json_job(spark, _src(tables_dir, AVRO), _src(tables_dir, REGISTRY), out, ckpt, dead_letter_topic=dead,
-                          counter="un_parsed_events", spread_partitions=_spread(spark))
+                          counter="un_parsed_events", spread_partitions=_spread(spark, tables_dir, AVRO))
     source = [F.col("src_partition").alias("kafka_partition"), F.col("src_offset").alias("kafka_offset")]
     good = _payload(read_output(spark, out), "deviceId STRING, value DOUBLE, timestamp BIGINT").select(
         F.lit("output").alias("sink"), *source, "_p.deviceId", "_p.value", "_p.timestamp")
@@ -333,7 +341,7 @@ def calibrated_hourly_job(spark, tables_dir):
     enriched, sums = os.path.join(root, "enriched"), os.path.join(root, "hourly_sums")
     jobs.chain_jobs([
         lambda: jobs.enrich_job(spark, _src(tables_dir, READINGS), _src(tables_dir, UPDATES), enriched,
-                                os.path.join(root, "checkpoint-enrich"), keep=["timestamp"], spread_partitions=_spread(spark)),
+                                os.path.join(root, "checkpoint-enrich"), keep=["timestamp"], spread_partitions=_spread(spark, tables_dir, READINGS)),
         lambda: jobs.calibrated_hours_job(spark, topics.follow_output(spark, enriched), sums,
                                           os.path.join(root, "checkpoint-hours")),
     ])

@@ -183,3 +183,21 @@ def test_device_daily_report(spark, good):
         assert same_double(r["last_value"], want[key][4]) if want[key][4] is not None else r["last_value"] is None
         days = [day for day in in_force[key[0]] if day <= key[1]]
         assert r["calibration"] == (in_force[key[0]][max(days)] if days else None)
+
+
+def test_all_topics_are_decoded_in_one_pass(spark):
+    calls = []
+
+    def rule(payload):
+        calls.append(payload)
+        return jobs.json_rule()(payload)
+
+    rows = spark.createDataFrame([("x", 0, 1, '{"deviceId":"a","value":1.5}'), ("y", 0, 1, '{"deviceId":"b"}'), ("y", 0, 2, "[")],
+                                 "topic string, kafka_partition int, kafka_offset long, msg_value string")
+    rows = rows.selectExpr("*", "timestamp_seconds(0) as kafka_ts", "cast(null as binary) as msg_key").withColumn(
+        "msg_value", F.col("msg_value").cast("binary"))
+    rules = {"x": ("first", rule), "y": ("second", rule)}
+    found = jobs._decoded_by_topic(rows, rules, ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]).collect()
+    assert len(calls) == 1
+    assert [(r["source"], r["outcome"], r["deviceId"], r["value"], r["msg_value"]) for r in found] == [
+        ("first", "good", "a", 1.5, None), ("second", "good", "b", 0.0, None), ("second", "dead", None, None, b"[")]
