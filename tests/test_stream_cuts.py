@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from brute import same_double
 from conftest import data_dir
+from meterline import session
+from meterline.operators import sequence, windows
 from meterline.plans import jobs, reports
 from meterline.streaming.batch_state import read_output
 
@@ -113,3 +115,15 @@ def test_observability_metrics_across_cuts_and_restart(spark, root):
     assert got["CountOfMessages"] == got["MessagesProcessed"] == n
     for r in reports.recent_quantiles(spark, d).collect():
         assert math.isclose(got["ValueSpread_" + r["statistic"]], r["value"], rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_a_small_batch_is_marked_without_writing_it_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "materialize", lambda df: pytest.fail("written"))
+    rows = spark.range(10).selectExpr("id as kafka_offset", "0 as kafka_partition", "timestamp_seconds(id) as kafka_ts", "10 - id as timestamp")
+    marked = windows.mark_late(rows, size_ms=2, rows=10)
+    assert sorted(r["kafka_offset"] for r in marked.filter("late").collect()) == [1, 2, 3, 4, 5, 6, 7, 8, 9]
+
+
+def test_streams_over_small_topics_keep_few_state_files(spark, tmp_path):
+    spark.range(10).write.parquet(str(tmp_path / "topic"))
+    assert session.for_streams_over(spark, [str(tmp_path / "topic")]).conf.get("spark.sql.shuffle.partitions") == "1"
