@@ -127,3 +127,13 @@ def test_a_small_batch_is_marked_without_writing_it_in_slices(spark, monkeypatch
 def test_streams_over_small_topics_keep_few_state_files(spark, tmp_path):
     spark.range(10).write.parquet(str(tmp_path / "topic"))
     assert session.for_streams_over(spark, [str(tmp_path / "topic")]).conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_topics_are_read_in_splits_of_bounded_size(spark):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+        session.configure(spark)
+        assert int(spark.conf.get("spark.sql.files.maxPartitionBytes")) == session.READ_BYTES
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
