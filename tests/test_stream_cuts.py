@@ -17,6 +17,7 @@ from conftest import data_dir
 from meterline import session
 from meterline.operators import sequence, windows
 from meterline.plans import jobs, reports
+from meterline.sources import topics
 from meterline.streaming.batch_state import read_output
 
 CUTS = ["2026-02-04", "2026-02-06", "2026-02-08", "2026-02-10", "2026-02-12"]
@@ -137,3 +138,9 @@ def test_topics_are_read_in_splits_of_bounded_size(spark):
         assert int(spark.conf.get("spark.sql.files.maxPartitionBytes")) == session.READ_BYTES
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_larger_topic_is_replayed_in_more_tasks(spark):
+    messages = spark.range(0, 400, 1, 40).selectExpr("'t' as topic", "0 as kafka_partition", "id as kafka_offset", "binary(string(id)) as msg_value")
+    replayed = topics.replay_topic(messages.unionByName(messages), {0: 100})
+    assert replayed.rdd.getNumPartitions() >= 80 and replayed.count() == 300
