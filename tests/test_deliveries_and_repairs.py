@@ -201,3 +201,12 @@ def test_all_topics_are_decoded_in_one_pass(spark):
     assert len(calls) == 1
     assert [(r["source"], r["outcome"], r["deviceId"], r["value"], r["msg_value"]) for r in found] == [
         ("first", "good", "a", 1.5, None), ("second", "good", "b", 0.0, None), ("second", "dead", None, None, b"[")]
+
+
+def test_readings_move_to_their_windows_once(spark):
+    readings = spark.range(20).selectExpr("'t' as topic", "0 as kafka_partition", "id as kafka_offset", "timestamp_seconds(id) as kafka_ts",
+                                          "'d' as deviceId", "double(id) as value", "if(id = 19, 0, id * 100000) as timestamp")
+    repaired = repairs.repaired_windows(readings)
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(deviceId") == 1
+    assert [tuple(r) for r in repaired.collect()] == [("d", 0, 300_000, [0.0, 1.0, 2.0, 19.0], 1, True)]
