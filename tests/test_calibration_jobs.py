@@ -119,3 +119,19 @@ def test_dead_avro_messages_are_counted_once_over_a_restart(spark, tmp_path):
     assert letters.count() == letters.select("src_partition", "src_offset").distinct().count() == jobs.counter_value(
         spark, counters, "un_parsed_events") > 0
     assert letters.count() + spark.read.parquet(out).count() == len(model.distinct(model.load(d, "avro_topic")))
+
+
+def test_corrections_compute_their_readings_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def device(number):
+        seen.add(1)
+        return f"d{number % 2}"
+
+    rows = spark.range(10).selectExpr("id", "0 as kafka_partition", "id as kafka_offset", "timestamp_seconds(id) as kafka_ts",
+                                      "double(id) as value", "id as timestamp")
+    readings = rows.withColumn("deviceId", F.udf(device).asNondeterministic()("id"))
+    updates = rows.limit(1).withColumn("deviceId", F.lit("d0"))
+    published = spark.createDataFrame([], "kafka_partition int, kafka_offset bigint, enrichValue double")
+    assert repairs.enrichment_corrections(readings, updates, published).count() == 5
+    assert seen.value == 10
