@@ -77,3 +77,16 @@ def test_repeated_field_names_are_one_rule(spark):
     assert [r["object"] for r in got] == [True, True, True, True, False]
     assert [r["d"]["reason"] for r in got] == [None, None, "unknown_field", "wrong_type", "not_json"]
     assert (got[0]["d"]["deviceId"], got[0]["d"]["value"], got[1]["d"]["timestamp"]) == ("b", 2.0, 0)
+
+
+def test_messages_that_short_looks_could_mistake(spark):
+    """Payloads made up for the test: other keys, white space, braces and colons in places where they mislead."""
+    reasons = {
+        '{"deviceId":"a","value":1,"timestamp":2}': None, ' {"value":1}': None, '{"value":1} ': None, '{"deviceId":"a:b}","value":1}': None,
+        '{"value":1,"value":2}': None, '{}': None, '{"value":null,"x":1}': "unknown_field", '{"deviceId":null,"x":1}': "unknown_field",
+        '{"DeviceId":"a"}': "unknown_field", '{"value":1}}': "not_json", '{"value":1}x}': "not_json", '{"value":1},{"value":2}': "not_json",
+        '[{"value":1}]': "not_object", '{"value":{"value":1}}': "wrong_type"}
+    df = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(reasons)], "i int, m binary")
+    got = df.select("i", wj.decode_strict(F.col("m")).alias("d")).orderBy("i").collect()
+    assert [r["d"]["reason"] for r in got] == list(reasons.values())
+    assert [r["d"]["ok"] for r in got] == [reason is None for reason in reasons.values()]
