@@ -108,3 +108,21 @@ def test_a_burst_is_cut_by_row_count(spark):
     assert ordered == sorted(ordered)
     totals = [r["total"] for r in keyed.running_sum(rows, hot_rows=100).orderBy("kafka_offset").collect()]
     assert totals == [float(i) for i in range(1, 5001)]
+
+
+def test_a_persisted_table_is_not_written_again(spark, monkeypatch):
+    written, materialize = [], sequence.materialize
+
+    def record(df):
+        out = materialize(df)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(sequence, "materialize", record)
+    rows = spark.range(100).selectExpr(
+        "if(id < 30, 'busy', concat('d', id)) as deviceId", "id as kafka_offset", "0 as kafka_partition", "1.0D as value",
+        "timestamp_seconds(id) as kafka_ts").persist()
+    totals = keyed.running_sum(rows, hot_rows=10, stored=True).collect()
+    rows.unpersist()
+    assert sorted(r["total"] for r in totals) == [1.0] * 71 + [float(i) for i in range(2, 31)]
+    assert max(written) == 30  # the rows of the busy device
