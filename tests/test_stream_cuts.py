@@ -5,9 +5,11 @@ as its own micro-batch. Half of the files are processed, the job stops, the rest
 from its checkpoint.
 """
 
+import math
 import os
 import tempfile
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from brute import same_double
 from conftest import data_dir
 from meterline import session
-from meterline.operators import sequence, windows
+from meterline.operators import keyed, sequence, windows
 from meterline.plans import jobs, reports
 from meterline.sources import topics
 from meterline.streaming.batch_state import read_output
@@ -99,9 +101,25 @@ def test_keyed_jobs_across_cuts_and_restart(spark, root):
     assert routed == Counter((r["output"], r["kafka_partition"], r["kafka_offset"]) for r in reports.route_changes(spark, d).collect())
 
 
-def test_observability_metrics_across_cuts_and_restart(spark, root):
-    import math
+@pytest.mark.parametrize("hot_rows", [8, 1_000_000])
+def test_pairs_and_totals_come_from_one_read(spark, root, monkeypatch, hot_rows):
+    monkeypatch.setattr(keyed, "totals_and_groups", partial(keyed.totals_and_groups, hot_rows=hot_rows))
+    topic, first, second = stage(spark, "reading_topic", root)
+    pairs, totals, ckpt = [os.path.join(root, name) for name in ("pairs", "totals", "ckpt")]
+    for step in (first, second):
+        step()
+        jobs.pairs_and_totals_job(spark, topic, pairs, totals, ckpt, max_files_per_trigger=2)
+    assert sum(os.path.isdir(os.path.join(ckpt, name, "offsets")) for name in os.listdir(ckpt)) == 1
+    d = data_dir("odd")
+    for folder, field, report in ((pairs, "average", reports.count_window_average), (totals, "total", reports.running_sum)):
+        got = {(r["src_partition"], r["src_offset"], r["deviceId"]): r[field]
+               for r in payload(read_output(spark, folder), f"deviceId STRING, {field} DOUBLE").collect()}
+        want = {(r["kafka_partition"], r["kafka_offset"], r["deviceId"]): r[field] for r in report(spark, d).collect()}
+        assert read_output(spark, folder).count() == len(want) and got.keys() == want.keys()
+        assert all(math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-6) for k in want)
+
 
+def test_observability_metrics_across_cuts_and_restart(spark, root):
     from meterline.streaming.batch_state import BatchState
 
     topic, first, second = stage(spark, "reading_topic", root)
